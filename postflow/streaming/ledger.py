@@ -1,0 +1,67 @@
+"""Track the first delivery of every post across the batches of a stream.
+
+``dropDuplicates`` won't do: it keeps an arbitrary record of a batch, and with a watermark it forgets ids
+that a replay brings again days later. A log's partitions are also read at different speeds, so a later
+batch can hold an earlier arrival. The ledger is therefore a narrow Parquet table beside the stream's
+checkpoint, to which each batch adds its new first deliveries and withdraws those that it displaces.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postflow.operators.keyed import without_keys
+from postflow.operators.lineage import cached
+from postflow.operators.parsing import first_deliveries
+from postflow.operators.spans import covering_ranges, in_ranges
+from postflow.schemas import ARRIVAL_ORDER, BOOLEAN, LONG, POSITION, columns
+from postflow.sources import files
+
+# Ids rise with time, and a block of this many spans about a day. Other ids only make lookups read more.
+ID_BLOCK = 1 << 48
+
+
+class Ledger:
+    """The ledger as one batch leaves it. Creating it enters the batch's ``records``; a retry enters nothing."""
+
+    def __init__(self, folder: str, records: DataFrame, batch_number: int, fields: Sequence[str]) -> None:
+        self._spark = records.sparkSession
+        self._folder = folder
+        self._number = batch_number
+        arrivals = first_deliveries(records, *fields)
+        self._schema = columns(arrivals.schema, withdrawn=BOOLEAN)
+        if batch_number == 0:
+            self._write(arrivals.withColumn("withdrawn", F.lit(False)))
+        else:
+            with cached(arrivals):
+                self._write(self._entries_for(arrivals))
+
+    def changes(self) -> DataFrame:
+        """The batch's entries: posts that now count and, marked ``withdrawn``, those that no longer do."""
+        return self._spark.read.schema(self._schema).parquet(self._batch_folder)
+
+    def posts(self, where: Column) -> DataFrame:
+        """The first deliveries up to and including this batch that pass a filter, which reaches the scan."""
+        return self._standing(where & (F.col("batch") <= self._number))
+
+    @property
+    def _batch_folder(self) -> str:
+        return f"{self._folder}/batch={self._number}"
+
+    def _write(self, entries: DataFrame) -> None:
+        files.publish(self._spark, entries.write, self._batch_folder)
+
+    def _standing(self, where: Column) -> DataFrame:
+        entries = self._spark.read.schema(columns(self._schema, batch=LONG)).parquet(self._folder).where(where)
+        return without_keys(entries.where("NOT withdrawn"), entries.where("withdrawn"), POSITION).drop("withdrawn", "batch")
+
+    def _entries_for(self, arrivals: DataFrame) -> DataFrame:
+        nearby = in_ranges("id", covering_ranges(arrivals.select("id"), ID_BLOCK))
+        known = self._standing(nearby & (F.col("batch") < self._number))
+        rivals = known.join(arrivals.select("id", F.struct(*ARRIVAL_ORDER).alias("challenger")), "id")
+        rivals = rivals.withColumn("withdrawn", F.col("challenger") < F.struct(*ARRIVAL_ORDER)).drop("challenger")
+        added = without_keys(arrivals, rivals.where("NOT withdrawn"), ["id"]).withColumn("withdrawn", F.lit(False))
+        return added.unionByName(rivals.where("withdrawn"))
