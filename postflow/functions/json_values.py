@@ -113,3 +113,11 @@ def equals_member(candidate: Column, text: Column, name: str) -> Column:
     rendered = F.to_json(F.try_parse_json(F.concat(F.lit("["), candidate, suffix)))
     same = F.equal_null(rendered, F.concat(F.lit("["), F.to_json(expected), suffix))
     return F.when(is_present(expected), same).otherwise(F.isnull(candidate))
+
+
+def skeleton(text: Column) -> Column:
+    """Valid JSON with every number turned into ``0`` and every string value into ``"0"``. Names stay."""
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    frame = rf'(?:"{rest_of_string}\s*+:|[^"\d-]++)*+'
+    value = rf'(?<quote>"){rest_of_string}|[-\d][\d.eE+-]*+'
+    return F.regexp_replace(text, rf"\G(?<frame>{frame})(?:{value})", "${frame}${quote}0${quote}")

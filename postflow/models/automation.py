@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +58,9 @@ def agreed_labels(account_labels: DataFrame) -> DataFrame:
 
 def score_authors(authors: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``score``, from 0 to 1, to the rows of ``author_features``, with a model fitted now or loaded."""
-    predictions = model.transform(authors.withColumn("features", array_to_vector(F.col("traits"))))
-    return predictions.select(*authors.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    terms = F.zip_with("traits", F.lit(model.coefficients.toArray()), lambda trait, weight: trait * weight)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return authors.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def flag_automated(records: DataFrame, account_labels: DataFrame, model_path: str) -> DataFrame:

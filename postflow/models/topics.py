@@ -1,15 +1,145 @@
-"""Group stored posts into topics without labels, to suggest new filter rules for the feed."""
+"""Group stored posts into topics without labels, to suggest new filter rules for the feed.
+
+A post is too short to mix topics, so the model is a mixture of unigrams, with one topic per post, fitted
+by expectation maximization (Nigam et al., 2000). Tasks weigh their own posts with NumPy and Spark sums
+their word counts. Only the model, at most ``MAX_WORDS`` rows, is ever collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import words
+from postflow.operators.lineage import cached, materialize_with
+from postflow.schemas import DOUBLE, INT, LONG, columns
+
+MAX_WORDS = 20_000
+MIN_TEXTS_PER_WORD = 3
+MAX_SHARE_OF_TEXTS = 0.2
+WORDS_PER_TOPIC = 10
+WORDS_PER_RULE = 5
+
+_SMOOTHING = 0.1
+
+# Executors then need only PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The vocabulary, and how often each topic uses each word as a words-by-topics matrix."""
+
+    vocabulary: list[str]
+    counts: np.ndarray
+
+    def typical_words(self, topic: int) -> list[str]:
+        """The words that do most to set a topic apart: frequent in it, and more so than overall."""
+        inside = np.exp(_log_shares(self.counts)[:, topic])
+        overall = np.exp(_log_shares(self.counts.sum(axis=1)))
+        ranking = np.argsort(-inside * np.log(inside / overall), kind="stable")
+        return [self.vocabulary[index] for index in ranking[:WORDS_PER_TOPIC]]
+
+
+def discover_topics(wide_rows: DataFrame, n_topics: int = 8, passes: int = 20, seed: int = 0) -> DataFrame:
+    """One row per topic: its posts, how sure the model is of them, its typical words and a rule made of those.
+
+    Posts with the same words count once in learning, so a viral post doesn't buy a topic of its own. Posts
+    without a word of the vocabulary are counted in a row whose ``topic`` is null.
+    """
+    texts = wide_rows.groupBy(F.sort_array(words("text")).alias("words")).agg(F.count("*").alias("n_posts"))
+    texts, figures = materialize_with(texts, n=F.count("*"))
+    model = fit_topics(texts, _vocabulary(texts, figures["n"]), n_topics, passes, seed)
+    sizes = assign_topics(texts, model).groupBy("topic")
+    described = [model.typical_words(topic) for topic in range(n_topics)]
+    typical = F.get(F.lit(described).cast("array<array<string>>"), "topic")
+    return sizes.agg(
+        F.sum("n_posts").alias("n_posts"),
+        F.expr("round(sum(confidence * n_posts) / sum(n_posts), 3) AS mean_confidence"),
+    ).withColumns(
+        {
+            "top_words": F.array_join(typical, " "),
+            "suggested_rule": F.array_join(F.slice(typical, 1, WORDS_PER_RULE), " OR "),
+        }
+    )
+
+
+def fit_topics(texts: DataFrame, vocabulary: list[str], n_topics: int, passes: int, seed: int) -> TopicModel:
+    """Fit the model to rows with an array of distinct ``words``, starting from random counts."""
+    counts = np.random.default_rng(seed).gamma(shape=2.0, size=(len(vocabulary), n_topics))
+    topics = [f"topic_{topic}" for topic in range(n_topics)]
+    partial_counts = columns(word=LONG, **dict.fromkeys(topics, DOUBLE))
+    with cached(texts.select("words").mapInArrow(partial(_number_words, vocabulary), "words array<int>")) as numbered:
+        for _ in range(passes if vocabulary else 0):
+            parts = numbered.mapInArrow(partial(_expected_counts, _log_shares(counts), topics), partial_counts)
+            totals = parts.groupBy("word").sum(*topics).toArrow().sort_by("word")
+            counts = np.column_stack(totals.columns[1:])
+    return TopicModel(vocabulary, counts)
+
+
+def assign_topics(texts: DataFrame, model: TopicModel) -> DataFrame:
+    """Add the likeliest ``topic`` and its probability, ``confidence``, to rows with an array of ``words``."""
+    assigned = columns(texts.schema, topic=INT, confidence=DOUBLE)
+    return texts.mapInArrow(partial(_assign, model.vocabulary, _log_shares(model.counts)), assigned)
+
+
+def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
+    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = uses.where(F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_OF_TEXTS * n_texts))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return np.log(smoothed / smoothed.sum(axis=0))
+
+
+def _word_numbers(vocabulary: list[str], texts: pa.ListArray) -> pa.ListArray:
+    """Each text's words as positions in the vocabulary, without those that it lacks."""
+    numbers = pc.index_in(texts.flatten(), pa.array(vocabulary, pa.string()))
+    sizes = np.bincount(texts.value_parent_indices().filter(numbers.is_valid()).to_numpy(), minlength=len(texts))
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), numbers.drop_null())
+
+
+def _topic_probabilities(log_shares: np.ndarray, texts: pa.ListArray) -> np.ndarray:
+    """A topics-by-texts matrix whose columns add up to 1."""
+    word, text = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+    scores = np.array([np.bincount(text, topic[word], len(texts)) for topic in log_shares.T])
+    likelihoods = np.exp(scores - scores.max(axis=0))
+    return likelihoods / likelihoods.sum(axis=0)
+
+
+def _number_words(vocabulary: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"words": _word_numbers(vocabulary, batch["words"])})
+
+
+def _expected_counts(
+    log_shares: np.ndarray, topics: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    n_words = len(log_shares)
+    counts = np.zeros((len(topics), n_words))
+    for batch in batches:
+        texts = batch["words"]
+        word, text = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+        counts += [np.bincount(word, topic[text], n_words) for topic in _topic_probabilities(log_shares, texts)]
+    yield pa.record_batch({"word": np.arange(n_words), **dict(zip(topics, counts, strict=True))})
 
 
-def discover_topics(wide_rows: DataFrame) -> DataFrame:
-    raise NotImplementedError
+def _assign(vocabulary: list[str], log_shares: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = _word_numbers(vocabulary, batch["words"])
+        probabilities = _topic_probabilities(log_shares, texts)
+        wordless = texts.value_lengths().to_numpy() == 0
+        topic = pa.array(probabilities.argmax(axis=0), pa.int32(), mask=wordless)
+        confidence = pa.array(probabilities.max(axis=0), mask=wordless)
+        yield batch.append_column("topic", topic).append_column("confidence", confidence)

@@ -7,16 +7,14 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.activity import ACTIVITY
+from postflow.functions.json_values import skeleton
 from postflow.operators.parsing import parse
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A member's name, which is kept; a string, of which the quotes are kept; a number, of which nothing is.
-_NAME_OR_VALUE = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
 # Executors then need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,32 +24,38 @@ def json_paths(records: DataFrame) -> DataFrame:
     """One row per path and JSON type in the log's objects, with the number of records that have it.
 
     A path joins names with ``.`` and adds ``[]`` for an array's elements, as in ``entities.hashtags[].text``.
+    Walking to any depth takes Python, so records are first grouped by their skeleton, of which a feed has
+    few, and each skeleton is walked once.
     """
     objects = parse(records, "msg_value", ["is_reply"]).where(F.isnotnull(ACTIVITY))
-    walk = F.pandas_udf(_walk_all, "array<struct<path: string, json_type: string>>")
+    skeletons = objects.groupBy(skeleton(F.col("msg_value")).alias("skeleton")).agg(
+        F.count("*").alias("n"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
+    )
+    paths = F.pandas_udf(_paths_of_each, "array<struct<path: string, json_type: string>>")
     return (
-        objects.select(F.inline(walk("msg_value")), "logged_at")
+        skeletons.select(F.inline(paths("skeleton")), "n", "first", "last")
         .groupBy("path", "json_type")
         .agg(
-            F.count("*").alias("n_records"),
-            F.min("logged_at").alias("first_logged_at"),
-            F.max("logged_at").alias("last_logged_at"),
+            F.sum("n").alias("n_records"),
+            F.min("first").alias("first_logged_at"),
+            F.max("last").alias("last_logged_at"),
         )
     )
 
 
-def _walk_all(texts: pd.Series) -> pd.Series:
-    return texts.map(_walk)
+def _paths_of_each(texts: pd.Series) -> pd.Series:
+    return texts.map(_paths)
 
 
-def _walk(text: str) -> list[dict[str, str]]:
+def _paths(text: str) -> list[tuple[str, str]]:
     found = set()
-    pending = list(json.loads(text, parse_int=float).items())
+    pending = list(json.loads(text).items())
     while pending:
         path, value = pending.pop()
-        found.add((path, _JSON_TYPES[type(value)]))
+        # Half of a surrogate pair is valid in a JSON name but not in UTF-8.
+        found.add((path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]))
         if isinstance(value, dict):
             pending += ((f"{path}.{name}", inner) for name, inner in value.items())
         elif isinstance(value, list):
             pending += ((f"{path}[]", inner) for inner in value)
-    return [{"path": path, "json_type": json_type} for path, json_type in found]
+    return list(found)

@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The graph jobs write a checkpoint per step; Spark drops each once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs a noticeable part of a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master, memory and connectors come from ``spark-submit``.
@@ -16,8 +25,7 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     The jobs give the same results in any session; UTC only makes printed timestamps match the
     stores' keys.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
