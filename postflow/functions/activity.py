@@ -12,95 +12,69 @@ for. It is null if the line isn't exactly one JSON object. The expressions here
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postflow.functions.json_values import (
-    as_boolean,
-    as_integer,
-    as_string,
-    element_integers,
-    element_strings,
-    is_object,
-    is_present,
-    member,
+    Boolean,
+    Integer,
+    Integers,
+    IsObject,
+    IsPresent,
+    LowerCaseStrings,
+    String,
+    Strings,
 )
 
 ACTIVITY = "activity"
-_TIME_DIGITS = 14
-
-
-@dataclass(frozen=True)
-class Field:
-    """Where a value stands in the JSON, and how its variant becomes a typed column."""
-
-    path: str
-    convert: Callable[[Column], Column]
-
-    @property
-    def top_member(self) -> str:
-        return self.path.partition(".")[0]
-
-    def read(self, members: Column) -> Column:
-        top, _, rest = self.path.partition(".")
-        return self.convert(member(members[top], rest) if rest else members[top])
-
-
-def _as_time(value: Column) -> Column:
-    return as_integer(value, _TIME_DIGITS)
-
 
-def _as_quoted_string(value: Column) -> Column:
-    return F.when(F.isnotnull(as_string(value)), F.to_json(value))
 
+class EpochMilliseconds(Integer):
+    """An integer below 10^14, which keeps the year within the wide table's key."""
 
-def _lower_case_strings(name: str) -> Callable[[Column], Column]:
-    return lambda array: F.array_distinct(F.transform(element_strings(array, name), lambda term: F.lower(term)))
+    max_digits = 14
 
 
 FIELDS = {
-    "id": Field("id", as_integer),
-    "timestamp_ms": Field("timestamp_ms", _as_time),
-    "created_at": Field("created_at", as_string),
-    "text": Field("text", as_string),
-    "source": Field("source", as_string),
-    "retweeted": Field("retweeted", as_boolean),
-    "is_reply": Field("in_reply_to_status_id", is_present),
-    "parent_id": Field("in_reply_to_status_id", as_integer),
-    "has_user": Field("user", is_object),
-    "user_id": Field("user.id", as_integer),
-    "screen_name": Field("user.screen_name", as_string),
-    "location": Field("user.location", as_string),
-    "joined_at": Field("user.created_at", as_string),
-    "verified": Field("user.verified", as_boolean),
-    "followers_count": Field("user.followers_count", as_integer),
-    "friends_count": Field("user.friends_count", as_integer),
-    "reposted_id": Field("retweeted_status.id", as_integer),
-    "reposted_user_id": Field("retweeted_status.user.id", as_integer),
-    "reposted_favourite_count": Field("retweeted_status.favorite_count", as_integer),
-    "reposted_retweet_count": Field("retweeted_status.retweet_count", as_integer),
-    "quoted_entities": Field("entities", _as_quoted_string),
-    "hashtags": Field("entities.hashtags", _lower_case_strings("text")),
-    "urls": Field("entities.urls", lambda array: element_strings(array, "expanded_url")),
-    "mentioned_ids": Field("entities.user_mentions", lambda array: element_integers(array, "id")),
-    "rule_tags": Field("matching_rules", lambda array: element_strings(array, "tag")),
-    "deleted_id": Field("delete.status.id", as_integer),
+    "id": Integer("id"),
+    "timestamp_ms": EpochMilliseconds("timestamp_ms"),
+    "created_at": String("created_at"),
+    "text": String("text"),
+    "source": String("source"),
+    "retweeted": Boolean("retweeted"),
+    "is_reply": IsPresent("in_reply_to_status_id"),
+    "parent_id": Integer("in_reply_to_status_id"),
+    "has_user": IsObject("user"),
+    "user_id": Integer("user.id"),
+    "screen_name": String("user.screen_name"),
+    "location": String("user.location"),
+    "joined_at": String("user.created_at"),
+    "verified": Boolean("user.verified"),
+    "followers_count": Integer("user.followers_count"),
+    "friends_count": Integer("user.friends_count"),
+    "reposted_id": Integer("retweeted_status.id"),
+    "reposted_user_id": Integer("retweeted_status.user.id"),
+    "reposted_favourite_count": Integer("retweeted_status.favorite_count"),
+    "reposted_retweet_count": Integer("retweeted_status.retweet_count"),
+    "has_entities": IsObject("entities"),
+    "hashtags": LowerCaseStrings("entities.hashtags", "text"),
+    "urls": Strings("entities.urls", "expanded_url"),
+    "mentioned_ids": Integers("entities.user_mentions", "id"),
+    "rule_tags": Strings("matching_rules", "tag"),
+    "deleted_id": Integer("delete.status.id"),
 }
 
 # The same for the text of the wide table's ``entities`` column.
 ENTITY_FIELDS = {
-    "hashtags": Field("hashtags", FIELDS["hashtags"].convert),
-    "urls": Field("urls", FIELDS["urls"].convert),
-    "mentions": Field("user_mentions", _lower_case_strings("screen_name")),
+    "hashtags": LowerCaseStrings("hashtags", "text"),
+    "urls": Strings("urls", "expanded_url"),
+    "mentions": LowerCaseStrings("user_mentions", "screen_name"),
 }
 
 TIME_FIELDS = ("timestamp_ms", "is_reply")
 DOCUMENT_FIELDS = ("id", "has_user", "screen_name", "retweeted", "is_reply")
 POST_FIELDS = ("id", "has_user", "screen_name", "timestamp_ms", "created_at", "text", "is_reply")
-WIDE_FIELDS = (*POST_FIELDS, "quoted_entities")
+WIDE_FIELDS = (*POST_FIELDS, "has_entities")
 
 
 def field(name: str) -> Column:

@@ -1,97 +1,158 @@
 """Strict, typed access to JSON text.
 
-Spark's JSON functions are forgiving: they stop reading after the first value, accept single quotes
-and turn any value into the string that was asked for. A store must not take ``{"text": 5} junk`` for
-a post, so members are read here as variants, which remember their JSON type, and a value of the
-wrong type counts as missing.
+Spark's JSON functions are forgiving: they stop reading after the first value, accept single quotes and
+turn any value into the string that was asked for. A store must not take ``{"text": 5} junk`` for a post,
+so here a text has to be exactly one object, and a member of the wrong type counts as missing.
+
+One ``from_json`` call reads just the wanted members and settles nearly every line. Variants, which keep
+the JSON type but cost twice as much, are consulted only where that call leaves a doubt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Without this setting Spark refuses an object that has the same name twice.
-REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Session settings that these functions rely on: a name may repeat within an object, and a member of the
+# wrong type doesn't cost its siblings.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.json.enablePartialResults": "true"}
 
-_WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
-_END = "postflow_end_of_text"
-_ERROR = "postflow_syntax_error"
+_VALUES = "postflow_values"
+_END = "postflow_end"
+_ERROR = "postflow_error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
+# How the text begins that ``from_json`` makes of an object, an array, a number or a boolean.
+_MAYBE_NO_STRING = r'\A(?:[\[{0-9-]|(?:true|false|"-?Infinity")\z)'
 
 
-def read_members(text: Column, names: Iterable[str]) -> Column:
-    """Read the named top-level members into a struct of variants. Test it with ``is_whole_object``.
+@dataclass(frozen=True)
+class Member:
+    """A value at a dotted path. Subclasses say how it is read and what makes it valid."""
 
-    A marker member is slipped in before the text's last character. The parser meets it only if that
-    character closes the first object, which exposes trailing junk without a second pass.
-    """
-    body = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE))).cast("binary")
-    marker = F.lit(f',"{_END}":true'.encode())
-    marked = F.concat(F.substring(body, 1, F.length(body) - 1), marker, F.substring(body, -1, 1))
-    fields = [f"`{name}` variant" for name in names] + [f"{_END} boolean", f"{_ERROR} string"]
-    return F.from_json(marked.cast("string"), ", ".join(fields), _STRICT)
+    path: str
+    read_as: ClassVar[str | None] = "string"
 
+    def value(self, parsed: Column, text: Column) -> Column:
+        """The typed value, given ``text`` and what ``read_object`` made of it."""
+        found = _the_object(parsed)
+        for name in self.path.split("."):
+            found = found[name]
+        return self._convert(found, text)
 
-def is_whole_object(text: Column, members: Column) -> Column:
-    """Whether ``text``, which ``read_members`` turned into ``members``, is exactly one JSON object."""
-    # The marker's comma is a syntax error in an object without members, hence the pattern.
-    return (F.isnotnull(members[_END]) & F.isnull(members[_ERROR])) | text.rlike(_EMPTY_OBJECT)
+    def _convert(self, found: Column, text: Column) -> Column:
+        return found
 
 
-def may_have_member(text: Column, name: str) -> Column:
-    """A test that is much cheaper than parsing and never misses a member, even one spelled in escapes."""
-    return text.contains(f'"{name}"') | text.contains("\\u00")
+class Integer(Member):
+    """A JSON integer or a string of ASCII digits, from 0 to 2^63 - 1."""
+
+    max_digits: ClassVar[int] = 19
+
+    def _convert(self, found: Column, text: Column) -> Column:
+        return _to_integer(found, self.max_digits)
+
+
+class String(Member):
+    """A JSON string."""
+
+    def _convert(self, found: Column, text: Column) -> Column:
+        return F.when(~found.rlike(_MAYBE_NO_STRING) | _is_string(variant_at(text, self.path)), found)
+
+
+class Boolean(Member):
+    """JSON ``true`` or ``false``."""
+
+    read_as = "boolean"
+
+
+class IsPresent(Member):
+    """Whether the member exists and isn't null."""
+
+    def _convert(self, found: Column, text: Column) -> Column:
+        return F.isnotnull(found)
+
+
+class IsObject(IsPresent):
+    """Whether the member is an object."""
+
+    read_as = None
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a dotted path inside a variant, or null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+@dataclass(frozen=True)
+class Elements(Member):
+    """The distinct values that an array's elements hold under ``name``. Unfit elements are skipped."""
 
+    name: str
+    read_as = "variant"
 
-def is_present(value: Column) -> Column:
-    """Whether a member exists and isn't JSON null."""
-    return F.isnotnull(value) & ~F.is_variant_null(value)
+    def _convert(self, found: Column, text: Column) -> Column:
+        elements = F.try_variant_get(found, "$", f"array<struct<`{self.name}`: variant>>")
+        values = F.array_compact(F.transform(elements[self.name], lambda value: self._element(value)))
+        return F.coalesce(F.array_distinct(values), F.array())
 
+    def _element(self, value: Column) -> Column:
+        raise NotImplementedError
 
-def is_object(value: Column) -> Column:
-    """Whether a member is a JSON object."""
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
+class Integers(Elements):
+    """Integers, as ``Integer`` defines them, from an array of objects."""
 
-def as_string(value: Column) -> Column:
-    """The value of a JSON string, else null. Only strings can be read as binary."""
-    return F.try_variant_get(value, "$", "binary").cast("string")
+    def _element(self, value: Column) -> Column:
+        is_exact = F.schema_of_variant(value).isin("BIGINT", "STRING")
+        return F.when(is_exact, _to_integer(value.cast("string"), Integer.max_digits))
 
 
-def as_boolean(value: Column) -> Column:
-    """The value of JSON ``true`` or ``false``, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+class Strings(Elements):
+    """Non-empty strings from an array of objects."""
 
+    def _element(self, value: Column) -> Column:
+        return F.when(_is_string(value), F.nullif(value.cast("string"), F.lit("")))
 
-def as_integer(value: Column, max_digits: int = 19) -> Column:
-    """A JSON integer or a string of ASCII digits, from 0 to 2^63 - 1 and below 10^max_digits, else null."""
-    digits = F.regexp_extract(F.try_variant_get(value, "$", "string"), rf"\A0*[0-9]{{1,{max_digits}}}\z", 0)
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), digits.try_cast("bigint"))
 
+class LowerCaseStrings(Strings):
+    """Non-empty strings from an array of objects, in lower case."""
 
-def element_strings(array: Column, name: str) -> Column:
-    """The distinct non-empty strings that an array's elements hold under ``name``. Never null."""
-    strings = F.transform(_elements(array), lambda element: as_string(member(element, name)))
-    return F.array_distinct(F.array_remove(F.array_compact(strings), ""))
+    def _element(self, value: Column) -> Column:
+        return F.lower(super()._element(value))
 
 
-def element_integers(array: Column, name: str) -> Column:
-    """The distinct integers that an array's elements hold under ``name``. Never null."""
-    integers = F.transform(_elements(array), lambda element: as_integer(member(element, name)))
-    return F.array_distinct(F.array_compact(integers))
+def read_object(text: Column, members: Iterable[Member]) -> Column:
+    """Parse ``text`` for the given members. The result is for ``is_whole_object`` and ``Member.value``.
 
+    The text is read as the first element of an array whose second is a marker. The parser gets to that
+    marker only if nothing but white space follows the first value.
+    """
+    tree: dict = {_END: "boolean"}
+    for member in members:
+        *parents, last = member.path.split(".")
+        branch = tree
+        for name in parents:
+            branch = branch.setdefault(name, {})
+        branch.setdefault(last, member.read_as or {})
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.from_json(framed, f"{_VALUES} array<{_type_of(tree)}>, {_ERROR} string", _STRICT)
+
+
+def is_whole_object(parsed: Column, text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON object; null counts as no."""
+    reached_end = F.get(parsed[_VALUES], 1)[_END]
+    # ``from_json`` reports bad syntax and a member of the wrong type alike.
+    has_valid_syntax = F.isnull(parsed[_ERROR]) | F.isnotnull(F.try_parse_json(text))
+    return F.when(F.isnotnull(_the_object(parsed)) & reached_end, has_valid_syntax)
+
+
+def may_have_member(text: Column, name: str) -> Column:
+    """A test that is much cheaper than parsing and never misses a member, even one spelled in escapes."""
+    return text.contains(f'"{name}"') | text.contains("\\u00")
 
-def _elements(array: Column) -> Column:
-    return F.coalesce(F.try_variant_get(array, "$", "array<variant>"), F.array())
+
+def variant_at(text: Column, path: str) -> Column:
+    """The value at a dotted path of a valid object, as a variant. This parses all of the text."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
 
 
 def compact_members(text: Column, names: Iterable[str]) -> Column:
@@ -102,17 +163,19 @@ def compact_members(text: Column, names: Iterable[str]) -> Column:
     return F.from_json(text, ", ".join(f"`{name}` string" for name in names))
 
 
+def canonical_member(text: Column, name: str) -> Column:
+    """A member of a valid object as JSON with sorted names and no white space; null if it is missing or null."""
+    return F.nullif(F.to_json(variant_at(text, name)), F.lit("null"))
+
+
 def equals_member(candidate: Column, text: Column, name: str) -> Column:
-    """Whether ``candidate`` is JSON for the member ``name`` of the valid object ``text``.
+    """Whether ``candidate`` is JSON for the member ``name`` of the valid object ``text``; null counts as no.
 
-    Spacing, escapes and member order don't matter. A missing member equals only a null candidate.
+    Spacing, escapes and member order don't matter.
     """
-    expected = member(F.try_parse_json(text), name)
-    suffix = F.lit(f',"{_END}"]')
-    # Rendering a variant sorts its members. The suffix survives only if no junk follows the value.
-    rendered = F.to_json(F.try_parse_json(F.concat(F.lit("["), candidate, suffix)))
-    same = F.equal_null(rendered, F.concat(F.lit("["), F.to_json(expected), suffix))
-    return F.when(is_present(expected), same).otherwise(F.isnull(candidate))
+    start, end = F.lit("["), F.lit(f',"{_END}"]')
+    rendered = F.to_json(F.try_parse_json(F.concat(start, candidate, end)))
+    return rendered == F.concat(start, F.to_json(variant_at(text, name)), end)
 
 
 def skeleton(text: Column) -> Column:
@@ -121,3 +184,21 @@ def skeleton(text: Column) -> Column:
     frame = rf'(?:"{rest_of_string}\s*+:|[^"\d-]++)*+'
     value = rf'(?<quote>"){rest_of_string}|[-\d][\d.eE+-]*+'
     return F.regexp_replace(text, rf"\G(?<frame>{frame})(?:{value})", "${frame}${quote}0${quote}")
+
+
+def _the_object(parsed: Column) -> Column:
+    return F.get(parsed[_VALUES], 0)
+
+
+def _type_of(tree: dict | str) -> str:
+    if isinstance(tree, str):
+        return tree
+    return "struct<" + ", ".join(f"`{name}`: {_type_of(branch)}" for name, branch in tree.items()) + ">"
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _to_integer(text: Column, max_digits: int) -> Column:
+    return F.regexp_extract(text, rf"\A0*[0-9]{{1,{max_digits}}}\z", 0).try_cast("bigint")

@@ -37,4 +37,6 @@ def examine_rows(stored: DataFrame) -> DataFrame:
 
 def _same_json(name: str) -> Column:
     """Equal text settles nearly every row; only the others are compared as parsed JSON."""
-    return F.equal_null(name, f"rebuilt.{name}") | equals_member(F.col(name), F.col("raw_tweet"), name)
+    stored, wanted = F.col(name), F.col(f"rebuilt.{name}")
+    same_value = F.when(F.isnotnull(wanted), equals_member(stored, F.col("raw_tweet"), name))
+    return F.equal_null(stored, wanted) | F.coalesce(same_value, F.lit(False))

@@ -8,12 +8,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import ACTIVITY, ENTITY_FIELDS, FIELDS, POST_FIELDS, Field, is_post
-from postflow.functions.json_values import REPEATED_NAMES_SETTING, is_whole_object, read_members
+from postflow.functions.activity import ACTIVITY, ENTITY_FIELDS, FIELDS, POST_FIELDS, is_post
+from postflow.functions.json_values import REQUIRED_SETTINGS, Member, is_whole_object, read_object
 from postflow.operators.keyed import first_per_key
 from postflow.schemas import ARRIVAL_ORDER
 
-_MEMBERS = "_members"
+_PARSED = "_parsed"
 
 
 def parse(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
@@ -54,16 +54,16 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _with_struct(rows: DataFrame, text: str, name: str, fields: dict[str, Field]) -> DataFrame:
-    rows.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
-    line = F.col(text)
-    members = read_members(line, sorted({spec.top_member for spec in fields.values()}))
-    values = F.struct(*(_typed_column(*item) for item in fields.items()))
-    checked = F.when(is_whole_object(line, F.col(_MEMBERS)), values)
-    return with_computed_once(rows.withColumn(_MEMBERS, members), name, checked).drop(_MEMBERS)
+def _with_struct(rows: DataFrame, text: str, name: str, members: dict[str, Member]) -> DataFrame:
+    for setting, value in REQUIRED_SETTINGS.items():
+        rows.sparkSession.conf.set(setting, value)
+    parsed, checked = _expressions(text, tuple(members.items()))
+    return with_computed_once(rows.withColumn(_PARSED, parsed), name, checked).drop(_PARSED)
 
 
 @cache
-def _typed_column(name: str, spec: Field) -> Column:
+def _expressions(text: str, members: tuple[tuple[str, Member], ...]) -> tuple[Column, Column]:
     """Cached, because a stream asks for the same expressions in every batch."""
-    return spec.read(F.col(_MEMBERS)).alias(name)
+    line, parsed = F.col(text), F.col(_PARSED)
+    values = F.struct(*(member.value(parsed, line).alias(name) for name, member in members))
+    return read_object(line, [member for _, member in members]), F.when(is_whole_object(parsed, line), values)

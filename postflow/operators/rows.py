@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.activity import document_defect, field, is_document, is_post, is_reply, post_defect
 from postflow.functions.instants import hour_key
-from postflow.functions.json_values import compact_members
+from postflow.functions.json_values import canonical_member, compact_members
 from postflow.operators.parsing import with_computed_once
 from postflow.schemas import COUNT_COLUMNS, POSITION
 
@@ -38,6 +38,7 @@ def with_nested_json(parsed: DataFrame, text: str) -> DataFrame:
 
 def wide_columns(text: str) -> dict[str, Column]:
     """The 14 columns of the wide row of the post in ``text``. Needs ``WIDE_FIELDS`` and ``with_nested_json``."""
+    entities = F.when(field("has_entities"), F.col("nested.entities")).otherwise(canonical_member(F.col(text), "entities"))
     return {
         **row_key(),
         "id_str": field("id").cast("string"),
@@ -45,7 +46,7 @@ def wide_columns(text: str) -> dict[str, Column]:
         "tweet_handle": field("screen_name"),
         "text": field("text"),
         **zero_counts(),
-        "entities": F.coalesce(field("quoted_entities"), "nested.entities"),
+        "entities": entities,
         "user": F.col("nested.user"),
         "raw_tweet": F.col(text),
     }
