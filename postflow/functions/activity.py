@@ -12,6 +12,8 @@ for. It is null if the line isn't exactly one JSON object. The expressions here
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from postflow.functions.json_values import (
 
 ACTIVITY = "activity"
 
+_MAX_TIME_PREFIXES = 20
+
 
 class EpochMilliseconds(Integer):
     """An integer below 10^14, which keeps the year within the wide table's key."""
@@ -62,6 +66,9 @@ FIELDS = {
     "mentioned_ids": Integers("entities.user_mentions", "id"),
     "rule_tags": Strings("matching_rules", "tag"),
     "deleted_id": Integer("delete.status.id"),
+    "withheld": Integer("limit.track"),
+    "warning": String("warn.message"),
+    "error": String("error.message"),
 }
 
 # The same for the text of the wide table's ``entities`` column.
@@ -108,6 +115,23 @@ def mentions_time(text: str) -> Column:
     return F.contains(text, F.lit("timestamp_ms"))
 
 
+def may_be_in_range(text: str, lo_ms: int, hi_ms: int) -> Column:
+    """A test on the raw line that never misses a time in the range, at a tenth of the cost of parsing.
+
+    All those times begin with one of a few runs of digits, unless digits are spelled as escapes. The
+    narrower the range, the longer the runs and the fewer lines pass.
+    """
+    first, last = max(lo_ms, 0), max(hi_ms, 0)
+    while last - first >= _MAX_TIME_PREFIXES:
+        first, last = first // 10, last // 10
+    if first == 0:
+        return mentions_time(text)
+    prefixes = [str(number) for number in range(first, last + 1)]
+    shared = commonprefix(prefixes)
+    pattern = f"{shared}(?:{'|'.join(prefix.removeprefix(shared) for prefix in prefixes)})"
+    return (F.col(text).rlike(pattern) | F.col(text).rlike(r"\\u003[0-9]")) & mentions_time(text)
+
+
 def in_range(lo_ms: int, hi_ms: int) -> Column:
     """Whether the line's time lies strictly between the two bounds."""
     time = field("timestamp_ms")

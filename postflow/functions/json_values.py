@@ -10,8 +10,11 @@ the JSON type but cost twice as much, are consulted only where that call leaves
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -21,12 +24,13 @@ from pyspark.sql import functions as F
 # wrong type doesn't cost its siblings.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.json.enablePartialResults": "true"}
 
-_VALUES = "postflow_values"
-_END = "postflow_end"
-_ERROR = "postflow_error"
+_VALUES = "values"
+_ERROR = "error"
+# Random, so that no text can bring the marker with it.
+_END = f"end_{secrets.token_hex(6)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 # How the text begins that ``from_json`` makes of an object, an array, a number or a boolean.
-_MAYBE_NO_STRING = r'\A(?:[\[{0-9-]|(?:true|false|"-?Infinity")\z)'
+_MAYBE_NO_STRING = r'\A(?:[\[{]|(?:[-+.0-9Ee]+|true|false|"-?Infinity")\z)'
 
 
 @dataclass(frozen=True)
@@ -89,35 +93,33 @@ class Elements(Member):
     name: str
     read_as = "variant"
 
-    def _convert(self, found: Column, text: Column) -> Column:
-        elements = F.try_variant_get(found, "$", f"array<struct<`{self.name}`: variant>>")
-        values = F.array_compact(F.transform(elements[self.name], lambda value: self._element(value)))
-        return F.coalesce(F.array_distinct(values), F.array())
-
-    def _element(self, value: Column) -> Column:
-        raise NotImplementedError
+    def _values(self, found: Column, kind: str) -> Column:
+        return F.try_variant_get(found, "$", f"array<struct<`{self.name}`: {kind}>>")[self.name]
 
 
 class Integers(Elements):
     """Integers, as ``Integer`` defines them, from an array of objects."""
 
-    def _element(self, value: Column) -> Column:
-        is_exact = F.schema_of_variant(value).isin("BIGINT", "STRING")
-        return F.when(is_exact, _to_integer(value.cast("string"), Integer.max_digits))
+    def _convert(self, found: Column, text: Column) -> Column:
+        return _distinct_except(F.transform(self._values(found, "variant"), _variant_to_integer), None)
 
 
 class Strings(Elements):
     """Non-empty strings from an array of objects."""
 
-    def _element(self, value: Column) -> Column:
-        return F.when(_is_string(value), F.nullif(value.cast("string"), F.lit("")))
+    def _convert(self, found: Column, text: Column) -> Column:
+        return _distinct_except(self._strings(found), None, "")
+
+    def _strings(self, found: Column) -> Column:
+        # Any value can be read as a string, but only a string can be read as binary.
+        return self._values(found, "binary").cast("array<string>")
 
 
 class LowerCaseStrings(Strings):
     """Non-empty strings from an array of objects, in lower case."""
 
-    def _element(self, value: Column) -> Column:
-        return F.lower(super()._element(value))
+    def _strings(self, found: Column) -> Column:
+        return F.transform(super()._strings(found), F.lower)
 
 
 def read_object(text: Column, members: Iterable[Member]) -> Column:
@@ -134,7 +136,7 @@ def read_object(text: Column, members: Iterable[Member]) -> Column:
             branch = branch.setdefault(name, {})
         branch.setdefault(last, member.read_as or {})
     framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    return F.from_json(framed, f"{_VALUES} array<{_type_of(tree)}>, {_ERROR} string", _STRICT)
+    return F.from_json(framed, f"`{_VALUES}` array<{_type_of(tree)}>, {_ERROR} string", _STRICT)
 
 
 def is_whole_object(parsed: Column, text: Column) -> Column:
@@ -145,9 +147,13 @@ def is_whole_object(parsed: Column, text: Column) -> Column:
     return F.when(F.isnotnull(_the_object(parsed)) & reached_end, has_valid_syntax)
 
 
-def may_have_member(text: Column, name: str) -> Column:
-    """A test that is much cheaper than parsing and never misses a member, even one spelled in escapes."""
-    return text.contains(f'"{name}"') | text.contains("\\u00")
+def may_have_member(text: Column, *names: str) -> Column:
+    """A test that is much cheaper than parsing and never misses one of the names, even spelled in escapes.
+
+    The names consist of lower-case letters and underscores.
+    """
+    has_escaped_letter = text.contains("\\u00") & text.rlike(r"\\u00[5-7]")
+    return reduce(or_, (text.contains(f'"{name}"') for name in names)) | has_escaped_letter
 
 
 def variant_at(text: Column, path: str) -> Column:
@@ -168,22 +174,25 @@ def canonical_member(text: Column, name: str) -> Column:
     return F.nullif(F.to_json(variant_at(text, name)), F.lit("null"))
 
 
-def equals_member(candidate: Column, text: Column, name: str) -> Column:
-    """Whether ``candidate`` is JSON for the member ``name`` of the valid object ``text``; null counts as no.
+def is_same_json(candidate: Column, valid: Column) -> Column:
+    """Whether ``candidate`` is exactly one JSON value, and that of the JSON text ``valid``; null counts as no.
 
     Spacing, escapes and member order don't matter.
     """
-    start, end = F.lit("["), F.lit(f',"{_END}"]')
-    rendered = F.to_json(F.try_parse_json(F.concat(start, candidate, end)))
-    return rendered == F.concat(start, F.to_json(variant_at(text, name)), end)
+    one, other = (F.concat(F.lit("["), text, F.lit(f',"{_END}"]')) for text in (candidate, valid))
+    return F.to_json(F.try_parse_json(one)) == F.to_json(F.try_parse_json(other))
 
 
 def skeleton(text: Column) -> Column:
-    """Valid JSON with every number turned into ``0`` and every string value into ``"0"``. Names stay."""
-    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
-    frame = rf'(?:"{rest_of_string}\s*+:|[^"\d-]++)*+'
-    value = rf'(?<quote>"){rest_of_string}|[-\d][\d.eE+-]*+'
-    return F.regexp_replace(text, rf"\G(?<frame>{frame})(?:{value})", "${frame}${quote}0${quote}")
+    """The text with most strings and numbers reduced to ``"0"`` and ``0``, so that lines of one shape become equal.
+
+    Names, types and validity stay as they are. A quote after a letter can't open a string, so with a colon it
+    ends a name, and only a well-formed value that follows such a name is replaced.
+    """
+    string = r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?=[\]}, ])"
+    numbers = rf"(\[){number}(?:, ?{number})*+(\])"
+    return F.regexp_replace(text, rf'":(?<=[a-z]":) ?(?:{string}|{number}|{numbers})', r'":$1$2\0$3$1')
 
 
 def _the_object(parsed: Column) -> Column:
@@ -202,3 +211,12 @@ def _is_string(value: Column) -> Column:
 
 def _to_integer(text: Column, max_digits: int) -> Column:
     return F.regexp_extract(text, rf"\A0*[0-9]{{1,{max_digits}}}\z", 0).try_cast("bigint")
+
+
+def _variant_to_integer(value: Column) -> Column:
+    is_exact = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(is_exact, _to_integer(value.cast("string"), Integer.max_digits))
+
+
+def _distinct_except(values: Column, *unwanted: str | None) -> Column:
+    return F.coalesce(F.array_except(values, F.array(*map(F.lit, unwanted))), F.array())

@@ -14,21 +14,23 @@ from postflow.functions.activity import (
     is_post,
     post_defect,
 )
+from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import is_payload
 from postflow.jobs.validate import handle_rejects
 from postflow.metrics import report
-from postflow.operators.keyed import first_per_key, last_per_key, without_keys
+from postflow.operators.joins import broadcast_if_small
+from postflow.operators.keyed import first_per_key, last_per_key, with_keys, without_keys
 from postflow.operators.lineage import cached, materialize_with
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.operators.rows import to_documents, to_rejected_records, to_rejects, to_wide_rows
 from postflow.operators.runs import consumer_downtime, logged_during
-from postflow.operators.unpack import file_lines, unpack_files, unusable_files
+from postflow.operators.unpack import file_lines, unpack_for_parsing, unusable_files
+from postflow.reports.coverage import TOLERATED_PERCENT, lossy_hours
 from postflow.schemas import ARRIVAL_ORDER, ROW_KEY
-from postflow.sources.log import Log
-from postflow.sources.tables import ParquetTable, Store
+from postflow.sources.interfaces import Log, Store
 
 
-def recover_downtime(job_runs: DataFrame, records: DataFrame, table: ParquetTable, quarantine: Store | None) -> DataFrame:
+def recover_downtime(job_runs: DataFrame, records: DataFrame, table: Store, quarantine: Store | None) -> DataFrame:
     """Insert the posts that were logged while no consumer ran, and return their rows and arrivals.
 
     The last delivery of a row key wins, but a stored row stays, since it may be newer still.
@@ -39,7 +41,21 @@ def recover_downtime(job_runs: DataFrame, records: DataFrame, table: ParquetTabl
     return table.insert(last_per_key(to_wide_rows(parsed, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER))
 
 
-def rebuild_documents(wide_rows: DataFrame, store: ParquetTable, quarantine: Store | None) -> DataFrame:
+def recover_lossy_hours(records: DataFrame, table: Store, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
+    """Find the hours that lack more than ``tolerated_percent`` of the log's posts, insert those, and return them.
+
+    This needs neither bounds nor a run history. An hour with a few absent posts is left alone, since delete
+    notices take single posts out on purpose.
+    """
+    hours = lossy_hours(records, table.read(), tolerated_percent)
+    hours, figures = materialize_with(hours, n_hours=F.count("*"), n_missing=F.zeroifnull(F.sum("n_missing")))
+    report("recover_lossy_hours", **figures)
+    parsed = parse(records, "msg_value", WIDE_FIELDS).withColumn("hour_ms", slot_start(field("timestamp_ms"), HOUR_MS))
+    lost = with_keys(parsed, broadcast_if_small(hours, figures["n_hours"]), ["hour_ms"])
+    return table.insert(last_per_key(to_wide_rows(lost, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER))
+
+
+def rebuild_documents(wide_rows: DataFrame, store: Store, quarantine: Store | None) -> DataFrame:
     """Insert the documents that the wide table's raw texts give and the store lacks, and return them.
 
     Only the raw text is trusted. If several rows give one id, the least row key wins.
@@ -49,7 +65,7 @@ def rebuild_documents(wide_rows: DataFrame, store: ParquetTable, quarantine: Sto
     return store.insert(first_per_key(to_documents(parsed, "raw_tweet", keep=ROW_KEY), ["_id"], ROW_KEY))
 
 
-def rebuild_wide_rows(documents: DataFrame, table: ParquetTable, quarantine: Store | None) -> DataFrame:
+def rebuild_wide_rows(documents: DataFrame, table: Store, quarantine: Store | None) -> DataFrame:
     """Insert the wide rows that stored documents give and the table lacks, and return them.
 
     If several documents give one row key, the least ``_id`` wins.
@@ -59,16 +75,17 @@ def rebuild_wide_rows(documents: DataFrame, table: ParquetTable, quarantine: Sto
     return table.insert(first_per_key(to_wide_rows(parsed, "doc", keep=["_id"]), ROW_KEY, ["_id"]))
 
 
-def fill_log_from_replay(replay_files: DataFrame, log: Log, quarantine: Store) -> DataFrame:
+def fill_log_from_replay(replay_files: DataFrame, log: Log, quarantine: Store | None) -> DataFrame:
     """Append the replayed posts whose id no post in the log has, each in the form first fetched.
 
     Returns the ``id``, ``file_id`` and ``line`` of what was appended. Unusable files are set aside.
     """
     fetch_order = ("fetched_at", "file_id", "line_number")
-    with cached(unpack_files(replay_files)) as chunks:
+    with cached(unpack_for_parsing(replay_files)) as chunks:
         lines = parse(file_lines(chunks).where(is_payload("line")), "line", POST_FIELDS)
         posts = lines.where(is_post()).select(field("id").alias("id"), *fetch_order, "line")
-        absent = without_keys(first_per_key(posts, ["id"], fetch_order), post_deliveries(log.read()), ["id"])
+        logged = post_deliveries(log.read()).select("id").distinct()
+        absent = without_keys(first_per_key(posts, ["id"], fetch_order), logged, ["id"])
         absent, figures = materialize_with(absent.select("id", "file_id", "line"), n_appended=F.count("*"))
         handle_rejects(unusable_files(chunks), quarantine)
     if figures["n_appended"]:

@@ -13,7 +13,7 @@ from postflow.operators.keyed import last_per_key
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_rejects, zero_counts
 from postflow.schemas import BY_HANDLE, BY_TIME, HOUR_KEY, Layout
-from postflow.sources.tables import Store
+from postflow.sources.interfaces import Store
 
 
 def migrate_by_time(source: DataFrame, target: Store, quarantine: Store | None) -> None:

@@ -16,12 +16,12 @@ from postflow.operators.lineage import materialize_with
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_rejects
 from postflow.schemas import COUNT_COLUMNS, ROW_KEY
-from postflow.sources.tables import ParquetTable, Store
+from postflow.sources.interfaces import Store, Table
 
 MAX_COUNT = 32767
 
 
-def repair_rows(table: ParquetTable, quarantine: Store | None) -> None:
+def repair_rows(table: Table, quarantine: Store | None) -> None:
     """Derive keys and columns again from the raw text and remove stored replies, in one commit.
 
     Stored counts are kept. Rows whose text is no post stay as they are and are listed in ``quarantine``.

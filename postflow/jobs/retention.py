@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.activity import POST_FIELDS, field, is_document, is_non_reply, is_post
@@ -16,9 +16,9 @@ from postflow.operators.joins import broadcast_if_small
 from postflow.operators.keyed import first_per_key, with_keys, without_keys
 from postflow.operators.lineage import materialize_with
 from postflow.operators.parsing import parse
-from postflow.schemas import BOOLEAN, DAY_KEY, LOG_RECORDS, POSITION, ROW_KEY, WIDE, columns
+from postflow.schemas import BOOLEAN, DAY_KEY, LOG_RECORDS, POSITION, ROW_KEY, WIDE, columns, empty_rows
 from postflow.sources import files
-from postflow.sources.tables import ParquetTable, empty_rows
+from postflow.sources.interfaces import Table
 
 COMPACTED_RECORDS = columns(LOG_RECORDS, first_doc=BOOLEAN, last_wide=BOOLEAN)
 
@@ -27,7 +27,7 @@ class ArchiveMismatch(RuntimeError):
     """The archive doesn't hold exactly the rows that were to leave the table."""
 
 
-def apply_delete_notices(records: DataFrame, stores: Mapping[str, ParquetTable]) -> dict[str, int]:
+def apply_delete_notices(records: DataFrame, stores: Mapping[str, Table]) -> dict[str, int]:
     """Remove the posts that the log's delete notices name, and return the number of rows removed per store.
 
     The last column of each store's key must be the post's id. Reposts of a deleted post stay.
@@ -50,20 +50,20 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(WIDE.schema).json(archive, mode="FAILFAST").select(*WIDE.names)
 
 
-def archive_days(table: ParquetTable, before: date, archive: str) -> None:
+def archive_days(table: Table, before: date, archive: str) -> None:
     """Move the days before ``before`` into gzip JSON lines, one folder per day.
 
     Rows leave the table only after each has been read back from the archive, once and unchanged. Rows that
     are archived already aren't written again, so a rerun finishes whatever a failure left undone.
     """
-    old = table.read().where(key_before(DAY_KEY, (before.year, before.month, before.day)))
+    old = table.read().where(_is_before(before))
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-    pending = without_keys(old, read_archive(table.spark, archive), ROW_KEY).hint("rebalance", *DAY_KEY)
+    pending = without_keys(old, read_archive(old.sparkSession, archive), ROW_KEY).hint("rebalance", *DAY_KEY)
     pending.write.mode("append").partitionBy(*DAY_KEY).json(archive, compression="gzip")
 
     # A hash skips nulls, so their places are hashed too.
     checksum = F.xxhash64(*WIDE.names, *(F.isnull(name) for name in WIDE.names))
-    copies = read_archive(table.spark, archive).groupBy(*ROW_KEY)
+    copies = read_archive(old.sparkSession, archive).groupBy(*ROW_KEY)
     archived = copies.agg(F.when(F.count("*") == 1, F.min(checksum)).alias("archived"))
     compared = old.select(*ROW_KEY, checksum.alias("stored")).join(archived, list(ROW_KEY), "left")
     counts = count_where(compared, n_rows=F.lit(True), n_wrong=~F.equal_null("stored", "archived"))
@@ -74,6 +74,11 @@ def archive_days(table: ParquetTable, before: date, archive: str) -> None:
     report("archive", n_rows=counts["n_rows"])
 
 
+def restore_days(spark: SparkSession, archive: str, first: date, before: date, table: Store) -> DataFrame:
+    """Insert the archived days from ``first`` up to ``before`` into a wide table, and return the added rows."""
+    return table.insert(read_archive(spark, archive).where(~_is_before(first) & _is_before(before)))
+
+
 def deciding_records(records: DataFrame) -> DataFrame:
     """The records from which both stores can be rebuilt, flagged ``first_doc``, ``last_wide`` or both.
 
@@ -101,3 +106,7 @@ def compact_log(records: DataFrame, target: str) -> None:
     if files.exists(records.sparkSession, target):
         raise FileExistsError(target)
     files.publish(records.sparkSession, deciding_records(records).write, target)
+
+
+def _is_before(day: date) -> Column:
+    return key_before(DAY_KEY, (day.year, day.month, day.day))

@@ -8,9 +8,9 @@ from postflow.functions.activity import POST_FIELDS
 from postflow.operators.parsing import parse
 from postflow.operators.rows import STORE_DEFECTS, to_rejected_records
 from postflow.schemas import POSITION, ROW_KEY
-from postflow.sources.tables import Batch, Store
+from postflow.sources.interfaces import Batch, Store
 
-_WHERE_AND_WHY = (*POSITION, *ROW_KEY, "_id", "store", "reason")
+_WHERE_AND_WHY = (*POSITION, *ROW_KEY, "_id", "file_id", "store", "reason")
 
 
 class RejectedRecord(ValueError):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.activity import WIDE_FIELDS, is_post, is_reply
-from postflow.functions.json_values import equals_member
+from postflow.functions.json_values import is_same_json
 from postflow.operators.parsing import parse, with_computed_once
 from postflow.operators.rows import named, wide_columns, with_nested_json
 from postflow.schemas import COUNT_COLUMNS, ROW_KEY
@@ -38,5 +38,4 @@ def examine_rows(stored: DataFrame) -> DataFrame:
 def _same_json(name: str) -> Column:
     """Equal text settles nearly every row; only the others are compared as parsed JSON."""
     stored, wanted = F.col(name), F.col(f"rebuilt.{name}")
-    same_value = F.when(F.isnotnull(wanted), equals_member(stored, F.col("raw_tweet"), name))
-    return F.equal_null(stored, wanted) | F.coalesce(same_value, F.lit(False))
+    return F.equal_null(stored, wanted) | F.coalesce(is_same_json(stored, wanted), F.lit(False))

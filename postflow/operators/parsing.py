@@ -51,7 +51,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter on it. It can't push a filter through
     the generator that makes the column, while filters on the other columns still reach the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _with_struct(rows: DataFrame, text: str, name: str, members: dict[str, Member]) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.instants import DAY_MS, EPOCH, parse_minute, slot_number
 from postflow.operators.joins import lookup
 from postflow.operators.lineage import materialize
-from postflow.operators.spans import MAX_PUSHED_RANGES, any_of, gaps_between
+from postflow.operators.spans import MAX_PUSHED_RANGES, any_of
 
 LIVE = "live"
 REPLAY = "replay"
 
+_CONSUMER = "persist"
 # Epoch microseconds that stand for "since ever" and "for ever".
 _DAWN_US = -(1 << 60)
 _DUSK_US = 1 << 60
@@ -49,13 +50,22 @@ def last_consumer_stop(job_runs: DataFrame) -> datetime | None:
 
 
 def consumer_downtime(job_runs: DataFrame) -> DataFrame:
-    """The spans in epoch microseconds, ``lo`` included and ``hi`` excluded, in which no persist job ran."""
+    """The spans in epoch microseconds, ``lo`` included and ``hi`` excluded, in which no persist job ran.
+
+    A span ends where a run starts after all earlier ones have stopped. The history has a row per run,
+    however much data the runs moved, so one window can put it in order.
+    """
     up = _consumer_runs(job_runs).select(
-        F.unix_micros("started_at").alias("lo"),
-        F.coalesce(F.unix_micros("stopped_at"), F.lit(_DUSK_US)).alias("hi"),
+        "job",
+        F.unix_micros("started_at").alias("start"),
+        F.coalesce(F.unix_micros("stopped_at"), F.lit(_DUSK_US)).alias("stop"),
+    )
+    ends = job_runs.sparkSession.sql(
+        "VALUES (:job, :dawn, :dawn), (:job, :dusk, :dusk)", {"job": _CONSUMER, "dawn": _DAWN_US, "dusk": _DUSK_US}
     )
-    ends = job_runs.sparkSession.sql(f"VALUES ({_DAWN_US}, {_DAWN_US}), ({_DUSK_US}, {_DUSK_US})")
-    return gaps_between(up.where(F.col("lo") < F.col("hi")).union(ends), max_gap=0)
+    earlier = Window.partitionBy("job").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    runs = up.where("start < stop").union(ends)
+    return runs.select(F.max("stop").over(earlier).alias("lo"), F.col("start").alias("hi")).where("lo < hi")
 
 
 def logged_during(records: DataFrame, spans: DataFrame) -> DataFrame:
@@ -81,4 +91,4 @@ def logged_during(records: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _consumer_runs(job_runs: DataFrame) -> DataFrame:
-    return job_runs.where(F.col("job") == "persist")
+    return job_runs.where(F.col("job") == _CONSUMER)

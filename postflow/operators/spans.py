@@ -14,6 +14,9 @@ from postflow.functions.instants import slot_number
 # Spark pushes a disjunction of this many ranges into a scan without slowing the planner down.
 MAX_PUSHED_RANGES = 64
 
+# A block, which one task puts in order, has at most 2^16 parts.
+_BLOCK_BITS = 16
+
 
 def merge_spans(spans: DataFrame, key: Sequence[str], max_gap: int, sums: Sequence[str] = ()) -> DataFrame:
     """Per key, join the spans ``[lo, hi]`` that overlap or are at most ``max_gap`` apart, adding up ``sums``.
@@ -34,14 +37,38 @@ def merge_spans(spans: DataFrame, key: Sequence[str], max_gap: int, sums: Sequen
     )
 
 
-def gaps_between(spans: DataFrame, max_gap: int) -> DataFrame:
-    """The gaps wider than ``max_gap`` between spans: from the end ``lo`` of one to the start ``hi`` of the next.
+def merge_adjacent(cells: DataFrame, width: int, sums: Sequence[str]) -> DataFrame:
+    """Join cells of one ``width``, each starting at a multiple ``lo`` of it, into longest spans ``lo`` to ``hi``.
 
-    As in ``merge_spans``, the rows that are sorted are bounded by the number of slots, not by the input.
+    There is no key to divide the work by, so cells are first joined within blocks. Only the spans that
+    touch a block's edge, two per block at most, then have to meet in one task.
     """
-    slots = spans.groupBy(slot_number(F.col("lo"), max_gap + 1)).agg(F.min("lo").alias("start"), F.max("hi").alias("end"))
-    reached = F.max("end").over(Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
-    return slots.select(reached.alias("lo"), F.col("start").alias("hi")).where(F.col("hi") - F.col("lo") > max_gap)
+    block = width << _BLOCK_BITS
+    spans = cells.withColumns({"hi": F.col("lo") + width, "_block": slot_number(F.col("lo"), block)})
+    is_inner = (F.pmod("lo", F.lit(block)) > 0) & (F.pmod("hi", F.lit(block)) > 0)
+    within_blocks = merge_spans(spans, ["_block"], 0, sums).withColumn("_block", F.when(is_inner, F.col("_block")))
+    return merge_spans(within_blocks, ["_block"], 0, sums).drop("_block")
+
+
+def gaps_between(values: DataFrame, max_gap: int) -> DataFrame:
+    """The neighbouring values ``lo`` and ``hi`` of a one-column DataFrame that are more than ``max_gap`` apart.
+
+    Nothing is sorted as a whole. Values are reduced to slots too narrow to hold a gap, slots are grouped into
+    blocks, those into larger blocks and so on. Two neighbours lie in adjacent parts of the same block at
+    exactly one of these levels, and that is where their gap is found.
+    """
+    value = F.col(values.columns[0])
+    slots = values.groupBy(slot_number(value, max_gap + 1).alias("slot"))
+    shifts = list(range(0, 64, _BLOCK_BITS))
+    parts = (
+        slots.agg(F.min(value).alias("first"), F.max(value).alias("last"))
+        .withColumn("shift", F.explode(F.lit(shifts)))
+        .groupBy("shift", F.expr("shiftright(slot, shift) AS part"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    block = F.when(F.col("shift") < shifts[-1], F.shiftright("part", _BLOCK_BITS))
+    before = F.lag("last").over(Window.partitionBy("shift", block).orderBy("part"))
+    return parts.select(before.alias("lo"), F.col("first").alias("hi")).where(F.col("hi") - F.col("lo") > max_gap)
 
 
 def any_of(tests: Sequence[Column]) -> Column:

@@ -40,6 +40,14 @@ def unpack_files(replay_files: DataFrame) -> DataFrame:
     return replay_files.select(*_FILE.fieldNames(), "body").mapInArrow(_unpack_batches, columns(_FILE, _CHUNK))
 
 
+def unpack_for_parsing(replay_files: DataFrame) -> DataFrame:
+    """Like ``unpack_files``, with the chunks dealt out evenly.
+
+    A gzip file can't be split, but parsing costs several times as much as decompressing, and that can.
+    """
+    return unpack_files(replay_files).hint("rebalance")
+
+
 def file_lines(chunks: DataFrame) -> DataFrame:
     """One row per ``line`` of the unpacked files, keep-alives included, with its ``line_number``."""
     numbered = chunks.select(*_FILE.fieldNames(), "first_line", F.posexplode("lines").alias("index", "line"))

@@ -26,6 +26,11 @@ def find_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_silences(Dataset(spark, data_dir).read("feed_lines"))
 
 
+def summarize_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each connection to the feed what it carried, what was withheld from it and why it ended."""
+    return feed.connection_summaries(Dataset(spark, data_dir).read("feed_lines"))
+
+
 def report_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the posts that the log holds more than once."""
     return log.redeliveries(Dataset(spark, data_dir).read("topic_log"))

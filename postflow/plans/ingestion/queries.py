@@ -44,7 +44,7 @@ def stream_drop_backfill_repeats(spark: SparkSession, data_dir: str) -> DataFram
     box = Sandbox(spark, data_dir)
     log = box.empty_log()
     ingest_without_repeats(box.data.stream_feed(), log, box.settings("ingest")).awaitTermination()
-    return log.read_with_headers().selectExpr("line_id", "post_id AS id", "msg_value AS line")
+    return log.read_with_headers().selectExpr("log_offset AS line_id", "post_id AS id", "msg_value AS line")
 
 
 def select_replay_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.jobs.sketches import update_author_sketches
 from postflow.plans.defaults import SPAN_HI_MS, SPAN_LO_MS
 from postflow.plans.sandbox import Sandbox
 from postflow.reports import authors, content, networks
@@ -58,7 +59,7 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one sketch of the authors per day, and estimate daily and weekly numbers from the saved sketches."""
     box = Sandbox(spark, data_dir)
     sketches = box.table("author_sketches", authors.AUTHOR_SKETCHES)
-    sketches.upsert(authors.daily_author_sketches(box.data.read("topic_log")))
+    update_author_sketches(box.data.read("topic_log"), sketches)
     return authors.distinct_authors(sketches.read())
 
 

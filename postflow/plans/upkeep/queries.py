@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.jobs import backfill, migrate, repair, retention
+from postflow.jobs import backfill, export, migrate, repair, retention
 from postflow.plans.defaults import ARCHIVE_BEFORE, CUT_OVER, OUTAGE_HI_MS, OUTAGE_LO_MS
 from postflow.plans.sandbox import Sandbox
 from postflow.reports.coverage import both_stores
@@ -52,6 +52,13 @@ def recover_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*ROW_KEY, "tweet_handle", "raw_tweet", "logged_at")
 
 
+def recover_lossy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours in which the wide table has lost posts, insert these from the log, and return them."""
+    box = Sandbox(spark, data_dir)
+    inserted = backfill.recover_lossy_hours(box.data.read("topic_log"), box.wide_copy())
+    return inserted.select(*ROW_KEY, "tweet_handle", "raw_tweet")
+
+
 def rebuild_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the document store's holes from the wide table, and return the inserted documents."""
     box = Sandbox(spark, data_dir)
@@ -128,6 +135,13 @@ def archive_stored_days(spark: SparkSession, data_dir: str, before: date = ARCHI
     return retention.read_archive(spark, box.path("archive"))
 
 
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the document store as JSON lines with the key, handle and repost flag inside, and return them."""
+    box = Sandbox(spark, data_dir)
+    export.export_documents(box.data.read("stored_docs"), box.path("export"), box.quarantine(REJECTED_DOCUMENTS))
+    return spark.read.text(box.path("export")).toDF("document")
+
+
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a log of only the records that decide the stores, and return it."""
     box = Sandbox(spark, data_dir)

@@ -12,7 +12,7 @@ from postflow.operators.keyed import last_per_key, top_per_key
 from postflow.operators.parsing import first_deliveries, parse, parse_entities
 from postflow.schemas import DAY_KEY, HOUR_KEY, LONG, STRING, Layout, columns
 
-ENTITY_INDEX = Layout(columns(kind=STRING, term=STRING, id=LONG), ("kind", "term", "id"), partition_by=("kind",))
+ENTITY_INDEX = Layout(columns(kind=STRING, term=STRING, id=LONG), ("kind", "term", "id"), {"kind": "kind"})
 ENRICHED_DOCUMENTS = Layout(
     columns(_id=LONG, tweet_handle=STRING, meta_id=LONG, category=STRING, region=STRING),
     ("_id",),

@@ -11,9 +11,11 @@ from postflow.functions.text import digest
 from postflow.operators.keyed import last_per_key, without_keys
 from postflow.operators.parsing import parse
 from postflow.operators.rows import named, row_key, storable_posts
-from postflow.operators.spans import merge_spans
+from postflow.operators.spans import merge_adjacent
 from postflow.schemas import ARRIVAL_ORDER, HOUR_KEY, ROW_KEY
 
+TOLERATED_PERCENT = 10
+
 
 def new_documents(records: DataFrame, documents: DataFrame) -> DataFrame:
     """The ids that the consumer would add to the document store, with the record that it would keep."""
@@ -44,23 +46,27 @@ def hourly_coverage(records: DataFrame, wide_rows: DataFrame) -> DataFrame:
     )
 
 
-def recovery_spans(records: DataFrame, wide_rows: DataFrame, tolerated_percent: int = 10) -> DataFrame:
-    """The longest runs of hours that each lack more than ``tolerated_percent`` of the log's row keys.
-
-    ``lo_ms`` and ``hi_ms`` lie just outside a run, as the recovery job expects its bounds.
-    """
+def lossy_hours(records: DataFrame, wide_rows: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
+    """The hours, by their start ``hour_ms``, in which the table lacks over ``tolerated_percent`` of the log's keys."""
     posts = storable_posts(parse(records, "msg_value", POST_FIELDS))
-    deliveries = posts.select(*named(row_key()), slot_start(field("timestamp_ms"), HOUR_MS).alias("lo"))
-    keys = deliveries.groupBy(*ROW_KEY).agg(F.min("lo").alias("lo"))
-    lossy_hours = (
+    deliveries = posts.select(*named(row_key()), slot_start(field("timestamp_ms"), HOUR_MS).alias("hour_ms"))
+    keys = deliveries.groupBy(*ROW_KEY).agg(F.min("hour_ms").alias("hour_ms"))
+    return (
         keys.join(wide_rows.select(*ROW_KEY, F.lit(True).alias("present")), list(ROW_KEY), "left")
-        .groupBy("lo")
+        .groupBy("hour_ms")
         .agg(F.count("*").alias("n_logged"), F.count_if(F.isnull("present")).alias("n_missing"))
         .where(F.col("n_missing") * 100 > F.col("n_logged") * tolerated_percent)
-        .withColumns({"hi": F.col("lo") + HOUR_MS, "n_hours": F.lit(1)})
     )
+
+
+def recovery_spans(records: DataFrame, wide_rows: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
+    """The longest runs of ``lossy_hours``.
+
+    ``lo_ms`` and ``hi_ms`` lie just outside a run, as the recovery job expects its bounds.
+    """
+    hours = lossy_hours(records, wide_rows, tolerated_percent).selectExpr("*", "hour_ms AS lo", "1 AS n_hours")
     sums = ["n_hours", "n_logged", "n_missing"]
-    return merge_spans(lossy_hours, [], max_gap=0, sums=sums).selectExpr("lo - 1 AS lo_ms", "hi AS hi_ms", *sums)
+    return merge_adjacent(hours, HOUR_MS, sums).selectExpr("lo - 1 AS lo_ms", "hi AS hi_ms", *sums)
 
 
 def store_disagreements(documents: DataFrame, wide_rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import POST_FIELDS, field, is_post
+from postflow.functions.activity import ACTIVITY, POST_FIELDS, field, is_post
 from postflow.functions.instants import MINUTE_MS, format_minute, slot_number
 from postflow.functions.text import digest, is_payload
 from postflow.metrics import report
@@ -14,7 +14,7 @@ from postflow.operators.keyed import with_keys
 from postflow.operators.parsing import parse
 from postflow.operators.runs import ingest_runs, replay_periods
 from postflow.operators.spans import gaps_between
-from postflow.operators.unpack import file_lines, unpack_files
+from postflow.operators.unpack import file_lines, unpack_for_parsing
 from postflow.sources.feed import BACKFILL_SECONDS
 
 
@@ -29,7 +29,7 @@ def run_totals(job_runs: DataFrame, records: DataFrame) -> DataFrame:
 
 def replay_file_contents(replay_files: DataFrame) -> DataFrame:
     """Per replay file: whether it is usable and, if so, its size, lines, posts and range of post times."""
-    lines = unpack_files(replay_files).select("file_id", "n_bytes", F.explode_outer("lines").alias("line"))
+    lines = unpack_for_parsing(replay_files).select("file_id", "n_bytes", F.explode_outer("lines").alias("line"))
     payloads = lines.withColumn("payload", F.nullif("line", F.lit("")))
     usable = F.isnotnull("n_bytes")
     post_time = F.when(is_post(), field("timestamp_ms"))
@@ -55,7 +55,7 @@ def posts_in_replay_periods(job_runs: DataFrame, replay_files: DataFrame) -> Dat
     for run in periods.where("NOT valid").select("run_id", "from_date", "to_date").toLocalIterator():
         report("invalid_replay_period", **run.asDict())
     valid = broadcast_if_small(periods.where("valid").select("run_id", "from_ms", "to_ms"))
-    lines = file_lines(unpack_files(with_keys(replay_files, valid, ["run_id"]))).where(is_payload("line"))
+    lines = file_lines(unpack_for_parsing(with_keys(replay_files, valid, ["run_id"]))).where(is_payload("line"))
     return (
         parse(lines, "line", POST_FIELDS)
         .where(is_post())
@@ -85,13 +85,38 @@ def unsent_lines(feed: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def connection_summaries(feed: DataFrame) -> DataFrame:
+    """Per connection: how long it lasted, what it carried, and what the feed had to say about it.
+
+    A ``limit`` notice gives a running total of the posts that the feed held back since the connection was
+    opened, so ``n_withheld`` is the greatest of them. ``last_error`` usually says why the connection ended.
+    """
+    payloads = feed.withColumn("line", F.when(is_payload("line"), F.col("line")))
+    errors = F.when(F.isnotnull(field("error")), F.col("line_id"))
+    return (
+        parse(payloads, "line", (*POST_FIELDS, "deleted_id", "withheld", "warning", "error"))
+        .groupBy("connection_id")
+        .agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("n_lines"),
+            F.count_if(F.isnull("line")).alias("n_keep_alives"),
+            F.count_if(F.isnotnull("line") & F.isnull(ACTIVITY)).alias("n_broken"),
+            F.count_if(is_post()).alias("n_posts"),
+            F.count(field("deleted_id")).alias("n_deletes"),
+            F.zeroifnull(F.max(field("withheld"))).alias("n_withheld"),
+            F.count(field("warning")).alias("n_warnings"),
+            F.max_by(field("error"), errors).alias("last_error"),
+        )
+    )
+
+
 def feed_silences(feed: DataFrame, longer_than_seconds: int = BACKFILL_SECONDS) -> DataFrame:
     """Outages that the feed's own backfill can't cover, with the whole minutes to request as a replay.
 
     Any row on any connection is a sign of life, keep-alives too.
     """
-    received_us = F.unix_micros("received_at")
-    gaps = gaps_between(feed.select(received_us.alias("lo"), received_us.alias("hi")), longer_than_seconds * 1_000_000)
+    gaps = gaps_between(feed.select(F.unix_micros("received_at").alias("us")), longer_than_seconds * 1_000_000)
     minute_us = MINUTE_MS * 1000
     return gaps.select(
         F.timestamp_micros("lo").alias("silent_from"),

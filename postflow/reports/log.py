@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import field, in_range, mentions_time
+from postflow.functions.activity import field, in_range, may_be_in_range
 from postflow.functions.instants import HOUR_MS, slot_number, utc_day
 from postflow.functions.text import digest
 from postflow.operators.parsing import parse, post_deliveries
@@ -20,7 +20,7 @@ _PERCENTILE_ACCURACY = 10_000
 
 def records_in_time_range(records: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
     """The raw records, replies too, whose top-level ``timestamp_ms`` lies strictly between the bounds."""
-    parsed = parse(records.where(mentions_time("msg_value")), "msg_value", ["timestamp_ms"])
+    parsed = parse(records.where(may_be_in_range("msg_value", lo_ms, hi_ms)), "msg_value", ["timestamp_ms"])
     return parsed.where(in_range(lo_ms, hi_ms)).select(*POSITION, field("timestamp_ms"), "msg_value")
 
 

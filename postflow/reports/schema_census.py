@@ -14,7 +14,7 @@ from postflow.functions.activity import ACTIVITY
 from postflow.functions.json_values import skeleton
 from postflow.operators.parsing import parse
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 # Executors then need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,12 +25,12 @@ def json_paths(records: DataFrame) -> DataFrame:
 
     A path joins names with ``.`` and adds ``[]`` for an array's elements, as in ``entities.hashtags[].text``.
     Walking to any depth takes Python, so records are first grouped by their skeleton, of which a feed has
-    few, and each skeleton is walked once.
+    few, and each skeleton is validated and walked once.
     """
-    objects = parse(records, "msg_value", ["is_reply"]).where(F.isnotnull(ACTIVITY))
-    skeletons = objects.groupBy(skeleton(F.col("msg_value")).alias("skeleton")).agg(
+    shapes = records.groupBy(skeleton(F.col("msg_value")).alias("skeleton")).agg(
         F.count("*").alias("n"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
     )
+    skeletons = parse(shapes, "skeleton", ["is_reply"]).where(F.isnotnull(ACTIVITY))
     paths = F.pandas_udf(_paths_of_each, "array<struct<path: string, json_type: string>>")
     return (
         skeletons.select(F.inline(paths("skeleton")), "n", "first", "last")
@@ -53,7 +53,7 @@ def _paths(text: str) -> list[tuple[str, str]]:
     while pending:
         path, value = pending.pop()
         # Half of a surrogate pair is valid in a JSON name but not in UTF-8.
-        found.add((path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]))
+        found.add((path.encode(errors="replace").decode(), _JSON_TYPES.get(type(value), "number")))
         if isinstance(value, dict):
             pending += ((f"{path}.{name}", inner) for name, inner in value.items())
         elif isinstance(value, list):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
@@ -19,17 +21,26 @@ TIMESTAMP = T.TimestampType()
 
 def columns(*inherited: T.StructType, **types: T.DataType) -> T.StructType:
     """Build a schema from the fields of other schemas, followed by ``name=type`` pairs."""
-    fields = [field for schema in inherited for field in schema.fields]
-    return T.StructType(fields + [T.StructField(name, kind) for name, kind in types.items()])
+    first = [column for schema in inherited for column in schema.fields]
+    return T.StructType(first + [T.StructField(name, kind) for name, kind in types.items()])
+
+
+def empty_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognizes and removes from joins and unions."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A keyed table's columns, the ones that identify a row, and the ones that name its folders."""
+    """A keyed table's columns, the ones that identify a row, and how it is split into folders.
+
+    ``partition_by`` maps the name of each level of folders to a SQL expression over the key.
+    """
 
     schema: T.StructType
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -43,6 +54,9 @@ HOUR_KEY = (*DAY_KEY, "hour")
 ROW_KEY = (*HOUR_KEY, "id")
 COUNT_COLUMNS = ("favourite_count", "retweet_count")
 
+# Post ids rise with time, and a block of this many spans about a day. Other ids only make jobs read more.
+ID_BLOCK = 1 << 48
+
 # The feed and the log.
 
 FEED_LINES = columns(line_id=LONG, run_id=LONG, connection_id=LONG, received_at=TIMESTAMP, line=STRING)
@@ -80,11 +94,13 @@ _POST = columns(
     raw_tweet=STRING,
 )
 _MOMENT = columns(timestamp=LONG, id=LONG)
+_BY_DAY = {name: name for name in DAY_KEY}
+_BY_ID_BLOCK = {"id_block": f"_id DIV {ID_BLOCK}"}
 
-DOCUMENTS = Layout(columns(_id=LONG, tweet_handle=STRING, retweet=BOOLEAN, doc=STRING), ("_id",))
-WIDE = Layout(columns(_ROW, _POST), ROW_KEY, DAY_KEY)
-BY_TIME = Layout(columns(_DAY, _MOMENT, _POST), (*DAY_KEY, "timestamp", "id"), DAY_KEY)
-BY_TIME_WITH_ORIGIN = Layout(columns(BY_TIME.schema, origin=STRING), BY_TIME.key, DAY_KEY)
+DOCUMENTS = Layout(columns(_id=LONG, tweet_handle=STRING, retweet=BOOLEAN, doc=STRING), ("_id",), _BY_ID_BLOCK)
+WIDE = Layout(columns(_ROW, _POST), ROW_KEY, _BY_DAY)
+BY_TIME = Layout(columns(_DAY, _MOMENT, _POST), (*DAY_KEY, "timestamp", "id"), _BY_DAY)
+BY_TIME_WITH_ORIGIN = Layout(columns(BY_TIME.schema, origin=STRING), BY_TIME.key, _BY_DAY)
 BY_HANDLE = Layout(columns(columns(handle_key=STRING), _MOMENT, _POST), ("handle_key", "timestamp", "id"))
 
 # Quarantine tables. They are keyed by where a reject came from, so a rerun lists it only once.

@@ -2,40 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, MergeIntoWriter, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.instants import to_epoch_ms
+from postflow.operators.changes import DELETED, as_deletions
 from postflow.operators.keyed import first_per_key, last_per_key, without_keys
+from postflow.operators.lineage import materialize
 from postflow.schemas import ARRIVAL_ORDER, Layout
-from postflow.sources.log import DEFAULT_TOPIC
-from postflow.sources.tables import Batch
+from postflow.sources.interfaces import DEFAULT_TOPIC, Batch
+
+# A stream works off a topic's backlog in batches of at most this many records.
+DEFAULT_BATCH_RECORDS = 100_000_000
 
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A ``Log`` in a Kafka topic. ``options`` go to the connector, such as ``maxOffsetsPerTrigger``."""
+    """A ``Log`` in a Kafka topic. ``options`` go to the connector, which ``format`` names."""
 
     spark: SparkSession
     servers: str
     topic: str = DEFAULT_TOPIC
-    options: dict[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
+    format: str = "kafka"
 
     def read(self) -> DataFrame:
         """Every record that the topic retains."""
-        source = self.spark.read.format("kafka").options(**self._connection(), subscribe=self.topic)
-        return _as_records(source.load())
+        return _as_records(self.spark.read.format(self.format).options(**self.read_options()).load())
 
     def stream(self, since: datetime | None = None) -> DataFrame:
         """A stream from the earliest offsets, or from each partition's first record at or after ``since``."""
-        start = {"startingOffsets": "earliest"}
-        if since is not None:
-            start = {"startingTimestamp": str(to_epoch_ms(since)), "startingOffsetsByTimestampStrategy": "latest"}
-        source = self.spark.readStream.format("kafka").options(**self._connection(), **start, subscribe=self.topic)
-        return _as_records(source.load())
+        options = {"maxOffsetsPerTrigger": str(DEFAULT_BATCH_RECORDS)} | self.read_options(since)
+        return _as_records(self.spark.readStream.format(self.format).options(**options).load())
 
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Send each ``line`` without a key. A send that fails, fails the batch.
@@ -43,25 +45,25 @@ class KafkaLog:
         A retried batch is sent again; the keyed stores absorb the repeats.
         """
         messages = lines.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
-        messages.write.format("kafka").options(**self._connection(), topic=self.topic).mode("append").save()
-
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers} | self.options
-
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
+        messages.write.format(self.format).options(**options).mode("append").save()
 
-def _as_records(messages: DataFrame) -> DataFrame:
-    return messages.select(
-        F.col("partition").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("logged_at"),
-        "topic",
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("msg_value"),
-    )
+    def read_options(self, since: datetime | None = None) -> dict[str, str]:
+        """The connector's options for reading. ``minPartitions`` splits a busy partition over several tasks."""
+        start = {"startingOffsets": "earliest"}
+        if since is not None:
+            start = {"startingTimestamp": str(to_epoch_ms(since)), "startingOffsetsByTimestampStrategy": "latest"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **start,
+            **self.options,
+        }
 
 
 @dataclass(frozen=True)
-class ConnectorTable:
+class ConnectorStore:
     """A ``Store`` in a database whose connector overwrites by primary key when it appends.
 
     Wide-column and document databases do. They keep no arrival order, so it decides within a batch,
@@ -71,7 +73,7 @@ class ConnectorTable:
     spark: SparkSession
     format: str
     layout: Layout
-    options: dict[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """A scan of the table, in the layout's column order and types."""
@@ -79,16 +81,79 @@ class ConnectorTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Write the last arrival of each key over whatever is stored."""
-        self._append(last_per_key(rows, self.layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows)
+        self._append(_last_arrivals(rows, self.layout))
 
-    def insert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Write the first arrival of each key that isn't stored."""
-        firsts = first_per_key(rows, self.layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows
-        self._append(without_keys(firsts, self.read(), self.layout.key))
+    def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Write the first arrival of each key that isn't stored, and return those rows."""
+        absent = _absent(rows, self.read(), self.layout)
+        self._append(absent)
+        return absent
 
     def _append(self, rows: DataFrame) -> None:
         rows.select(*self.layout.names).write.format(self.format).options(**self.options).mode("append").save()
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A ``Table`` in a catalog whose format supports ``MERGE``, such as Iceberg or Delta Lake.
+
+    The table must exist, with the layout's columns. Arrival order counts as in a ``ConnectorStore``.
+    """
+
+    spark: SparkSession
+    name: str
+    layout: Layout
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.spark.table(self.name).select(*self.layout.names)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
+        """Insert or replace whole rows, and remove the other keys in ``deleted``, in one ``MERGE``."""
+        written = _last_arrivals(rows, self.layout).select(*self.layout.names)
+        removed = written.limit(0) if deleted is None else without_keys(deleted, written, self.layout.key)
+        changes = written.unionByName(as_deletions(removed, self.layout).distinct(), allowMissingColumns=True)
+        is_row = F.isnull(f"changes.{DELETED}")
+        merge = self._merge(changes).whenMatched(is_row).updateAll().whenMatched().delete()
+        merge.whenNotMatched(is_row).insertAll().merge()
+
+    def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Write the first arrival of each key that isn't stored, and return those rows."""
+        absent = _absent(rows, self.read(), self.layout)
+        self._merge(absent.select(*self.layout.names)).whenNotMatched().insertAll().merge()
+        return absent
+
+    def delete(self, keys: DataFrame) -> DataFrame:
+        """Remove the rows with the given keys, and return those keys."""
+        keys = materialize(keys.select(*self.layout.key))
+        self._merge(keys).whenMatched().delete().merge()
+        return keys
+
+    def _merge(self, changes: DataFrame) -> MergeIntoWriter:
+        same_key = " AND ".join(f"{self.name}.`{name}` = changes.`{name}`" for name in self.layout.key)
+        return changes.alias("changes").mergeInto(self.name, F.expr(same_key))
+
+
+def _as_records(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("logged_at"),
+        "topic",
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+    )
+
+
 def _has_arrival(rows: DataFrame) -> bool:
     return set(ARRIVAL_ORDER) <= set(rows.columns)
+
+
+def _last_arrivals(rows: DataFrame, layout: Layout) -> DataFrame:
+    return last_per_key(rows, layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows
+
+
+def _absent(rows: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """Checkpointed, because a task that is retried during the write would find part of its rows stored."""
+    firsts = first_per_key(rows, layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows
+    return materialize(without_keys(firsts, stored, layout.key))

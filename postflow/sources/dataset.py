@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow import schemas
-from postflow.sources.feed import stream_feed_table, stream_replay_table
+from postflow.sources.feed import LandedTable
 from postflow.sources.log import FileLog
 
 TABLES = {
@@ -44,8 +44,8 @@ class Dataset:
 
     def stream_feed(self) -> DataFrame:
         """The live feed as a stream."""
-        return stream_feed_table(self.spark, self.path("feed_lines"))
+        return LandedTable(self.spark, self.path("feed_lines")).live_lines()
 
     def stream_replays(self) -> DataFrame:
         """The replay files as a stream."""
-        return stream_replay_table(self.spark, self.path("replay_files"))
+        return LandedTable(self.spark, self.path("replay_files")).replay_files()

@@ -1,9 +1,13 @@
-"""The feed as a collector lands it: tables of lines and replay files, or plain files in a folder."""
+"""The feed as a collector lands it: in Parquet tables, or as plain files in a folder."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postflow.schemas import BINARY, FEED_LINES, LONG, REPLAY_FILES, STRING, TIMESTAMP, columns
 from postflow.sources import files
@@ -15,31 +19,50 @@ _TEXT_FILES = columns(value=STRING)
 _BINARY_FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
-def stream_feed_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream live lines from Parquet with the columns of ``FEED_LINES``."""
-    return files.stream_reader(spark, FEED_LINES, max_files).parquet(files.as_pattern(path))
+@dataclass(frozen=True)
+class Landing(ABC):
+    """A place where either live lines or replay files land. ``batch_bytes`` limits a stream's batches."""
+
+    spark: SparkSession
+    path: str
+    batch_bytes: int = files.DEFAULT_BATCH_BYTES
+
+    @abstractmethod
+    def live_lines(self) -> DataFrame:
+        """A stream with at least ``received_at`` and ``line``."""
+
+    @abstractmethod
+    def replay_files(self) -> DataFrame:
+        """A stream with the columns of ``REPLAY_FILES``."""
+
+    def _stream(self, file_format: str, schema: StructType) -> DataFrame:
+        source = files.stream_reader(self.spark, schema, self.batch_bytes)
+        return source.format(file_format).load(files.as_pattern(self.path))
+
 
+class LandedTable(Landing):
+    """Parquet with the columns of ``FEED_LINES`` or of ``REPLAY_FILES``."""
 
-def stream_replay_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream replay files from Parquet with the columns of ``REPLAY_FILES``."""
-    return files.stream_reader(spark, REPLAY_FILES, max_files).parquet(files.as_pattern(path))
+    def live_lines(self) -> DataFrame:
+        return self._stream("parquet", FEED_LINES)
 
+    def replay_files(self) -> DataFrame:
+        return self._stream("parquet", REPLAY_FILES)
 
-def stream_feed_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream live lines from text files, plain or ``.gz``. A line counts as received when its file landed."""
-    lines = files.stream_reader(spark, _TEXT_FILES, max_files).text(files.as_pattern(path))
-    return lines.select(F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line"))
 
+class LandedFiles(Landing):
+    """Files of JSON lines, each moved into the folder once it is complete."""
 
-def stream_replay_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream gzip files as replay files, so that a damaged one is set aside instead of stopping the job.
+    def live_lines(self) -> DataFrame:
+        """The lines of text files, plain or ``.gz``. A line counts as received when its file was last written."""
+        received_at = F.col("_metadata.file_modification_time").alias("received_at")
+        return self._stream("text", _TEXT_FILES).select(received_at, F.col("value").alias("line"))
 
-    A file's id is ``xxhash64`` of its path.
-    """
-    landed = files.stream_reader(spark, _BINARY_FILES, max_files).format("binaryFile").load(files.as_pattern(path))
-    return landed.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").alias("body"),
-    )
+    def replay_files(self) -> DataFrame:
+        """Whole gzip files, so that a damaged one can be set aside. A file's id is ``xxhash64`` of its path."""
+        return self._stream("binaryFile", _BINARY_FILES).select(
+            F.xxhash64("path").alias("file_id"),
+            F.lit(None).cast("bigint").alias("run_id"),
+            F.col("modificationTime").alias("fetched_at"),
+            F.col("content").alias("body"),
+        )

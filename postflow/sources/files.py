@@ -8,10 +8,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-
-def _open(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+# A stream works off a backlog in batches of about this much input, and saves its position after each.
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,13 +18,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides. A missing folder has none."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def child_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The sorted relative paths ``depth`` levels below a folder, without hidden ones. A missing folder has none."""
+    file_system, pattern = _open(spark, folder + "/[!_.]*" * depth)
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(pattern) or [])
+    return sorted("/".join(parts[-depth:]) for parts in found)
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
@@ -35,9 +43,10 @@ def publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     The files go to a hidden folder that is then renamed. Like Spark's streaming checkpoints, this needs
     a file system on which renaming is atomic.
     """
-    draft = _draft_of(folder)
-    writer.parquet(draft)
-    _rename_or_discard(spark, draft, folder)
+    if not exists(spark, folder):
+        draft = _draft_of(folder)
+        writer.parquet(draft)
+        _rename(spark, draft, folder)
 
 
 def remember(spark: SparkSession, path: str, value: str | None) -> str | None:
@@ -56,14 +65,14 @@ def remember(spark: SparkSession, path: str, value: str | None) -> str | None:
             sink.write(value.encode())
         finally:
             sink.close()
-        _rename_or_discard(spark, draft, path)
+        _rename(spark, draft, path)
     return value
 
 
 def last_number(spark: SparkSession, folder: str) -> int | None:
     """The greatest number that ``claim_number`` has handed out for ``folder``."""
-    file_system, location = _open(spark, f"{folder}/*")
-    claims = file_system.globStatus(location)
+    file_system, pattern = _open(spark, f"{folder}/*")
+    claims = file_system.globStatus(pattern)
     return int(claims[len(claims) - 1].getPath().getName()) if claims else None
 
 
@@ -82,27 +91,33 @@ def reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).option("recursiveFileLookup", "true")
 
 
-def stream_reader(spark: SparkSession, schema: StructType, max_files: int | None = None) -> DataStreamReader:
-    """Like ``reader``, for a stream that takes at most ``max_files`` new files per batch, oldest first."""
-    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return stream if max_files is None else stream.option("maxFilesPerTrigger", max_files)
+def stream_reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
+    """Like ``reader``, for a stream that takes the oldest new files up to ``batch_bytes``, and at least one."""
+    # By default Spark ignores a file that is copied in with a date more than a week old.
+    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **limits)
 
 
 def as_pattern(path: str) -> str:
-    """A glob that matches just ``path``. A file stream accepts a single file only in this form."""
+    """A glob that matches just ``path``. Only so does a file stream accept a single file, or a folder to come."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
 
+def _open(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _draft_of(path: str) -> str:
     parent, slash, _ = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}_draft-{uuid.uuid4().hex}"
 
 
-def _rename_or_discard(spark: SparkSession, draft: str, path: str) -> None:
+def _rename(spark: SparkSession, draft: str, path: str) -> None:
     file_system, source = _open(spark, draft)
     _, target = _open(spark, path)
     if file_system.exists(target):
-        file_system.delete(source, True)
-    elif not file_system.rename(source, target):
+        raise FileExistsError(f"another writer has created {path}")
+    if not file_system.rename(source, target):
         raise OSError(f"could not rename {draft} to {path}")

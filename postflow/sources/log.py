@@ -2,44 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
 from postflow.operators.lineage import materialize_with
-from postflow.schemas import LOG_RECORDS, LONG, columns
+from postflow.schemas import LOG_RECORDS, LONG, columns, empty_rows
 from postflow.sources import files
-from postflow.sources.tables import Batch, empty_rows
+from postflow.sources.interfaces import DEFAULT_TOPIC, Batch
 
-DEFAULT_TOPIC = "posts"
+# The partition number of lines that bring their own offset. It is only a label: they are written, and
+# later read, by as many tasks as any other records.
+FEED_PARTITION = -1
 
 # ``monotonically_increasing_id`` numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
-_HEADERS = columns(run_id=LONG, line_id=LONG, post_id=LONG)
+_HEADERS = columns(run_id=LONG, post_id=LONG)
 _STORED = columns(LOG_RECORDS, _HEADERS)
 
 
-class Log(Protocol):
-    """What the jobs need of a message log. Records have the columns of ``LOG_RECORDS``."""
-
-    def read(self) -> DataFrame:
-        """Every record that the log retains."""
-
-    def stream(self, since: datetime | None = None) -> DataFrame:
-        """A stream from the earliest records, or from each partition's first one at or after ``since``."""
-
-    def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
-        """Append the column ``line`` of each row as a record without a key."""
-
-
 class FileLog:
     """A ``Log`` in a folder, with one subfolder per append. Several jobs may append at once.
 
     Any Parquet data with the log's columns can be read as a log. ``seed`` is such data that a new log
-    starts as, without being copied or changed. ``max_files`` limits the size of a stream's batches.
+    starts as, without being copied or changed. ``batch_bytes`` limits the size of a stream's batches.
     """
 
     def __init__(
@@ -48,20 +37,20 @@ class FileLog:
         path: str,
         topic: str = DEFAULT_TOPIC,
         seed: str | None = None,
-        max_files: int | None = None,
+        batch_bytes: int = files.DEFAULT_BATCH_BYTES,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.topic = topic
         self._seed = files.remember(spark, f"{self.path}/_seed", seed)
-        self._max_files = max_files
+        self._batch_bytes = batch_bytes
 
     def read(self) -> DataFrame:
         """Every record that the log holds now."""
         return self.read_with_headers().drop(*_HEADERS.fieldNames())
 
     def read_with_headers(self) -> DataFrame:
-        """Every record, with the ``run_id``, ``line_id`` and ``post_id`` that it was appended with, if any."""
+        """Every record, with the ``run_id`` and ``post_id`` that it was appended with, if any."""
         paths = [path for path in (self._seed, self.path) if path and files.exists(self.spark, path)]
         return files.reader(self.spark, _STORED).parquet(*paths) if paths else empty_rows(self.spark, _STORED)
 
@@ -71,7 +60,7 @@ class FileLog:
         As with a broker, the time only picks a starting offset: higher offsets follow even if a clock
         stamped them earlier.
         """
-        source = files.stream_reader(self.spark, LOG_RECORDS, self._max_files)
+        source = files.stream_reader(self.spark, LOG_RECORDS, self._batch_bytes)
         records = source.parquet(files.as_pattern(self.path))
         if self._seed:
             records = records.union(source.parquet(files.as_pattern(self._seed)))
@@ -89,28 +78,38 @@ class FileLog:
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Append ``line`` of each row, all or nothing. A stream's ``batch`` is appended only once.
 
-        Each task writes one log partition, in its row order. Offsets rise from append to append but are
-        not dense. Records are stamped with the row's ``received_at`` if there is one, else with now.
+        Records are stamped with the row's ``received_at`` if there is one, else with the current time.
         """
-        number = self._claim_append_number()
-        row_in_task = F.pmod(F.monotonically_increasing_id(), F.lit(1 << _ROW_BITS))
+        partition, offset = self._positions(lines)
         records = lines.select(
-            F.spark_partition_id().alias("log_partition"),
-            (row_in_task + (number << _ROW_BITS)).alias("log_offset"),
+            partition.alias("log_partition"),
+            offset.alias("log_offset"),
             (F.col("received_at") if "received_at" in lines.columns else F.current_timestamp()).alias("logged_at"),
             F.lit(self.topic).alias("topic"),
             F.lit(None).cast("string").alias("msg_key"),
             F.col("line").alias("msg_value"),
             *(name for name in _HEADERS.fieldNames() if name in lines.columns),
         )
-        name = f"append-{number}" if batch is None else f"stream-{batch.stream_id}/batch-{batch.number}"
+        name = f"job-{uuid.uuid4().hex}" if batch is None else f"stream-{batch.stream_id}/batch-{batch.number}"
         files.publish(self.spark, records.write, f"{self.path}/{name}")
 
+    def _positions(self, lines: DataFrame) -> tuple[Column, Column]:
+        """The partition and offset of each line.
+
+        The live feed's ``line_id`` serves as the offset, so that the log's arrival order is the feed's own
+        however batches are cut, and without a sort. Of other lines each task fills one partition, with
+        offsets that rise from append to append.
+        """
+        if "line_id" in lines.columns:
+            return F.lit(FEED_PARTITION), F.col("line_id")
+        row_in_task = F.pmod(F.monotonically_increasing_id(), F.lit(1 << _ROW_BITS))
+        return F.spark_partition_id(), row_in_task + (self._claim_append_number() << _ROW_BITS)
+
     def _claim_append_number(self) -> int:
         claims = f"{self.path}/_appends"
         last = files.last_number(self.spark, claims)
         if last is None:
-            records = self.read()
+            records = self.read().where(F.col("log_partition") != FEED_PARTITION)
             highest = records.agg(F.max("log_offset")).first()[0] if records.inputFiles() else None
             last = -1 if highest is None else max(highest >> _ROW_BITS, -1)
         return files.claim_number(self.spark, claims, last + 1)

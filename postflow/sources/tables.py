@@ -1,114 +1,107 @@
-"""Keyed tables: upsert, insert-if-absent and delete on plain Parquet.
+"""Keyed tables on plain Parquet, for clusters without a table format that can ``MERGE``.
 
 Rewriting a day's partition for every ten-second batch can't keep up with a large table, and a crash in
-the middle of an overwrite loses rows. So a write only adds a folder of changes, and ``read`` applies
-the folders to the last snapshot with anti joins and unions::
+the middle of an overwrite loses rows. So a write only appends a folder of changes, ``read`` applies the
+changes to the stored rows, and ``compact`` writes that result for the partitions which they touch::
 
     table/
-      000001-snapshot-job-<id>/year=2016/month=11/date=7/...
-      000002-upsert-stream-<id>/batch=0/...
-      000002-upsert-stream-<id>/batch=1/...
-      000003-insert-job-<id>/...
-
-A write costs as much as its own rows, however large the table is, and since files never change, a
-DataFrame that was read earlier stays valid and can be recomputed. ``compact`` folds the changes into a
-new snapshot. Nothing is removed from disk: ``superseded_folders`` names what retention may take.
+      snapshots/version=1-42/year=2016/month=11/date=7/     includes the batches of change set 1 before 42
+      changes/000001-upsert-stream-<id>/batch=42/
+      changes/000002-insert-job-<id>/batch=0/
+
+Files never change, so a DataFrame that was read earlier stays valid and can be recomputed. Nothing is
+removed from disk either: ``superseded_folders`` names what a retention policy may take.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.operators.keyed import first_per_key, without_keys
-from postflow.schemas import ARRIVAL, ARRIVAL_ORDER, BOOLEAN, LONG, STRING, Layout, columns
+from postflow.operators.changes import (
+    DELETED,
+    Changes,
+    apply_changes,
+    as_deletions,
+    in_touched_partition,
+    outcomes,
+    with_partition_columns,
+)
+from postflow.operators.keyed import without_keys
+from postflow.schemas import ARRIVAL, BOOLEAN, LONG, Layout, columns, empty_rows
 from postflow.sources import files
+from postflow.sources.interfaces import Batch
 
-_RUN_NAME = re.compile(r"(\d+)-(snapshot|upsert|insert)-(job|stream)-(.+)")
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one stream. Both parts stay the same when the batch is retried."""
-
-    stream_id: str
-    number: int
-
-
-class Store(Protocol):
-    """What the jobs need of a keyed store.
-
-    Rows written as a ``batch`` of a stream may repeat a key; their arrival columns then decide which
-    row counts. Rows written without a batch must have distinct keys.
-    """
-
-    layout: Layout
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> object:
-        """Write rows so that the last write of a key wins."""
+# Below this size, joining all stored rows is cheaper than finding out which partitions have changes.
+SMALL_TABLE_BYTES = 64 * 1024**2
 
-    def insert(self, rows: DataFrame, batch: Batch | None = None) -> object:
-        """Write rows so that the first write of a key wins."""
+_UPSERT, _INSERT = "upsert", "insert"
+_JOB, _STREAM = "job", "stream"
 
 
-@dataclass(frozen=True, order=True)
-class _Run:
-    """A folder with what one job or stream wrote before the next writer came."""
+class _ChangeSet(NamedTuple):
+    """The folder that one job or stream wrote to until another writer came or the table was compacted."""
 
     number: int
     action: str
     writer_kind: str
     writer: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:06d}-{self.action}-{self.writer_kind}-{self.writer}"
 
+class _Version(NamedTuple):
+    """A snapshot includes the change sets before ``number``, and of that one the batches before ``batch``."""
+
+    number: int = 0
+    batch: int = 0
 
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer recognizes and removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    def settles(self, change_set: _ChangeSet) -> bool:
+        """Whether the snapshot includes all that a change set will ever hold. A job writes a single batch."""
+        if change_set.number == self.number:
+            return change_set.writer_kind == _JOB and self.batch > 0
+        return change_set.number < self.number
 
 
 class ParquetTable:
-    """A ``Store`` in a folder.
+    """A ``Table`` in a folder. It takes one writer at a time; readers and ``compact`` may run beside it.
 
     ``seed`` is existing Parquet data that a new table starts as. It is neither copied nor changed, and
     the table remembers it.
     """
 
+    SUBFOLDERS = ("snapshots", "changes")
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout, seed: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self._seed = files.remember(spark, f"{self.path}/_seed", seed)
+        self._snapshots, self._changes = (f"{self.path}/{name}" for name in self.SUBFOLDERS)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        return self._apply(self._runs())
+        """The rows as they are now. Partitions without changes are only scanned, never shuffled."""
+        versions = self._versions()
+        stored, history = self._stored(versions), list(self._pending(versions).values())
+        if not history or self._is_small(versions):
+            return apply_changes(stored, history, self.layout)
+        touched = in_touched_partition(history, self.layout)
+        merged = apply_changes(stored.where(touched), history, self.layout)
+        return stored.where(~touched).select(*self.layout.names).union(merged)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
         """Insert or replace whole rows. The keys in ``deleted`` are removed first, in the same commit.
 
-        Among the batches of a stream the latest arrival wins, even if it came in an earlier batch.
+        Among the batches of one change set the latest arrival wins, even if it came in an earlier batch.
         """
-        if batch is None and deleted is None and self._seed is None and not self._runs():
-            self._write_snapshot(rows, self._next_run([], "snapshot"))
+        if batch is None and deleted is None and not (self._seed or self._versions() or self._change_sets()):
+            self._write_snapshot(rows.select(*self.layout.names), _Version())
             return
-        changes = self._stored_columns(rows)
         if deleted is not None:
-            tombstones = deleted.select(*self.layout.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write_changes(changes, "upsert", batch)
+            rows = rows.unionByName(as_deletions(deleted, self.layout), allowMissingColumns=True)
+        self._write_changes(rows, _UPSERT, batch)
 
     def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add the rows whose key is absent; stored rows stay as they are. Returns what was written.
@@ -118,114 +111,135 @@ class ParquetTable:
         """
         if batch is None:
             rows = without_keys(rows, self.read(), self.layout.key)
-        return self._write_changes(self._stored_columns(rows), "insert", batch)
+        return self._write_changes(rows, _INSERT, batch)
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with the given keys. Returns the keys as they were written."""
-        return self._write_changes(keys.select(*self.layout.key, F.lit(True).alias("_deleted")), "upsert", None)
+        return self._write_changes(as_deletions(keys, self.layout), _UPSERT, None).drop(DELETED)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, in files that each hold one range of keys."""
-        self._write_snapshot(rows.repartitionByRange(*self.layout.key), self._next_run(self._runs(), "snapshot"))
+    def outcomes(self, stream_id: str) -> DataFrame:
+        """Each row that a stream addressed, and its ``action`` against the table that the stream first found."""
+        own = [change_set for change_set in self._change_sets() if change_set.writer == stream_id]
+        first = own[0].number if own else 0
+        versions = [version for version in self._versions() if version.number < first]
+        earlier = [changes for number, changes in self._pending(versions).items() if number < first]
+        written = [self._read_changes(change_set) for change_set in own]
+        stored = self._stored(versions)
+        if not self._is_small(versions):
+            stored = stored.where(in_touched_partition(written, self.layout))
+        return outcomes(apply_changes(stored, earlier, self.layout), written, self.layout)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, which makes reading it a plain scan. Stop its writers first."""
-        self.replace(self.read())
+        """Write the partitions that have changes anew, in files that each hold one range of keys.
 
-    def superseded_folders(self) -> list[str]:
-        """The folders from before the last snapshot. Rows that were deleted live on in them."""
-        runs = self._runs()
-        return [self._folder(run) for run in runs[: _last_snapshot(runs)]]
+        The first compaction also takes over the seed. What is compacted is settled: it counts as written
+        before every later batch, whatever the arrival times say.
+        """
+        versions = self._versions()
+        stored, pending = self._stored(versions), self._pending(versions)
+        if not pending:
+            return
+        history = list(pending.values())
+        version = _Version(max(pending), history[-1].rows.agg(F.max("batch") + 1).first()[0] or 0)
+        if versions and version <= versions[-1]:
+            return
+        if versions:
+            stored = stored.where(in_touched_partition(history, self.layout))
+        rows = apply_changes(stored, history, self.layout)
+        # Deletions are kept as well, so that a partition which they have emptied still gets a new folder.
+        for changes in history:
+            deletions = as_deletions(changes.rows.where(DELETED), self.layout)
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
+        self._write_snapshot(rows.repartitionByRange(*self.layout.key), version)
 
-    def outcomes(self, stream_id: str) -> DataFrame:
-        """What a stream did to each key it wrote: the resulting row and an ``action``.
+    def superseded_folders(self) -> list[str]:
+        """The folders that ``read`` no longer needs. Rows that were deleted live on in them, and in the seed."""
+        versions = self._versions()
+        newest = max(versions, default=_Version())
+        change_sets = [self._folder(change_set) for change_set in self._change_sets() if newest.settles(change_set)]
+        return change_sets + [folder for folders in self._partition_folders(versions) for folder in folders[:-1]]
+
+    def _versions(self) -> list[_Version]:
+        names = files.child_names(self.spark, self._snapshots)
+        return sorted(_Version(*map(int, name.removeprefix("version=").split("-"))) for name in names)
+
+    def _change_sets(self) -> list[_ChangeSet]:
+        names = (name.split("-", 3) for name in files.child_names(self.spark, self._changes))
+        return sorted(_ChangeSet(int(number), *rest) for number, *rest in names)
+
+    def _folder(self, part: _ChangeSet | _Version) -> str:
+        if isinstance(part, _Version):
+            return f"{self._snapshots}/version={part.number}-{part.batch}"
+        return f"{self._changes}/{part.number:06d}-{part.action}-{part.writer_kind}-{part.writer}"
+
+    def _partition_folders(self, versions: list[_Version]) -> list[list[str]]:
+        """For each partition, its folders in the given snapshots, oldest first."""
+        depth = len(self.layout.partition_by)
+        folders: dict[str, list[str]] = {}
+        for snapshot in map(self._folder, versions):
+            for partition in files.child_names(self.spark, snapshot, depth) if depth else [""]:
+                folders.setdefault(partition, []).append(f"{snapshot}/{partition}")
+        return list(folders.values())
+
+    def _stored(self, versions: list[_Version]) -> DataFrame:
+        """The newest snapshot of each partition, or else the seed, with the partition columns."""
+        schema = self.layout.schema
+        if newest := [folders[-1] for folders in self._partition_folders(versions)]:
+            source = self.spark.read.schema(columns(schema, **{DELETED: BOOLEAN})).option("basePath", self._snapshots)
+            return source.parquet(*newest).where(F.isnull(DELETED))
+        if self._seed and not versions:
+            return with_partition_columns(self.spark.read.schema(schema).parquet(self._seed), self.layout)
+        return with_partition_columns(empty_rows(self.spark, schema), self.layout)
+
+    def _is_small(self, versions: list[_Version]) -> bool:
+        location = self._snapshots if versions else self._seed
+        return location is None or files.total_bytes(self.spark, location) < SMALL_TABLE_BYTES
+
+    def _pending(self, versions: list[_Version]) -> dict[int, Changes]:
+        """The changes that the snapshots don't include yet, in order, by the number of their change set."""
+        newest = max(versions, default=_Version())
+        pending = {}
+        for change_set in self._change_sets():
+            number = change_set.number
+            if number in pending:
+                raise RuntimeError(f"two jobs wrote change set {number} of {self.path} at the same time")
+            if not newest.settles(change_set):
+                pending[number] = self._read_changes(change_set, newest.batch if number == newest.number else 0)
+        return pending
+
+    def _read_changes(self, change_set: _ChangeSet, first_batch: int = 0) -> Changes:
+        schema = columns(self._change_schema, batch=LONG)
+        rows = self.spark.read.schema(schema).parquet(self._folder(change_set)).where(f"batch >= {first_batch}")
+        return Changes(rows, overwrites=change_set.action == _UPSERT, from_stream=change_set.writer_kind == _STREAM)
 
-        The action is ``inserted`` for a new key, else ``replaced`` or, where stored rows win, ``kept``.
-        """
-        runs = self._runs()
-        parts = [self._outcome(runs[:index], run) for index, run in enumerate(runs) if run.writer == stream_id]
-        return reduce(DataFrame.unionByName, parts or [empty_rows(self.spark, columns(self.layout.schema, action=STRING))])
-
-    def _outcome(self, earlier: list[_Run], run: _Run) -> DataFrame:
-        key, names = list(self.layout.key), self.layout.names
-        before = self._apply(earlier).select(*key, F.struct(*names).alias("old"), F.lit(True).alias("existed"))
-        written = self._changes(run).where(F.isnull("_deleted")).select(*key, F.struct(*names).alias("new"))
-        row, action = (F.coalesce("old", "new"), "kept") if run.action == "insert" else (F.col("new"), "replaced")
-        return (
-            written.join(before, key, "left")
-            .select(row.alias("row"), F.when(F.col("existed"), action).otherwise("inserted").alias("action"))
-            .select("row.*", "action")
-        )
-
-    def _runs(self) -> list[_Run]:
-        runs = []
-        for name in files.child_names(self.spark, self.path):
-            match = _RUN_NAME.fullmatch(name)
-            if match is None:
-                raise ValueError(f"{self.path} is no keyed table; use plain Parquet as the seed of a new one")
-            runs.append(_Run(int(match[1]), *match.groups()[1:]))
-        return sorted(runs)
-
-    def _folder(self, run: _Run) -> str:
-        return f"{self.path}/{run.name}"
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
-
-    def _apply(self, runs: list[_Run]) -> DataFrame:
-        key, schema = self.layout.key, self.layout.schema
-        runs = runs[_last_snapshot(runs) :]
-        base = self._folder(runs.pop(0)) if runs and runs[0].action == "snapshot" else self._seed
-        rows = self._scan(base, schema) if base else empty_rows(self.spark, schema)
-        # The keys are tracked apart from the rows so that the plan doesn't double with every insert.
-        keys = rows.select(*key)
-        for run in runs:
-            changes = self._changes(run)
-            added = changes.where(F.isnull("_deleted")).select(*self.layout.names)
-            if run.action == "insert":
-                rows = rows.unionByName(without_keys(added, keys, key))
-            else:
-                rows = without_keys(rows, changes, key).unionByName(added)
-                keys = without_keys(keys, changes, key)
-            keys = keys.unionByName(added.select(*key))
-        return rows
-
-    def _changes(self, run: _Run) -> DataFrame:
-        """A run's rows, with one winner per key if a stream wrote them."""
+    @property
+    def _change_schema(self) -> StructType:
         arrival = StructType([field for field in ARRIVAL if field.name not in self.layout.names])
-        changes = self._scan(self._folder(run), columns(self.layout.schema, arrival, _deleted=BOOLEAN, batch=LONG))
-        if run.writer_kind == "job":
-            return changes
-        order = [*ARRIVAL_ORDER, "batch"]
-        if run.action == "upsert":
-            order = [*map(F.desc, order), F.asc_nulls_first("_deleted")]
-        return first_per_key(changes, self.layout.key, order)
-
-    def _stored_columns(self, rows: DataFrame) -> DataFrame:
-        arrival = [name for name in ARRIVAL_ORDER if name in rows.columns and name not in self.layout.names]
-        return rows.select(*self.layout.names, *arrival)
-
-    def _next_run(self, runs: list[_Run], action: str, batch: Batch | None = None) -> _Run:
-        number = runs[-1].number + 1 if runs else 1
+        return columns(self.layout.schema, arrival, **{DELETED: BOOLEAN})
+
+    def _folder_for(self, action: str, batch: Batch | None) -> str:
+        change_sets = self._change_sets()
+        settled = max(self._versions(), default=_Version()).number
+        newest = max([settled, *(change_set.number for change_set in change_sets)])
         if batch is None:
-            return _Run(number, action, "job", uuid.uuid4().hex)
-        own = next((run for run in reversed(runs) if (run.action, run.writer) == (action, batch.stream_id)), None)
-        # A retried batch goes back to where it was first written, so it isn't applied a second time.
-        if own and (own == runs[-1] or files.exists(self.spark, f"{self._folder(own)}/batch={batch.number}")):
-            return own
-        return _Run(number, action, "stream", batch.stream_id)
-
-    def _write_changes(self, changes: DataFrame, action: str, batch: Batch | None) -> DataFrame:
-        folder = self._folder(self._next_run(self._runs(), action, batch))
-        if batch is not None:
-            folder += f"/batch={batch.number}"
-        files.publish(self.spark, changes.write, folder)
-        return self._scan(folder, changes.schema).drop("_deleted")
-
-    def _write_snapshot(self, rows: DataFrame, run: _Run) -> None:
-        ordered = rows.select(*self.layout.names).sortWithinPartitions(*self.layout.key)
-        files.publish(self.spark, ordered.write.partitionBy(*self.layout.partition_by), self._folder(run))
-
-
-def _last_snapshot(runs: list[_Run]) -> int:
-    return max((index for index, run in enumerate(runs) if run.action == "snapshot"), default=0)
+            return f"{self._folder(_ChangeSet(newest + 1, action, _JOB, uuid.uuid4().hex))}/batch=0"
+        fresh = _ChangeSet(newest + 1, action, _STREAM, batch.stream_id)
+        if own := [change_set for change_set in change_sets if change_set[1:] == fresh[1:]]:
+            folder = f"{self._folder(own[-1])}/batch={batch.number}"
+            # A retried batch goes back to where it was first written, so it isn't applied a second time.
+            if settled < own[-1].number == newest or files.exists(self.spark, folder):
+                return folder
+        return f"{self._folder(fresh)}/batch={batch.number}"
+
+    def _write_changes(self, rows: DataFrame, action: str, batch: Batch | None) -> DataFrame:
+        given = set(rows.columns)
+        schema = StructType([field for field in self._change_schema if field.name in given])
+        folder = self._folder_for(action, batch)
+        files.publish(self.spark, rows.to(schema).write, folder)
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _write_snapshot(self, rows: DataFrame, version: _Version) -> None:
+        partition_by = list(self.layout.partition_by)
+        order = dict.fromkeys([*partition_by, *self.layout.key])
+        laid_out = with_partition_columns(rows, self.layout).sortWithinPartitions(*order)
+        files.publish(self.spark, laid_out.write.partitionBy(partition_by), self._folder(version))

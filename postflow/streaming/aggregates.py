@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.activity import TIME_FIELDS, in_range, is_non_reply, mentions_time
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, columns
-from postflow.sources.tables import Store
+from postflow.sources.interfaces import Store
 from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_batches
 
 STAGE_COUNTS = Layout(

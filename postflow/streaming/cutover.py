@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.activity import field
 from postflow.jobs.migrate import migrate_by_time
 from postflow.sources import files
-from postflow.sources.log import Log
-from postflow.sources.tables import Store
+from postflow.sources.interfaces import Log, Store
 from postflow.streaming.persist import Stores, persist
 from postflow.streaming.runner import StreamSettings
 

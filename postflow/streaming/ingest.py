@@ -7,40 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import is_payload
+from postflow.jobs.validate import handle_rejects
+from postflow.metrics import count_where, report
 from postflow.operators.joins import broadcast_if_small
 from postflow.operators.lineage import cached
-from postflow.operators.runs import LIVE, REPLAY, ingest_runs
+from postflow.operators.runs import LIVE, REPLAY, ingest_runs, mode_of
 from postflow.operators.unpack import file_lines, unpack_files, unusable_files
-from postflow.sources.log import Log
-from postflow.sources.tables import Batch, Store
+from postflow.sources.feed import Landing
+from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
 
-FEED_ORDER = ("received_at", "line_id")
 
+def ingest(
+    source: Landing, stream_type: str | None, log: Log, quarantine: Store | None, settings: StreamSettings
+) -> StreamingQuery:
+    """Ingest ``source`` as a replay if the ``stream_type`` setting says so, and otherwise as the live feed."""
+    if mode_of(stream_type) == REPLAY:
+        return ingest_replay(source.replay_files(), log, quarantine, settings)
+    return ingest_live(source.live_lines(), log, settings)
 
-def ingest_live(feed: DataFrame, log: Log, settings: StreamSettings, order_ties: bool = False) -> StreamingQuery:
-    """Append every line of the live feed to the log, except its keep-alives.
 
-    A file log orders records by when they were received. With ``order_ties``, lines received at the same
-    instant also keep the order of their ``line_id``, at the price of sorting each batch.
-    """
-
-    def write(lines: DataFrame, batch: Batch) -> None:
-        log.append(lines.orderBy(*FEED_ORDER) if order_ties else lines, batch)
-
-    return start_batches(feed.where(is_payload("line")), write, settings)
+def ingest_live(feed: DataFrame, log: Log, settings: StreamSettings) -> StreamingQuery:
+    """Append every line of the live feed to the log, except its keep-alives."""
+    return start_batches(feed.where(is_payload("line")), log.append, settings)
 
 
-def ingest_replay(replay_files: DataFrame, log: Log, quarantine: Store, settings: StreamSettings) -> StreamingQuery:
+def ingest_replay(
+    replay_files: DataFrame, log: Log, quarantine: Store | None, settings: StreamSettings
+) -> StreamingQuery:
     """Append the lines of replay files to the log, set unusable files aside, and end when all are read."""
 
     def write(files: DataFrame, batch: Batch) -> None:
         with cached(unpack_files(files)) as chunks:
-            lines = file_lines(chunks).where(is_payload("line"))
-            log.append(lines.withColumnRenamed("fetched_at", "received_at"), batch)
-            unusable = unusable_files(chunks)
-            if not unusable.isEmpty():
-                quarantine.upsert(unusable, batch)
+            counts = count_where(chunks, n_usable=F.col("first_line") == 0, n_unusable=F.isnotnull("reason"))
+            report("ingest_replay", batch=batch.number, **counts)
+            if counts["n_unusable"]:
+                handle_rejects(unusable_files(chunks), quarantine, batch)
+            if counts["n_usable"]:
+                lines = file_lines(chunks).where(is_payload("line"))
+                log.append(lines.withColumnRenamed("fetched_at", "received_at"), batch)
 
     return start_batches(replay_files, write, settings.bounded())
 
@@ -50,7 +55,7 @@ def ingest_all_runs(
     feed: DataFrame,
     replay_files: DataFrame,
     log: Log,
-    quarantine: Store,
+    quarantine: Store | None,
     settings: StreamSettings,
 ) -> list[StreamingQuery]:
     """Carry out every ingest run: its mode decides whether its live lines or its replay files are logged.

@@ -4,64 +4,91 @@
 that a replay brings again days later. A log's partitions are also read at different speeds, so a later
 batch can hold an earlier arrival. The ledger is therefore a narrow Parquet table beside the stream's
 checkpoint, to which each batch adds its new first deliveries and withdraws those that it displaces.
+
+Every batch writes one folder. Every 16th also takes in the 15 before it, every 256th the 255 before it and
+so on, so that a stream which has run for months still reads only a few dozen folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postflow.operators.keyed import without_keys
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import first_deliveries
 from postflow.operators.spans import covering_ranges, in_ranges
-from postflow.schemas import ARRIVAL_ORDER, BOOLEAN, LONG, POSITION, columns
+from postflow.schemas import ARRIVAL_ORDER, BOOLEAN, ID_BLOCK, LONG, columns
 from postflow.sources import files
 
-# Ids rise with time, and a block of this many spans about a day. Other ids only make lookups read more.
-ID_BLOCK = 1 << 48
+MERGE_EVERY = 16
 
 
 class Ledger:
-    """The ledger as one batch leaves it. Creating it enters the batch's ``records``; a retry enters nothing."""
+    """The ledger as the batch with the given number leaves it."""
 
-    def __init__(self, folder: str, records: DataFrame, batch_number: int, fields: Sequence[str]) -> None:
-        self._spark = records.sparkSession
+    def __init__(self, spark: SparkSession, folder: str, batch_number: int, post_schema: StructType) -> None:
+        self._spark = spark
         self._folder = folder
         self._number = batch_number
+        self._schema = columns(post_schema, withdrawn=BOOLEAN, batch=LONG)
+
+    @classmethod
+    def after(cls, folder: str, records: DataFrame, batch_number: int, fields: Sequence[str]) -> Ledger:
+        """Enter a batch of log records with the given post ``fields``. A retry enters nothing."""
         arrivals = first_deliveries(records, *fields)
-        self._schema = columns(arrivals.schema, withdrawn=BOOLEAN)
+        ledger = cls(records.sparkSession, folder, batch_number, arrivals.schema)
         if batch_number == 0:
-            self._write(arrivals.withColumn("withdrawn", F.lit(False)))
+            ledger._write(arrivals.withColumn("withdrawn", F.lit(False)))
         else:
             with cached(arrivals):
-                self._write(self._entries_for(arrivals))
+                ledger._write(ledger._entries_for(arrivals))
+        return ledger
 
     def changes(self) -> DataFrame:
         """The batch's entries: posts that now count and, marked ``withdrawn``, those that no longer do."""
-        return self._spark.read.schema(self._schema).parquet(self._batch_folder)
+        return self._entries(self._number, self._number + 1).where(F.col("batch") == self._number).drop("batch")
 
     def posts(self, where: Column) -> DataFrame:
         """The first deliveries up to and including this batch that pass a filter, which reaches the scan."""
-        return self._standing(where & (F.col("batch") <= self._number))
-
-    @property
-    def _batch_folder(self) -> str:
-        return f"{self._folder}/batch={self._number}"
-
-    def _write(self, entries: DataFrame) -> None:
-        files.publish(self._spark, entries.write, self._batch_folder)
-
-    def _standing(self, where: Column) -> DataFrame:
-        entries = self._spark.read.schema(columns(self._schema, batch=LONG)).parquet(self._folder).where(where)
-        return without_keys(entries.where("NOT withdrawn"), entries.where("withdrawn"), POSITION).drop("withdrawn", "batch")
+        return _standing(self._entries(0, self._number + 1).where(where))
 
     def _entries_for(self, arrivals: DataFrame) -> DataFrame:
         nearby = in_ranges("id", covering_ranges(arrivals.select("id"), ID_BLOCK))
-        known = self._standing(nearby & (F.col("batch") < self._number))
+        known = _standing(self._entries(0, self._number).where(nearby))
         rivals = known.join(arrivals.select("id", F.struct(*ARRIVAL_ORDER).alias("challenger")), "id")
         rivals = rivals.withColumn("withdrawn", F.col("challenger") < F.struct(*ARRIVAL_ORDER)).drop("challenger")
         added = without_keys(arrivals, rivals.where("NOT withdrawn"), ["id"]).withColumn("withdrawn", F.lit(False))
         return added.unionByName(rivals.where("withdrawn"))
+
+    def _entries(self, first: int, end: int) -> DataFrame:
+        """The fewest folders that hold the batches from ``first`` up to, but not including, ``end``."""
+        folders = []
+        while end > first:
+            folders.append(f"{self._folder}/until-{end}")
+            end -= _batches_in_folder(end)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, entries: DataFrame) -> None:
+        end = self._number + 1
+        first = end - _batches_in_folder(end)
+        entries = entries.withColumn("batch", F.lit(self._number).cast("bigint"))
+        if first < self._number:
+            entries = entries.unionByName(self._entries(first, self._number)).orderBy("id")
+        files.publish(self._spark, entries.write, f"{self._folder}/until-{end}")
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    standing = without_keys(entries.where("NOT withdrawn"), entries.where("withdrawn"), ["id", *ARRIVAL_ORDER])
+    return standing.drop("withdrawn", "batch")
+
+
+def _batches_in_folder(end: int) -> int:
+    """The greatest power of ``MERGE_EVERY`` that divides ``end``."""
+    size = 1
+    while end % (size * MERGE_EVERY) == 0:
+        size *= MERGE_EVERY
+    return size

@@ -18,8 +18,7 @@ from postflow.operators.parsing import parse
 from postflow.operators.rows import to_documents, to_rejected_records, to_wide_rows
 from postflow.operators.runs import last_consumer_stop
 from postflow.schemas import ARRIVAL_ORDER
-from postflow.sources.log import Log
-from postflow.sources.tables import Batch, Store
+from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
 
 

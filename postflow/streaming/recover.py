@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +13,7 @@ from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_rejected_records, to_wide_rows
 from postflow.schemas import ARRIVAL_ORDER
-from postflow.sources.log import Log
-from postflow.sources.tables import Batch, Store
+from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
 
 
@@ -32,10 +31,12 @@ def recover(
     it has caught up. Lines that never mention a time are skipped; those that do but have no usable one,
     and those in range that aren't posts, are rejected.
     """
+    if lo_ms >= hi_ms:
+        raise ValueError(f"the lower bound {lo_ms} must be below the upper bound {hi_ms}")
 
     def write(records: DataFrame, batch: Batch) -> None:
-        is_wanted = in_range(lo_ms, hi_ms)
-        timed = records.where(mentions_time("msg_value")).select(*ARRIVAL_ORDER, "msg_value")
+        is_wanted, unfiltered = in_range(lo_ms, hi_ms), Observation()
+        timed = records.observe(unfiltered, F.count("*").alias("n_records")).where(mentions_time("msg_value"))
         candidates = parse(timed, "msg_value", WIDE_FIELDS).where(is_wanted | F.isnull(field("timestamp_ms")))
         with cached(candidates):
             counts = count_where(
@@ -44,10 +45,10 @@ def recover(
                 n_posts=is_non_reply() & is_post(),
                 n_rejected=~is_reply() & ~is_post(),
             )
-            report("recover", batch=batch.number, n_records=records.count(), **counts)
+            report("recover", batch=batch.number, **unfiltered.get, **counts)
             if counts["n_rejected"]:
                 handle_rejects(to_rejected_records(candidates, ["wide"]), quarantine, batch)
             if counts["n_posts"]:
                 target.upsert(to_wide_rows(candidates, "msg_value", keep=ARRIVAL_ORDER), batch)
 
-    return start_batches(log.stream(), write, settings.bounded())
+    return start_batches(log.stream().select(*ARRIVAL_ORDER, "msg_value"), write, settings.bounded())

@@ -18,8 +18,7 @@ from postflow.operators.parsing import parse
 from postflow.schemas import LONG, columns
 from postflow.sources import files
 from postflow.sources.feed import BACKFILL_SECONDS
-from postflow.sources.log import Log
-from postflow.sources.tables import Batch
+from postflow.sources.interfaces import Batch, Log
 from postflow.streaming.runner import StreamSettings, start_batches
 
 _SIGHTINGS = columns(post_id=LONG, received_us=LONG, line_id=LONG)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.activity import field, is_non_reply, is_reply
 from postflow.operators.parsing import parse
 from postflow.schemas import ARRIVAL, LONG, STRING, columns
-from postflow.sources.log import Log
+from postflow.sources.interfaces import Log
 from postflow.streaming.runner import StreamSettings
 
 ROUTED_RECORDS = columns(ARRIVAL, msg_value=STRING, parent_id=LONG, route=STRING)

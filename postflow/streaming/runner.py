@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.sources import files
-from postflow.sources.tables import Batch
+from postflow.sources.interfaces import Batch
 
 DEFAULT_INTERVAL_SECONDS = 10
 _EARLIEST = "earliest"

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, slot_start
-from postflow.operators.joins import lookup
+from postflow.operators.joins import broadcast_if_small, lookup
 from postflow.operators.keyed import with_keys, without_keys
 from postflow.operators.spans import covering_ranges, in_ranges, merge_spans
-from postflow.schemas import LONG, STRING, TIMESTAMP, Layout, columns
-from postflow.sources.tables import Batch, ParquetTable
-from postflow.streaming.ledger import ID_BLOCK, Ledger
+from postflow.schemas import ID_BLOCK, LONG, STRING, TIMESTAMP, Layout, columns
+from postflow.sources.interfaces import Batch, Table
+from postflow.streaming.ledger import Ledger
 from postflow.streaming.runner import StreamSettings, start_batches
 
 
@@ -42,15 +42,15 @@ class View(ABC):
         """The whole table for the given first deliveries."""
 
     @abstractmethod
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         """What the ledger's latest changes do to the table."""
 
 
-def maintain_view(records: DataFrame, view: View, target: ParquetTable, settings: StreamSettings) -> StreamingQuery:
+def maintain_view(records: DataFrame, view: View, target: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep ``target`` equal to the view over all that the log stream has delivered."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        ledger = Ledger(f"{settings.checkpoint}/ledger", rows, batch.number, view.fields)
+        ledger = Ledger.after(f"{settings.checkpoint}/ledger", rows, batch.number, view.fields)
         if batch.number == 0:
             target.upsert(view.compute(ledger.changes()), batch)
         else:
@@ -85,7 +85,7 @@ class HourlyCounts(View):
             F.count_if(F.col("logged_at") > self._after_hour_start(HOUR_MS + self.late_after_ms)).alias("n_late"),
         )
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         hours = ledger.changes().select(self._after_hour_start(0).alias("hour_start")).distinct()
         nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), HOUR_MS))
         return Revision(hours, with_keys(self.compute(nearby), hours, self.layout.key))
@@ -111,7 +111,7 @@ class TrendingHashtags(View):
         needed = F.greatest(F.col("n_before") * self.min_growth, F.lit(self.min_posts))
         return self._window_counts(posts).where(F.col("n_posts") >= needed)
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         windows = self._window_counts(ledger.changes())
         reach_ms = 2 * self.steps_per_window * self.step_ms
         nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), reach_ms))
@@ -147,7 +147,7 @@ class AuthorSessions(View):
     def compute(self, posts: DataFrame) -> DataFrame:
         return self._joined_up(self._as_sessions(posts))
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         """New posts are merged into the stored sessions near them, so an endless session is never reread.
 
         A withdrawn post can split a session. That is rare, and its author is then computed afresh.
@@ -158,7 +158,8 @@ class AuthorSessions(View):
             (F.max("timestamp_ms") + self.max_gap_ms).alias("to_ms"),
             F.bool_or("withdrawn").alias("afresh"),
         )
-        stale = target.read().join(authors, "user_id").where("afresh OR (end_ms >= from_ms AND start_ms <= to_ms)")
+        sessions = target.read().join(broadcast_if_small(authors), "user_id")
+        stale = sessions.where("afresh OR (end_ms >= from_ms AND start_ms <= to_ms)")
         posts, withdrawn = changes.drop("withdrawn"), changes.where("withdrawn")
         if not withdrawn.isEmpty():
             histories = with_keys(ledger.posts(F.isnotnull("user_id")), withdrawn, ["user_id"])
@@ -169,7 +170,11 @@ class AuthorSessions(View):
     @staticmethod
     def _as_sessions(posts: DataFrame) -> DataFrame:
         return posts.where(F.isnotnull("user_id")).selectExpr(
-            "user_id", "timestamp_ms AS start_ms", "timestamp_ms AS end_ms", "1L AS n_posts", "bigint(is_reply) AS n_replies"
+            "user_id",
+            "timestamp_ms AS start_ms",
+            "timestamp_ms AS end_ms",
+            "1L AS n_posts",
+            "bigint(is_reply) AS n_replies",
         )
 
     def _joined_up(self, sessions: DataFrame) -> DataFrame:
@@ -190,9 +195,9 @@ class EarlyReposts(View):
     def compute(self, posts: DataFrame) -> DataFrame:
         return self._matched(self._originals(posts), posts)
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         changes, times = ledger.changes(), _changed_times(ledger)
-        subjects = changes.select(F.coalesce("reposted_id", "id").alias("id"))
+        subjects = changes.select(F.coalesce("reposted_id", "id").alias("id")).distinct()
         originals = self._originals(ledger.posts(in_ranges("timestamp_ms", times, self.horizon_ms)))
         reposts = ledger.posts(in_ranges("timestamp_ms", times, 2 * self.horizon_ms))
         rows = self._matched(with_keys(originals, subjects, ["id"]), reposts)
@@ -203,8 +208,8 @@ class EarlyReposts(View):
         return posts.where("NOT is_reply AND reposted_id IS NULL").select("id", "timestamp_ms")
 
     def _matched(self, originals: DataFrame, posts: DataFrame) -> DataFrame:
-        reposts = posts.where(F.isnotnull("reposted_id")).selectExpr("reposted_id AS id", "timestamp_ms AS reposted_ms")
-        delays = lookup(reposts, originals, "id").selectExpr("id", "timestamp_ms", "reposted_ms - timestamp_ms AS delay")
+        reposts = posts.where("reposted_id IS NOT NULL").selectExpr("reposted_id AS id", "timestamp_ms AS repost_ms")
+        delays = lookup(reposts, originals, "id").selectExpr("id", "timestamp_ms", "repost_ms - timestamp_ms AS delay")
         return (
             originals.unionByName(delays.where(F.col("delay").between(0, self.horizon_ms)), allowMissingColumns=True)
             .groupBy("id", "timestamp_ms")
@@ -219,7 +224,9 @@ class RepliesToStored(View):
     documents: DataFrame
 
     layout = Layout(
-        columns(_id=LONG, tweet_handle=STRING, n_replies=LONG, n_repliers=LONG, first_reply_ms=LONG, last_reply_ms=LONG),
+        columns(
+            _id=LONG, tweet_handle=STRING, n_replies=LONG, n_repliers=LONG, first_reply_ms=LONG, last_reply_ms=LONG
+        ),
         ("_id",),
     )
     fields = ("timestamp_ms", "parent_id", "user_id")
@@ -234,7 +241,8 @@ class RepliesToStored(View):
         )
         return self.documents.select("_id", "tweet_handle").join(answered, "_id")
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def revise(self, ledger: Ledger, target: Table) -> Revision:
         parents = ledger.changes().select("parent_id").dropna().distinct()
-        nearby = ledger.posts(in_ranges("parent_id", covering_ranges(parents, ID_BLOCK)))
-        return Revision(parents.toDF("_id"), self.compute(with_keys(nearby, parents, ["parent_id"])))
+        ranges = covering_ranges(parents, ID_BLOCK)
+        replies = with_keys(ledger.posts(in_ranges("parent_id", ranges)), broadcast_if_small(parents), ["parent_id"])
+        return Revision(parents.toDF("_id"), self.compute(replies).where(in_ranges("_id", ranges)))

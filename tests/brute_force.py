@@ -265,6 +265,11 @@ class Expected:
         missed = last_posts([line for line in self.log if not is_up(line.logged_at)])
         return [(*key, line.handle, line.body, line.logged_at) for key, line in missed.items() if key not in self.wide]
 
+    def recover_lossy_hours(self):
+        lossy = {row[:4] for row in self.count_missing_by_hour() if row[5] * 10 > row[4]}
+        lost = [line for key, line in last_posts(self.log).items() if key[:4] in lossy and key not in self.wide]
+        return [(*line.key, line.handle, line.body) for line in lost]
+
     def rebuild_documents(self):
         return [line.document for key, line in first_documents(self.posts).items() if key not in self.store]
 
@@ -310,6 +315,12 @@ class Expected:
     def archive_stored_days(self):
         return [row for row in self.wide.values() if row[:3] < (2016, 11, 7)]
 
+    def export_documents(self):
+        for doc in self.docs:
+            if doc.is_object:
+                added = {"_id": doc.row[0], "tweet_handle": doc.tweet_handle, "retweet": doc.retweet}
+                yield (json.dumps(doc.json | added),)
+
     def compact_log(self):
         first, last = ({line.row[:2] for line in pick(self.log).values()} for pick in (first_documents, last_posts))
         flagged = [(*line.row[:3], line.body, line.row[:2] in first, line.row[:2] in last) for line in self.log]
@@ -337,6 +348,21 @@ class Expected:
                 rounded_up = end + timedelta(minutes=1 if end.second or end.microsecond else 0)
                 yield start, end, f"{start:%Y%m%d%H%M}", f"{rounded_up:%Y%m%d%H%M}"
 
+    def summarize_connections(self):
+        for connection, lines in grouped(self.feed, lambda line: line.connection_id).items():
+            in_order = sorted(lines, key=lambda line: line.line_id)
+            errors = [text for line in in_order if (text := at(line.json, "error.message", str)) is not None]
+            yield (
+                *(connection, lines[0].received_at, lines[-1].received_at, len(lines)),
+                sum(not line.body for line in lines),
+                sum(bool(line.body) and not line.is_object for line in lines),
+                sum(line.is_post for line in lines),
+                sum(integer(line.json, "delete.status.id") is not None for line in lines),
+                max(integer(line.json, "limit.track") or 0 for line in lines),
+                sum(at(line.json, "warn.message", str) is not None for line in lines),
+                errors[-1] if errors else None,
+            )
+
     def report_redeliveries(self):
         for key, lines in grouped(self.deliveries, lambda line: line.post_id).items():
             if len(lines) > 1:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from tests.brute_force import NOT_JSON, load
 
-JSON_COLUMNS = ("entities", "user")
+JSON_COLUMNS = ("entities", "user", "document")
 
 
 def rows_of(frame):

@@ -28,6 +28,8 @@ JUNK = [
     *(None, "", " ", "null", "42", '"text"', "[]", "{}", " { } ", "{,}", "<html>busy</html>", "é", "}"),
     *("{'id':1}", '{"id":NaN}', '{"id":01}', '{"id":1,}', '{"id":1,"user":{"a":tru,"b":1}}', '{"a":"\t"}'),
     '{"limit":{"track":3,"timestamp_ms":"1478716200005"}}',
+    *('{"limit":{"track":"41"}}', '{"warn":{"message":""}}', '{"error":{"message":"bye"}}', '{"error":{"message":7}}'),
+    *('{"_id":1,"retweet":"own","id":9,"user":{}}', '{\r\n"id":10,\n"user":{"_id":2}}\n', '{"\\u005fid":3}'),
     '{"info":"timestamp_ms and \\"in_reply_to_status_id\\":5 are only mentioned"}',
     '{"":{"":[[1,"2",{"a.b":null}],[],{}],"ID":-1.5e-3},"k\\"9\\\\":"v\\":","true":false}',
     '{"id":"007","user":{"n":1,"n":1},"user":{"n":1,"n":1}}',
@@ -124,7 +126,7 @@ class OddRows:
         return [*rows, (9, 2**40, instant(LO), "other", "key", self.lines[0])]
 
     def feed_lines(self):
-        texts = [*self.lines, *[""] * 40, *(self.line() for _ in range(20))]
+        texts = [*self.lines, *JUNK, *JUNK, *[""] * 40, *(self.line() for _ in range(20))]
         return [(n, self.pick([1, 2, 3, 99, None]), n % 3, self.moment(), self.pick(texts)) for n in range(400)]
 
     def replay_files(self):
@@ -155,7 +157,8 @@ class OddRows:
 
     def stored_docs(self):
         rows = {}
-        for line in map(Line, self.random.choices([line for line in self.lines if line is not None], k=120)):
+        texts = [*self.random.choices(self.lines, k=120), *JUNK]
+        for line in (Line(text) for text in texts if text is not None):
             key = line.post_id if line.is_document and self.sometimes(0.8) else int(self.post_id())
             rows[key] = (key, self.pick([line.handle, line.handle, None]), None, line.body)
         return list(rows.values())
