@@ -54,6 +54,11 @@ def best_categories(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     return scores.groupBy("handle_key").agg(F.max(F.struct("score", "category"))["category"].alias("suggested"))
 
 
+def suggest_with_saved_model(wide_rows: DataFrame, model_path: str) -> DataFrame:
+    """The ``suggested`` category of each ``handle_key`` in the rows, without learning anything new."""
+    return best_categories(handle_words(wide_rows), wide_rows.sparkSession.read.schema(WEIGHTS).parquet(model_path))
+
+
 def suggest_categories(wide_rows: DataFrame, handle_meta: DataFrame, model_path: str) -> DataFrame:
     """Learn from the handles whose category is known, save the model, report its accuracy and suggest for all.
 

@@ -1,8 +1,9 @@
 """Group stored posts into topics without labels, to suggest new filter rules for the feed.
 
-A post is too short to mix topics, so the model is a mixture of unigrams, with one topic per post, fitted
-by expectation maximization (Nigam et al., 2000). Tasks weigh their own posts with NumPy and Spark sums
-their word counts. Only the model, at most ``MAX_WORDS`` rows, is ever collected.
+A post is too short to mix topics, so the model is a mixture of unigrams, with one topic per post (Nigam et
+al., 2000); k-means over such sparse vectors does little better than chance. It is fitted by expectation
+maximization: tasks weigh their own posts with NumPy and Spark sums their word counts. Only the model, at most
+``MAX_WORDS`` rows, is ever collected.
 """
 
 from __future__ import annotations
@@ -16,20 +17,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import words
 from postflow.operators.lineage import cached, materialize_with
-from postflow.schemas import DOUBLE, INT, LONG, columns
+from postflow.schemas import DOUBLE, INT, LONG, ROW_KEY, columns
 
+DEFAULT_MAX_TOPICS = 12
 MAX_WORDS = 20_000
 MIN_TEXTS_PER_WORD = 3
 MAX_SHARE_OF_TEXTS = 0.2
 WORDS_PER_TOPIC = 10
 WORDS_PER_RULE = 5
 
-_SMOOTHING = 0.1
+_SMOOTHING = 0.5
+_FIRST_SHARPNESS = 0.4
+_SAME_TOPIC_CORRELATION = 0.3
+_SAVED_MODEL = "word string, counts array<double>"
 
 # Executors then need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,41 +54,63 @@ class TopicModel:
         ranking = np.argsort(-inside * np.log(inside / overall), kind="stable")
         return [self.vocabulary[index] for index in ranking[:WORDS_PER_TOPIC]]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, one row per word."""
+        table = pa.table({"word": self.vocabulary, "counts": self.counts.tolist()})
+        spark.createDataFrame(table, _SAVED_MODEL).write.parquet(path)
 
-def discover_topics(wide_rows: DataFrame, n_topics: int = 8, passes: int = 20, seed: int = 0) -> DataFrame:
-    """One row per topic: its posts, how sure the model is of them, its typical words and a rule made of those.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        """Read a saved model."""
+        table = spark.read.schema(_SAVED_MODEL).parquet(path).toArrow()
+        counts = np.array(table["counts"].to_pylist()) if len(table) else np.zeros((0, 1))
+        return cls(table["word"].to_pylist(), counts)
+
+
+def discover_topics(wide_rows: DataFrame, model_path: str, max_topics: int = DEFAULT_MAX_TOPICS) -> DataFrame:
+    """Fit and save a model, and give each topic's posts, its typical words and a filter rule made of those.
 
     Posts with the same words count once in learning, so a viral post doesn't buy a topic of its own. Posts
     without a word of the vocabulary are counted in a row whose ``topic`` is null.
     """
-    texts = wide_rows.groupBy(F.sort_array(words("text")).alias("words")).agg(F.count("*").alias("n_posts"))
+    texts = wide_rows.groupBy(F.concat_ws(" ", F.sort_array(words("text"))).alias("text")).count()
+    texts = texts.select(F.split("text", " ").alias("words"), F.col("count").alias("n_posts"))
     texts, figures = materialize_with(texts, n=F.count("*"))
-    model = fit_topics(texts, _vocabulary(texts, figures["n"]), n_topics, passes, seed)
+    model = fit_topics(texts, _vocabulary(texts, figures["n"]), max_topics)
+    model.save(wide_rows.sparkSession, model_path)
     sizes = assign_topics(texts, model).groupBy("topic")
-    described = [model.typical_words(topic) for topic in range(n_topics)]
+    described = [model.typical_words(topic) for topic in range(model.counts.shape[1])]
     typical = F.get(F.lit(described).cast("array<array<string>>"), "topic")
     return sizes.agg(
         F.sum("n_posts").alias("n_posts"),
         F.expr("round(sum(confidence * n_posts) / sum(n_posts), 3) AS mean_confidence"),
-    ).withColumns(
-        {
-            "top_words": F.array_join(typical, " "),
-            "suggested_rule": F.array_join(F.slice(typical, 1, WORDS_PER_RULE), " OR "),
-        }
+        F.array_join(typical, " ").alias("top_words"),
+        F.array_join(F.slice(typical, 1, WORDS_PER_RULE), " OR ").alias("suggested_rule"),
     )
 
 
-def fit_topics(texts: DataFrame, vocabulary: list[str], n_topics: int, passes: int, seed: int) -> TopicModel:
-    """Fit the model to rows with an array of distinct ``words``, starting from random counts."""
-    counts = np.random.default_rng(seed).gamma(shape=2.0, size=(len(vocabulary), n_topics))
-    topics = [f"topic_{topic}" for topic in range(n_topics)]
+def fit_topics(texts: DataFrame, vocabulary: list[str], max_topics: int, passes: int = 12, seed: int = 0) -> TopicModel:
+    """Fit the model to rows with an array of distinct ``words``, starting from random counts.
+
+    Early passes blur the posts' probabilities, which keeps a bad start from locking in (Ueda and Nakano,
+    "Deterministic annealing EM algorithm", 1998). Topics that end up alike are merged.
+    """
+    counts = np.random.default_rng(seed).gamma(shape=2.0, size=(len(vocabulary), max_topics))
+    if not vocabulary:
+        return TopicModel(vocabulary, counts)
+    topics = [f"topic_{topic}" for topic in range(max_topics)]
     partial_counts = columns(word=LONG, **dict.fromkeys(topics, DOUBLE))
     with cached(texts.select("words").mapInArrow(partial(_number_words, vocabulary), "words array<int>")) as numbered:
-        for _ in range(passes if vocabulary else 0):
-            parts = numbered.mapInArrow(partial(_expected_counts, _log_shares(counts), topics), partial_counts)
-            totals = parts.groupBy("word").sum(*topics).toArrow().sort_by("word")
-            counts = np.column_stack(totals.columns[1:])
-    return TopicModel(vocabulary, counts)
+        for sharpness in np.linspace(_FIRST_SHARPNESS, 1.0, passes):
+            weigh = partial(_expected_counts, sharpness * _log_shares(counts), topics)
+            totals = numbered.mapInArrow(weigh, partial_counts).groupBy("word").sum(*topics)
+            counts = np.column_stack(totals.toArrow().sort_by("word").columns[1:])
+    return TopicModel(vocabulary, _merge_alike(counts))
+
+
+def topics_of_posts(wide_rows: DataFrame, model: TopicModel) -> DataFrame:
+    """The key of each wide row with its ``topic`` and ``confidence``, under a model fitted now or loaded."""
+    return assign_topics(wide_rows.select(*ROW_KEY, words("text").alias("words")), model).drop("words")
 
 
 def assign_topics(texts: DataFrame, model: TopicModel) -> DataFrame:
@@ -98,6 +125,20 @@ def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
 
 
+def _merge_alike(counts: np.ndarray) -> np.ndarray:
+    """Add up topics that favour the same words, the most similar pair first."""
+    while counts.shape[1] > 1:
+        if_alike = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+        excess = np.sqrt(counts) - np.sqrt(if_alike)
+        direction = excess / np.maximum(np.linalg.norm(excess, axis=0), 1e-9)
+        similarity = np.triu(direction.T @ direction, k=1)
+        if similarity.max() < _SAME_TOPIC_CORRELATION:
+            break
+        pair = list(np.unravel_index(similarity.argmax(), similarity.shape))
+        counts = np.column_stack([np.delete(counts, pair, axis=1), counts[:, pair].sum(axis=1)])
+    return counts
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     smoothed = counts + _SMOOTHING
     return np.log(smoothed / smoothed.sum(axis=0))

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Every step is checkpointed, so plans stay short and a lost executor repeats one step at most. Hubs are
-expected: joins go through ``lookup``, and a node's neighbours are only ever aggregated, never listed.
+Every step is saved to the shared folder, so plans stay short and a lost executor repeats one step at most.
+Hubs are expected: joins go through ``lookup``, and a node's neighbours are only ever aggregated, never listed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.joins import fits_broadcast, lookup
 from postflow.operators.keyed import with_keys
-from postflow.operators.lineage import materialize, materialize_with
+from postflow.operators.lineage import materialize, materialize_with, write_step
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     jumping), so a chain of n links needs about log2(n) passes.
     """
     start = links.select("node", "target", F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("ended"))
-    walking, figures = materialize_with(start, n=F.count("*"))
+    walking, figures = write_step(start, n=F.count("*"))
     n_links = n_walking = figures["n"]
     finished: list[DataFrame] = []
     while n_walking:
@@ -39,7 +39,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             "depth + coalesce(extra, 0) AS depth",
             "coalesce(ends, true) AS ended",
         )
-        walks, figures = materialize_with(jumped, n_ended=F.count_if("ended"))
+        walks, figures = write_step(jumped, n_ended=F.count_if("ended"))
         if not figures["n_ended"]:
             # The shortest walk that has an end reaches it in every pass, so only rings are left.
             break
@@ -56,11 +56,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     it, by the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of links never grows, and long paths shrink geometrically.
     """
-    links, figures = materialize_with(links, n=F.count("*"))
+    links, figures = write_step(links, n=F.count("*"))
     quiet_steps = 0
     for step in cycle([_large_star, _small_star]):
         least = links.groupBy("high").agg(F.min("low").alias("least"))
-        links, figures = materialize_with(step(links, least, figures["n"]), n=F.count("*"), moved=F.count_if("moved"))
+        links, figures = write_step(step(links, least, figures["n"]), n=F.count("*"), moved=F.count_if("moved"))
         quiet_steps = 0 if figures["moved"] else quiet_steps + 1
         if quiet_steps == 2:
             break

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 
-from postflow.session import shared_folder
+from postflow.session import new_work_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,9 +20,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in figures.items())))
-    return saved, observation.get
+    observed, observation = _observing(rows, figures)
+    return materialize(observed), observation.get
+
+
+def write_step(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_with``, as a Parquet table in the shared folder, for loops that join a step to itself.
+
+    A checkpoint keeps the optimizer's size estimate, which such a join squares. After some twenty steps
+    the number has millions of digits and planning stalls. A table is judged by its files.
+    """
+    observed, observation = _observing(rows, figures)
+    folder = new_work_folder(rows.sparkSession)
+    observed.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
 
 
 @contextmanager
@@ -33,3 +44,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _observing(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in figures.items())), observation

@@ -1,4 +1,4 @@
-"""Models fitted on the dataset and applied to it."""
+"""Models fitted on the dataset and applied to it. Each is saved to ``model_path``, or else in the sandbox."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.models.automation import flag_automated
 from postflow.models.categories import suggest_categories
-from postflow.models.topics import discover_topics
+from postflow.models.topics import DEFAULT_MAX_TOPICS, discover_topics
 from postflow.models.volume import forecast_volume, hourly_volume
 from postflow.plans.defaults import FORECAST_FROM, FORECAST_UNTIL, LOG_START
 from postflow.plans.sandbox import Sandbox
@@ -27,18 +27,22 @@ def forecast_hourly_volume(
     return forecast_volume(volume, forecast_from)
 
 
-def flag_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_automated_accounts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score how likely each author in the log is run by a program."""
     box = Sandbox(spark, data_dir)
-    return flag_automated(box.data.read("topic_log"), box.data.read("account_labels"), box.path("model"))
+    return flag_automated(box.data.read("topic_log"), box.data.read("account_labels"), model_path or box.path("model"))
 
 
-def suggest_handle_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_handle_category(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Suggest a category for every handle in the wide table."""
     box = Sandbox(spark, data_dir)
-    return suggest_categories(box.data.read("stored_posts"), box.data.read("handle_meta"), box.path("model"))
+    posts, entries = box.data.read("stored_posts"), box.data.read("handle_meta")
+    return suggest_categories(posts, entries, model_path or box.path("model"))
 
 
-def discover_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_post_topics(
+    spark: SparkSession, data_dir: str, max_topics: int = DEFAULT_MAX_TOPICS, model_path: str | None = None
+) -> DataFrame:
     """Group the stored posts into topics, each with its typical words and a filter rule made of them."""
-    return discover_topics(Dataset(spark, data_dir).read("stored_posts"))
+    box = Sandbox(spark, data_dir)
+    return discover_topics(box.data.read("stored_posts"), model_path or box.path("model"), max_topics)

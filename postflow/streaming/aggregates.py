@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.activity import TIME_FIELDS, in_range, is_non_reply, mentions_time
+from postflow.metrics import report
+from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, columns
-from postflow.sources.interfaces import Store
+from postflow.sources.interfaces import Batch, Store
 from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_batches
 
 STAGE_COUNTS = Layout(
@@ -59,4 +61,13 @@ def author_profiles(records: DataFrame) -> DataFrame:
 
 def maintain_aggregate(aggregate: DataFrame, target: Store, settings: StreamSettings) -> StreamingQuery:
     """Upsert into ``target`` the rows of a streaming aggregation that each batch changes."""
-    return start_batches(aggregate, target.upsert, settings, output_mode="update")
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            # Spark saves the state only if the batch is computed, and a target may skip a retried write.
+            n_changed = rows.count()
+            report("aggregate", batch=batch.number, n_changed=n_changed)
+            if n_changed:
+                target.upsert(rows, batch)
+
+    return start_batches(aggregate, write, settings, output_mode="update")

@@ -2,14 +2,20 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from postflow.operators import joins
+from postflow.schemas import DOCUMENTS, WIDE
 from postflow.session import CHECKPOINT_SETTING, build_session
+from postflow.sources.log import FileLog
+from postflow.sources.tables import ParquetTable
 from postflow.streaming.runner import StreamSettings
 from tests.brute_force import Expected
 from tests.odd_data import write_odd_dataset
+from tests.staging import ONE_FILE, Pieces
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +44,17 @@ def sample_dirs():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_dirs):
+    """The sample dataset that is large enough to judge estimates and models by."""
+    return str(sample_dirs / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def large(large_dir):
+    return Expected(large_dir)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
@@ -49,6 +66,49 @@ def odd(odd_dir):
     return Expected(odd_dir)
 
 
+@pytest.fixture
+def new_table(spark, tmp_path):
+    """A function that makes a table with the given layout."""
+    return lambda layout, seed=None: ParquetTable(spark, str(tmp_path / uuid.uuid4().hex), layout, seed)
+
+
+@pytest.fixture
+def odd_docs(new_table, odd_dir):
+    return new_table(DOCUMENTS, f"{odd_dir}/stored_docs.parquet")
+
+
+@pytest.fixture
+def odd_wide(new_table, odd_dir):
+    return new_table(WIDE, f"{odd_dir}/stored_posts.parquet")
+
+
+@pytest.fixture
+def odd_log(spark, tmp_path, odd_dir):
+    """The odd dataset's log, which streams in three batches that are not in arrival order."""
+    return FileLog(spark, Pieces(odd_dir, "topic_log", tmp_path / "odd_log", 3).land().path, batch_bytes=ONE_FILE)
+
+
+@pytest.fixture
+def configured(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def configure(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield configure
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configured, monkeypatch):
+    """Send every join down the path that it takes when nothing is small enough to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    configured("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def settings(tmp_path):
     return StreamSettings(str(tmp_path / "checkpoint"), until_caught_up=True)
