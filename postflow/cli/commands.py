@@ -36,8 +36,7 @@ from postflow.schemas import (
 from postflow.sources.feed import LandedTable
 from postflow.sources.files import DEFAULT_BATCH_BYTES
 from postflow.sources.interfaces import DEFAULT_TOPIC, Store
-from postflow.sources.locations import open_log, open_store, open_table, read_records, read_rows
-from postflow.sources.tables import ParquetTable
+from postflow.sources.locations import open_log, open_parquet_table, open_store, open_table, read_records, read_rows
 from postflow.streaming import aggregates, cutover, repeats, routing, views
 from postflow.streaming.ingest import ingest
 from postflow.streaming.persist import Stores, persist, resume_after_stop
@@ -215,7 +214,7 @@ def run_view(
     """Keep a table over the log's first deliveries current. The view replies-to-stored needs --docs."""
     inputs = [read_rows(spark, docs or "", DOCUMENTS)] if VIEWS[kind] is views.RepliesToStored else []
     view, settings = VIEWS[kind](*inputs), StreamSettings(checkpoint, interval, until_caught_up)
-    table = open_table(spark, target, view.layout)
+    table = open_parquet_table(spark, target, view.layout)
     views.maintain_view(open_log(spark, log, topic).stream(), view, table, settings).awaitTermination()
 
 
@@ -352,9 +351,7 @@ def run_compact_log(spark: SparkSession, log: str, target: str, topic: str = DEF
 @command("compact-table")
 def run_compact_table(spark: SparkSession, target: str, layout: str) -> None:
     """Fold the changes of a table in a folder into its partitions, and print the folders no longer needed."""
-    table = open_store(spark, target, LAYOUTS[layout])
-    if not isinstance(table, ParquetTable):
-        raise ValueError("only a table in a folder is compacted by this command")
+    table = open_parquet_table(spark, target, LAYOUTS[layout])
     table.compact()
     print(*table.superseded_folders(), sep="\n")
 

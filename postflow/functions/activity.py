@@ -12,8 +12,6 @@ for. It is null if the line isn't exactly one JSON object. The expressions here
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +28,6 @@ from postflow.functions.json_values import (
 
 ACTIVITY = "activity"
 
-_MAX_TIME_PREFIXES = 20
-
 
 class EpochMilliseconds(Integer):
     """An integer below 10^14, which keeps the year within the wide table's key."""
@@ -116,20 +112,19 @@ def mentions_time(text: str) -> Column:
 
 
 def may_be_in_range(text: str, lo_ms: int, hi_ms: int) -> Column:
-    """A test on the raw line that never misses a time in the range, at a tenth of the cost of parsing.
+    """A substring test on the raw line that never misses a time in the range.
 
-    All those times begin with one of a few runs of digits, unless digits are spelled as escapes. The
-    narrower the range, the longer the runs and the fewer lines pass.
+    All those times begin with one of two runs of digits, unless digits are spelled as escapes. The
+    narrower the range, the longer the runs and the fewer lines have to be parsed.
     """
     first, last = max(lo_ms, 0), max(hi_ms, 0)
-    while last - first >= _MAX_TIME_PREFIXES:
+    while last - first > 1:
         first, last = first // 10, last // 10
     if first == 0:
         return mentions_time(text)
-    prefixes = [str(number) for number in range(first, last + 1)]
-    shared = commonprefix(prefixes)
-    pattern = f"{shared}(?:{'|'.join(prefix.removeprefix(shared) for prefix in prefixes)})"
-    return (F.col(text).rlike(pattern) | F.col(text).rlike(r"\\u003[0-9]")) & mentions_time(text)
+    line = F.col(text)
+    has_escaped_digit = line.contains("\\u003") & line.rlike(r"\\u003[0-9]")
+    return (line.contains(str(first)) | line.contains(str(last)) | has_escaped_digit) & mentions_time(text)
 
 
 def in_range(lo_ms: int, hi_ms: int) -> Column:

@@ -18,8 +18,8 @@ from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import is_payload
 from postflow.jobs.validate import handle_rejects
 from postflow.metrics import report
-from postflow.operators.joins import broadcast_if_small
-from postflow.operators.keyed import first_per_key, last_per_key, with_keys, without_keys
+from postflow.operators.joins import lookup
+from postflow.operators.keyed import first_per_key, last_per_key, without_keys
 from postflow.operators.lineage import cached, materialize_with
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.operators.rows import to_documents, to_rejected_records, to_rejects, to_wide_rows
@@ -51,7 +51,7 @@ def recover_lossy_hours(records: DataFrame, table: Store, tolerated_percent: int
     hours, figures = materialize_with(hours, n_hours=F.count("*"), n_missing=F.zeroifnull(F.sum("n_missing")))
     report("recover_lossy_hours", **figures)
     parsed = parse(records, "msg_value", WIDE_FIELDS).withColumn("hour_ms", slot_start(field("timestamp_ms"), HOUR_MS))
-    lost = with_keys(parsed, broadcast_if_small(hours, figures["n_hours"]), ["hour_ms"])
+    lost = lookup(parsed, hours.select("hour_ms"), "hour_ms", n_entries=figures["n_hours"])
     return table.insert(last_per_key(to_wide_rows(lost, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER))
 
 

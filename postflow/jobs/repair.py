@@ -47,7 +47,7 @@ def repair_rows(table: Table, quarantine: Store | None) -> None:
     rebuilt = damaged.where(F.isnotnull("rebuilt") & ~is_stored_reply).select(
         "rebuilt.*", (~moves).alias("stays"), F.struct(*ROW_KEY).alias("old_key")
     )
-    claimed = broadcast_if_small(rebuilt.select(*ROW_KEY), figures["n_damaged"])
+    claimed = broadcast_if_small(rebuilt.select(*ROW_KEY).distinct(), figures["n_damaged"])
     held_by_sound_rows = without_keys(with_keys(stored.select(*ROW_KEY), claimed, ROW_KEY), damaged, ROW_KEY)
     winners = without_keys(last_per_key(rebuilt, ROW_KEY, ["stays", "old_key"]), held_by_sound_rows, ROW_KEY)
     table.upsert(winners, deleted=damaged.where(moves | is_stored_reply))
@@ -60,7 +60,8 @@ def refresh_engagement(records: DataFrame, table: Store) -> None:
     """
     sources = {name: f"reposted_{name}" for name in COUNT_COLUMNS}
     candidates = records.where(may_have_member(F.col("msg_value"), "retweeted_status"))
-    reposts = parse(candidates, "msg_value", ["reposted_id", *sources.values()]).where(F.isnotnull(field("reposted_id")))
+    parsed = parse(candidates, "msg_value", ["reposted_id", *sources.values()])
+    reposts = parsed.where(F.isnotnull(field("reposted_id")))
     highest = reposts.groupBy(field("reposted_id").alias("id")).agg(
         *(F.max(field(source)).alias(source) for source in sources.values())
     )

@@ -60,7 +60,8 @@ def score_authors(authors: DataFrame, model: LogisticRegressionModel) -> DataFra
     """Add ``score``, from 0 to 1, to the rows of ``author_features``, with a model fitted now or loaded."""
     terms = F.zip_with("traits", F.lit(model.coefficients.toArray()), lambda trait, weight: trait * weight)
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return authors.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    # The last digits depend on the order in which tasks finish.
+    return authors.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 6))
 
 
 def flag_automated(records: DataFrame, account_labels: DataFrame, model_path: str) -> DataFrame:

@@ -176,7 +176,9 @@ def _expected_counts(
     yield pa.record_batch({"word": np.arange(n_words), **dict(zip(topics, counts, strict=True))})
 
 
-def _assign(vocabulary: list[str], log_shares: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign(
+    vocabulary: list[str], log_shares: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = _word_numbers(vocabulary, batch["words"])
         probabilities = _topic_probabilities(log_shares, texts)

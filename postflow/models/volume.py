@@ -19,8 +19,8 @@ def hourly_volume(records: DataFrame, start: datetime, end: datetime) -> DataFra
     start_ms, end_ms = to_epoch_ms(start), to_epoch_ms(end)
     if start_ms % HOUR_MS:
         raise ValueError(f"{start} is not the start of an hour")
-    posts = first_deliveries(records, "timestamp_ms")
-    counts = posts.groupBy(slot_start(F.col("timestamp_ms"), HOUR_MS).alias("hour_ms")).agg(F.count("*").alias("n_posts"))
+    hour_ms = slot_start(F.col("timestamp_ms"), HOUR_MS).alias("hour_ms")
+    counts = first_deliveries(records, "timestamp_ms").groupBy(hour_ms).agg(F.count("*").alias("n_posts"))
     hours = records.sparkSession.range(start_ms, end_ms, HOUR_MS).toDF("hour_ms")
     return hours.join(counts, "hour_ms", "left").fillna(0)
 

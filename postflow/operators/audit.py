@@ -31,7 +31,8 @@ def examine_rows(stored: DataFrame) -> DataFrame:
     }
     differences = F.array(*(F.when(~test, name) for name, test in agrees.items()))
     found = F.when(F.isnull("rebuilt"), F.array(F.lit("bad_raw"))).otherwise(differences)
-    defects = F.array_compact(F.array_append(found, F.when(is_reply(), "reply")))
+    # ``array_compact`` would have Spark interpret all of the comparisons instead of compiling them.
+    defects = F.array_except(F.array_append(found, F.when(is_reply(), "reply")), F.array(F.lit(None)))
     return with_computed_once(rebuilt, "defects", defects).select(*stored.columns, "rebuilt", "defects")
 
 

@@ -100,12 +100,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     n_nodes = figures["n"]
     while n_nodes:
         shares = nodes.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS share")
-        flows = lookup(edges, shares, "source", n_entries=n_nodes).selectExpr("target AS node", "share * weight AS flow")
+        weighed = lookup(edges, shares, "source", n_entries=n_nodes)
+        flows = weighed.selectExpr("target AS node", "share * weight AS flow")
         everyone = 1 - damping + damping * figures["stranded"] / n_nodes
+        rank = F.zeroifnull(F.sum("flow")) * damping + everyone
         ranked = (
             nodes.unionByName(flows, allowMissingColumns=True)
             .groupBy("node")
-            .agg(*weights, F.max("rank").alias("before"), (F.zeroifnull(F.sum("flow")) * damping + everyone).alias("rank"))
+            .agg(*weights, F.max("rank").alias("before"), rank.alias("rank"))
         )
         nodes, figures = materialize_with(ranked, stranded=stranded, move=F.expr("max(abs(rank - before))"))
         if figures["move"] <= tolerance * (1 - damping):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.schemas import STRING
+from postflow.schemas import LONG, STRING
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HOT_SHARE = 0.001
@@ -36,15 +36,16 @@ def lookup(
     """Join ``rows``, in which any key may be hot, to ``entries``, which have few rows per key.
 
     ``how`` is ``inner`` or ``left``. Entries that fit are broadcast. Otherwise the rows of each hot key,
-    of which there are at most ``1 / HOT_SHARE``, go to one of ``SALTS`` tasks by the partition that they
-    come from, and only the entries of those keys are copied. Either side may be read twice, so both should
-    be scans or materialized.
+    of which there are at most ``1 / HOT_SHARE``, are dealt out to ``SALTS`` tasks, and only the entries
+    of those keys are copied. Either side may be read twice, so both should be scans or materialized.
     """
     if fits_broadcast(entries, n_entries):
         return rows.join(F.broadcast(entries), key, how)
     frequent = rows.freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.isnull(key) | F.col(key).isin([value for value in frequent if value is not None])
     n_salts = F.when(is_hot, SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    # A retried task must route its rows as before, so the salt can't be random.
+    integers = [field.name for field in rows.schema if field.dataType == LONG]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *integers), n_salts))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

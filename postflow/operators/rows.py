@@ -38,7 +38,8 @@ def with_nested_json(parsed: DataFrame, text: str) -> DataFrame:
 
 def wide_columns(text: str) -> dict[str, Column]:
     """The 14 columns of the wide row of the post in ``text``. Needs ``WIDE_FIELDS`` and ``with_nested_json``."""
-    entities = F.when(field("has_entities"), F.col("nested.entities")).otherwise(canonical_member(F.col(text), "entities"))
+    odd_entities = canonical_member(F.col(text), "entities")
+    entities = F.when(field("has_entities"), F.col("nested.entities")).otherwise(odd_entities)
     return {
         **row_key(),
         "id_str": field("id").cast("string"),

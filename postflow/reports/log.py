@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from postflow.functions.activity import field, in_range, may_be_in_range
 from postflow.functions.instants import HOUR_MS, slot_number, utc_day
 from postflow.functions.text import digest
+from postflow.operators.joins import lookup
+from postflow.operators.lineage import materialize_with
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.schemas import ARRIVAL_ORDER, POSITION
 
@@ -35,10 +37,14 @@ def redeliveries(records: DataFrame) -> DataFrame:
         slot_number(F.col("timestamp_ms"), HOUR_MS).alias("hour"),
         digest("msg_value").alias("digest"),
     )
+    posts, figures = materialize_with(posts, n=F.count("*"))
+    # Each distinct count copies its input, so the posts that came only once are dropped first.
+    repeated_ids = posts.groupBy("id").count().where("count > 1").select("id")
     delivery = F.struct(*ARRIVAL_ORDER, "digest")
     first, last = F.min(delivery), F.max(delivery)
     return (
-        posts.groupBy("id")
+        lookup(posts, repeated_ids, "id", n_entries=figures["n"] // 2)
+        .groupBy("id")
         .agg(
             F.count("*").alias("n_deliveries"),
             F.count_distinct("digest").alias("n_texts"),
@@ -48,7 +54,6 @@ def redeliveries(records: DataFrame) -> DataFrame:
             last["logged_at"].alias("last_logged_at"),
             (first["digest"] != last["digest"]).alias("ends_differ"),
         )
-        .where("n_deliveries > 1")
     )
 
 

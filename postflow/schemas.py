@@ -57,6 +57,17 @@ COUNT_COLUMNS = ("favourite_count", "retweet_count")
 # Post ids rise with time, and a block of this many spans about a day. Other ids only make jobs read more.
 ID_BLOCK = 1 << 48
 
+
+def by_id_block(id_column: str) -> dict[str, str]:
+    """The partitioning of a table that is keyed by a post's id."""
+    return {"id_block": f"{id_column} DIV {ID_BLOCK}"}
+
+
+def by_epoch_day(ms: str) -> dict[str, str]:
+    """The partitioning of a table whose key holds a time, given as SQL for its epoch milliseconds."""
+    return {"epoch_day": f"{ms} DIV 86400000"}
+
+
 # The feed and the log.
 
 FEED_LINES = columns(line_id=LONG, run_id=LONG, connection_id=LONG, received_at=TIMESTAMP, line=STRING)
@@ -95,9 +106,8 @@ _POST = columns(
 )
 _MOMENT = columns(timestamp=LONG, id=LONG)
 _BY_DAY = {name: name for name in DAY_KEY}
-_BY_ID_BLOCK = {"id_block": f"_id DIV {ID_BLOCK}"}
 
-DOCUMENTS = Layout(columns(_id=LONG, tweet_handle=STRING, retweet=BOOLEAN, doc=STRING), ("_id",), _BY_ID_BLOCK)
+DOCUMENTS = Layout(columns(_id=LONG, tweet_handle=STRING, retweet=BOOLEAN, doc=STRING), ("_id",), by_id_block("_id"))
 WIDE = Layout(columns(_ROW, _POST), ROW_KEY, _BY_DAY)
 BY_TIME = Layout(columns(_DAY, _MOMENT, _POST), (*DAY_KEY, "timestamp", "id"), _BY_DAY)
 BY_TIME_WITH_ORIGIN = Layout(columns(BY_TIME.schema, origin=STRING), BY_TIME.key, _BY_DAY)

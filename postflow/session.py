@@ -12,8 +12,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # The graph jobs write a checkpoint per step; Spark drops each once nothing refers to it.
+    # Spark's default encoding of timestamps has no statistics, so a filter on log time couldn't skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loops and streams write many checkpoints; Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs more distinct queries than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression costs a noticeable part of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

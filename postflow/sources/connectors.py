@@ -39,6 +39,10 @@ class KafkaLog:
         options = {"maxOffsetsPerTrigger": str(DEFAULT_BATCH_RECORDS)} | self.read_options(since)
         return _as_records(self.spark.readStream.format(self.format).options(**options).load())
 
+    def backlog(self, since: datetime) -> DataFrame:
+        """A stream of just the records that were logged at or after ``since``."""
+        return self.stream(since).where(F.col("logged_at") >= F.lit(since))
+
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Send each ``line`` without a key. A send that fails, fails the batch.
 

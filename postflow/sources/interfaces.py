@@ -28,6 +28,9 @@ class Log(Protocol):
     def stream(self, since: datetime | None = None) -> DataFrame:
         """A stream from the earliest records, or from each partition's first one at or after ``since``."""
 
+    def backlog(self, since: datetime) -> DataFrame:
+        """A stream of just the records that were logged at or after ``since``."""
+
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Append the column ``line`` of each row as a record without a key."""
 
@@ -53,7 +56,7 @@ class Store(Protocol):
 
 @runtime_checkable
 class Table(Store, Protocol):
-    """A store that can also delete, as repairs, retention and live views require."""
+    """A store that can also delete, as repairs and retention require."""
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
         """Remove the keys in ``deleted`` and then write the rows, in one commit."""

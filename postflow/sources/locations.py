@@ -59,6 +59,14 @@ def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
     return store
 
 
+def open_parquet_table(spark: SparkSession, location: str, layout: Layout) -> ParquetTable:
+    """Like ``open_store``, for a job that needs a table in a folder."""
+    store = open_store(spark, location, layout)
+    if not isinstance(store, ParquetTable):
+        raise ValueError(f"{_split(location)[0]} is no folder")
+    return store
+
+
 def read_rows(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """The rows of a store, or of plain Parquet with the same columns, for a job that only reads."""
     if not location.startswith((_CATALOG, _CONNECTOR)) and _is_plain_parquet(spark, _split(location)[0]):

@@ -42,7 +42,7 @@ class FileLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.topic = topic
-        self._seed = files.remember(spark, f"{self.path}/_seed", seed)
+        self._seed = None if files.is_file(spark, self.path) else files.remember(spark, f"{self.path}/_seed", seed)
         self._batch_bytes = batch_bytes
 
     def read(self) -> DataFrame:
@@ -75,6 +75,10 @@ class FileLog:
             .drop("start_offset")
         )
 
+    def backlog(self, since: datetime) -> DataFrame:
+        """A stream of just the records that were logged at or after ``since``. The filter reaches the scan."""
+        return self.stream().where(F.col("logged_at") >= F.lit(since))
+
     def append(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Append ``line`` of each row, all or nothing. A stream's ``batch`` is appended only once.
 

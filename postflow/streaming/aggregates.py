@@ -14,13 +14,14 @@ from postflow.functions.activity import TIME_FIELDS, in_range, is_non_reply, men
 from postflow.metrics import report
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse, post_deliveries
-from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, columns
+from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, columns
 from postflow.sources.interfaces import Batch, Store
 from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_batches
 
 STAGE_COUNTS = Layout(
     columns(batch_start=TIMESTAMP, n_records=LONG, n_in_range=LONG, n_non_replies=LONG),
     ("batch_start",),
+    by_epoch_day("unix_millis(batch_start)"),
 )
 AUTHORS = Layout(
     columns(user_id=LONG, screen_name=STRING, location=STRING, followers_count=LONG, first_ms=LONG, last_ms=LONG),

@@ -34,6 +34,6 @@ def migrate_and_catch_up(
     if not files.exists(spark, copied):
         migrate_by_time(source, target, row_quarantine)
         files.remember(spark, copied, "")
-    records = log.stream().where(F.col("logged_at") >= F.lit(cut_over))
     extra = [field("timestamp_ms").alias("timestamp"), F.lit("log").alias("origin")]
-    return persist(records, Stores(wide=target, quarantine=record_quarantine, extra_wide_columns=extra), settings)
+    stores = Stores(wide=target, quarantine=record_quarantine, extra_wide_columns=extra)
+    return persist(log.backlog(cut_over), stores, settings)

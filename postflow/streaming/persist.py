@@ -49,7 +49,8 @@ def persist(records: DataFrame, stores: Stores, settings: StreamSettings) -> Str
     The first delivery of an id stays in the document store; the last one of a row key stays in the wide
     table. Both writes are idempotent, so a stop between them is repaired by the retry of the batch.
     """
-    return start_batches(records, lambda rows, batch: persist_batch(rows, stores, batch), settings)
+    needed = records.select(*ARRIVAL_ORDER, "msg_value")
+    return start_batches(needed, lambda rows, batch: persist_batch(rows, stores, batch), settings)
 
 
 def resume_after_stop(job_runs: DataFrame, log: Log, stores: Stores, settings: StreamSettings) -> StreamingQuery:
@@ -60,13 +61,12 @@ def resume_after_stop(job_runs: DataFrame, log: Log, stores: Stores, settings: S
     stopped_at = last_consumer_stop(job_runs)
     since = stopped_at and stopped_at - timedelta(seconds=settings.interval_seconds)
     since = settings.first_start(job_runs.sparkSession, since)
-    backlog = log.stream() if since is None else log.stream().where(F.col("logged_at") >= F.lit(since))
-    return persist(backlog, stores, settings)
+    return persist(log.stream() if since is None else log.backlog(since), stores, settings)
 
 
 def persist_batch(records: DataFrame, stores: Stores, batch: Batch) -> None:
     """Write one batch of log records. A target that the batch has no row for isn't touched."""
-    parsed = parse(records.select(*ARRIVAL_ORDER, "msg_value"), "msg_value", DOCUMENT_FIELDS + WIDE_FIELDS)
+    parsed = parse(records, "msg_value", DOCUMENT_FIELDS + WIDE_FIELDS)
     fits_all = is_document() if stores.wide is None else is_post()
     with cached(parsed):
         counts = count_where(

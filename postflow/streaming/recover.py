@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.functions.activity import WIDE_FIELDS, field, in_range, is_non_reply, is_post, is_reply, mentions_time
+from postflow.functions.activity import (
+    WIDE_FIELDS,
+    field,
+    in_range,
+    is_non_reply,
+    is_post,
+    mentions_time,
+    post_defect,
+    time_defect,
+)
 from postflow.jobs.validate import handle_rejects
 from postflow.metrics import count_where, report
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
-from postflow.operators.rows import to_rejected_records, to_wide_rows
+from postflow.operators.rows import to_wide_rows
 from postflow.schemas import ARRIVAL_ORDER
 from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
@@ -38,16 +47,15 @@ def recover(
         is_wanted, unfiltered = in_range(lo_ms, hi_ms), Observation()
         timed = records.observe(unfiltered, F.count("*").alias("n_records")).where(mentions_time("msg_value"))
         candidates = parse(timed, "msg_value", WIDE_FIELDS).where(is_wanted | F.isnull(field("timestamp_ms")))
+        defect = F.coalesce(time_defect("msg_value"), F.when(is_non_reply(), post_defect("msg_value")))
         with cached(candidates):
             counts = count_where(
-                candidates,
-                n_in_range=is_wanted,
-                n_posts=is_non_reply() & is_post(),
-                n_rejected=~is_reply() & ~is_post(),
+                candidates, n_in_range=is_wanted, n_posts=is_non_reply() & is_post(), n_rejected=F.isnotnull(defect)
             )
             report("recover", batch=batch.number, **unfiltered.get, **counts)
             if counts["n_rejected"]:
-                handle_rejects(to_rejected_records(candidates, ["wide"]), quarantine, batch)
+                rejects = candidates.withColumns({"store": F.lit("wide"), "reason": defect}).dropna(subset="reason")
+                handle_rejects(rejects, quarantine, batch)
             if counts["n_posts"]:
                 target.upsert(to_wide_rows(candidates, "msg_value", keep=ARRIVAL_ORDER), batch)
 

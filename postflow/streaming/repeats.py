@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from postflow.functions.activity import POST_FIELDS, field, is_post
 from postflow.functions.instants import slot_number
@@ -65,7 +64,8 @@ def _after_a_pause(sightings: DataFrame, window_us: int) -> DataFrame:
         F.min(F.struct("received_us", "line_id")).alias("first"), F.max("received_us").alias("last_us")
     )
     pause = F.col("first.received_us") - F.lag("last_us").over(Window.partitionBy("post_id").orderBy("last_us"))
-    return slots.withColumn("passes", F.coalesce(pause > window_us, F.lit(True))).where("passes").select("first.line_id")
+    passes = F.coalesce(pause > window_us, F.lit(True))
+    return slots.withColumn("passes", passes).where("passes").select("first.line_id")
 
 
 def _last_window(sightings: DataFrame, window_us: int) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, slot_start
 from postflow.operators.joins import broadcast_if_small, lookup
-from postflow.operators.keyed import with_keys, without_keys
-from postflow.operators.spans import covering_ranges, in_ranges, merge_spans
-from postflow.schemas import ID_BLOCK, LONG, STRING, TIMESTAMP, Layout, columns
-from postflow.sources.interfaces import Batch, Table
+from postflow.operators.keyed import with_keys
+from postflow.operators.lineage import materialize_with
+from postflow.operators.spans import any_of, covering_ranges, in_ranges, merge_spans
+from postflow.schemas import ID_BLOCK, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, by_id_block, columns
+from postflow.sources.interfaces import Batch
+from postflow.sources.tables import ParquetTable
 from postflow.streaming.ledger import Ledger
 from postflow.streaming.runner import StreamSettings, start_batches
 
@@ -42,12 +44,15 @@ class View(ABC):
         """The whole table for the given first deliveries."""
 
     @abstractmethod
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         """What the ledger's latest changes do to the table."""
 
 
-def maintain_view(records: DataFrame, view: View, target: Table, settings: StreamSettings) -> StreamingQuery:
-    """Keep ``target`` equal to the view over all that the log stream has delivered."""
+def maintain_view(records: DataFrame, view: View, target: ParquetTable, settings: StreamSettings) -> StreamingQuery:
+    """Keep ``target`` equal to the view over all that the log stream has delivered.
+
+    A revision may build on the target's rows, so the target must be a table that applies a retried batch once.
+    """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         ledger = Ledger.after(f"{settings.checkpoint}/ledger", rows, batch.number, view.fields)
@@ -85,7 +90,7 @@ class HourlyCounts(View):
             F.count_if(F.col("logged_at") > self._after_hour_start(HOUR_MS + self.late_after_ms)).alias("n_late"),
         )
 
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         hours = ledger.changes().select(self._after_hour_start(0).alias("hour_start")).distinct()
         nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), HOUR_MS))
         return Revision(hours, with_keys(self.compute(nearby), hours, self.layout.key))
@@ -104,14 +109,18 @@ class TrendingHashtags(View):
     min_posts: int = 3
     min_growth: int = 2
 
-    layout = Layout(columns(window_start=TIMESTAMP, tag=STRING, n_posts=LONG, n_before=LONG), ("window_start", "tag"))
+    layout = Layout(
+        columns(window_start=TIMESTAMP, tag=STRING, n_posts=LONG, n_before=LONG),
+        ("window_start", "tag"),
+        by_epoch_day("unix_millis(window_start)"),
+    )
     fields = ("timestamp_ms", "is_reply", "hashtags")
 
     def compute(self, posts: DataFrame) -> DataFrame:
         needed = F.greatest(F.col("n_before") * self.min_growth, F.lit(self.min_posts))
         return self._window_counts(posts).where(F.col("n_posts") >= needed)
 
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         windows = self._window_counts(ledger.changes())
         reach_ms = 2 * self.steps_per_window * self.step_ms
         nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), reach_ms))
@@ -141,31 +150,39 @@ class AuthorSessions(View):
     layout = Layout(
         columns(user_id=LONG, start_ms=LONG, end_ms=LONG, n_posts=LONG, n_replies=LONG),
         ("user_id", "start_ms"),
+        by_epoch_day("start_ms"),
     )
     fields = ("timestamp_ms", "is_reply", "user_id")
 
     def compute(self, posts: DataFrame) -> DataFrame:
         return self._joined_up(self._as_sessions(posts))
 
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         """New posts are merged into the stored sessions near them, so an endless session is never reread.
 
-        A withdrawn post can split a session. That is rare, and its author is then computed afresh.
+        A session can split when an earlier arrival gives one of its posts another time or author. That is
+        rare, and the session's author is then computed afresh.
         """
-        changes = ledger.changes().where(F.isnotnull("user_id"))
-        authors = changes.groupBy("user_id").agg(
-            (F.min("timestamp_ms") - self.max_gap_ms).alias("from_ms"),
-            (F.max("timestamp_ms") + self.max_gap_ms).alias("to_ms"),
-            F.bool_or("withdrawn").alias("afresh"),
-        )
-        sessions = target.read().join(broadcast_if_small(authors), "user_id")
-        stale = sessions.where("afresh OR (end_ms >= from_ms AND start_ms <= to_ms)")
-        posts, withdrawn = changes.drop("withdrawn"), changes.where("withdrawn")
-        if not withdrawn.isEmpty():
-            histories = with_keys(ledger.posts(F.isnotnull("user_id")), withdrawn, ["user_id"])
-            posts = without_keys(posts, withdrawn, ["user_id"]).unionByName(histories)
-        pieces = stale.where("NOT afresh").select(*self.layout.names).union(self._as_sessions(posts))
-        return Revision(stale, self._joined_up(pieces))
+        # A displaced delivery nearly always says the same as its replacement, and the two cancel out.
+        versions = ledger.changes().where(F.isnotnull("user_id")).groupBy("id", *self.fields)
+        changes = versions.agg(F.bool_or("withdrawn").alias("withdrawn"), F.count("*").alias("n")).where("n = 1")
+        authors = changes.groupBy("user_id").agg(F.bool_or("withdrawn").alias("afresh"))
+        authors, figures = materialize_with(authors, n=F.count("*"), n_afresh=F.count_if("afresh"))
+
+        def of_authors(rows: DataFrame) -> DataFrame:
+            return lookup(rows, authors, "user_id", n_entries=figures["n"])
+
+        pieces = self._as_sessions(of_authors(changes).where("NOT afresh"))
+        if figures["n_afresh"]:
+            stale = of_authors(target.read())
+            pieces = pieces.union(self._as_sessions(of_authors(ledger.posts(F.lit(True))).where("afresh")))
+        else:
+            stale = of_authors(target.read().where(self._within_reach(_changed_times(ledger))))
+        return Revision(stale, self._joined_up(pieces.union(stale.where("NOT afresh").select(*self.layout.names))))
+
+    def _within_reach(self, times: list[tuple[int, int]]) -> Column:
+        gap = self.max_gap_ms
+        return any_of([(F.col("end_ms") >= lo - gap) & (F.col("start_ms") <= hi + gap) for lo, hi in times])
 
     @staticmethod
     def _as_sessions(posts: DataFrame) -> DataFrame:
@@ -189,13 +206,17 @@ class EarlyReposts(View):
 
     horizon_ms: int = HOUR_MS
 
-    layout = Layout(columns(id=LONG, timestamp_ms=LONG, n_reposts=LONG, first_delay_ms=LONG), ("id",))
+    layout = Layout(
+        columns(id=LONG, timestamp_ms=LONG, n_reposts=LONG, first_delay_ms=LONG),
+        ("id",),
+        by_id_block("id"),
+    )
     fields = ("timestamp_ms", "is_reply", "reposted_id")
 
     def compute(self, posts: DataFrame) -> DataFrame:
         return self._matched(self._originals(posts), posts)
 
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         changes, times = ledger.changes(), _changed_times(ledger)
         subjects = changes.select(F.coalesce("reposted_id", "id").alias("id")).distinct()
         originals = self._originals(ledger.posts(in_ranges("timestamp_ms", times, self.horizon_ms)))
@@ -228,6 +249,7 @@ class RepliesToStored(View):
             _id=LONG, tweet_handle=STRING, n_replies=LONG, n_repliers=LONG, first_reply_ms=LONG, last_reply_ms=LONG
         ),
         ("_id",),
+        by_id_block("_id"),
     )
     fields = ("timestamp_ms", "parent_id", "user_id")
 
@@ -241,7 +263,7 @@ class RepliesToStored(View):
         )
         return self.documents.select("_id", "tweet_handle").join(answered, "_id")
 
-    def revise(self, ledger: Ledger, target: Table) -> Revision:
+    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
         parents = ledger.changes().select("parent_id").dropna().distinct()
         ranges = covering_ranges(parents, ID_BLOCK)
         replies = with_keys(ledger.posts(in_ranges("parent_id", ranges)), broadcast_if_small(parents), ["parent_id"])

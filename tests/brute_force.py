@@ -221,7 +221,8 @@ class Expected:
     def persist_resume_after_stop(self):
         backlog = [line for line in self.log if not self.stop or line.logged_at >= self.stop - timedelta(seconds=10)]
         for key, line in first_documents(backlog).items():
-            yield "docs", key, 0, 0, 0, 0, *(("kept", self.store[key][3]) if key in self.store else ("inserted", line.body))
+            outcome = ("kept", self.store[key][3]) if key in self.store else ("inserted", line.body)
+            yield "docs", key, 0, 0, 0, 0, *outcome
         for key, line in last_posts(backlog).items():
             yield "wide", key[4], *key[:4], "replaced" if key in self.wide else "inserted", line.body
 
@@ -237,7 +238,8 @@ class Expected:
 
     def split_replies(self):
         for line in self.log:
-            yield *line.row[:2], "reply" if line.is_reply else "kept" if line.is_object else "broken", line.body, line.parent
+            route = "reply" if line.is_reply else "kept" if line.is_object else "broken"
+            yield *line.row[:2], route, line.body, line.parent
 
     def filter_log_by_time(self):
         return [(*line.row[:2], line.ms, line.body) for line in self.log if line.in_range]
@@ -408,7 +410,8 @@ class Expected:
         for *hour, n_logged, n_missing, _, _ in sorted(self.count_missing_by_hour()):
             start = (datetime(*hour, tzinfo=UTC) - EPOCH) // MILLISECOND
             if n_missing * 10 > n_logged:
-                lo, _, hours, logged, missing = spans.pop() if spans and spans[-1][1] == start else (start - 1, 0, 0, 0, 0)
+                continues = spans and spans[-1][1] == start
+                lo, _, hours, logged, missing = spans.pop() if continues else (start - 1, 0, 0, 0, 0)
                 spans.append((lo, start + HOUR, hours + 1, logged + n_logged, missing + n_missing))
         return spans
 
@@ -458,7 +461,8 @@ class Expected:
 
     def scan_stored_span(self):
         for post in self.posts:
-            if (2016, 10, 31, 20) <= post.row[:4] <= (2016, 11, 2, 12) and 1477945800000 < (post.ms or 0) < 1478088900000:
+            filed_inside = (2016, 10, 31, 20) <= post.row[:4] <= (2016, 11, 2, 12)
+            if filed_inside and 1477945800000 < (post.ms or 0) < 1478088900000:
                 yield *post.row[:5], post.ms, post.tweet_handle, post.text
 
     def latest_posts_by_handle(self):
@@ -513,7 +517,7 @@ class Expected:
                 visited.add(here)
                 here = self.first[here].parent
             status = "rooted" if here in self.first and not self.first[here].is_reply else "orphan"
-            yield (start.post_id, "cycle", None, None) if here in visited else (start.post_id, status, here, len(visited))
+            yield start.post_id, *(("cycle", None, None) if here in visited else (status, here, len(visited)))
 
     def group_mutual_mentions(self):
         mentions = {
@@ -535,7 +539,8 @@ class Expected:
             yield instant(slot * 10_000), len(lines), sum(line.in_range for line in lines), non_replies
 
     def upsert_authors(self):
-        for author, posts in grouped(sorted(self.deliveries, key=lambda post: post.ms), lambda post: post.author).items():
+        by_time = sorted(self.deliveries, key=lambda post: post.ms)
+        for author, posts in grouped(by_time, lambda post: post.author).items():
             if author is not None:
                 profile = at(posts[-1].json, "user.location", str), integer(posts[-1].json, "user.followers_count")
                 yield author, posts[-1].handle, *profile, posts[0].ms, posts[-1].ms

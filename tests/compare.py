@@ -13,20 +13,27 @@ JSON_COLUMNS = ("entities", "user", "document")
 
 def rows_of(frame):
     """A DataFrame's rows as tuples, with timestamps in UTC."""
-    return [
-        tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in frame.collect()
-    ]
+    return [tuple(map(_in_utc, row)) for row in frame.collect()]
 
 
 def assert_rows(frame, expected):
     """The DataFrame has exactly these rows, in any order. Nested JSON may differ in spelling only."""
+    assert_same(frame.columns, rows_of(frame), expected)
 
-    def bag(rows):
-        return Counter(tuple(map(_comparable, frame.columns, row)) + tuple(row[len(frame.columns) :]) for row in rows)
 
-    actual, wanted = bag(rows_of(frame)), bag(expected)
-    surplus, missing = ([f"{row!r:.600}" for row in rows] for rows in (actual - wanted, wanted - actual))
-    assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+def assert_same(columns, rows, expected):
+    """Like ``assert_rows``, for rows that have been collected already."""
+
+    def bag(tuples):
+        return Counter(tuple(_comparable(*cell) for cell in zip(columns, row, strict=True)) for row in tuples)
+
+    actual, wanted = bag(rows), bag(expected)
+    surplus, missing = ([f"{row!r:.600}" for row in extra] for extra in (actual - wanted, wanted - actual))
+    assert not surplus + missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+
+
+def _in_utc(value):
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
 def _comparable(name, value):

@@ -6,6 +6,7 @@ import gzip
 import json
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ ANCHORS_MS = [LO, LO, LO, HI, HI, 1477945800000, 1478088900000, 1478476800000, 1
 STEPS_MS = [-HOUR, -1, 0, 0, 1, 300_000, 300_001, HOUR // 2, HOUR // 2 + 1, HOUR, HOUR + 1, 2 * HOUR]
 HANDLES = ["Ann", "ann", "ANN ", "bob", "", "İris", "ΟΔΟΣ", "\uffee", "😀"]
 TAGS = ["Rain", "rain", "SUN", "ΟΔΟΣ", "\uffee", "😀", "", None, 7, *"abcdefgh"]
-WRONG_VALUES = [MISSING, None, "", " 5", "5\n", "+5", "\u0665", -5, 5.0, 1e3, 2**63, 10**14, True, False, 0, [], {"x": 1}]
+NEAR_INTEGERS = ["", " 5", "5\n", "+5", "\u0665", -5, 5.0, 1e3, 2**63, 10**14]
+WRONG_VALUES = [MISSING, None, *NEAR_INTEGERS, True, False, 0, [], {"x": 1}]
 JUNK = [
     *(None, "", " ", "null", "42", '"text"', "[]", "{}", " { } ", "{,}", "<html>busy</html>", "é", "}"),
     *("{'id':1}", '{"id":NaN}', '{"id":01}', '{"id":1,}', '{"id":1,"user":{"a":tru,"b":1}}', '{"a":"\t"}'),
@@ -86,7 +88,8 @@ class OddRows:
         if sometimes(0.04):
             notice = json.dumps({"delete": {"status": {"id": self.post_id()}}})
             return pick([notice, notice.replace("delete", "d\\u0065lete")])
-        user = {"id": pick([1, self.random.randrange(14)]), "screen_name": pick(HANDLES), "location": pick(["Oslo", None, 3])}
+        author = pick([1, self.random.randrange(14)])
+        user = {"id": author, "screen_name": pick(HANDLES), "location": pick(["Oslo", None, 3])}
         entities = {
             "hashtags": self.some(lambda: {"text": pick([pick(TAGS), "rain"])}),
             "urls": self.some(lambda: {"expanded_url": pick(["https://a.example/X", "https://a.example/x", ""])}),
@@ -104,7 +107,8 @@ class OddRows:
             "in_reply_to_status_id": self.post_id() if sometimes(0.3) else None,
         }
         counts = {name: pick([0, 3, "9", 40_000, None, -2]) for name in ("favorite_count", "retweet_count")}
-        original = {"id": self.post_id(), "in_reply_to_status_id": 5, "user": {"id": self.random.randrange(16)}} | counts
+        original = {"id": self.post_id(), "in_reply_to_status_id": 5, "user": {"id": self.random.randrange(16)}}
+        original |= counts
         if sometimes(0.3):
             value["retweeted_status"] = original
         if sometimes(0.35):
@@ -116,13 +120,13 @@ class OddRows:
         shuffled = dict(self.random.sample(list(value.items()), len(value)))
         text = json.dumps(shuffled, ensure_ascii=sometimes(0.5), separators=pick([(",", ":"), (" , ", " : ")]))
         escaped_name = text.replace("timestamp_ms", "timestamp\\u005fms")
-        altered = [f" {text}\t ", text[:-1], f"{text}x", text + text, f"{text}}}", f"[{text}]", f"\ufeff{text}", escaped_name]
-        return pick(altered) if sometimes(0.12) else text
+        altered = [f" {text}\t ", text[:-1], f"{text}x", text + text, f"{text}}}", f"[{text}]", f"\ufeff{text}"]
+        return pick([*altered, escaped_name]) if sometimes(0.12) else text
 
     def topic_log(self):
-        positions = self.random.sample([(partition, offset) for partition in range(3) for offset in range(-5, 260)], 700)
+        positions = self.random.sample(list(product(range(3), range(-5, 260))), 700)
         lines = self.lines + self.random.choices(self.lines, k=len(positions) - len(self.lines))
-        rows = [(*position, self.moment(), "posts", None, line) for position, line in zip(positions, lines, strict=True)]
+        rows = [(*at, self.moment(), "posts", None, line) for at, line in zip(positions, lines, strict=True)]
         return [*rows, (9, 2**40, instant(LO), "other", "key", self.lines[0])]
 
     def feed_lines(self):
@@ -138,8 +142,10 @@ class OddRows:
         whole, content = gzip.compress(body()), body()
         damaged = [None, b"", b"not gzip", whole[:-3], whole[:-8] + bytes(8), whole + b"junk", whole + whole[:20]]
         usable = [gzip.compress(b""), gzip.compress(b"\n"), whole, whole, gzip.compress(b"a\r") + gzip.compress(b"\nb")]
-        usable += [gzip.compress(content[:99]) + gzip.compress(content[99:]), *(gzip.compress(body()) for _ in range(20))]
-        return [(n, self.pick([1, 3, 3, 4, 5, 6, None]), self.moment(), data) for n, data in enumerate(damaged + usable)]
+        usable += [gzip.compress(content[:99]) + gzip.compress(content[99:])]
+        usable += [gzip.compress(body()) for _ in range(20)]
+        run_ids = [1, 3, 3, 4, 5, 6, None]
+        return [(n, self.pick(run_ids), self.moment(), data) for n, data in enumerate(damaged + usable)]
 
     def stored_posts(self):
         rows = {}
@@ -165,8 +171,9 @@ class OddRows:
 
     def job_runs(self):
         period = ("201611091830", "201611091930")
-        settings = [("live", *period), (None, None, None), ("RePlay", *period), ("replay", "197001010000", "201611160745")]
-        settings += [("replay", period[0], "201611310000"), ("replay ", *period), ("replay", "201611091860", " ")]
+        settings = [("live", *period), (None, None, None), ("RePlay", *period)]
+        settings += [("replay", "197001010000", "201611160745"), ("replay", period[0], "201611310000")]
+        settings += [("replay ", *period), ("replay", "201611091860", " ")]
         runs = [("ingest", *setting, None, None) for setting in settings] + [("Ingest", "replay", *period, None, None)]
         up_times = [(LO - HOUR, LO), (LO - 1, LO + 1), (LO + HOUR, LO + HOUR), (HI + HOUR, HI), (HI + 2 * HOUR, None)]
         runs += [("persist", None, None, None, instant(start), stop and instant(stop)) for start, stop in up_times]
@@ -175,7 +182,8 @@ class OddRows:
 
     def handle_meta(self):
         times, categories = [None, instant(LO), instant(HI)], ["news", "sport", None]
-        return [(n, self.pick([*HANDLES[:7], None]), self.pick(categories), f"r{n}", self.pick(times)) for n in range(25)]
+        handles = [*HANDLES[:7], None]
+        return [(n, self.pick(handles), self.pick(categories), f"r{n}", self.pick(times)) for n in range(25)]
 
     def account_labels(self):
         return [(self.random.randrange(16), self.pick([True, False, None])) for _ in range(20)]

@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 
 from postflow.schemas import ARRIVAL, DOCUMENTS, WIDE, columns, empty_rows
 from postflow.sources.connectors import CatalogTable, ConnectorStore, KafkaLog
-from postflow.sources.interfaces import Batch
 from postflow.sources.locations import open_log, open_store, open_table, read_records, read_rows
 from postflow.streaming.persist import Stores, persist
 from tests.brute_force import LO, instant
@@ -46,22 +45,25 @@ def test_lines_are_sent_without_a_key(spark, tmp_path):
 
 
 def test_a_topic_is_read_from_its_start_or_from_a_time(spark):
-    topic = open_log(spark, "kafka://one.example:9092,two.example:9092?minPartitions=99", "news")
-    common = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "subscribe": "news", "minPartitions": "99"}
+    servers = "one.example:9092,two.example:9092"
+    topic = open_log(spark, f"kafka://{servers}?minPartitions=99", "news")
+    common = {"kafka.bootstrap.servers": servers, "subscribe": "news", "minPartitions": "99"}
     assert topic.read_options() == common | {"startingOffsets": "earliest"}
     by_time = {"startingTimestamp": str(LO), "startingOffsetsByTimestampStrategy": "latest"}
     assert topic.read_options(instant(LO)) == common | by_time
 
 
-@pytest.mark.parametrize("write", ["upsert", "insert", "delete", "upsert_and_delete"])
-def test_a_merge_is_valid_up_to_the_table_format(spark, tmp_path, write):
+@pytest.mark.parametrize(
+    ("write", "deleting"), [("upsert", False), ("upsert", True), ("insert", False), ("delete", False)]
+)
+def test_a_merge_is_valid_up_to_the_table_format(spark, tmp_path, write, deleting):
     """Spark ships no format that can merge. It resolves the whole statement before it says so."""
-    empty_rows(spark, DOCUMENTS.schema).write.saveAsTable(f"docs_{write}", path=str(tmp_path / "docs"))
-    table = open_table(spark, f"table://default.docs_{write}", DOCUMENTS)
+    empty_rows(spark, DOCUMENTS.schema).write.saveAsTable(f"docs_{write}_{deleting}", path=str(tmp_path / "docs"))
+    table = open_table(spark, f"table://default.docs_{write}_{deleting}", DOCUMENTS)
     rows = spark.createDataFrame([(1, "ann", None, "{}", 0, 0, instant(LO))], columns(DOCUMENTS.schema, ARRIVAL))
     assert table.read().isEmpty()
     with pytest.raises(PySparkException, match="does not support MERGE INTO"):
-        table.upsert(rows, Batch("s", 0), rows) if write == "upsert_and_delete" else getattr(table, write)(rows)
+        getattr(table, write)(rows, **({"deleted": rows} if deleting else {}))
 
 
 def test_locations_name_the_kind_of_store(spark):

@@ -88,8 +88,9 @@ def test_a_stopped_recovery_is_completed_and_counted(odd, odd_log, stores, setti
     batches = {figures["batch"]: figures for figures in reported("recover")}.values()
     assert sum(figures["n_records"] for figures in batches) == len(odd.log)
     assert sum(figures["n_in_range"] for figures in batches) == sum(line.in_range for line in odd.log)
-    mentioning = [line for line in odd.log if "timestamp_ms" in (line.body or "") and not line.is_reply]
-    rejected = [line.row[:2] for line in mentioning if line.ms is None or (line.in_range and not line.is_post)]
+    without_time = [line for line in odd.log if "timestamp_ms" in (line.body or "") and line.ms is None]
+    unfit = [line for line in odd.log if line.in_range and not (line.is_post or line.is_reply)]
+    rejected = [line.row[:2] for line in without_time + unfit]
     assert_rows(stores.quarantine.read().select(*POSITION), rejected)
 
 

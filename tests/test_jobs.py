@@ -16,6 +16,7 @@ from postflow.schemas import (
     BY_HANDLE,
     BY_TIME,
     COUNT_COLUMNS,
+    DAY_KEY,
     DOCUMENTS,
     REJECTED_DOCUMENTS,
     REJECTED_FILES,
@@ -64,8 +65,8 @@ def test_rebuilt_documents_join_the_stored_ones(odd, data, odd_docs, new_table):
     backfill.rebuild_documents(data.read("stored_posts"), odd_docs, quarantine)
     assert backfill.rebuild_documents(data.read("stored_posts"), odd_docs, quarantine).isEmpty()
     assert_rows(odd_docs.read(), [*odd.store.values(), *odd.rebuild_documents()])
-    rejected = [(*post.row[:5], post.defect, post.body) for post in odd.posts if not (post.is_document or post.is_reply)]
-    assert_rows(quarantine.read(), rejected)
+    unfit = [post for post in odd.posts if not (post.is_document or post.is_reply)]
+    assert_rows(quarantine.read(), [(*post.row[:5], post.defect, post.body) for post in unfit])
 
 
 def test_rebuilt_wide_rows_join_the_stored_ones(odd, data, odd_wide, new_table):
@@ -133,6 +134,13 @@ def test_archived_days_leave_the_table_and_come_back_exactly(spark, tmp_path, od
     assert set(map(tuple, odd_wide.read().collect())) == set(odd.wide.values())
 
 
+def test_files_left_by_a_killed_run_arent_archived(spark, tmp_path, odd, odd_wide):
+    archive = str(tmp_path / "archive")
+    odd_wide.read().write.partitionBy(*DAY_KEY).json(f"{archive}/_temporary/0/task_0", compression="gzip")
+    retention.archive_days(odd_wide, ARCHIVE_BEFORE, archive)
+    assert_rows(retention.read_archive(spark, archive), odd.archive_stored_days())
+
+
 def test_rows_stay_in_the_table_if_the_archive_differs(tmp_path, odd, odd_wide):
     archive = tmp_path / "archive"
     year, month, day, hour, post_id = odd.archive_stored_days()[0][:5]

@@ -61,4 +61,5 @@ def test_a_late_post_joins_two_sessions_and_its_withdrawal_parts_them(spark, tmp
     assert sessions_after(100, post(1, 0), post(2, 2 * HALF_HOUR)) == [(0, 1), (2, 1)]
     assert sessions_after(300, post(3, HALF_HOUR)) == [(0, 3)]
     assert sessions_after(400, "no post at all") == [(0, 3)]
+    assert sessions_after(250, post(3, HALF_HOUR)) == [(0, 3)]
     assert sessions_after(200, post(3, 9 * HALF_HOUR)) == [(0, 1), (2, 1), (9, 1)]

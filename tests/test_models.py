@@ -119,7 +119,8 @@ def test_topics_recover_the_filter_rules_that_they_never_saw(spark, tmp_path, la
     assert all(len(row.top_words.split()) == topics.WORDS_PER_TOPIC for row in summary if row.topic is not None)
 
     saved = topics.TopicModel.load(spark, str(tmp_path / "model"))
-    topic_of = dict(topics.topics_of_posts(Dataset(spark, large_dir).read("stored_posts"), saved)["id", "topic"].collect())
+    assigned = topics.topics_of_posts(Dataset(spark, large_dir).read("stored_posts"), saved)
+    topic_of = dict(assigned.select("id", "topic").collect())
     tagged = [(post.id, strings(post.json, "matching_rules", "tag")) for post in large.posts]
     pairs = [(topic_of[post_id], min(tags)) for post_id, tags in tagged if len(tags) == 1]
 
