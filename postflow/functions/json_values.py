@@ -177,10 +177,9 @@ def canonical_member(text: Column, name: str) -> Column:
 def is_same_json(candidate: Column, valid: Column) -> Column:
     """Whether ``candidate`` is exactly one JSON value, and that of the JSON text ``valid``; null counts as no.
 
-    Spacing, escapes and member order don't matter.
+    Spacing, escapes, member order and the spelling of numbers don't matter.
     """
-    one, other = (F.concat(F.lit("["), text, F.lit(f',"{_END}"]')) for text in (candidate, valid))
-    return F.to_json(F.try_parse_json(one)) == F.to_json(F.try_parse_json(other))
+    return _normalized(candidate) == _normalized(valid)
 
 
 def skeleton(text: Column) -> Column:
@@ -195,6 +194,12 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, rf'":(?<=[a-z]":) ?(?:{string}|{number}|{numbers})', r'":$1$2\0$3$1')
 
 
+def _normalized(text: Column) -> Column:
+    """``from_json`` settles how numbers are written and a variant sorts the names. Trailing junk breaks the frame."""
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',"{_END}"]}}'))
+    return F.to_json(F.try_parse_json(F.from_json(framed, f"`{_VALUES}` string", _STRICT)[_VALUES]))
+
+
 def _the_object(parsed: Column) -> Column:
     return F.get(parsed[_VALUES], 0)
 

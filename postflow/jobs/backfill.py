@@ -16,7 +16,7 @@ from postflow.functions.activity import (
 )
 from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import is_payload
-from postflow.jobs.validate import handle_rejects
+from postflow.jobs.validate import handle_rejects, setting_aside
 from postflow.metrics import report
 from postflow.operators.joins import lookup
 from postflow.operators.keyed import first_per_key, last_per_key, without_keys
@@ -37,8 +37,8 @@ def recover_downtime(job_runs: DataFrame, records: DataFrame, table: Store, quar
     """
     missed = logged_during(records.select(*ARRIVAL_ORDER, "msg_value"), consumer_downtime(job_runs))
     parsed = parse(missed, "msg_value", WIDE_FIELDS)
-    handle_rejects(to_rejected_records(parsed, ["wide"]), quarantine)
-    return table.insert(last_per_key(to_wide_rows(parsed, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER))
+    with setting_aside(to_rejected_records(parsed, ["wide"]), quarantine):
+        return table.insert(_last_wide_rows(parsed))
 
 
 def recover_lossy_hours(records: DataFrame, table: Store, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
@@ -52,7 +52,7 @@ def recover_lossy_hours(records: DataFrame, table: Store, tolerated_percent: int
     report("recover_lossy_hours", **figures)
     parsed = parse(records, "msg_value", WIDE_FIELDS).withColumn("hour_ms", slot_start(field("timestamp_ms"), HOUR_MS))
     lost = lookup(parsed, hours.select("hour_ms"), "hour_ms", n_entries=figures["n_hours"])
-    return table.insert(last_per_key(to_wide_rows(lost, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER))
+    return table.insert(_last_wide_rows(lost))
 
 
 def rebuild_documents(wide_rows: DataFrame, store: Store, quarantine: Store | None) -> DataFrame:
@@ -61,8 +61,8 @@ def rebuild_documents(wide_rows: DataFrame, store: Store, quarantine: Store | No
     Only the raw text is trusted. If several rows give one id, the least row key wins.
     """
     parsed = parse(wide_rows.select(*ROW_KEY, "raw_tweet"), "raw_tweet", DOCUMENT_FIELDS)
-    handle_rejects(to_rejects(parsed, document_defect("raw_tweet")), quarantine)
-    return store.insert(first_per_key(to_documents(parsed, "raw_tweet", keep=ROW_KEY), ["_id"], ROW_KEY))
+    with setting_aside(to_rejects(parsed, document_defect("raw_tweet")), quarantine):
+        return store.insert(first_per_key(to_documents(parsed, "raw_tweet", keep=ROW_KEY), ["_id"], ROW_KEY))
 
 
 def rebuild_wide_rows(documents: DataFrame, table: Store, quarantine: Store | None) -> DataFrame:
@@ -71,8 +71,8 @@ def rebuild_wide_rows(documents: DataFrame, table: Store, quarantine: Store | No
     If several documents give one row key, the least ``_id`` wins.
     """
     parsed = parse(documents.select("_id", "doc"), "doc", WIDE_FIELDS)
-    handle_rejects(to_rejects(parsed, post_defect("doc")), quarantine)
-    return table.insert(first_per_key(to_wide_rows(parsed, "doc", keep=["_id"]), ROW_KEY, ["_id"]))
+    with setting_aside(to_rejects(parsed, post_defect("doc")), quarantine):
+        return table.insert(first_per_key(to_wide_rows(parsed, "doc", keep=["_id"]), ROW_KEY, ["_id"]))
 
 
 def fill_log_from_replay(replay_files: DataFrame, log: Log, quarantine: Store | None) -> DataFrame:
@@ -92,3 +92,7 @@ def fill_log_from_replay(replay_files: DataFrame, log: Log, quarantine: Store |
         log.append(absent)
     report("fill_log", **figures)
     return absent
+
+
+def _last_wide_rows(parsed: DataFrame) -> DataFrame:
+    return last_per_key(to_wide_rows(parsed, "msg_value", keep=ARRIVAL_ORDER), ROW_KEY, ARRIVAL_ORDER)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.activity import TIME_FIELDS, field, is_non_reply, time_defect
-from postflow.jobs.validate import handle_rejects
+from postflow.jobs.validate import setting_aside
 from postflow.operators.keyed import last_per_key
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_rejects, zero_counts
@@ -22,8 +22,8 @@ def migrate_by_time(source: DataFrame, target: Store, quarantine: Store | None)
     The day columns are copied as stored. Of rows that meet on a new key, the one from the latest hour
     wins. Rows whose raw text has no time are rejected. A target with an ``origin`` column gets ``table``.
     """
-    handle_rejects(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), time_defect("raw_tweet")), quarantine)
-    target.upsert(_rekeyed(source, BY_TIME, ["hour"]).withColumn("origin", F.lit("table")))
+    with setting_aside(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), time_defect("raw_tweet")), quarantine):
+        target.upsert(_rekeyed(source, BY_TIME, ["hour"]).withColumn("origin", F.lit("table")))
 
 
 def migrate_by_handle(source: DataFrame, target: Store, quarantine: Store | None) -> None:
@@ -33,9 +33,9 @@ def migrate_by_handle(source: DataFrame, target: Store, quarantine: Store | None
     time are rejected.
     """
     defect = F.coalesce(time_defect("raw_tweet"), F.when(F.isnull("tweet_handle"), "bad_handle"))
-    handle_rejects(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), defect), quarantine)
     filed = source.where(F.isnotnull("tweet_handle")).withColumn("handle_key", F.lower("tweet_handle"))
-    target.upsert(_rekeyed(filed, BY_HANDLE, HOUR_KEY))
+    with setting_aside(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), defect), quarantine):
+        target.upsert(_rekeyed(filed, BY_HANDLE, HOUR_KEY))
 
 
 def _rekeyed(rows: DataFrame, layout: Layout, latest_by: Sequence[str]) -> DataFrame:

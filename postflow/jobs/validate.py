@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from postflow.functions.activity import POST_FIELDS
 from postflow.operators.parsing import parse
 from postflow.operators.rows import STORE_DEFECTS, to_rejected_records
 from postflow.schemas import POSITION, ROW_KEY
+from postflow.session import meanwhile
 from postflow.sources.interfaces import Batch, Store
 
 _WHERE_AND_WHY = (*POSITION, *ROW_KEY, "_id", "file_id", "store", "reason")
@@ -18,10 +22,7 @@ class RejectedRecord(ValueError):
 
 
 def handle_rejects(rejects: DataFrame, quarantine: Store | None, batch: Batch | None = None) -> None:
-    """Write rejects to the quarantine table. Without one the job is strict, and any reject fails it.
-
-    Jobs call this before they write anything else, so a strict job fails with its targets unchanged.
-    """
+    """Write rejects to the quarantine table. Without one the job is strict, and any reject fails it."""
     if quarantine is not None:
         # Rejects are a thin slice of every task's input; unbalanced, they would make as many tiny files.
         quarantine.upsert(rejects.hint("rebalance"), batch)
@@ -29,6 +30,17 @@ def handle_rejects(rejects: DataFrame, quarantine: Store | None, batch: Batch |
         raise RejectedRecord(", ".join(f"{name}={value}" for name, value in example.asDict().items()))
 
 
+@contextmanager
+def setting_aside(rejects: DataFrame, quarantine: Store | None, batch: Batch | None = None) -> Iterator[None]:
+    """Handle rejects while the block writes the sound rows. A strict job fails before the block begins."""
+    if quarantine is None:
+        handle_rejects(rejects, None)
+        yield
+    else:
+        with meanwhile(rejects.sparkSession, lambda: handle_rejects(rejects, quarantine, batch)):
+            yield
+
+
 def validate_log(records: DataFrame, quarantine: Store | None) -> None:
     """Check every record against the needs of both stores, without writing to either."""
     handle_rejects(to_rejected_records(parse(records, "msg_value", POST_FIELDS), STORE_DEFECTS), quarantine)

@@ -64,6 +64,15 @@ def _with_struct(rows: DataFrame, text: str, name: str, members: dict[str, Membe
 @cache
 def _expressions(text: str, members: tuple[tuple[str, Member], ...]) -> tuple[Column, Column]:
     """Cached, because a stream asks for the same expressions in every batch."""
-    line, parsed = F.col(text), F.col(_PARSED)
-    values = F.struct(*(member.value(parsed, line).alias(name) for name, member in members))
-    return read_object(line, [member for _, member in members]), F.when(is_whole_object(parsed, line), values)
+    values = F.struct(*(_value(text, member).alias(name) for name, member in members))
+    return read_object(F.col(text), [member for _, member in members]), F.when(_is_whole(text), values)
+
+
+@cache
+def _value(text: str, member: Member) -> Column:
+    return member.value(F.col(_PARSED), F.col(text))
+
+
+@cache
+def _is_whole(text: str) -> Column:
+    return is_whole_object(F.col(_PARSED), F.col(text))

@@ -1,10 +1,14 @@
-"""The Spark session and the shared folder that jobs keep their intermediate data in."""
+"""The Spark session: starting it, its shared folder for intermediate data, and running actions side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,3 +57,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession) -> str:
     """Name a folder under the shared one that no other run uses."""
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action during the block, so that the last tasks of one write don't leave the cluster idle.
+
+    The block ends only once the action has, and fails if it did. Stopping a stream cancels both.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()

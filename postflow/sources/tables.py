@@ -66,7 +66,7 @@ class _Version(NamedTuple):
 
 
 class ParquetTable:
-    """A ``Table`` in a folder. It takes one writer at a time; readers and ``compact`` may run beside it.
+    """A ``Table`` in a folder. Several jobs may write at once, but ``compact`` may run beside only one.
 
     ``seed`` is existing Parquet data that a new table starts as. It is neither copied nor changed, and
     the table remembers it.
@@ -201,8 +201,6 @@ class ParquetTable:
         pending = {}
         for change_set in self._change_sets():
             number = change_set.number
-            if number in pending:
-                raise RuntimeError(f"two jobs wrote change set {number} of {self.path} at the same time")
             if not newest.settles(change_set):
                 pending[number] = self._read_changes(change_set, newest.batch if number == newest.number else 0)
         return pending
@@ -218,18 +216,18 @@ class ParquetTable:
         return columns(self.layout.schema, arrival, **{DELETED: BOOLEAN})
 
     def _folder_for(self, action: str, batch: Batch | None) -> str:
+        """Where a write goes. A stream stays in its change set for as long as that is the newest part of the table."""
+        kind, (writer, number) = (_JOB, (uuid.uuid4().hex, 0)) if batch is None else (_STREAM, batch)
         change_sets = self._change_sets()
-        settled = max(self._versions(), default=_Version()).number
-        newest = max([settled, *(change_set.number for change_set in change_sets)])
-        if batch is None:
-            return f"{self._folder(_ChangeSet(newest + 1, action, _JOB, uuid.uuid4().hex))}/batch=0"
-        fresh = _ChangeSet(newest + 1, action, _STREAM, batch.stream_id)
-        if own := [change_set for change_set in change_sets if change_set[1:] == fresh[1:]]:
-            folder = f"{self._folder(own[-1])}/batch={batch.number}"
+        compacted = max(self._versions(), default=_Version()).number
+        newest = max([compacted, *(change_set.number for change_set in change_sets)])
+        if own := [found for found in change_sets if (found.action, found.writer) == (action, writer)]:
+            folder = f"{self._folder(own[-1])}/batch={number}"
             # A retried batch goes back to where it was first written, so it isn't applied a second time.
-            if settled < own[-1].number == newest or files.exists(self.spark, folder):
+            if compacted < own[-1].number == newest or files.exists(self.spark, folder):
                 return folder
-        return f"{self._folder(fresh)}/batch={batch.number}"
+        claimed = files.claim_number(self.spark, f"{self.path}/_claims", newest + 1)
+        return f"{self._folder(_ChangeSet(claimed, action, kind, writer))}/batch={number}"
 
     def _write_changes(self, rows: DataFrame, action: str, batch: Batch | None) -> DataFrame:
         given = set(rows.columns)

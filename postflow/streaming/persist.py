@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.activity import DOCUMENT_FIELDS, WIDE_FIELDS, is_document, is_non_reply, is_post, is_reply
-from postflow.jobs.validate import handle_rejects
+from postflow.jobs.validate import setting_aside
 from postflow.metrics import count_where, report
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_documents, to_rejected_records, to_wide_rows
 from postflow.operators.runs import last_consumer_stop
 from postflow.schemas import ARRIVAL_ORDER
+from postflow.session import meanwhile
 from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
 
@@ -68,7 +70,7 @@ def persist_batch(records: DataFrame, stores: Stores, batch: Batch) -> None:
     """Write one batch of log records. A target that the batch has no row for isn't touched."""
     parsed = parse(records, "msg_value", DOCUMENT_FIELDS + WIDE_FIELDS)
     fits_all = is_document() if stores.wide is None else is_post()
-    with cached(parsed):
+    with cached(parsed), ExitStack() as writes:
         counts = count_where(
             parsed,
             n_records=F.lit(True),
@@ -79,9 +81,10 @@ def persist_batch(records: DataFrame, stores: Stores, batch: Batch) -> None:
         )
         report("persist", batch=batch.number, **counts)
         if counts["n_rejected"]:
-            handle_rejects(to_rejected_records(parsed, stores.names), stores.quarantine, batch)
+            writes.enter_context(setting_aside(to_rejected_records(parsed, stores.names), stores.quarantine, batch))
         if stores.docs is not None and counts["n_documents"]:
-            stores.docs.insert(to_documents(parsed, "msg_value", keep=ARRIVAL_ORDER), batch)
+            documents = to_documents(parsed, "msg_value", keep=ARRIVAL_ORDER)
+            writes.enter_context(meanwhile(records.sparkSession, lambda: stores.docs.insert(documents, batch)))
         if stores.wide is not None and counts["n_posts"]:
             keep = [*ARRIVAL_ORDER, *stores.extra_wide_columns]
             stores.wide.upsert(to_wide_rows(parsed, "msg_value", keep), batch)

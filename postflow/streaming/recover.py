@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from postflow.functions.activity import (
     post_defect,
     time_defect,
 )
-from postflow.jobs.validate import handle_rejects
+from postflow.jobs.validate import setting_aside
 from postflow.metrics import count_where, report
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
@@ -48,14 +50,14 @@ def recover(
         timed = records.observe(unfiltered, F.count("*").alias("n_records")).where(mentions_time("msg_value"))
         candidates = parse(timed, "msg_value", WIDE_FIELDS).where(is_wanted | F.isnull(field("timestamp_ms")))
         defect = F.coalesce(time_defect("msg_value"), F.when(is_non_reply(), post_defect("msg_value")))
-        with cached(candidates):
+        with cached(candidates), ExitStack() as writes:
             counts = count_where(
                 candidates, n_in_range=is_wanted, n_posts=is_non_reply() & is_post(), n_rejected=F.isnotnull(defect)
             )
             report("recover", batch=batch.number, **unfiltered.get, **counts)
             if counts["n_rejected"]:
                 rejects = candidates.withColumns({"store": F.lit("wide"), "reason": defect}).dropna(subset="reason")
-                handle_rejects(rejects, quarantine, batch)
+                writes.enter_context(setting_aside(rejects, quarantine, batch))
             if counts["n_posts"]:
                 target.upsert(to_wide_rows(candidates, "msg_value", keep=ARRIVAL_ORDER), batch)
 

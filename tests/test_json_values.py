@@ -107,6 +107,7 @@ def test_lines_of_one_shape_have_one_skeleton(spark):
 
 def test_json_is_compared_as_parsed(spark):
     cases = {' {"b":"\\u00e9", "a":[1]}': True, '{"a":[2],"b":"é"}': False, '{"a":[1],"b":"é"}]': False, "": False}
+    cases |= {'{"a":[1e0],"b":"é"}': True, '{"a":[true],"b":"é"}': False, "{'a':[1],'b':'é'}": False}
     same = F.coalesce(is_same_json(F.col("line"), F.lit('{"a":[1],"b":"é"}')), F.lit(False))
     assert dict(lines_of(spark, cases).select("line", same).collect()) == cases
 

@@ -33,6 +33,18 @@ def arriving(spark, *rows):
     return spark.createDataFrame([(*row[:3], 0, 0, instant(row[3])) for row in rows], columns(NOTES, ARRIVAL))
 
 
+def overtake_next_write(monkeypatch, other_write):
+    """Let another write run to its end after the next one has chosen its folder, and before it fills it."""
+    publish = tables.files.publish
+
+    def publish_late(*arguments):
+        monkeypatch.setattr(tables.files, "publish", publish)
+        other_write()
+        publish(*arguments)
+
+    monkeypatch.setattr(tables.files, "publish", publish_late)
+
+
 @pytest.fixture(autouse=True)
 def treated_as_large(monkeypatch):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
@@ -112,14 +124,7 @@ def test_compaction_rewrites_only_the_partitions_with_changes(spark, table):
 
 def test_a_batch_written_during_a_compaction_isnt_lost(spark, table, monkeypatch):
     table.upsert(arriving(spark, (1, 1, "before", 1)), Batch("stream", 0))
-    publish = tables.files.publish
-
-    def publish_after_another_batch(*arguments):
-        monkeypatch.setattr(tables.files, "publish", publish)
-        table.upsert(arriving(spark, (1, 2, "during", 2)), Batch("stream", 1))
-        publish(*arguments)
-
-    monkeypatch.setattr(tables.files, "publish", publish_after_another_batch)
+    overtake_next_write(monkeypatch, lambda: table.upsert(arriving(spark, (1, 2, "during", 2)), Batch("stream", 1)))
     table.compact()
     table.upsert(arriving(spark, (2, 3, "after", 3)), Batch("stream", 2))
     for _ in range(2):
@@ -127,8 +132,8 @@ def test_a_batch_written_during_a_compaction_isnt_lost(spark, table, monkeypatch
         table.compact()
 
 
-def test_two_simultaneous_writers_are_noticed(spark, table):
-    table.insert(notes(spark, (1, 1, "one")))
-    Path(table.path, "changes", "000001-upsert-job-other").mkdir()
-    with pytest.raises(RuntimeError, match="at the same time"):
-        table.read()
+def test_two_simultaneous_writes_both_count(spark, table, monkeypatch):
+    table.insert(notes(spark, (1, 1, "stored")))
+    overtake_next_write(monkeypatch, lambda: table.upsert(notes(spark, (1, 2, "quick"))))
+    table.upsert(notes(spark, (1, 3, "slow")))
+    assert_rows(table.read(), [(1, 1, "stored"), (1, 2, "quick"), (1, 3, "slow")])
