@@ -28,7 +28,8 @@ def _as_one_line(doc: Column) -> Column:
     """Splice the added members into the text. Only a document that may have them already is rendered anew."""
     members = F.map_filter(F.from_json(doc, "map<string, variant>"), lambda name, _: ~name.isin(*_ADDED_MEMBERS))
     own = F.when(may_have_member(doc, *_ADDED_MEMBERS), F.to_json(members)).otherwise(doc)
+    after_brace = F.ltrim(F.substr(own, F.instr(own, "{") + 1), F.lit(" \t\r\n"))
     # Valid JSON has line breaks only between tokens, where they mean nothing.
-    rest = F.regexp_replace(own, r"\A\s*\{\s*|[\r\n]", "")
+    rest = F.replace(F.replace(after_brace, F.lit("\r")), F.lit("\n"))
     added = F.to_json(F.struct(*_ADDED_MEMBERS), {"ignoreNullFields": "false"})
-    return F.concat(F.rtrim(added, F.lit("}")), F.regexp_replace(rest, r'\A"', ',"'))
+    return F.concat(F.rtrim(added, F.lit("}")), F.when(rest.startswith("}"), "").otherwise(","), rest)

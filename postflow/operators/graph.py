@@ -12,7 +12,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import fits_broadcast, lookup
+from postflow.operators.joins import fits_broadcast, lookup, repeated_lookup
 from postflow.operators.keyed import with_keys
 from postflow.operators.lineage import materialize, materialize_with, write_step
 
@@ -98,18 +98,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     nodes = ends.groupBy("node").agg(*weights, F.lit(1.0).alias("rank"))
     nodes, figures = materialize_with(nodes, n=F.count("*"), stranded=stranded)
     n_nodes = figures["n"]
-    while n_nodes:
-        shares = nodes.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS share")
-        weighed = lookup(edges, shares, "source", n_entries=n_nodes)
-        flows = weighed.selectExpr("target AS node", "share * weight AS flow")
-        everyone = 1 - damping + damping * figures["stranded"] / n_nodes
-        rank = F.zeroifnull(F.sum("flow")) * damping + everyone
-        ranked = (
-            nodes.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*weights, F.max("rank").alias("before"), rank.alias("rank"))
-        )
-        nodes, figures = materialize_with(ranked, stranded=stranded, move=F.expr("max(abs(rank - before))"))
-        if figures["move"] <= tolerance * (1 - damping):
-            break
+    with repeated_lookup(edges, "source", fits_broadcast(nodes.select("node", "rank"), n_nodes)) as along_edges:
+        while n_nodes:
+            shares = nodes.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS share")
+            flows = along_edges(shares).selectExpr("target AS node", "share * weight AS flow")
+            everyone = 1 - damping + damping * figures["stranded"] / n_nodes
+            rank = F.zeroifnull(F.sum("flow")) * damping + everyone
+            ranked = (
+                nodes.unionByName(flows, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*weights, F.max("rank").alias("before"), rank.alias("rank"))
+            )
+            nodes, figures = materialize_with(ranked, stranded=stranded, move=F.expr("max(abs(rank - before))"))
+            if figures["move"] <= tolerance * (1 - damping):
+                break
     return nodes.select("node", "in_weight", F.try_divide("rank", F.lit(n_nodes)).alias("score"))

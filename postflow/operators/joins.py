@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.lineage import cached
 from postflow.schemas import LONG, STRING
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HOT_SHARE = 0.001
 SALTS = 256
 _BYTES_PER_VALUE = 16
+_SALT = "_salt"
 
 
 def fits_broadcast(rows: DataFrame, n_rows: int | None = None) -> bool:
@@ -41,11 +46,40 @@ def lookup(
     """
     if fits_broadcast(entries, n_entries):
         return rows.join(F.broadcast(entries), key, how)
+    n_salts = _salts_per_key(rows, key)
+    return _salted_join(_with_salt(rows, n_salts), entries, key, how, n_salts)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, entries_fit: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that does an inner ``lookup`` of the same rows in one set of entries after another.
+
+    ``entries_fit`` is what ``fits_broadcast`` says of the largest set. The rows are cached and, if the entries
+    don't fit, salted and shuffled beforehand, so that each call moves only the entries.
+    """
+    if entries_fit:
+        with cached(rows):
+            yield lambda entries: rows.join(F.broadcast(entries), key)
+    else:
+        n_salts = _salts_per_key(rows, key)
+        with cached(_with_salt(rows, n_salts).repartition(key, _SALT).sortWithinPartitions(key, _SALT)) as salted:
+            # The planner learns how a cache is partitioned only once it is filled.
+            salted.count()
+            yield lambda entries: _salted_join(salted, entries, key, "inner", n_salts)
+
+
+def _salts_per_key(rows: DataFrame, key: str) -> Column:
     frequent = rows.freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.isnull(key) | F.col(key).isin([value for value in frequent if value is not None])
-    n_salts = F.when(is_hot, SALTS).otherwise(1)
-    # A retried task must route its rows as before, so the salt can't be random.
+    return F.when(is_hot, SALTS).otherwise(1)
+
+
+def _with_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """A retried task must route its rows as before, so the salt can't be random."""
     integers = [field.name for field in rows.schema if field.dataType == LONG]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *integers), n_salts))
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *integers), n_salts))
+
+
+def _salted_join(salted: DataFrame, entries: DataFrame, key: str, how: str, n_salts: Column) -> DataFrame:
+    copied = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [key, _SALT], how).drop(_SALT)

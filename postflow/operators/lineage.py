@@ -28,7 +28,7 @@ def write_step(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str,
     """Like ``materialize_with``, as a Parquet table in the shared folder, for loops that join a step to itself.
 
     A checkpoint keeps the optimizer's size estimate, which such a join squares. After some twenty steps
-    the number has millions of digits and planning stalls. A table is judged by its files.
+    the number has millions of digits and planning stalls. A table's estimate is the size of its files.
     """
     observed, observation = _observing(rows, figures)
     folder = new_work_folder(rows.sparkSession)

@@ -38,15 +38,26 @@ def child_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Write Parquet so that ``folder`` appears whole or not at all. If it exists already, it stands.
-
-    The files go to a hidden folder that is then renamed. Like Spark's streaming checkpoints, this needs
-    a file system on which renaming is atomic.
-    """
+    """Write Parquet so that ``folder`` appears whole or not at all. If it exists already, it stands."""
     if not exists(spark, folder):
-        draft = _draft_of(folder)
-        writer.parquet(draft)
-        _rename(spark, draft, folder)
+        commit(spark, write_draft(writer, beside=folder), folder)
+
+
+def write_draft(writer: DataFrameWriter, beside: str) -> str:
+    """Write Parquet to a new folder that readers don't see, and return its path."""
+    draft = _draft_of(beside)
+    writer.parquet(draft)
+    return draft
+
+
+def commit(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a draft its name. Like Spark's streaming checkpoints, this needs a file system that renames atomically."""
+    file_system, source = _open(spark, draft)
+    _, target = _open(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(f"another writer has created {path}")
+    if not (file_system.mkdirs(file_system.makeQualified(target).getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not rename {draft} to {path}")
 
 
 def remember(spark: SparkSession, path: str, value: str | None) -> str | None:
@@ -65,7 +76,7 @@ def remember(spark: SparkSession, path: str, value: str | None) -> str | None:
             sink.write(value.encode())
         finally:
             sink.close()
-        _rename(spark, draft, path)
+        commit(spark, draft, path)
     return value
 
 
@@ -112,12 +123,3 @@ def _open(spark: SparkSession, path: str):
 def _draft_of(path: str) -> str:
     parent, slash, _ = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}_draft-{uuid.uuid4().hex}"
-
-
-def _rename(spark: SparkSession, draft: str, path: str) -> None:
-    file_system, source = _open(spark, draft)
-    _, target = _open(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"another writer has created {path}")
-    if not file_system.rename(source, target):
-        raise OSError(f"could not rename {draft} to {path}")

@@ -66,7 +66,7 @@ class _Version(NamedTuple):
 
 
 class ParquetTable:
-    """A ``Table`` in a folder. Several jobs may write at once, but ``compact`` may run beside only one.
+    """A ``Table`` in a folder. Jobs may write and compact it at the same time; writes count in commit order.
 
     ``seed`` is existing Parquet data that a new table starts as. It is neither copied nor changed, and
     the table remembers it.
@@ -172,6 +172,9 @@ class ParquetTable:
             return f"{self._snapshots}/version={part.number}-{part.batch}"
         return f"{self._changes}/{part.number:06d}-{part.action}-{part.writer_kind}-{part.writer}"
 
+    def _batch_folder(self, change_set: _ChangeSet, batch: Batch) -> str:
+        return f"{self._folder(change_set)}/batch={batch.number}"
+
     def _partition_folders(self, versions: list[_Version]) -> list[list[str]]:
         """For each partition, its folders in the given snapshots, oldest first."""
         depth = len(self.layout.partition_by)
@@ -215,26 +218,27 @@ class ParquetTable:
         arrival = StructType([field for field in ARRIVAL if field.name not in self.layout.names])
         return columns(self.layout.schema, arrival, **{DELETED: BOOLEAN})
 
-    def _folder_for(self, action: str, batch: Batch | None) -> str:
-        """Where a write goes. A stream stays in its change set for as long as that is the newest part of the table."""
-        kind, (writer, number) = (_JOB, (uuid.uuid4().hex, 0)) if batch is None else (_STREAM, batch)
-        change_sets = self._change_sets()
-        compacted = max(self._versions(), default=_Version()).number
-        newest = max([compacted, *(change_set.number for change_set in change_sets)])
-        if own := [found for found in change_sets if (found.action, found.writer) == (action, writer)]:
-            folder = f"{self._folder(own[-1])}/batch={number}"
-            # A retried batch goes back to where it was first written, so it isn't applied a second time.
-            if compacted < own[-1].number == newest or files.exists(self.spark, folder):
-                return folder
-        claimed = files.claim_number(self.spark, f"{self.path}/_claims", newest + 1)
-        return f"{self._folder(_ChangeSet(claimed, action, kind, writer))}/batch={number}"
-
     def _write_changes(self, rows: DataFrame, action: str, batch: Batch | None) -> DataFrame:
         given = set(rows.columns)
         schema = StructType([field for field in self._change_schema if field.name in given])
-        folder = self._folder_for(action, batch)
-        files.publish(self.spark, rows.to(schema).write, folder)
-        return self.spark.read.schema(schema).parquet(folder)
+        kind, batch = (_JOB, Batch(uuid.uuid4().hex, 0)) if batch is None else (_STREAM, batch)
+        own = [found for found in self._change_sets() if (found.action, found.writer) == (action, batch.stream_id)]
+        change_set = own[-1] if own else None
+        # A retried batch is found where it was first written, so it isn't applied a second time.
+        if not (change_set and files.exists(self.spark, self._batch_folder(change_set, batch))):
+            draft = files.write_draft(rows.to(schema).write, beside=self._changes)
+            # The place is chosen only now, or a slow write could land behind what a compaction has settled.
+            newest, compacted = self._newest_numbers()
+            if not (change_set and compacted < change_set.number == newest):
+                number = files.claim_number(self.spark, f"{self.path}/_claims", max(newest, compacted) + 1)
+                change_set = _ChangeSet(number, action, kind, batch.stream_id)
+            files.commit(self.spark, draft, self._batch_folder(change_set, batch))
+        return self.spark.read.schema(schema).parquet(self._batch_folder(change_set, batch))
+
+    def _newest_numbers(self) -> tuple[int, int]:
+        """The number of the newest change set, and of the newest one that a snapshot has reached."""
+        newest = max((change_set.number for change_set in self._change_sets()), default=0)
+        return newest, max(self._versions(), default=_Version()).number
 
     def _write_snapshot(self, rows: DataFrame, version: _Version) -> None:
         partition_by = list(self.layout.partition_by)

@@ -165,6 +165,8 @@ class Expected:
     def replayed(self, run_id):
         return [line for file in self.files if file.run_id == run_id for line in file_lines(file.body) if line]
 
+    # Ingestion.
+
     def ingest_live_feed(self):
         return [("posts", None, line.body) for line in self.feed if line.body]
 
@@ -208,6 +210,8 @@ class Expected:
         posts = firsts([line for line in lines if line.is_post], lambda line: line.post_id)
         return [(key, post.file_id, post.body) for key, post in posts.items() if key not in self.first]
 
+    # Consumers.
+
     def persist_documents(self):
         return ({key: line.document for key, line in first_documents(self.log).items()} | self.store).values()
 
@@ -253,6 +257,8 @@ class Expected:
                 if not fits and not line.is_reply:
                     yield *line.row[:2], store, line.defect, line.body
 
+    # Upkeep.
+
     def recover_time_range(self):
         return [line.wide for line in last_posts([line for line in self.log if line.in_range]).values()]
 
@@ -328,6 +334,8 @@ class Expected:
         flagged = [(*line.row[:3], line.body, line.row[:2] in first, line.row[:2] in last) for line in self.log]
         return [row for row in flagged if any(row[4:])]
 
+    # Health.
+
     def check_replay_files(self):
         for file in self.files:
             content, lines = file_content(file.body), file_lines(file.body)
@@ -459,6 +467,8 @@ class Expected:
             counts.update([("handle", lower(post.tweet_handle)), ("reposted_id", reposted), *tags])
         return [(*key, n) for key, n in counts.items() if key[1] is not None and n * 100 >= len(self.posts)]
 
+    # Insights.
+
     def scan_stored_span(self):
         for post in self.posts:
             filed_inside = (2016, 10, 31, 20) <= post.row[:4] <= (2016, 11, 2, 12)
@@ -533,6 +543,8 @@ class Expected:
                 circles |= dict.fromkeys(joined, joined)
         return [(author, min(circle), len(circle)) for author, circle in circles.items()]
 
+    # Live views.
+
     def count_batch_stages(self):
         for slot, lines in grouped(self.log, lambda line: (line.logged_at - EPOCH) // timedelta(seconds=10)).items():
             non_replies = sum(line.is_object and not line.is_reply for line in lines)

@@ -48,7 +48,7 @@ def sample_dirs():
 
 @pytest.fixture(scope="session")
 def large_dir(sample_dirs):
-    """The sample dataset that is large enough to judge estimates and models by."""
+    """The sample dataset that is large enough to measure estimates and models on."""
     return str(sample_dirs / "sf0.1")
 
 

@@ -44,7 +44,7 @@ def test_every_rank_is_within_the_tolerance(spark):
     assert {row.node: row.score for row in ranks.collect()} == pytest.approx(exact_page_rank(weights), rel=0.001)
 
 
-def test_authors_are_ranked_by_their_reposts(spark, odd_dir, odd):
+def test_authors_are_ranked_by_their_reposts(spark, odd_dir, odd, either_join):
     reposts = [doc for doc in odd.docs if doc.reposted is not None]
     pairs = [(doc.author, integer(doc.json, "retweeted_status.user.id")) for doc in reposts]
     weights = Counter(pair for pair in pairs if None not in pair and pair[0] != pair[1])

@@ -102,6 +102,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, no_broadcast,
     assert len({task for key, task in placed if key == 7}) > 4
 
 
+def test_a_repeated_lookup_shuffles_only_the_entries(spark, no_broadcast, capsys):
+    rows = spark.range(900).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    entries = spark.range(500).selectExpr("id AS key", "-id AS found")
+    with joins.repeated_lookup(rows, "key", entries_fit=False) as look_up:
+        look_up(entries).explain()
+        assert_rows(look_up(entries), rows.join(entries, "key").collect())
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_large_replay_file_leaves_in_numbered_chunks(spark):
     lines = [f"{number:0999d}" for number in range(3 * unpack.CHUNK_BYTES // 1000)]
     body = gzip.compress("\r\n".join(lines).encode())

@@ -33,16 +33,17 @@ def arriving(spark, *rows):
     return spark.createDataFrame([(*row[:3], 0, 0, instant(row[3])) for row in rows], columns(NOTES, ARRIVAL))
 
 
-def overtake_next_write(monkeypatch, other_write):
-    """Let another write run to its end after the next one has chosen its folder, and before it fills it."""
-    publish = tables.files.publish
+def overtake_next_write(monkeypatch, *others):
+    """Let other jobs run to their end while the next write is still filling its draft."""
+    write_draft = tables.files.write_draft
 
-    def publish_late(*arguments):
-        monkeypatch.setattr(tables.files, "publish", publish)
-        other_write()
-        publish(*arguments)
+    def write_slowly(*args, **kwargs):
+        monkeypatch.setattr(tables.files, "write_draft", write_draft)
+        for other in others:
+            other()
+        return write_draft(*args, **kwargs)
 
-    monkeypatch.setattr(tables.files, "publish", publish_late)
+    monkeypatch.setattr(tables.files, "write_draft", write_slowly)
 
 
 @pytest.fixture(autouse=True)
@@ -132,8 +133,9 @@ def test_a_batch_written_during_a_compaction_isnt_lost(spark, table, monkeypatch
         table.compact()
 
 
-def test_two_simultaneous_writes_both_count(spark, table, monkeypatch):
-    table.insert(notes(spark, (1, 1, "stored")))
-    overtake_next_write(monkeypatch, lambda: table.upsert(notes(spark, (1, 2, "quick"))))
-    table.upsert(notes(spark, (1, 3, "slow")))
+@pytest.mark.parametrize("batch", [None, Batch("stream", 1)], ids=["job", "stream"])
+def test_a_slow_write_survives_another_writer_and_a_compaction(spark, table, monkeypatch, batch):
+    table.upsert(arriving(spark, (1, 1, "stored", 1)), Batch("stream", 0))
+    overtake_next_write(monkeypatch, lambda: table.upsert(notes(spark, (1, 2, "quick"))), table.compact)
+    table.upsert(arriving(spark, (1, 3, "slow", 2)), batch)
     assert_rows(table.read(), [(1, 1, "stored"), (1, 2, "quick"), (1, 3, "slow")])
