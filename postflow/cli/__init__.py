@@ -11,16 +11,17 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
 from postflow.cli.commands import COMMANDS
-from postflow.cli.options import OPTIONS
+from postflow.cli.options import OPTIONS, StreamOptions
 from postflow.metrics import logger
 from postflow.session import build_session
 
-_SPARK_TABLE = "spark"
+# The parameters of a command that aren't single options.
+_SPARK, _STREAM = "spark", "stream"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,17 +30,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     config_parser.add_argument("--config", type=Path, help="a TOML file with defaults for the options")
     path = config_parser.parse_known_args(argv)[0].config
     config = tomllib.loads(path.read_text("utf-8")) if path else {}
-    if unknown := _unknown_settings(config):
-        config_parser.error(f"unknown settings in {path}: {', '.join(unknown)}")
+    if unfit := _unfit_settings(config):
+        config_parser.error(f"unknown or invalid settings in {path}: {', '.join(unfit)}")
 
-    options = vars(_parser(config_parser, config).parse_args(argv))
-    name = options["command"]
-    parameters = inspect.signature(COMMANDS[name]).parameters
-    if "spark" in parameters:
+    values = vars(_parser(config_parser, config).parse_args(argv))
+    name = values["command"]
+    if _SPARK in inspect.signature(COMMANDS[name]).parameters:
         logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
         logger.setLevel(logging.INFO)
-        options["spark"] = build_session(f"postflow-{name}", config.get(_SPARK_TABLE))
-    COMMANDS[name](**{parameter: options[parameter] for parameter in parameters})
+        values[_SPARK] = build_session(f"postflow-{name}", config.get(_SPARK))
+    _call(COMMANDS[name], values)
+
+
+def _call(function: Callable, values: dict[str, Any]) -> Any:
+    names = inspect.signature(function).parameters
+    return function(**{name: _call(StreamOptions, values) if name == _STREAM else values[name] for name in names})
 
 
 def _parser(config_parser: argparse.ArgumentParser, config: dict[str, Any]) -> argparse.ArgumentParser:
@@ -55,15 +60,19 @@ def _parser(config_parser: argparse.ArgumentParser, config: dict[str, Any]) -> a
     return parser
 
 
-def _options_of(command: Callable[..., None]) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
+def _options_of(function: Callable) -> Iterator[inspect.Parameter]:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name == _STREAM:
+            yield from _options_of(StreamOptions)
+        elif name != _SPARK:
+            yield parameter
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, setting: object) -> None:
     """An option is required unless the command or the settings file has a default for it."""
     definition = dict(OPTIONS[parameter.name])
     if setting is not None:
-        # As text, a setting goes through the same conversion and checks as an argument.
+        # As text, a setting goes through the same conversion as an argument.
         definition["default"] = setting if isinstance(setting, bool | list) else str(setting)
     elif parameter.default is parameter.empty:
         definition["required"] = True
@@ -74,9 +83,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, s
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **definition)
 
 
-def _unknown_settings(config: dict[str, Any]) -> list[str]:
-    unknown = [name for name in config if name not in (*OPTIONS, *COMMANDS, _SPARK_TABLE)]
+def _unfit_settings(config: dict[str, Any]) -> list[str]:
+    """The settings that no option takes, or whose value isn't among the option's choices."""
+    tables = {"": ({name: value for name, value in config.items() if name not in (*COMMANDS, _SPARK)}, set(OPTIONS))}
     for name in config.keys() & COMMANDS.keys():
-        known = {parameter.name for parameter in _options_of(COMMANDS[name])}
-        unknown += [f"{name}.{option}" for option in config[name] if option not in known]
-    return sorted(unknown)
+        tables[f"{name}."] = config[name], {parameter.name for parameter in _options_of(COMMANDS[name])}
+    return sorted(
+        prefix + name
+        for prefix, (settings, known) in tables.items()
+        for name, value in settings.items()
+        if name not in known or value not in OPTIONS[name].get("choices", [value])
+    )

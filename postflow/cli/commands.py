@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.cli.options import LANDINGS, LAYOUTS, VIEWS, instant
+from postflow.cli.options import LANDINGS, LAYOUTS, VIEWS, StreamOptions, instant
 from postflow.jobs import backfill, export, retention, sketches
 from postflow.jobs.migrate import migrate_by_handle, migrate_by_time
 from postflow.jobs.repair import refresh_engagement, repair_rows
@@ -34,14 +34,12 @@ from postflow.schemas import (
     Layout,
 )
 from postflow.sources.feed import LandedTable
-from postflow.sources.files import DEFAULT_BATCH_BYTES
 from postflow.sources.interfaces import DEFAULT_TOPIC, Store
 from postflow.sources.locations import open_log, open_parquet_table, open_store, open_table, read_records, read_rows
 from postflow.streaming import aggregates, cutover, repeats, routing, views
 from postflow.streaming.ingest import ingest
 from postflow.streaming.persist import Stores, persist, resume_after_stop
 from postflow.streaming.recover import recover
-from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -57,24 +55,18 @@ def command(name: str) -> Callable:
 def run_ingest(
     spark: SparkSession,
     source: str,
-    log: str,
-    checkpoint: str,
+    stream: StreamOptions,
     mode: str = LIVE,
     landed_as: str = "parquet",
-    topic: str = DEFAULT_TOPIC,
     quarantine: str | None = None,
     drop_repeats: bool = False,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> None:
     """Move the live feed, or a replay of a past period, into the message log."""
-    landing, target = LANDINGS[landed_as](spark, source, batch_bytes), open_log(spark, log, topic)
-    settings = StreamSettings(checkpoint, interval, until_caught_up)
+    landing, log = LANDINGS[landed_as](spark, source, stream.batch_bytes), stream.open_log(spark)
     if not drop_repeats:
-        query = ingest(landing, mode, target, _optional(spark, quarantine, REJECTED_FILES), settings)
+        query = ingest(landing, mode, log, _optional(spark, quarantine, REJECTED_FILES), stream.settings)
     elif mode_of(mode) == LIVE and isinstance(landing, LandedTable):
-        query = repeats.ingest_without_repeats(landing.live_lines(), target, settings)
+        query = repeats.ingest_without_repeats(landing.live_lines(), log, stream.settings)
     else:
         raise ValueError("repeats can only be dropped from a live feed that is landed as Parquet")
     query.awaitTermination()
@@ -83,17 +75,12 @@ def run_ingest(
 @command("persist")
 def run_persist(
     spark: SparkSession,
-    log: str,
-    checkpoint: str,
+    stream: StreamOptions,
     docs: str | None = None,
     wide: str | None = None,
     quarantine: str | None = None,
     since: datetime | None = None,
     job_runs: str | None = None,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> None:
     """Fill the document store, the wide table or both from the log.
 
@@ -102,32 +89,25 @@ def run_persist(
     """
     if since and job_runs:
         raise ValueError("give either a start time or a run history, not both")
-    source, settings = open_log(spark, log, topic, batch_bytes), StreamSettings(checkpoint, interval, until_caught_up)
-    rejects = _optional(spark, quarantine, REJECTED_RECORDS)
+    log, rejects = stream.open_log(spark), _optional(spark, quarantine, REJECTED_RECORDS)
     stores = Stores(_optional(spark, docs, DOCUMENTS), _optional(spark, wide, WIDE), rejects)
     if job_runs:
-        query = resume_after_stop(_job_runs(spark, job_runs), source, stores, settings)
+        query = resume_after_stop(_job_runs(spark, job_runs), log, stores, stream.settings)
     else:
-        query = persist(source.stream(settings.first_start(spark, since)), stores, settings)
+        query = persist(log.stream(stream.settings.first_start(spark, since)), stores, stream.settings)
     query.awaitTermination()
 
 
 @command("recover")
 def run_recover(
-    spark: SparkSession,
-    log: str,
-    target: str,
-    after: int,
-    before: int,
-    checkpoint: str,
-    quarantine: str | None = None,
-    topic: str = DEFAULT_TOPIC,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    spark: SparkSession, stream: StreamOptions, target: str, after: int, before: int, quarantine: str | None = None
 ) -> None:
-    """Reread the whole log and write one range of post times to a new or existing wide table."""
-    source, rejects = open_log(spark, log, topic, batch_bytes), _optional(spark, quarantine, REJECTED_RECORDS)
-    query = recover(source, open_store(spark, target, WIDE), after, before, rejects, StreamSettings(checkpoint))
-    query.awaitTermination()
+    """Reread the whole log and write one range of post times to a new or existing wide table.
+
+    It always ends once it has caught up. Each range needs a checkpoint of its own.
+    """
+    table, rejects = open_store(spark, target, WIDE), _optional(spark, quarantine, REJECTED_RECORDS)
+    recover(stream.open_log(spark), table, after, before, rejects, stream.settings).awaitTermination()
 
 
 @command("migrate")
@@ -144,14 +124,10 @@ def run_migrate(
 def run_switch_over(
     spark: SparkSession,
     source: str,
-    log: str,
+    stream: StreamOptions,
     target: str,
     cut_over: datetime,
-    checkpoint: str,
     quarantine: str | None = None,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
 ) -> None:
     """Migrate the wide table by time, then keep the new table current from the log.
 
@@ -159,99 +135,54 @@ def run_switch_over(
     """
     cutover.migrate_and_catch_up(
         read_rows(spark, source, WIDE),
-        open_log(spark, log, topic),
+        stream.open_log(spark),
         cut_over,
         open_store(spark, target, BY_TIME_WITH_ORIGIN),
         row_quarantine=_optional(spark, quarantine and f"{quarantine}/rows", REJECTED_ROWS),
         record_quarantine=_optional(spark, quarantine and f"{quarantine}/records", REJECTED_RECORDS),
-        settings=StreamSettings(checkpoint, interval, until_caught_up),
+        settings=stream.settings,
     ).awaitTermination()
 
 
 @command("tail")
-def run_tail(
-    spark: SparkSession,
-    log: str,
-    target: str,
-    since: datetime,
-    checkpoint: str,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-) -> None:
+def run_tail(spark: SparkSession, stream: StreamOptions, target: str, since: datetime) -> None:
     """Copy the log's records from a start time on to a Parquet folder."""
-    settings = StreamSettings(checkpoint, interval, until_caught_up)
-    routing.tail_log(spark, open_log(spark, log, topic), since, target, settings).awaitTermination()
+    routing.tail_log(spark, stream.open_log(spark), since, target, stream.settings).awaitTermination()
 
 
 @command("route")
-def run_route(
-    spark: SparkSession,
-    log: str,
-    target: str,
-    checkpoint: str,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-) -> None:
+def run_route(spark: SparkSession, stream: StreamOptions, target: str) -> None:
     """Split the log into Parquet folders of replies, other objects and broken lines."""
-    settings = StreamSettings(checkpoint, interval, until_caught_up)
-    routing.route_records(open_log(spark, log, topic).stream(), target, settings).awaitTermination()
+    routing.route_records(stream.open_log(spark).stream(), target, stream.settings).awaitTermination()
 
 
 @command("view")
-def run_view(
-    spark: SparkSession,
-    kind: str,
-    log: str,
-    target: str,
-    checkpoint: str,
-    docs: str | None = None,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-) -> None:
+def run_view(spark: SparkSession, kind: str, stream: StreamOptions, target: str, docs: str | None = None) -> None:
     """Keep a table over the log's first deliveries current. The view replies-to-stored needs --docs."""
-    inputs = [read_rows(spark, docs or "", DOCUMENTS)] if VIEWS[kind] is views.RepliesToStored else []
-    view, settings = VIEWS[kind](*inputs), StreamSettings(checkpoint, interval, until_caught_up)
+    if VIEWS[kind] is not views.RepliesToStored:
+        view = VIEWS[kind]()
+    elif docs:
+        view = views.RepliesToStored(read_rows(spark, docs, DOCUMENTS))
+    else:
+        raise ValueError(f"the view {kind} needs the document store")
     table = open_parquet_table(spark, target, view.layout)
-    views.maintain_view(open_log(spark, log, topic).stream(), view, table, settings).awaitTermination()
+    views.maintain_view(stream.open_log(spark).stream(), view, table, stream.settings).awaitTermination()
 
 
 @command("track-authors")
-def run_track_authors(
-    spark: SparkSession,
-    log: str,
-    target: str,
-    checkpoint: str,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-) -> None:
+def run_track_authors(spark: SparkSession, stream: StreamOptions, target: str) -> None:
     """Keep a table with the newest profile of each author."""
-    profiles = aggregates.author_profiles(open_log(spark, log, topic).stream())
+    profiles = aggregates.author_profiles(stream.open_log(spark).stream())
     table = open_store(spark, target, aggregates.AUTHORS)
-    settings = StreamSettings(checkpoint, interval, until_caught_up)
-    aggregates.maintain_aggregate(profiles, table, settings).awaitTermination()
+    aggregates.maintain_aggregate(profiles, table, stream.settings).awaitTermination()
 
 
 @command("count-stages")
-def run_count_stages(
-    spark: SparkSession,
-    log: str,
-    target: str,
-    after: int,
-    before: int,
-    checkpoint: str,
-    topic: str = DEFAULT_TOPIC,
-    interval: float = DEFAULT_INTERVAL_SECONDS,
-    until_caught_up: bool = False,
-) -> None:
+def run_count_stages(spark: SparkSession, stream: StreamOptions, target: str, after: int, before: int) -> None:
     """Keep counts, per ten seconds of the log, of all records, those in a time range and the non-replies."""
-    counts = aggregates.stage_counts(open_log(spark, log, topic).stream(), after, before)
+    counts = aggregates.stage_counts(stream.open_log(spark).stream(), after, before)
     table = open_store(spark, target, aggregates.STAGE_COUNTS)
-    settings = StreamSettings(checkpoint, interval, until_caught_up)
-    aggregates.maintain_aggregate(counts, table, settings).awaitTermination()
+    aggregates.maintain_aggregate(counts, table, stream.settings).awaitTermination()
 
 
 @command("validate")

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from argparse import BooleanOptionalAction
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from postflow.functions.instants import to_epoch_ms
+from postflow.reports.authors import AUTHOR_SKETCHES
 from postflow.schemas import BY_HANDLE, BY_TIME, BY_TIME_WITH_ORIGIN, DOCUMENTS, REJECTED_RECORDS, WIDE
 from postflow.sources.feed import LandedFiles, LandedTable
+from postflow.sources.files import DEFAULT_BATCH_BYTES
+from postflow.sources.interfaces import DEFAULT_TOPIC, Log
+from postflow.sources.locations import open_log
 from postflow.streaming import aggregates, views
+from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings
 
 LANDINGS = {"parquet": LandedTable, "files": LandedFiles}
 VIEWS = {
@@ -27,11 +35,32 @@ LAYOUTS = {
     "by-handle": BY_HANDLE,
     "rejected-records": REJECTED_RECORDS,
     "authors": aggregates.AUTHORS,
+    "author-sketches": AUTHOR_SKETCHES,
     "stage-counts": aggregates.STAGE_COUNTS,
     **{name: view.layout for name, view in VIEWS.items()},
 }
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """The options that every streaming command has. A command gets them together, as its parameter ``stream``."""
+
+    log: str
+    checkpoint: str
+    topic: str = DEFAULT_TOPIC
+    interval: float = DEFAULT_INTERVAL_SECONDS
+    until_caught_up: bool = False
+    batch_bytes: int = DEFAULT_BATCH_BYTES
+
+    @property
+    def settings(self) -> StreamSettings:
+        return StreamSettings(self.checkpoint, self.interval, self.until_caught_up)
+
+    def open_log(self, spark: SparkSession) -> Log:
+        """The log that the stream reads or fills."""
+        return open_log(spark, self.log, self.topic, self.batch_bytes)
+
+
 def instant(text: str) -> datetime:
     """``now``, or an ISO 8601 time, which is in UTC unless it names a zone."""
     value = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)

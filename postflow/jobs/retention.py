@@ -14,7 +14,7 @@ from postflow.functions.instants import HOUR_MS, key_before, slot_number
 from postflow.functions.json_values import may_have_member
 from postflow.metrics import count_where, report
 from postflow.operators.joins import broadcast_if_small
-from postflow.operators.keyed import first_per_key, with_keys, without_keys
+from postflow.operators.keyed import first_per_key, id_first, with_keys, without_keys
 from postflow.operators.lineage import materialize_with
 from postflow.operators.parsing import parse
 from postflow.schemas import BOOLEAN, DAY_KEY, LOG_RECORDS, POSITION, ROW_KEY, WIDE, columns, empty_rows
@@ -68,7 +68,7 @@ def archive_days(table: Table, before: date, archive: str) -> None:
     checksum = F.xxhash64(*WIDE.names, *(F.isnull(name) for name in WIDE.names))
     copies = read_archive(old.sparkSession, archive).groupBy(*ROW_KEY)
     archived = copies.agg(F.when(F.count("*") == 1, F.min(checksum)).alias("archived"))
-    compared = old.select(*ROW_KEY, checksum.alias("stored")).join(archived, list(ROW_KEY), "left")
+    compared = old.select(*ROW_KEY, checksum.alias("stored")).join(archived, id_first(ROW_KEY), "left")
     counts = count_where(compared, n_rows=F.lit(True), n_wrong=~F.equal_null("stored", "archived"))
     if counts["n_wrong"]:
         raise ArchiveMismatch(f"{counts['n_wrong']} rows are missing, repeated or different in {archive}")

@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def id_first(key: Sequence[str]) -> list[str]:
+    """The key in the order that sorts fastest: Spark compares whole rows only where the first column ties."""
+    return sorted(key, key=lambda name: name != "id")
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key in the given order, numbered from 1 in the column ``place``."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*id_first(key)).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
@@ -30,9 +35,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` doesn't have. Only the key columns of ``other`` are read."""
-    return rows.join(other.select(*key), list(key), "left_anti").select(*rows.columns)
+    return rows.join(other.select(*key), id_first(key), "left_anti").select(*rows.columns)
 
 
 def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` has. Only the key columns of ``other`` are read."""
-    return rows.join(other.select(*key), list(key), "left_semi").select(*rows.columns)
+    return rows.join(other.select(*key), id_first(key), "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.activity import POST_FIELDS, field, is_document, is_non_reply
 from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import digest
-from postflow.operators.keyed import last_per_key, without_keys
+from postflow.operators.keyed import id_first, last_per_key, without_keys
 from postflow.operators.parsing import parse
 from postflow.operators.rows import named, row_key, storable_posts
 from postflow.operators.spans import merge_adjacent
@@ -35,7 +35,7 @@ def hourly_coverage(records: DataFrame, wide_rows: DataFrame) -> DataFrame:
     is_current = F.equal_null("logged", "stored")
     return (
         last_per_key(deliveries, ROW_KEY, ARRIVAL_ORDER)
-        .join(stored, list(ROW_KEY), "left")
+        .join(stored, id_first(ROW_KEY), "left")
         .groupBy(*HOUR_KEY)
         .agg(
             F.count("*").alias("n_logged"),
@@ -52,7 +52,7 @@ def lossy_hours(records: DataFrame, wide_rows: DataFrame, tolerated_percent: int
     deliveries = posts.select(*named(row_key()), slot_start(field("timestamp_ms"), HOUR_MS).alias("hour_ms"))
     keys = deliveries.groupBy(*ROW_KEY).agg(F.min("hour_ms").alias("hour_ms"))
     return (
-        keys.join(wide_rows.select(*ROW_KEY, F.lit(True).alias("present")), list(ROW_KEY), "left")
+        keys.join(wide_rows.select(*ROW_KEY, F.lit(True).alias("present")), id_first(ROW_KEY), "left")
         .groupBy("hour_ms")
         .agg(F.count("*").alias("n_logged"), F.count_if(F.isnull("present")).alias("n_missing"))
         .where(F.col("n_missing") * 100 > F.col("n_logged") * tolerated_percent)

@@ -24,6 +24,7 @@ from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_wide_rows
 from postflow.schemas import ARRIVAL_ORDER
+from postflow.sources import files
 from postflow.sources.interfaces import Batch, Log, Store
 from postflow.streaming.runner import StreamSettings, start_batches
 
@@ -44,6 +45,11 @@ def recover(
     """
     if lo_ms >= hi_ms:
         raise ValueError(f"the lower bound {lo_ms} must be below the upper bound {hi_ms}")
+    stream = log.stream().select(*ARRIVAL_ORDER, "msg_value")
+    # Under the saved position of another range, the job would skip the log and seem to have succeeded.
+    bounds = f"{lo_ms} to {hi_ms}"
+    if (saved := files.remember(stream.sparkSession, f"{settings.checkpoint}/bounds", bounds)) != bounds:
+        raise ValueError(f"{settings.checkpoint} belongs to the recovery of {saved}")
 
     def write(records: DataFrame, batch: Batch) -> None:
         is_wanted, unfiltered = in_range(lo_ms, hi_ms), Observation()
@@ -61,4 +67,4 @@ def recover(
             if counts["n_posts"]:
                 target.upsert(to_wide_rows(candidates, "msg_value", keep=ARRIVAL_ORDER), batch)
 
-    return start_batches(log.stream().select(*ARRIVAL_ORDER, "msg_value"), write, settings.bounded())
+    return start_batches(stream, write, settings.bounded())

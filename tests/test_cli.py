@@ -151,11 +151,11 @@ def test_every_plan_is_listed(capsys):
         (f"recover {STREAM_LOG} --after 1 --before 2", "required: --target"),
         (f"recover {STREAM_LOG} --target x --after soon --before 2", "invalid epoch_ms value"),
         (f"persist {STREAM_LOG} --interval 0", "invalid seconds value"),
-        ("--config {out}/misspelt.toml plans", "lgo, persist.wide_table"),
+        ("--config {out}/misspelt.toml plans", "key, lgo, persist.wide_table"),
     ],
 )
 def test_a_wrong_command_line_is_refused(run, tmp_path, capsys, line, complaint):
-    (tmp_path / "misspelt.toml").write_text('lgo = "x"\n[persist]\nwide_table = "y"')
+    (tmp_path / "misspelt.toml").write_text('lgo = "x"\nkey = "hour"\n[persist]\nwide_table = "y"')
     with pytest.raises(SystemExit):
         run(line)
     assert complaint in capsys.readouterr().err

@@ -84,6 +84,8 @@ def test_a_stopped_recovery_is_completed_and_counted(odd, odd_log, stores, setti
     await_outage(recover(odd_log, Failing(stores.wide, "upsert", call=2), LO, HI, stores.quarantine, settings))
     recover(odd_log, stores.wide, LO, HI, stores.quarantine, settings).awaitTermination()
     assert_rows(stores.wide.read(), odd.recover_into_store())
+    with pytest.raises(ValueError, match=f"belongs to the recovery of {LO} to {HI}"):
+        recover(odd_log, stores.wide, 0, LO, stores.quarantine, settings)
 
     batches = {figures["batch"]: figures for figures in reported("recover")}.values()
     assert sum(figures["n_records"] for figures in batches) == len(odd.log)

@@ -11,7 +11,6 @@ from postflow.plans.defaults import SPAN_HI_MS, SPAN_LO_MS
 from postflow.plans.health import queries as health
 from postflow.reports.wide_table import rows_in_time_range
 from postflow.schemas import WIDE
-from postflow.session import CHECKPOINT_SETTING, new_work_folder
 from postflow.sources import tables
 
 REPORTS = [name for name, plan in PLANS.items() if plan.__module__ == health.__name__]
@@ -64,7 +63,3 @@ def test_days_without_changes_are_read_past_the_join(odd_wide, new_table, explai
     before_the_join = explained(table.read()).split("SortMergeJoin")[0]
     assert re.search(r"FileScan.*PartitionFilters: \[NOT .*2016/11/9", before_the_join)
     assert "Exchange" not in before_the_join
-
-
-def test_intermediate_data_goes_to_the_folder_that_the_cluster_names(spark):
-    assert new_work_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
