@@ -29,7 +29,7 @@ _ERROR = "error"
 # Random, so that no text can bring the marker with it.
 _END = f"end_{secrets.token_hex(6)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
-# How the text begins that ``from_json`` makes of an object, an array, a number or a boolean.
+# Matches the text that ``from_json`` makes of an object, an array, a number or a boolean.
 _MAYBE_NO_STRING = r'\A(?:[\[{]|(?:[-+.0-9Ee]+|true|false|"-?Infinity")\z)'
 
 
@@ -135,8 +135,7 @@ def read_object(text: Column, members: Iterable[Member]) -> Column:
         for name in parents:
             branch = branch.setdefault(name, {})
         branch.setdefault(last, member.read_as or {})
-    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    return F.from_json(framed, f"`{_VALUES}` array<{_type_of(tree)}>, {_ERROR} string", _STRICT)
+    return F.from_json(_framed(text), f"`{_VALUES}` array<{_type_of(tree)}>, {_ERROR} string", _STRICT)
 
 
 def is_whole_object(parsed: Column, text: Column) -> Column:
@@ -179,7 +178,15 @@ def is_same_json(candidate: Column, valid: Column) -> Column:
 
     Spacing, escapes, member order and the spelling of numbers don't matter.
     """
-    return _normalized(candidate) == _normalized(valid)
+    # Rewriting settles all but member order, and is much cheaper than the variant that sorts the names.
+    rewritten = _rewritten(candidate)
+    one, other = (F.to_json(F.try_parse_json(text)) for text in (rewritten, _rewritten(valid)))
+    return (rewritten == _with_marker(valid)) | (one == other)
+
+
+def has_loose_space(text: Column) -> Column:
+    """Whether valid JSON has white space outside its strings."""
+    return text.rlike(r'\A(?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+\s')
 
 
 def skeleton(text: Column) -> Column:
@@ -194,10 +201,17 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, rf'":(?<=[a-z]":) ?(?:{string}|{number}|{numbers})', r'":$1$2\0$3$1')
 
 
-def _normalized(text: Column) -> Column:
-    """``from_json`` settles how numbers are written and a variant sorts the names. Trailing junk breaks the frame."""
-    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',"{_END}"]}}'))
-    return F.to_json(F.try_parse_json(F.from_json(framed, f"`{_VALUES}` string", _STRICT)[_VALUES]))
+def _with_marker(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+
+
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_VALUES}":'), _with_marker(text), F.lit("}"))
+
+
+def _rewritten(text: Column) -> Column:
+    """The value and the marker in Spark's own spacing, escapes and spelling of numbers."""
+    return F.from_json(_framed(text), f"`{_VALUES}` string", _STRICT)[_VALUES]
 
 
 def _the_object(parsed: Column) -> Column:

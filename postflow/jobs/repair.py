@@ -9,7 +9,7 @@ from postflow.functions.activity import POST_FIELDS, field, post_defect
 from postflow.functions.json_values import may_have_member
 from postflow.jobs.validate import handle_rejects
 from postflow.metrics import report
-from postflow.operators.audit import examine_rows
+from postflow.operators.audit import examine_rows, is_loosely_spaced
 from postflow.operators.joins import broadcast_if_small
 from postflow.operators.keyed import last_per_key, with_keys, without_keys
 from postflow.operators.lineage import materialize_with
@@ -26,12 +26,13 @@ def repair_rows(table: Table, quarantine: Store | None) -> None:
 
     Stored counts are kept. Rows whose text is no post stay as they are and are listed in ``quarantine``.
     Where rebuilt rows meet on a key, the one that had it before wins, else the one from the greatest key.
-    The table is parsed once, and only its damaged rows are shuffled or written.
+    The table is examined in one pass, and only its damaged rows are shuffled or written.
     """
     stored = table.read()
     is_stored_reply = F.array_contains("defects", "reply")
+    is_damaged = (F.size("defects") > 0) | is_loosely_spaced()
     damaged, figures = materialize_with(
-        examine_rows(stored).where(F.size("defects") > 0).select(*ROW_KEY, "raw_tweet", "rebuilt", "defects"),
+        examine_rows(stored).where(is_damaged).select(*ROW_KEY, "raw_tweet", "rebuilt", "defects"),
         n_damaged=F.count("*"),
         n_replies=F.count_if(is_stored_reply),
         n_beyond_repair=F.count_if(F.isnull("rebuilt") & ~is_stored_reply),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import words
 from postflow.metrics import report
-from postflow.operators.joins import broadcast_if_small, lookup
+from postflow.operators.joins import lookup
 from postflow.operators.lineage import materialize, materialize_with
 from postflow.reports.content import current_handle_entries
 from postflow.schemas import DOUBLE, LONG, STRING, columns
@@ -38,12 +38,12 @@ def learn_weights(pairs: DataFrame, categories: DataFrame) -> DataFrame:
     Counts are scaled as if all categories had equally many words before one is added for smoothing. A word
     that a category never uses then weighs 0 and needs no row.
     """
-    counts = materialize(pairs.join(categories, "handle_key").groupBy("word", "category").count())
+    counts = materialize(lookup(pairs, categories, "handle_key").groupBy("word", "category").count())
     totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
     mean_total = totals.agg(F.avg("total")).first()[0] or 0.0
     is_prior = F.col("word") == F.xxhash64(F.lit(_PRIOR_WORD))
     weight = F.when(is_prior, F.log("count")).otherwise(F.log1p(F.col("count") * mean_total / F.col("total")))
-    return counts.join(broadcast_if_small(totals), "category").select("word", "category", weight.alias("weight"))
+    return lookup(counts, totals, "category").select("word", "category", weight.alias("weight"))
 
 
 def best_categories(pairs: DataFrame, weights: DataFrame) -> DataFrame:

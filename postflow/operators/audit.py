@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.activity import WIDE_FIELDS, is_post, is_reply
-from postflow.functions.json_values import is_same_json
+from postflow.functions.json_values import has_loose_space, is_same_json
 from postflow.operators.parsing import parse, with_computed_once
 from postflow.operators.rows import named, wide_columns, with_nested_json
+from postflow.operators.spans import any_of
 from postflow.schemas import COUNT_COLUMNS, ROW_KEY
 
 _TEXT_COLUMNS = ("id_str", "created_at", "tweet_handle", "text")
@@ -36,6 +37,11 @@ def examine_rows(stored: DataFrame) -> DataFrame:
     return with_computed_once(rebuilt, "defects", defects).select(*stored.columns, "rebuilt", "defects")
 
 
+def is_loosely_spaced() -> Column:
+    """Whether an examined row's JSON columns aren't compact. That is no defect, but a repair puts it right."""
+    return any_of([(F.col(name) != F.col(f"rebuilt.{name}")) & has_loose_space(F.col(name)) for name in _JSON_COLUMNS])
+
+
 def _same_json(name: str) -> Column:
     """Equal text settles nearly every row; only the others are compared as parsed JSON."""
     stored, wanted = F.col(name), F.col(f"rebuilt.{name}")

@@ -84,16 +84,14 @@ def _chunks(body: bytes | None) -> Iterator[dict]:
     if not body:
         yield {"reason": "no_body"}
         return
-    content = gzip.GzipFile(fileobj=io.BytesIO(body))
     try:
-        n_bytes = content.seek(0, io.SEEK_END)
+        content, n_bytes = _open_checked(body)
     except EOFError:
         yield {"reason": "cut_short"}
         return
     except (OSError, zlib.error):
         yield {"reason": "corrupt" if body.startswith(b"\x1f\x8b") else "not_gzip"}
         return
-    content.seek(0)
     # Universal newlines split at CRLF, LF and a lone CR, and at nothing else.
     text = io.TextIOWrapper(content, encoding="utf-8", errors="replace", newline=None)
     first_line = 0
@@ -102,3 +100,14 @@ def _chunks(body: bytes | None) -> Iterator[dict]:
         first_line += len(lines)
     if first_line == 0:
         yield {"n_bytes": n_bytes, "first_line": 0, "lines": []}
+
+
+def _open_checked(body: bytes) -> tuple[io.BufferedIOBase, int]:
+    """A gzip file's content and its length, once all of it has proved sound. Only a large file is inflated twice."""
+    content = gzip.GzipFile(fileobj=io.BytesIO(body))
+    head = content.read(CHUNK_BYTES)
+    if len(head) < CHUNK_BYTES:
+        return io.BytesIO(head), len(head)
+    n_bytes = content.seek(0, io.SEEK_END)
+    content.seek(0)
+    return content, n_bytes

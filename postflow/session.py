@@ -20,8 +20,6 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loops and streams write many checkpoints; Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Posts all differ, so looking for repeated values in a cached batch only costs time.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A micro-batch runs more distinct queries than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression costs a noticeable part of a micro-batch.

@@ -60,12 +60,14 @@ def start_batches(
     """Call ``write`` for each micro-batch. After a failure it is called again with the same ``Batch``."""
     # The query's id lasts as long as its checkpoint, but it is known only once the query runs.
     stream_id: Future[str] = Future()
-    query = (
-        settings.writer(stream)
-        .outputMode(output_mode)
-        .foreachBatch(lambda rows, number: write(rows, Batch(stream_id.result(), number)))
-        .start()
-    )
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        # Posts all differ, so looking for repeated values in a cached batch only costs time. The setting is made
+        # in the stream's own copy of the session.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        write(rows, Batch(stream_id.result(), number))
+
+    query = settings.writer(stream).outputMode(output_mode).foreachBatch(write_batch).start()
     stream_id.set_result(str(query.id))
     return query
 

@@ -28,7 +28,8 @@ from postflow.schemas import (
 from postflow.sources.dataset import Dataset
 from postflow.sources.log import FileLog
 from postflow.streaming.persist import Stores, persist
-from tests.brute_force import first_documents, last_posts
+from tests import odd_data
+from tests.brute_force import LO, Line, first_documents, last_posts
 from tests.compare import assert_rows
 from tests.staging import Failing, Outage
 
@@ -101,6 +102,15 @@ def test_repairing_twice_equals_repairing_once(odd, odd_wide, new_table):
     assert_rows(quarantine.read().select(*ROW_KEY), beyond_repair)
 
 
+def test_a_repair_compacts_json_but_rewrites_nothing_for_its_escapes(spark, new_table):
+    users = {1: '{"id": 1,"screen_name":"é é"}', 2: '{"id":1,"screen_name":"\\u00e9 é"}'}
+    rows = [Line(odd_data.post(post_id, LO, handle="é é")).wide for post_id in users]
+    table = new_table(WIDE)
+    table.upsert(spark.createDataFrame([(*row[:12], users[row[4]], row[13]) for row in rows], WIDE.schema))
+    repair.repair_rows(table, None)
+    assert dict(table.read().select("id", "user").collect()) == users | {1: '{"id":1,"screen_name":"é é"}'}
+
+
 def test_refreshing_counts_leaves_the_other_columns_alone(odd, data, odd_wide):
     for _ in range(2):
         repair.refresh_engagement(data.read("topic_log"), odd_wide)

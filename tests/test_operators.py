@@ -114,6 +114,9 @@ def test_a_repeated_lookup_shuffles_only_the_entries(spark, no_broadcast, capsys
 def test_a_large_replay_file_leaves_in_numbered_chunks(spark):
     lines = [f"{number:0999d}" for number in range(3 * unpack.CHUNK_BYTES // 1000)]
     body = gzip.compress("\r\n".join(lines).encode())
-    chunks = unpack.unpack_files(spark.createDataFrame([(1, None, instant(LO), body)], REPLAY_FILES))
-    assert chunks.count() >= 3
+    # The second file is the first one cut short, for the test.
+    replays = spark.createDataFrame([(1, None, instant(LO), body), (2, None, instant(LO), body[:-1])], REPLAY_FILES)
+    chunks = unpack.unpack_files(replays)
+    assert chunks.where(F.col("n_bytes") == 1001 * len(lines) - 2).count() >= 3
+    assert_rows(unpack.unusable_files(chunks), [(2, "cut_short")])
     assert unpack.file_lines(chunks).where("line_number = bigint(line)").count() == len(lines)
