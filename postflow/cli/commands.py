@@ -16,6 +16,7 @@ from postflow.jobs import backfill, export, retention, sketches
 from postflow.jobs.migrate import migrate_by_handle, migrate_by_time
 from postflow.jobs.repair import refresh_engagement, repair_rows
 from postflow.jobs.validate import validate_log
+from postflow.models import automation, categories, topics
 from postflow.operators.runs import LIVE, mode_of
 from postflow.plans.catalog import PLANS
 from postflow.reports.authors import AUTHOR_SKETCHES
@@ -287,6 +288,24 @@ def run_compact_table(spark: SparkSession, target: str, layout: str) -> None:
     print(*table.superseded_folders(), sep="\n")
 
 
+@command("score-authors")
+def run_score_authors(spark: SparkSession, model: str, log: str, target: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Write as Parquet how likely each author in the log is automated, by the model of flag_automated_accounts."""
+    automation.score_with_saved_model(read_records(spark, log, topic), model).write.parquet(target)
+
+
+@command("suggest-categories")
+def run_suggest_categories(spark: SparkSession, model: str, wide: str, target: str) -> None:
+    """Write as Parquet a category for each stored handle, by the model of suggest_handle_category."""
+    categories.suggest_with_saved_model(read_rows(spark, wide, WIDE), model).write.parquet(target)
+
+
+@command("assign-topics")
+def run_assign_topics(spark: SparkSession, model: str, wide: str, target: str) -> None:
+    """Write as Parquet the topic of each stored post, by the model of discover_post_topics."""
+    topics.topics_of_posts(read_rows(spark, wide, WIDE), model).write.parquet(target)
+
+
 @command("plans")
 def list_plans() -> None:
     """List the plans: ready-made runs of every job and report over a folder of exported tables."""

@@ -105,6 +105,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "key": {"choices": ("time", "handle"), "help": "what the new table is keyed by"},
     "kind": {"choices": VIEWS, "help": "which view to maintain"},
     "layout": {"choices": LAYOUTS, "help": "what kind of table it is"},
+    "model": {"help": "the folder that a plan was given as its model_path"},
     "plan": {"help": "one of the names that the command plans lists"},
     "data": {"help": "a folder with the exported tables, each named TABLE.parquet"},
     "parameters": {"nargs": "+", "metavar": "NAME=VALUE", "help": "values for the plan's parameters"},

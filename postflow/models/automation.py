@@ -64,6 +64,11 @@ def score_authors(authors: DataFrame, model: LogisticRegressionModel) -> DataFra
     return authors.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 6))
 
 
+def score_with_saved_model(records: DataFrame, model_path: str) -> DataFrame:
+    """The ``n_posts`` and ``score`` of each author in a log, without learning anything new."""
+    return score_authors(author_features(records), LogisticRegressionModel.load(model_path)).drop("traits")
+
+
 def flag_automated(records: DataFrame, account_labels: DataFrame, model_path: str) -> DataFrame:
     """Fit a logistic regression, save it, report its quality and score every author in the log.
 

@@ -108,8 +108,9 @@ def fit_topics(texts: DataFrame, vocabulary: list[str], max_topics: int, passes:
     return TopicModel(vocabulary, _merge_alike(counts))
 
 
-def topics_of_posts(wide_rows: DataFrame, model: TopicModel) -> DataFrame:
-    """The key of each wide row with its ``topic`` and ``confidence``, under a model fitted now or loaded."""
+def topics_of_posts(wide_rows: DataFrame, model_path: str) -> DataFrame:
+    """The key of each wide row with its ``topic`` and ``confidence`` under a saved model."""
+    model = TopicModel.load(wide_rows.sparkSession, model_path)
     return assign_topics(wide_rows.select(*ROW_KEY, words("text").alias("words")), model).drop("words")
 
 

@@ -139,6 +139,21 @@ def test_a_plan_takes_parameters(spark, run, tmp_path, odd):
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(in_1970) > 0
 
 
+@pytest.mark.parametrize(
+    ("plan", "command", "column"),
+    [
+        ("flag_automated_accounts", f"score-authors {READ_LOG}", "score"),
+        ("suggest_handle_category", "suggest-categories --wide {data}/stored_posts.parquet", "suggested"),
+        ("discover_post_topics", "assign-topics --wide {data}/stored_posts.parquet", "topic"),
+    ],
+)
+def test_a_model_from_one_dataset_is_applied_to_another(spark, run, tmp_path, sample_dirs, plan, command, column):
+    run(f"run --plan {plan} --data {sample_dirs}/sf0.01 --parameters model_path={{out}}/model")
+    run(command.format(data=sample_dirs / "sf0.001") + " --model {out}/model --target {out}/scored")
+    scored = spark.read.parquet(f"{tmp_path}/scored")
+    assert scored.dropna(subset=column).count() > scored.count() / 2
+
+
 def test_every_plan_is_listed(capsys):
     main(["plans"])
     assert [line.split("(")[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(PLANS)

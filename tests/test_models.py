@@ -7,7 +7,6 @@ from datetime import timedelta
 from statistics import mean, median
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from postflow.models import automation, categories, topics, volume
@@ -46,8 +45,7 @@ def test_automated_accounts_rank_above_the_others(spark, tmp_path, large_dir, re
     assert area >= 0.75
     assert reported("automation_model")[0]["area_under_roc"] == pytest.approx(area, abs=0.01)
 
-    saved = LogisticRegressionModel.load(str(tmp_path / "model"))
-    again = automation.score_authors(automation.author_features(Dataset(spark, large_dir).read("topic_log")), saved)
+    again = automation.score_with_saved_model(Dataset(spark, large_dir).read("topic_log"), str(tmp_path / "model"))
     assert dict(again.select("user_id", "score").collect()) == pytest.approx({row.user_id: row.score for row in rows})
 
 
@@ -118,8 +116,7 @@ def test_topics_recover_the_filter_rules_that_they_never_saw(spark, tmp_path, la
     assert sum(row.n_posts for row in summary) == len(large.posts)
     assert all(len(row.top_words.split()) == topics.WORDS_PER_TOPIC for row in summary if row.topic is not None)
 
-    saved = topics.TopicModel.load(spark, str(tmp_path / "model"))
-    assigned = topics.topics_of_posts(Dataset(spark, large_dir).read("stored_posts"), saved)
+    assigned = topics.topics_of_posts(Dataset(spark, large_dir).read("stored_posts"), str(tmp_path / "model"))
     topic_of = dict(assigned.select("id", "topic").collect())
     tagged = [(post.id, strings(post.json, "matching_rules", "tag")) for post in large.posts]
     pairs = [(topic_of[post_id], min(tags)) for post_id, tags in tagged if len(tags) == 1]
