@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.cli.options import LANDINGS, LAYOUTS, VIEWS, StreamOptions, instant
+from postflow.cli.options import LANDINGS, VIEWS, StreamOptions, instant
 from postflow.jobs import backfill, export, retention, sketches
 from postflow.jobs.migrate import migrate_by_handle, migrate_by_time
 from postflow.jobs.repair import refresh_engagement, repair_rows
@@ -37,6 +37,7 @@ from postflow.schemas import (
 from postflow.sources.feed import LandedTable
 from postflow.sources.interfaces import DEFAULT_TOPIC, Store
 from postflow.sources.locations import open_log, open_parquet_table, open_store, open_table, read_records, read_rows
+from postflow.sources.tables import ParquetTable
 from postflow.streaming import aggregates, cutover, repeats, routing, views
 from postflow.streaming.ingest import ingest
 from postflow.streaming.persist import Stores, persist, resume_after_stop
@@ -281,9 +282,9 @@ def run_compact_log(spark: SparkSession, log: str, target: str, topic: str = DEF
 
 
 @command("compact-table")
-def run_compact_table(spark: SparkSession, target: str, layout: str) -> None:
+def run_compact_table(spark: SparkSession, target: str) -> None:
     """Fold the changes of a table in a folder into its partitions, and print the folders no longer needed."""
-    table = open_parquet_table(spark, target, LAYOUTS[layout])
+    table = ParquetTable(spark, target)
     table.compact()
     print(*table.superseded_folders(), sep="\n")
 

@@ -10,13 +10,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from postflow.functions.instants import to_epoch_ms
-from postflow.reports.authors import AUTHOR_SKETCHES
-from postflow.schemas import BY_HANDLE, BY_TIME, BY_TIME_WITH_ORIGIN, DOCUMENTS, REJECTED_RECORDS, WIDE
 from postflow.sources.feed import LandedFiles, LandedTable
 from postflow.sources.files import DEFAULT_BATCH_BYTES
 from postflow.sources.interfaces import DEFAULT_TOPIC, Log
 from postflow.sources.locations import open_log
-from postflow.streaming import aggregates, views
+from postflow.streaming import views
 from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings
 
 LANDINGS = {"parquet": LandedTable, "files": LandedFiles}
@@ -27,18 +25,6 @@ VIEWS = {
     "early-reposts": views.EarlyReposts,
     "replies-to-stored": views.RepliesToStored,
 }
-LAYOUTS = {
-    "docs": DOCUMENTS,
-    "wide": WIDE,
-    "by-time": BY_TIME,
-    "by-time-with-origin": BY_TIME_WITH_ORIGIN,
-    "by-handle": BY_HANDLE,
-    "rejected-records": REJECTED_RECORDS,
-    "authors": aggregates.AUTHORS,
-    "author-sketches": AUTHOR_SKETCHES,
-    "stage-counts": aggregates.STAGE_COUNTS,
-    **{name: view.layout for name, view in VIEWS.items()},
-}
 
 
 @dataclass(frozen=True)
@@ -104,7 +90,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "before_day": {"type": date.fromisoformat, "help": "the first day not to take"},
     "key": {"choices": ("time", "handle"), "help": "what the new table is keyed by"},
     "kind": {"choices": VIEWS, "help": "which view to maintain"},
-    "layout": {"choices": LAYOUTS, "help": "what kind of table it is"},
     "model": {"help": "the folder that a plan was given as its model_path"},
     "plan": {"help": "one of the names that the command plans lists"},
     "data": {"help": "a folder with the exported tables, each named TABLE.parquet"},

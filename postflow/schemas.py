@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -46,6 +47,16 @@ class Layout:
     def names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def to_json(self) -> str:
+        """The layout as text, for a table to keep beside its rows."""
+        return json.dumps({"schema": self.schema.jsonValue(), "key": self.key, "partition_by": dict(self.partition_by)})
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        """The inverse of ``to_json``."""
+        saved = json.loads(text)
+        return cls(T.StructType.fromJson(saved["schema"]), tuple(saved["key"]), saved["partition_by"])
+
 
 POSITION = ("log_partition", "log_offset")
 ARRIVAL_ORDER = ("logged_at", *POSITION)

@@ -69,15 +69,16 @@ class ParquetTable:
     """A ``Table`` in a folder. Jobs may write and compact it at the same time; writes count in commit order.
 
     ``seed`` is existing Parquet data that a new table starts as. It is neither copied nor changed, and
-    the table remembers it.
+    the table remembers it. It also remembers the ``layout`` of its first write and refuses any other;
+    without a layout, the remembered one is used.
     """
 
     SUBFOLDERS = ("snapshots", "changes")
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, seed: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, seed: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.layout = layout
+        self.layout = self._checked_layout(layout)
         self._seed = files.remember(spark, f"{self.path}/_seed", seed)
         self._snapshots, self._changes = (f"{self.path}/{name}" for name in self.SUBFOLDERS)
 
@@ -159,6 +160,18 @@ class ParquetTable:
         change_sets = [self._folder(change_set) for change_set in self._change_sets() if newest.settles(change_set)]
         return change_sets + [folder for folders in self._partition_folders(versions) for folder in folders[:-1]]
 
+    def _checked_layout(self, wanted: Layout | None) -> Layout:
+        text = files.remember(self.spark, f"{self.path}/_layout", None)
+        layout = Layout.from_json(text) if text else wanted
+        if layout is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if wanted not in (None, layout):
+            raise ValueError(f"{self.path} holds another kind of table, keyed by {', '.join(layout.key)}")
+        return layout
+
+    def _remember_layout(self) -> None:
+        files.remember(self.spark, f"{self.path}/_layout", self.layout.to_json())
+
     def _versions(self) -> list[_Version]:
         names = files.child_names(self.spark, self._snapshots)
         return sorted(_Version(*map(int, name.removeprefix("version=").split("-"))) for name in names)
@@ -230,6 +243,7 @@ class ParquetTable:
             # The place is chosen only now, or a slow write could land behind what a compaction has settled.
             newest, compacted = self._newest_numbers()
             if not (change_set and compacted < change_set.number == newest):
+                self._remember_layout()
                 number = files.claim_number(self.spark, f"{self.path}/_claims", max(newest, compacted) + 1)
                 change_set = _ChangeSet(number, action, kind, batch.stream_id)
             files.commit(self.spark, draft, self._batch_folder(change_set, batch))
@@ -244,4 +258,5 @@ class ParquetTable:
         partition_by = list(self.layout.partition_by)
         order = dict.fromkeys([*partition_by, *self.layout.key])
         laid_out = with_partition_columns(rows, self.layout).sortWithinPartitions(*order)
+        self._remember_layout()
         files.publish(self.spark, laid_out.write.partitionBy(partition_by), self._folder(version))

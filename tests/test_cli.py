@@ -112,14 +112,14 @@ def test_upkeep_commands_run_one_after_another(spark, run, tmp_path, capsys):
         f"fill-log --source {{data}}/replay_files.parquet {log} {LENIENT}/files",
         f"repair {WIDE_COPY} {LENIENT}/rows",
         f"recover-downtime --job-runs {{data}}/job_runs.parquet {log} {WIDE_COPY} {LENIENT}/records",
-        "compact-table --target {out}/wide --layout wide",
+        "compact-table --target {out}/wide",
         f"recover-lost {log} {WIDE_COPY}",
         f"rebuild-wide {DOCS_COPY} {WIDE_COPY} {LENIENT}/documents",
-        "compact-table --target {out}/wide --layout wide",
+        "compact-table --target {out}/wide",
         f"rebuild-docs {DOCS_COPY} {WIDE_COPY} {LENIENT}/rows",
         f"refresh-counts {log} {WIDE_COPY}",
         f"apply-deletes {log} {DOCS_COPY} {WIDE_COPY}",
-        "compact-table --target {out}/wide --layout wide",
+        "compact-table --target {out}/wide",
         f"export-docs {DOCS_COPY} --target {{out}}/export {LENIENT}/documents",
     ):
         run(line)

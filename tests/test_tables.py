@@ -76,6 +76,15 @@ def test_a_table_behaves_like_a_dictionary(spark, tmp_path, layout):
         assert_rows(table.read(), [(*key, note) for key, note in model.items()])
 
 
+def test_a_table_knows_its_layout_and_refuses_another(spark, table):
+    with pytest.raises(FileNotFoundError):
+        ParquetTable(spark, table.path)
+    table.insert(notes(spark, (1, 1, "one")))
+    assert_rows(ParquetTable(spark, table.path).read(), [(1, 1, "one")])
+    with pytest.raises(ValueError, match="another kind of table"):
+        ParquetTable(spark, table.path, LAYOUTS["flat"])
+
+
 def test_arrival_decides_between_the_batches_of_a_stream(spark, table):
     table.upsert(arriving(spark, (1, 1, "late", 9), (1, 2, "early", 1)), Batch("overwriting", 0))
     table.upsert(arriving(spark, (1, 1, "early", 1), (1, 2, "late", 9), (1, 2, "middle", 5)), Batch("overwriting", 1))
