@@ -80,6 +80,21 @@ def test_a_consumer_that_starts_now_skips_the_backlog(run, tmp_path):
     assert not (tmp_path / "docs").exists()
 
 
+def test_a_consumer_can_take_over_by_the_run_history(spark, run, tmp_path, odd):
+    run(f"persist {STREAM_LOG} --docs {{out}}/docs --job-runs {{data}}/job_runs.parquet {LENIENT} --until-caught-up")
+    backlog = [(row[1],) for row in odd.persist_resume_after_stop() if row[0] == "docs"]
+    assert_rows(read_rows(spark, f"{tmp_path}/docs", DOCUMENTS).select("_id"), backlog)
+
+
+def test_repeats_are_dropped_from_the_live_feed_only(spark, run, tmp_path, odd):
+    line = "ingest --source {data}/feed_lines.parquet --log {out}/log --checkpoint {out}/checkpoint --drop-repeats"
+    with pytest.raises(ValueError, match="live feed"):
+        run(f"{line} --mode replay")
+    run(f"{line} --until-caught-up")
+    passed = [row[2:] for row in odd.stream_drop_backfill_repeats()]
+    assert_rows(read_records(spark, f"{tmp_path}/log").select("msg_value"), passed)
+
+
 @pytest.mark.parametrize("command", FILLING)
 def test_a_command_fills_its_target(spark, run, tmp_path, odd, command):
     options, layout, expected = FILLING[command]
