@@ -35,10 +35,14 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """Mini-batch Adam on the log loss summed over the rows, with a penalty on the squares of all parameters."""
+    """Mini-batch Adam on the log loss summed over the rows, with a penalty on the squares of all parameters.
+
+    Each step hides the share ``dropout`` of the entries, so that a feature learns to decide without its usual company.
+    """
 
     n_factors: int = 4
-    n_steps: int = 600
+    n_steps: int = 400
+    dropout: float = 0.5
     batch_size: int = 256
     learning_rate: float = 0.05
     weight_penalty: float = 0.02
@@ -83,7 +87,9 @@ def fit(data: SparseRows, labels: np.ndarray, n_features: int, training: Trainin
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, training.n_steps + 1 if data.n_rows else 0):
         chosen = random.choice(data.n_rows, min(training.batch_size, data.n_rows), replace=False)
-        slopes = machine.slopes(data.take(chosen), labels[chosen])
+        n_rows, *entries = data.take(chosen)
+        shown = random.random(len(entries[0])) >= training.dropout
+        slopes = machine.slopes(SparseRows(n_rows, *(column[shown] for column in entries)), labels[chosen])
         rate = training.learning_rate * (1 - step / training.n_steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, slope, penalty, mean, square in zip(parameters, slopes, penalties, means, squares):
             slope = slope + penalty / data.n_rows * values
