@@ -39,7 +39,8 @@ def map_texts(
                 kept = [column if owners is None else column.take(owners) for column in part.drop_columns("text")]
                 yield pa.record_batch([*kept, *map(pa.array, columns, added_types)], schema=arrow_schema)
 
-    return rows.withColumn("text", text_or_empty()).mapInArrow(examine_batches, schema)
+    plain_names = [name if name == "text" else f"column_{i}" for i, name in enumerate(rows.columns)]
+    return rows.toDF(*plain_names).withColumn("text", text_or_empty()).mapInArrow(examine_batches, schema)
 
 
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:

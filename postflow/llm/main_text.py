@@ -135,14 +135,14 @@ def _with_siblings(
     enough, ancestor = _SIBLING_SHARE * scores[best], best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    best = ancestor or best
-    while best.parent and n_chars[best.parent] == n_chars[best]:
-        best = best.parent
+    wrapped = [ancestor or best]
+    while (parent := wrapped[-1].parent) and n_chars[parent] == n_chars[wrapped[0]]:
+        wrapped.append(parent)
     peaks = Counter(scores)
     for element in reversed(density):
         peaks[element.parent] = max(peaks[element.parent], peaks[element])
-    siblings = (element for element in density if element.parent is best.parent)
-    return {best} | {
+    siblings = (element for element in density if element.parent is parent)
+    return set(wrapped) | {
         sibling
         for sibling in siblings
         if peaks[sibling] >= enough or sibling.tag in PARAGRAPHS and density[sibling] < _PROSE_LINK_DENSITY

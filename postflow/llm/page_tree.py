@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -17,9 +17,7 @@ _BLOCKS = PARAGRAPHS | frozenset(
     "main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSHOWN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # An item's start tag ends an open item of these tags, unless one of those containers has begun inside it.
 _IMPLIED_ENDS = {
@@ -30,6 +28,21 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+
+# Once begun, each kind of markup matches, if need be up to the end of the page. So no part is read twice.
+_MARKUP = re.compile(
+    r"""
+    <!(?=--).*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?
+    | (?P<text>.[^<]*+)
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Python refuses to convert thousands of digits, and eight significant ones already exceed every code point.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,53 +67,57 @@ class Block(NamedTuple):
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, each after its parent and starting with a root, and the shown blocks, both in page order."""
-    parser = _PageParser()
-    parser.feed(html)
-    parser.close()
-    return parser.elements, parser.blocks
-
-
-class _PageParser(HTMLParser):
+    tree = _TreeBuilder()
+    for match in _MARKUP.finditer(_OVERLONG_REFERENCE.sub(r"&#\1", html)):
+        if match["text"]:
+            tree.add_text(unescape(match["text"]))
+        elif match["closing"]:
+            tree.end(match["tag"].lower())
+        elif match["tag"]:
+            tree.start(match["tag"].lower(), match["attributes"])
+    return tree.elements, tree.blocks
+
+
+class _TreeBuilder:
     """Open elements are also stacked by tag, so no tag costs a walk up the tree, however deep that is."""
 
     def __init__(self) -> None:
-        super().__init__()
         root = Element("")
         root.block = root
         self.elements, self.blocks = [root], []
         self._current, self._in_block = root, False
         self._open: dict[str, list[Element]] = defaultdict(list)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._in_block = False
             self._end_implied(tag)
         elif tag == "br":
-            self.handle_data(" ")
-        if tag in _VOID:
+            self.add_text(" ")
+        if tag in _VOID or tag in _UNSHOWN and attributes.endswith("/"):
             return
-        parent, values = self._current, {name: value or "" for name, value in attrs}
+        parent = self._current
         element = Element(tag, parent, depth=parent.depth + 1, shown=parent.shown and tag not in _UNSHOWN)
         element.block = element if tag in _BLOCKS else parent.block
-        if values:
+        if values := {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}:
             element.names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
             element.shown &= "hidden" not in values and not _HIDING_STYLE.search(values.get("style", ""))
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._in_block = False
         if self._open[tag]:
             self._close(self._open[tag][-1])
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if self._current.shown:
             if not self._in_block:
                 self.blocks.append(Block(self._current.block, []))
                 self._in_block = True
-            self.blocks[-1].strings.append((data, self._current))
+            self.blocks[-1].strings.append((text, self._current))
 
     def _end_implied(self, tag: str) -> None:
         if self._current.block.tag == "p" and self._current.shown == self._current.block.shown:
