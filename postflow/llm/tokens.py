@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,7 +19,8 @@ from postflow.llm.batches import Findings, map_texts
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 12 * 2**20
 _REMEMBERED_WORDS = 2**20
-_STRINGS_AT_ONCE = 512
+_WORDS_AT_ONCE = 256
+_SEPARATOR = "\x01"
 _SPACING_PROBE = " Two  words,\tit's\n\n42 é.\r\nx "
 
 
@@ -44,22 +46,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     # A worker process keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
     coder = SimpleNamespace(tokenizer=tokenizer, words=pa.array([], pa.string()), ids=pa.array([], _IDS))
     shared = docs.sparkSession.sparkContext.broadcast(coder)
-    return map_texts(
-        docs.select("doc_id", "text"),
-        lambda texts: _pieces(encode(shared.value, texts), max_length, end_id),
-        "piece int, start bigint, length bigint, ids binary",
-        _SLICE_BYTES,
-    )
+
+    def examine(texts: pa.Array) -> Findings:
+        # A task has one core, on which the tokenizer's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return _pieces(encode(shared.value, texts), max_length, end_id)
+
+    added = "piece int, start bigint, length bigint, ids binary"
+    return map_texts(docs.select("doc_id", "text"), examine, added, _SLICE_BYTES)
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer drops white space, so that a text's ids are those of its words in a row."""
-    whole, *words = _encoded(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
+    whole, *words = _one_by_one(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
     return whole == list(chain.from_iterable(words))
 
 
 def _encode_whole(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
-    return _encoded(coder.tokenizer, texts.to_pylist())
+    return _one_by_one(coder.tokenizer, texts.to_pylist())
 
 
 def _encode_by_word(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
@@ -67,16 +71,32 @@ def _encode_by_word(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
     split = pc.ascii_split_whitespace(texts)
     n_known = len(coder.words)
     words = pa.concat_arrays([coder.words, split.flatten()]).dictionary_encode()
-    ids = pa.concat_arrays([coder.ids, _encoded(coder.tokenizer, words.dictionary[n_known:].to_pylist())])
+    new_words = words.dictionary[n_known:].to_numpy(zero_copy_only=False)
+    ids = pa.concat_arrays([coder.ids, *_many_at_once(coder.tokenizer, new_words)])
     coder.words, coder.ids = words.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
     by_word = ids.take(words.indices[n_known:])
     return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
-def _encoded(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
-    chunks = (strings[at : at + _STRINGS_AT_ONCE] for at in range(0, len(strings), _STRINGS_AT_ONCE))
-    encodings = (tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
-    return pa.chunked_array([pa.array([one.ids for one in some], _IDS) for some in encodings], _IDS).combine_chunks()
+def _many_at_once(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[pa.ListArray]:
+    """A call costs more than a word does, so words are joined by a separator and their ids are split at its id."""
+    separator = _ids(tokenizer, _SEPARATOR)
+    for at in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[at : at + _WORDS_AT_ONCE]
+        ids = _ids(tokenizer, f" {_SEPARATOR} ".join(["", *some, ""]))
+        cuts = np.flatnonzero(ids == separator) if len(separator) == 1 else ()
+        if len(cuts) == len(some) + 1:
+            yield pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
+        else:
+            yield _one_by_one(tokenizer, some)
+
+
+def _one_by_one(tokenizer: Tokenizer, strings: Sequence[str]) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, string) for string in strings], _IDS)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
 def _pieces(encoded: pa.ListArray, max_length: int, end_id: int) -> Findings:
