@@ -13,7 +13,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, widened, with_clashing_columns
 from tests.llm.plain import close_pairs, components, fingerprint, first_of_each, simhash_classes
 
-ORIGINAL = prose("original", 900)
+ORIGINAL = prose("original", 6000)
 ROWS = [
     *ODD_ROWS,
     *((i, edited(ORIGINAL, *range(0, 10 * i, 10))) for i in range(40)),
