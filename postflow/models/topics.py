@@ -1,31 +1,26 @@
 """Group stored posts into topics without labels, to suggest new filter rules for the feed.
 
 A post is too short to mix topics, so the model is a mixture of unigrams, with one topic per post (Nigam et
-al., 2000); k-means over such sparse vectors does little better than chance. It is fitted by expectation
-maximization: tasks weigh their own posts with NumPy and Spark sums their word counts. Only the model, at most
-``MAX_WORDS`` rows, is ever collected.
+al., 2000); k-means over such sparse vectors does little better than chance. The model is a table with a row for each
+``word`` and its ``counts`` by topic, however many words there are. It is fitted by expectation maximization, each
+pass a join and two aggregations. Only figures per topic are collected.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import words
-from postflow.operators.lineage import cached, materialize_with
-from postflow.schemas import DOUBLE, INT, LONG, ROW_KEY, columns
+from postflow.operators.joins import fits_broadcast, lookup, repeated_lookup
+from postflow.operators.keyed import top_per_key
+from postflow.operators.lineage import materialize_with
+from postflow.schemas import ROW_KEY
 
 DEFAULT_MAX_TOPICS = 12
-MAX_WORDS = 20_000
 MIN_TEXTS_PER_WORD = 3
 MAX_SHARE_OF_TEXTS = 0.2
 WORDS_PER_TOPIC = 10
@@ -36,154 +31,125 @@ _FIRST_SHARPNESS = 0.4
 _SAME_TOPIC_CORRELATION = 0.3
 _SAVED_MODEL = "word string, counts array<double>"
 
-# Executors then need only PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-@dataclass(frozen=True)
 class TopicModel:
-    """The vocabulary, and how often each topic uses each word as a words-by-topics matrix."""
+    """A saved table of ``word`` and ``counts``, with its number of words and each topic's total count."""
 
-    vocabulary: list[str]
-    counts: np.ndarray
+    def __init__(self, table: DataFrame, n_topics: int) -> None:
+        self.topics = range(n_topics)
+        totals = F.array(*(F.zeroifnull(F.sum(_count(topic))) for topic in self.topics))
+        self.table, figures = materialize_with(table, n_words=F.count("*"), totals=totals)
+        self.n_words, self.totals = figures["n_words"], figures["totals"]
 
-    def typical_words(self, topic: int) -> list[str]:
-        """The words that do most to set a topic apart: frequent in it, and more so than overall."""
-        inside = np.exp(_log_shares(self.counts)[:, topic])
-        overall = np.exp(_log_shares(self.counts.sum(axis=1)))
-        ranking = np.argsort(-inside * np.log(inside / overall), kind="stable")
-        return [self.vocabulary[index] for index in ranking[:WORDS_PER_TOPIC]]
+    def share(self, topic: int) -> Column:
+        """A word's smoothed share of a topic."""
+        return (_count(topic) + _SMOOTHING) / (self.totals[topic] + _SMOOTHING * max(self.n_words, 1))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, one row per word."""
-        table = pa.table({"word": self.vocabulary, "counts": self.counts.tolist()})
-        spark.createDataFrame(table, _SAVED_MODEL).write.parquet(path)
+    def log_shares(self, sharpness: float = 1.0) -> DataFrame:
+        """Each ``word`` with one column per topic, named by its number."""
+        return self.table.select("word", *((F.log(self.share(t)) * sharpness).alias(str(t)) for t in self.topics))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TopicModel:
-        """Read a saved model."""
-        table = spark.read.schema(_SAVED_MODEL).parquet(path).toArrow()
-        counts = np.array(table["counts"].to_pylist()) if len(table) else np.zeros((0, 1))
-        return cls(table["word"].to_pylist(), counts)
+    def typical_words(self) -> DataFrame:
+        """For each ``topic``, the ``typical`` words that do most to set it apart: frequent in it, and more than overall."""
+        overall = (sum(map(_count, self.topics)) + _SMOOTHING) / (sum(self.totals) + _SMOOTHING * max(self.n_words, 1))
+        weights = F.array(*(self.share(topic) * F.log(self.share(topic) / overall) for topic in self.topics))
+        weighted = self.table.select("word", F.posexplode(weights).alias("topic", "weight"))
+        best = top_per_key(weighted, ["topic"], [F.desc("weight"), "word"], WORDS_PER_TOPIC)
+        return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("typical"))
 
 
 def discover_topics(wide_rows: DataFrame, model_path: str, max_topics: int = DEFAULT_MAX_TOPICS) -> DataFrame:
     """Fit and save a model, and give each topic's posts, its typical words and a filter rule made of those.
 
-    Posts with the same words count once in learning, so a viral post doesn't buy a topic of its own. Posts
-    without a word of the vocabulary are counted in a row whose ``topic`` is null.
+    Posts with the same words count once in learning, so a viral post doesn't buy a topic of its own. Posts whose
+    words are all too rare or too common to tell topics apart are counted in a row whose ``topic`` is null.
     """
     texts = wide_rows.groupBy(F.concat_ws(" ", F.sort_array(words("text"))).alias("text")).count()
-    texts = texts.select(F.split("text", " ").alias("words"), F.col("count").alias("n_posts"))
-    texts, figures = materialize_with(texts, n=F.count("*"))
-    model = fit_topics(texts, _vocabulary(texts, figures["n"]), max_topics)
-    model.save(wide_rows.sparkSession, model_path)
-    sizes = assign_topics(texts, model).groupBy("topic")
-    described = [model.typical_words(topic) for topic in range(model.counts.shape[1])]
-    typical = F.get(F.lit(described).cast("array<array<string>>"), "topic")
-    return sizes.agg(
+    numbered = texts.select(F.monotonically_increasing_id().alias("text_id"), F.col("count").alias("n_posts"), "text")
+    texts, figures = materialize_with(numbered, n=F.count("*"))
+    uses = texts.select("text_id", "n_posts", F.explode(F.split("text", " ")).alias("word"))
+    model = fit_topics(uses.drop("n_posts"), figures["n"], max_topics)
+    model.table.write.parquet(model_path)
+    sizes = assign_topics(uses, model).groupBy("topic").agg(
         F.sum("n_posts").alias("n_posts"),
         F.expr("round(sum(confidence * n_posts) / sum(n_posts), 3) AS mean_confidence"),
-        F.array_join(typical, " ").alias("top_words"),
-        F.array_join(F.slice(typical, 1, WORDS_PER_RULE), " OR ").alias("suggested_rule"),
+    )
+    return sizes.join(model.typical_words(), "topic", "left").select(
+        *sizes.columns,
+        F.array_join("typical", " ").alias("top_words"),
+        F.array_join(F.slice("typical", 1, WORDS_PER_RULE), " OR ").alias("suggested_rule"),
     )
 
 
-def fit_topics(texts: DataFrame, vocabulary: list[str], max_topics: int, passes: int = 12, seed: int = 0) -> TopicModel:
-    """Fit the model to rows with an array of distinct ``words``, starting from random counts.
+def fit_topics(uses: DataFrame, n_texts: int, max_topics: int, passes: int = 12, seed: int = 0) -> TopicModel:
+    """Fit the model to the distinct pairs of ``text_id`` and ``word``, starting from random counts.
 
     Early passes blur the posts' probabilities, which keeps a bad start from locking in (Ueda and Nakano,
     "Deterministic annealing EM algorithm", 1998). Topics that end up alike are merged.
     """
-    counts = np.random.default_rng(seed).gamma(shape=2.0, size=(len(vocabulary), max_topics))
-    if not vocabulary:
-        return TopicModel(vocabulary, counts)
-    topics = [f"topic_{topic}" for topic in range(max_topics)]
-    partial_counts = columns(word=LONG, **dict.fromkeys(topics, DOUBLE))
-    with cached(texts.select("words").mapInArrow(partial(_number_words, vocabulary), "words array<int>")) as numbered:
-        for sharpness in np.linspace(_FIRST_SHARPNESS, 1.0, passes):
-            weigh = partial(_expected_counts, sharpness * _log_shares(counts), topics)
-            totals = numbered.mapInArrow(weigh, partial_counts).groupBy("word").sum(*topics)
-            counts = np.column_stack(totals.toArrow().sort_by("word").columns[1:])
-    return TopicModel(vocabulary, _merge_alike(counts))
+    telling = uses.groupBy("word").count().where(F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_OF_TEXTS * n_texts))
+    draws = [F.pmod(F.xxhash64("word", F.lit(seed), F.lit(topic)), F.lit(4000)) / 1000 for topic in range(max_topics)]
+    model = TopicModel(telling.select("word", F.array(*draws).alias("counts")), max_topics)
+    if not model.n_words:
+        return model
+    expected = F.array(*(F.sum(F.col("chances")[topic]) for topic in model.topics)).alias("counts")
+    with repeated_lookup(uses, "word", fits_broadcast(model.log_shares())) as with_shares:
+        for sharpness in np.linspace(_FIRST_SHARPNESS, 1.0, passes).tolist():
+            by_text = with_shares(model.log_shares(sharpness)).groupBy("text_id")
+            texts = by_text.agg(_chances(model), F.collect_list("word").alias("words"))
+            weighted = texts.select(F.explode("words").alias("word"), "chances")
+            model = TopicModel(weighted.groupBy("word").agg(expected), max_topics)
+    return _merge_alike(model)
 
 
 def topics_of_posts(wide_rows: DataFrame, model_path: str) -> DataFrame:
     """The key of each wide row with its ``topic`` and ``confidence`` under a saved model."""
-    model = TopicModel.load(wide_rows.sparkSession, model_path)
-    return assign_topics(wide_rows.select(*ROW_KEY, words("text").alias("words")), model).drop("words")
+    table = wide_rows.sparkSession.read.schema(_SAVED_MODEL).parquet(model_path)
+    model = TopicModel(table, max([len(row.counts) for row in table.take(1)], default=1))
+    return assign_topics(wide_rows.select(*ROW_KEY, F.explode_outer(words("text")).alias("word")), model)
 
 
-def assign_topics(texts: DataFrame, model: TopicModel) -> DataFrame:
-    """Add the likeliest ``topic`` and its probability, ``confidence``, to rows with an array of ``words``."""
-    assigned = columns(texts.schema, topic=INT, confidence=DOUBLE)
-    return texts.mapInArrow(partial(_assign, model.vocabulary, _log_shares(model.counts)), assigned)
+def assign_topics(uses: DataFrame, model: TopicModel) -> DataFrame:
+    """The likeliest ``topic`` and its probability, ``confidence``, for each text. All columns but ``word`` name it."""
+    by_text = lookup(uses, model.log_shares(), "word", "left").groupBy(*uses.drop("word").columns)
+    confidence = F.array_max("chances")
+    topic = (F.array_position("chances", confidence) - 1).cast("int")
+    return by_text.agg(_chances(model)).withColumns({"topic": topic, "confidence": confidence}).drop("chances")
 
 
-def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
-    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = uses.where(F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_OF_TEXTS * n_texts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
+def _chances(model: TopicModel) -> Column:
+    """Aggregate a text's log shares into its probability under each topic."""
+    scores = "array(" + ", ".join(f"sum(`{topic}`)" for topic in model.topics) + ")"
+    likelihoods = f"transform(array({scores}), scores -> transform(scores, score -> exp(score - array_max(scores))))"
+    total = "aggregate(values, 0D, (sum, value) -> sum + value)"
+    return F.expr(f"transform({likelihoods}, values -> transform(values, value -> value / {total}))[0] AS chances")
 
 
-def _merge_alike(counts: np.ndarray) -> np.ndarray:
+def _merge_alike(model: TopicModel) -> TopicModel:
     """Add up topics that favour the same words, the most similar pair first."""
-    while counts.shape[1] > 1:
-        if_alike = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
-        excess = np.sqrt(counts) - np.sqrt(if_alike)
-        direction = excess / np.maximum(np.linalg.norm(excess, axis=0), 1e-9)
-        similarity = np.triu(direction.T @ direction, k=1)
+    while len(model.topics) > 1:
+        similarity = np.triu(_correlations(model), k=1)
         if similarity.max() < _SAME_TOPIC_CORRELATION:
             break
-        pair = list(np.unravel_index(similarity.argmax(), similarity.shape))
-        counts = np.column_stack([np.delete(counts, pair, axis=1), counts[:, pair].sum(axis=1)])
-    return counts
-
-
-def _log_shares(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + _SMOOTHING
-    return np.log(smoothed / smoothed.sum(axis=0))
-
-
-def _word_numbers(vocabulary: list[str], texts: pa.ListArray) -> pa.ListArray:
-    """Each text's words as positions in the vocabulary, without those that it lacks."""
-    numbers = pc.index_in(texts.flatten(), pa.array(vocabulary, pa.string()))
-    sizes = np.bincount(texts.value_parent_indices().filter(numbers.is_valid()).to_numpy(), minlength=len(texts))
-    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), numbers.drop_null())
-
-
-def _topic_probabilities(log_shares: np.ndarray, texts: pa.ListArray) -> np.ndarray:
-    """A topics-by-texts matrix whose columns add up to 1."""
-    word, text = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-    scores = np.array([np.bincount(text, topic[word], len(texts)) for topic in log_shares.T])
-    likelihoods = np.exp(scores - scores.max(axis=0))
-    return likelihoods / likelihoods.sum(axis=0)
-
-
-def _number_words(vocabulary: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"words": _word_numbers(vocabulary, batch["words"])})
-
-
-def _expected_counts(
-    log_shares: np.ndarray, topics: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    n_words = len(log_shares)
-    counts = np.zeros((len(topics), n_words))
-    for batch in batches:
-        texts = batch["words"]
-        word, text = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-        counts += [np.bincount(word, topic[text], n_words) for topic in _topic_probabilities(log_shares, texts)]
-    yield pa.record_batch({"word": np.arange(n_words), **dict(zip(topics, counts, strict=True))})
-
-
-def _assign(
-    vocabulary: list[str], log_shares: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = _word_numbers(vocabulary, batch["words"])
-        probabilities = _topic_probabilities(log_shares, texts)
-        wordless = texts.value_lengths().to_numpy() == 0
-        topic = pa.array(probabilities.argmax(axis=0), pa.int32(), mask=wordless)
-        confidence = pa.array(probabilities.max(axis=0), mask=wordless)
-        yield batch.append_column("topic", topic).append_column("confidence", confidence)
+        pair = [int(topic) for topic in np.unravel_index(similarity.argmax(), similarity.shape)]
+        counts = [*(_count(topic) for topic in model.topics if topic not in pair), sum(map(_count, pair))]
+        model = TopicModel(model.table.withColumn("counts", F.array(*counts)), len(counts))
+    return model
+
+
+def _correlations(model: TopicModel) -> np.ndarray:
+    """How alike each two topics are in the words that they use more or less than an average topic would."""
+    use = sum(map(_count, model.topics)) / sum(model.totals)
+    excess = F.array(*(F.sqrt(_count(topic)) - F.sqrt(use * model.totals[topic]) for topic in model.topics))
+    pairs = list(combinations_with_replacement(model.topics, 2))
+    products = F.expr("array(" + ", ".join(f"excess[{a}] * excess[{b}]" for a, b in pairs) + ")")
+    sums = model.table.select(excess.alias("excess")).select(F.posexplode(products)).groupBy("pos").sum("col")
+    matrix = np.zeros((len(model.topics),) * 2)
+    for position, value in sums.collect():
+        matrix[pairs[position]] = value
+    lengths = np.maximum(np.sqrt(matrix.diagonal()), 1e-9)
+    return matrix / np.outer(lengths, lengths)
+
+
+def _count(topic: int) -> Column:
+    return F.col("counts")[topic]
