@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.json_values import (
     Boolean,
+    Handles,
     Integer,
     Integers,
     IsObject,
@@ -54,12 +55,14 @@ FIELDS = {
     "friends_count": Integer("user.friends_count"),
     "reposted_id": Integer("retweeted_status.id"),
     "reposted_user_id": Integer("retweeted_status.user.id"),
+    "reposted_screen_name": String("retweeted_status.user.screen_name"),
     "reposted_favourite_count": Integer("retweeted_status.favorite_count"),
     "reposted_retweet_count": Integer("retweeted_status.retweet_count"),
     "has_entities": IsObject("entities"),
     "hashtags": LowerCaseStrings("entities.hashtags", "text"),
     "urls": Strings("entities.urls", "expanded_url"),
     "mentioned_ids": Integers("entities.user_mentions", "id"),
+    "mentioned_handles": Handles("entities.user_mentions", "screen_name"),
     "rule_tags": Strings("matching_rules", "tag"),
     "deleted_id": Integer("delete.status.id"),
     "withheld": Integer("limit.track"),

@@ -67,6 +67,17 @@ class String(Member):
         return F.when(~found.rlike(_MAYBE_NO_STRING) | _is_string(variant_at(text, self.path)), found)
 
 
+@dataclass(frozen=True)
+class Number(Member):
+    """An unquoted JSON integer, negative too, that fits the integer type ``kind``."""
+
+    kind: str
+    read_as = "bigint"
+
+    def _convert(self, found: Column, text: Column) -> Column:
+        return found.try_cast(self.kind)
+
+
 class Boolean(Member):
     """JSON ``true`` or ``false``."""
 
@@ -101,7 +112,7 @@ class Integers(Elements):
     """Integers, as ``Integer`` defines them, from an array of objects."""
 
     def _convert(self, found: Column, text: Column) -> Column:
-        return _distinct_except(F.transform(self._values(found, "variant"), _variant_to_integer), None)
+        return _distinct_except(F.transform(self._values(found, "variant"), variant_integer), None)
 
 
 class Strings(Elements):
@@ -122,6 +133,13 @@ class LowerCaseStrings(Strings):
         return F.transform(super()._strings(found), F.lower)
 
 
+class Handles(LowerCaseStrings):
+    """Like ``LowerCaseStrings``, but the empty string counts too."""
+
+    def _convert(self, found: Column, text: Column) -> Column:
+        return _distinct_except(self._strings(found), None)
+
+
 def read_object(text: Column, members: Iterable[Member]) -> Column:
     """Parse ``text`` for the given members. The result is for ``is_whole_object`` and ``Member.value``.
 
@@ -160,6 +178,17 @@ def variant_at(text: Column, path: str) -> Column:
     return F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
 
 
+def variant_integer(value: Column) -> Column:
+    """A variant as an ``Integer``, or null if it is none."""
+    is_exact = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(is_exact, _to_integer(value.cast("string"), Integer.max_digits))
+
+
+def variant_string(value: Column) -> Column:
+    """A variant as a string, or null if it is none."""
+    return F.when(_is_string(value), value.cast("string"))
+
+
 def compact_members(text: Column, names: Iterable[str]) -> Column:
     """A struct with the named members of a valid object as JSON without white space.
 
@@ -232,10 +261,5 @@ def _to_integer(text: Column, max_digits: int) -> Column:
     return F.regexp_extract(text, rf"\A0*[0-9]{{1,{max_digits}}}\z", 0).try_cast("bigint")
 
 
-def _variant_to_integer(value: Column) -> Column:
-    is_exact = F.schema_of_variant(value).isin("BIGINT", "STRING")
-    return F.when(is_exact, _to_integer(value.cast("string"), Integer.max_digits))
-
-
 def _distinct_except(values: Column, *unwanted: str | None) -> Column:
     return F.coalesce(F.array_except(values, F.array(*map(F.lit, unwanted))), F.array())

@@ -5,15 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from postflow.functions.activity import ACTIVITY, ENTITY_FIELDS, FIELDS, POST_FIELDS, is_post
-from postflow.functions.json_values import REQUIRED_SETTINGS, Member, is_whole_object, read_object
+from postflow.functions.json_limits import within_parser_limits
+from postflow.functions.json_values import REQUIRED_SETTINGS, Member, Number, String, is_whole_object, read_object
 from postflow.operators.keyed import first_per_key
-from postflow.schemas import ARRIVAL_ORDER
+from postflow.schemas import ARRIVAL_ORDER, STRING
 
-_PARSED = "_parsed"
+_READABLE, _PARSED = "_readable", "_parsed"
+
+
+def allow_any_json(spark: SparkSession) -> None:
+    """Give a session the ``REQUIRED_SETTINGS`` if it lacks them. One from ``build_session`` has them already."""
+    for setting, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(setting) != value:
+            spark.conf.set(setting, value)
 
 
 def parse(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
@@ -30,6 +39,11 @@ def parse_entities(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
     return _with_struct(rows, "entities", "terms", {name: ENTITY_FIELDS[name] for name in fields})
 
 
+def parse_row(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add the struct ``row`` with the members that a schema of strings and integers names. An unfit one is null."""
+    return _with_struct(lines, text, "row", {column.name: _member_for(column) for column in schema})
+
+
 def post_deliveries(records: DataFrame, *fields: str) -> DataFrame:
     """The log records that are posts, replies and repeats included, with their fields as columns.
 
@@ -55,24 +69,28 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _with_struct(rows: DataFrame, text: str, name: str, members: dict[str, Member]) -> DataFrame:
-    for setting, value in REQUIRED_SETTINGS.items():
-        rows.sparkSession.conf.set(setting, value)
-    parsed, checked = _expressions(text, tuple(members.items()))
-    return with_computed_once(rows.withColumn(_PARSED, parsed), name, checked).drop(_PARSED)
+    allow_any_json(rows.sparkSession)
+    parsed, checked = _expressions(tuple(members.items()))
+    read = rows.withColumn(_READABLE, within_parser_limits(text)).withColumn(_PARSED, parsed)
+    return with_computed_once(read, name, checked).drop(_READABLE, _PARSED)
+
+
+def _member_for(column: StructField) -> Member:
+    return String(column.name) if column.dataType == STRING else Number(column.name, column.dataType.simpleString())
 
 
 @cache
-def _expressions(text: str, members: tuple[tuple[str, Member], ...]) -> tuple[Column, Column]:
+def _expressions(members: tuple[tuple[str, Member], ...]) -> tuple[Column, Column]:
     """Cached, because a stream asks for the same expressions in every batch."""
-    values = F.struct(*(_value(text, member).alias(name) for name, member in members))
-    return read_object(F.col(text), [member for _, member in members]), F.when(_is_whole(text), values)
+    values = F.struct(*(_value(member).alias(name) for name, member in members))
+    return read_object(F.col(_READABLE), [member for _, member in members]), F.when(_is_whole(), values)
 
 
 @cache
-def _value(text: str, member: Member) -> Column:
-    return member.value(F.col(_PARSED), F.col(text))
+def _value(member: Member) -> Column:
+    return member.value(F.col(_PARSED), F.col(_READABLE))
 
 
 @cache
-def _is_whole(text: str) -> Column:
-    return is_whole_object(F.col(_PARSED), F.col(text))
+def _is_whole() -> Column:
+    return is_whole_object(F.col(_PARSED), F.col(_READABLE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.activity import document_defect, field, is_document, is_post, is_reply, post_defect
 from postflow.functions.instants import hour_key
+from postflow.functions.json_limits import within_parser_limits
 from postflow.functions.json_values import canonical_member, compact_members
 from postflow.operators.parsing import with_computed_once
 from postflow.schemas import COUNT_COLUMNS, POSITION
@@ -33,7 +34,7 @@ def row_key() -> dict[str, Column]:
 
 def with_nested_json(parsed: DataFrame, text: str) -> DataFrame:
     """Add the struct ``nested`` with the two members that a wide row keeps as JSON text."""
-    return with_computed_once(parsed, "nested", compact_members(F.col(text), ["entities", "user"]))
+    return with_computed_once(parsed, "nested", compact_members(within_parser_limits(text), ["entities", "user"]))
 
 
 def wide_columns(text: str) -> dict[str, Column]:

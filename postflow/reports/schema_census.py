@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -14,7 +15,9 @@ from postflow.functions.activity import ACTIVITY
 from postflow.functions.json_values import skeleton
 from postflow.operators.parsing import parse
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+# A token of valid JSON, with its colon if it is a name, and the type of a value by its first character.
+_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+")(\s*:)?|[\[\]{}]|[^\s,\[\]{}]+')
+_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 # Executors then need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,14 +51,18 @@ def _paths_of_each(texts: pd.Series) -> pd.Series:
 
 
 def _paths(text: str) -> list[tuple[str, str]]:
-    found = set()
-    pending = list(json.loads(text).items())
-    while pending:
-        path, value = pending.pop()
-        # Half of a surrogate pair is valid in a JSON name but not in UTF-8.
-        found.add((path.encode(errors="replace").decode(), _JSON_TYPES.get(type(value), "number")))
-        if isinstance(value, dict):
-            pending += ((f"{path}.{name}", inner) for name, inner in value.items())
-        elif isinstance(value, list):
-            pending += ((f"{path}[]", inner) for inner in value)
-    return list(found)
+    """Read token by token, because a recursive parser would limit the depth."""
+    found, enclosing, path = set(), [], None
+    for match in _TOKEN.finditer(text):
+        if match[2]:
+            name = json.loads(match[1])
+            path = name if enclosing[-1] is None else f"{enclosing[-1]}.{name}"
+        elif match[0] in ("]", "}"):
+            path = enclosing.pop()
+        else:
+            found.add((path, _JSON_TYPES.get(match[0][0], "number")))
+            if match[0] in ("[", "{"):
+                enclosing.append(path)
+                path = f"{path}[]"
+    # Half of a surrogate pair is valid in a JSON name but not in UTF-8.
+    return list({(path.encode(errors="replace").decode(), kind) for path, kind in found if path is not None})

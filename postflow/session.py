@@ -11,9 +11,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from postflow.functions.json_values import REQUIRED_SETTINGS
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Spark's default encoding of timestamps has no statistics, so a filter on log time couldn't skip files.

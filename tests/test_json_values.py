@@ -8,11 +8,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import FIELDS, field, may_be_in_range
+from postflow.functions.activity import FIELDS, WIDE_FIELDS, field, may_be_in_range
 from postflow.functions.json_values import is_same_json, may_have_member, skeleton
 from postflow.operators.parsing import parse
+from postflow.operators.rows import to_wide_rows
+from postflow.reports.schema_census import json_paths
 from tests.brute_force import Line, at, integer, load, strings
-from tests.odd_data import JUNK, OddRows
+from tests.odd_data import JUNK, OddRows, post
 
 
 def lines_of(spark, texts):
@@ -126,3 +128,17 @@ def test_the_cheap_range_test_misses_no_time(spark, lo, hi):
 
 def test_the_cheap_range_test_spares_distant_times(spark):
     assert lines_of(spark, ['{"timestamp_ms":"124000"}']).where(may_be_in_range("line", 123_400, 123_460)).isEmpty()
+
+
+def test_a_very_deep_or_long_member_doesnt_break_a_post(spark):
+    def nested(inner, depth=1500):
+        return '{"a]":[' * depth + inner + "]}" * depth
+
+    sound = [nested("1", 499), nested("1", 500), nested('"[\\"{"'), "1" * 1100, f"-0.{'3' * 2000}e5", f'"{"[1" * 999}"']
+    broken = [nested("1,"), nested("tru"), nested("1")[:-1], nested("[}"), "0" + "1" * 1100, "[" * 2000, "]" * 400 + "[" * 999]
+    texts = [post(n, 5, text="7" * 400, extra="?").replace('"?"', value) for n, value in enumerate(sound + broken)]
+    rows = to_wide_rows(parse(lines_of(spark, texts), "line", WIDE_FIELDS), "line").collect()
+    expected = [(n, "7" * 400, '{"id":1,"screen_name":"ann"}', texts[n]) for n in range(len(sound))]
+    assert sorted((row.id, row.text, row.user, row.raw_tweet) for row in rows) == expected
+    census = json_paths(lines_of(spark, texts[2:3]).selectExpr("line AS msg_value", "now() AS logged_at"))
+    assert census.where(F.col("path") == "extra" + ".a][]" * 1500).first().json_type == "string"
