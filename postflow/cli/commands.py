@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postflow.cli.options import LANDINGS, VIEWS, StreamOptions, instant
-from postflow.jobs import backfill, export, retention, sketches
+from postflow.jobs import backfill, export, restore, retention, sketches
 from postflow.jobs.migrate import migrate_by_handle, migrate_by_time
 from postflow.jobs.repair import refresh_engagement, repair_rows
 from postflow.jobs.validate import validate_log
@@ -26,8 +27,10 @@ from postflow.schemas import (
     BY_TIME_WITH_ORIGIN,
     DOCUMENTS,
     JOB_RUNS,
+    NESTED_DOCUMENTS,
     REJECTED_DOCUMENTS,
     REJECTED_FILES,
+    REJECTED_LINES,
     REJECTED_RECORDS,
     REJECTED_ROWS,
     REPLAY_FILES,
@@ -35,13 +38,15 @@ from postflow.schemas import (
     Layout,
 )
 from postflow.sources.feed import LandedTable
-from postflow.sources.interfaces import DEFAULT_TOPIC, Store
+from postflow.sources.interfaces import DEFAULT_TOPIC, Log, Start, Store
 from postflow.sources.locations import open_log, open_parquet_table, open_store, open_table, read_records, read_rows
 from postflow.sources.tables import ParquetTable
-from postflow.streaming import aggregates, cutover, repeats, routing, views
+from postflow.streaming import aggregates, change_feed, cutover, repeats, routing, views
+from postflow.streaming.deliveries import maintain_view
 from postflow.streaming.ingest import ingest
 from postflow.streaming.persist import Stores, persist, resume_after_stop
 from postflow.streaming.recover import recover
+from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -68,7 +73,7 @@ def run_ingest(
     if not drop_repeats:
         query = ingest(landing, mode, log, _optional(spark, quarantine, REJECTED_FILES), stream.settings)
     elif mode_of(mode) == LIVE and isinstance(landing, LandedTable):
-        query = repeats.ingest_without_repeats(landing.live_lines(), log, stream.settings)
+        query = repeats.ingest_without_repeats(landing, log, stream.settings)
     else:
         raise ValueError("repeats can only be dropped from a live feed that is landed as Parquet")
     query.awaitTermination()
@@ -81,8 +86,9 @@ def run_persist(
     docs: str | None = None,
     wide: str | None = None,
     quarantine: str | None = None,
-    since: datetime | None = None,
+    since: Start = None,
     job_runs: str | None = None,
+    nested: bool = False,
 ) -> None:
     """Fill the document store, the wide table or both from the log.
 
@@ -91,13 +97,15 @@ def run_persist(
     """
     if since and job_runs:
         raise ValueError("give either a start time or a run history, not both")
-    log, rejects = stream.open_log(spark), _optional(spark, quarantine, REJECTED_RECORDS)
-    stores = Stores(_optional(spark, docs, DOCUMENTS), _optional(spark, wide, WIDE), rejects)
-    if job_runs:
-        query = resume_after_stop(_job_runs(spark, job_runs), log, stores, stream.settings)
-    else:
-        query = persist(log.stream(stream.settings.first_start(spark, since)), stores, stream.settings)
-    query.awaitTermination()
+    documents = _optional(spark, docs, NESTED_DOCUMENTS if nested else DOCUMENTS)
+    stores = Stores(documents, _optional(spark, wide, WIDE), _optional(spark, quarantine, REJECTED_RECORDS))
+
+    def start(log: Log, settings: StreamSettings) -> StreamingQuery:
+        if job_runs:
+            return resume_after_stop(_job_runs(spark, job_runs), log, stores, settings)
+        return persist(log.subscribe(settings.first_start(spark, since), settings.checkpoint), stores, settings)
+
+    stream.consume(spark, start)
 
 
 @command("recover")
@@ -135,27 +143,26 @@ def run_switch_over(
 
     Rejects go to the subfolders rows and records of --quarantine.
     """
-    cutover.migrate_and_catch_up(
-        read_rows(spark, source, WIDE),
-        stream.open_log(spark),
-        cut_over,
-        open_store(spark, target, BY_TIME_WITH_ORIGIN),
-        row_quarantine=_optional(spark, quarantine and f"{quarantine}/rows", REJECTED_ROWS),
-        record_quarantine=_optional(spark, quarantine and f"{quarantine}/records", REJECTED_RECORDS),
-        settings=stream.settings,
-    ).awaitTermination()
+    old, new = read_rows(spark, source, WIDE), open_store(spark, target, BY_TIME_WITH_ORIGIN)
+    rows = _optional(spark, quarantine and f"{quarantine}/rows", REJECTED_ROWS)
+    records = _optional(spark, quarantine and f"{quarantine}/records", REJECTED_RECORDS)
+
+    def start(log: Log, settings: StreamSettings) -> StreamingQuery:
+        return cutover.migrate_and_catch_up(old, log, cut_over, new, rows, records, settings)
+
+    stream.consume(spark, start)
 
 
 @command("tail")
-def run_tail(spark: SparkSession, stream: StreamOptions, target: str, since: datetime) -> None:
+def run_tail(spark: SparkSession, stream: StreamOptions, target: str, since: Start) -> None:
     """Copy the log's records from a start time on to a Parquet folder."""
-    routing.tail_log(spark, stream.open_log(spark), since, target, stream.settings).awaitTermination()
+    stream.consume(spark, lambda log, settings: routing.tail_log(spark, log, since, target, settings))
 
 
 @command("route")
 def run_route(spark: SparkSession, stream: StreamOptions, target: str) -> None:
     """Split the log into Parquet folders of replies, other objects and broken lines."""
-    routing.route_records(stream.open_log(spark).stream(), target, stream.settings).awaitTermination()
+    stream.consume(spark, lambda log, settings: routing.route_records(log.stream(), target, settings))
 
 
 @command("view")
@@ -168,23 +175,20 @@ def run_view(spark: SparkSession, kind: str, stream: StreamOptions, target: str,
     else:
         raise ValueError(f"the view {kind} needs the document store")
     table = open_parquet_table(spark, target, view.layout)
-    views.maintain_view(stream.open_log(spark).stream(), view, table, stream.settings).awaitTermination()
+    stream.consume(spark, lambda log, settings: maintain_view(log.stream(), view, table, settings))
 
 
 @command("track-authors")
 def run_track_authors(spark: SparkSession, stream: StreamOptions, target: str) -> None:
     """Keep a table with the newest profile of each author."""
-    profiles = aggregates.author_profiles(stream.open_log(spark).stream())
-    table = open_store(spark, target, aggregates.AUTHORS)
-    aggregates.maintain_aggregate(profiles, table, stream.settings).awaitTermination()
+    _maintain(spark, stream, aggregates.author_profiles, open_store(spark, target, aggregates.AUTHORS))
 
 
 @command("count-stages")
 def run_count_stages(spark: SparkSession, stream: StreamOptions, target: str, after: int, before: int) -> None:
     """Keep counts, per ten seconds of the log, of all records, those in a time range and the non-replies."""
-    counts = aggregates.stage_counts(stream.open_log(spark).stream(), after, before)
     table = open_store(spark, target, aggregates.STAGE_COUNTS)
-    aggregates.maintain_aggregate(counts, table, stream.settings).awaitTermination()
+    _maintain(spark, stream, lambda records: aggregates.stage_counts(records, after, before), table)
 
 
 @command("validate")
@@ -257,9 +261,32 @@ def run_archive(spark: SparkSession, wide: str, archive_folder: str, before_day:
 
 
 @command("restore")
-def run_restore(spark: SparkSession, archive_folder: str, wide: str, first_day: date, before_day: date) -> None:
-    """Copy archived days back into the wide table."""
-    retention.restore_days(spark, archive_folder, first_day, before_day, open_store(spark, wide, WIDE))
+def run_restore(
+    spark: SparkSession, archive_folder: str, wide: str, first_day: date, last_day: date, quarantine: str | None = None
+) -> None:
+    """Copy archived days back into the wide table.
+
+    Rejects go to the subfolders files and lines of --quarantine.
+    """
+    files = _optional(spark, quarantine and f"{quarantine}/files", REJECTED_FILES)
+    lines = _optional(spark, quarantine and f"{quarantine}/lines", REJECTED_LINES)
+    archive = restore.archived_files(spark, archive_folder)
+    restore.restore_days(archive, first_day, last_day, open_store(spark, wide, WIDE), files, lines)
+
+
+@command("apply-changes")
+def run_apply_changes(
+    spark: SparkSession,
+    source: str,
+    wide: str,
+    checkpoint: str,
+    interval: float = DEFAULT_INTERVAL_SECONDS,
+    until_caught_up: bool = False,
+) -> None:
+    """Stream a feed of row changes into a wide table in a folder, folding them into their days as it goes."""
+    table, settings = open_parquet_table(spark, wide, WIDE), StreamSettings(checkpoint, interval, until_caught_up)
+    change_feed.apply_change_feed(change_feed.landed_changes(spark, source), table, settings).awaitTermination()
+    table.compact()
 
 
 @command("export-docs")
@@ -335,6 +362,10 @@ def run_plan(
         result.show(truncate=80)
 
 
+def _maintain(spark: SparkSession, stream: StreamOptions, aggregate: Callable, table: Store) -> None:
+    stream.consume(spark, lambda log, settings: aggregates.maintain_aggregate(aggregate(log.stream()), table, settings))
+
+
 def _optional(spark: SparkSession, location: str | None, layout: Layout) -> Store | None:
     return None if location is None else open_store(spark, location, layout)
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from argparse import BooleanOptionalAction
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.instants import to_epoch_ms
 from postflow.sources.feed import LandedFiles, LandedTable
 from postflow.sources.files import DEFAULT_BATCH_BYTES
-from postflow.sources.interfaces import DEFAULT_TOPIC, Log
+from postflow.sources.interfaces import DEFAULT_TOPIC, END, Log, Start
 from postflow.sources.locations import open_log
 from postflow.streaming import views
-from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings
+from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, consume
 
 LANDINGS = {"parquet": LandedTable, "files": LandedFiles}
 VIEWS = {
@@ -46,6 +48,10 @@ class StreamOptions:
         """The log that the stream reads or fills."""
         return open_log(spark, self.log, self.topic, self.batch_bytes)
 
+    def consume(self, spark: SparkSession, start: Callable[[Log, StreamSettings], StreamingQuery]) -> None:
+        """Run a consumer of the log until it ends."""
+        consume(self.open_log(spark), start, self.settings)
+
 
 def instant(text: str) -> datetime:
     """``now``, or an ISO 8601 time, which is in UTC unless it names a zone."""
@@ -53,6 +59,11 @@ def instant(text: str) -> datetime:
     return value if value.tzinfo else value.replace(tzinfo=UTC)
 
 
+def log_start(text: str) -> Start:
+    """``now`` for the log's present end, or an ``instant``."""
+    return END if text == "now" else instant(text)
+
+
 def epoch_ms(text: str) -> int:
     """Epoch milliseconds, given as such or as an ``instant``."""
     return int(text) if text.isdigit() else to_epoch_ms(instant(text))
@@ -82,11 +93,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "mode": {"help": "replay, in any case, reads replay files and ends; anything else reads the live feed"},
     "landed_as": {"choices": LANDINGS, "help": "whether the source is a Parquet table or a folder of plain files"},
     "drop_repeats": {"action": BooleanOptionalAction, "help": "leave out the posts repeated after a reconnect"},
-    "since": {"type": instant, "help": "where a stream without a saved position starts: now, or an ISO time"},
+    "nested": {"action": BooleanOptionalAction, "help": "store documents as variants, whose members can be queried"},
+    "since": {"type": log_start, "help": "where a new stream starts: now for the log's end, or an ISO time"},
     "cut_over": {"type": instant, "help": "the log time from which records go to the new table"},
     "after": {"type": epoch_ms, "help": "lower bound of the post time, excluded: epoch ms or an ISO time"},
     "before": {"type": epoch_ms, "help": "upper bound of the post time, excluded: epoch ms or an ISO time"},
     "first_day": {"type": date.fromisoformat, "help": "the first day to take"},
+    "last_day": {"type": date.fromisoformat, "help": "the last day to take"},
     "before_day": {"type": date.fromisoformat, "help": "the first day not to take"},
     "key": {"choices": ("time", "handle"), "help": "what the new table is keyed by"},
     "kind": {"choices": VIEWS, "help": "which view to maintain"},

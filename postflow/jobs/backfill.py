@@ -16,9 +16,10 @@ from postflow.functions.activity import (
 )
 from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import is_payload
+from postflow.jobs.retention import deleted_ids
 from postflow.jobs.validate import handle_rejects, setting_aside
 from postflow.metrics import report
-from postflow.operators.joins import lookup
+from postflow.operators.joins import broadcast_if_small, lookup
 from postflow.operators.keyed import first_per_key, last_per_key, without_keys
 from postflow.operators.lineage import cached, materialize_with
 from postflow.operators.parsing import parse, post_deliveries
@@ -44,14 +45,17 @@ def recover_downtime(job_runs: DataFrame, records: DataFrame, table: Store, quar
 def recover_lossy_hours(records: DataFrame, table: Store, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
     """Find the hours that lack more than ``tolerated_percent`` of the log's posts, insert those, and return them.
 
-    This needs neither bounds nor a run history. An hour with a few absent posts is left alone, since delete
-    notices take single posts out on purpose.
+    This needs neither bounds nor a run history. Posts that a delete notice names are absent on purpose, so they are
+    neither counted as lost nor brought back.
     """
-    hours = lossy_hours(records, table.read(), tolerated_percent)
+    deleted, counted = materialize_with(deleted_ids(records), n=F.count("*"))
+    parsed = parse(records, "msg_value", WIDE_FIELDS)
+    wanted = parsed.join(broadcast_if_small(deleted, counted["n"]), field("id") == F.col("id"), "left_anti")
+    hours = lossy_hours(wanted, table.read(), tolerated_percent)
     hours, figures = materialize_with(hours, n_hours=F.count("*"), n_missing=F.zeroifnull(F.sum("n_missing")))
     report("recover_lossy_hours", **figures)
-    parsed = parse(records, "msg_value", WIDE_FIELDS).withColumn("hour_ms", slot_start(field("timestamp_ms"), HOUR_MS))
-    lost = lookup(parsed, hours.select("hour_ms"), "hour_ms", n_entries=figures["n_hours"])
+    timed = wanted.withColumn("hour_ms", slot_start(field("timestamp_ms"), HOUR_MS))
+    lost = lookup(timed, hours.select("hour_ms"), "hour_ms", n_entries=figures["n_hours"])
     return table.insert(_last_wide_rows(lost))
 
 

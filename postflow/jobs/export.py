@@ -9,6 +9,7 @@ from postflow.functions.activity import ACTIVITY, syntax_defect
 from postflow.functions.json_values import may_have_member
 from postflow.jobs.validate import handle_rejects
 from postflow.operators.parsing import parse
+from postflow.sources import files
 from postflow.sources.interfaces import Store
 
 _ADDED_MEMBERS = ("_id", "tweet_handle", "retweet")
@@ -17,11 +18,15 @@ _ADDED_MEMBERS = ("_id", "tweet_handle", "retweet")
 def export_documents(documents: DataFrame, target: str, quarantine: Store | None) -> None:
     """Write gzip JSON lines to a new folder: each document's own members and ``_id``, ``tweet_handle``, ``retweet``.
 
-    Documents that aren't a JSON object are rejected.
+    Documents that aren't a JSON object are rejected. The folder appears only once it is complete, so a stopped
+    export can simply be run again.
     """
+    if files.exists(documents.sparkSession, target):
+        raise FileExistsError(target)
     parsed = parse(documents, "doc", ["id"])
     handle_rejects(parsed.where(F.isnull(ACTIVITY)).withColumn("reason", syntax_defect("doc")), quarantine)
-    parsed.where(F.isnotnull(ACTIVITY)).select(_as_one_line(F.col("doc"))).write.text(target, compression="gzip")
+    writer = parsed.where(F.isnotnull(ACTIVITY)).select(_as_one_line(F.col("doc"))).write.option("compression", "gzip")
+    files.publish(documents.sparkSession, writer, target, "text")
 
 
 def _as_one_line(doc: Column) -> Column:

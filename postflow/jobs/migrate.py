@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import TIME_FIELDS, field, is_non_reply, time_defect
+from postflow.functions.activity import TIME_FIELDS, field, is_reply, time_defect
 from postflow.jobs.validate import setting_aside
 from postflow.operators.keyed import last_per_key
+from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse
-from postflow.operators.rows import to_rejects, zero_counts
-from postflow.schemas import BY_HANDLE, BY_TIME, HOUR_KEY, Layout
+from postflow.operators.rows import zero_counts
+from postflow.schemas import HOUR_KEY
 from postflow.sources.interfaces import Store
 
 
@@ -22,8 +23,7 @@ def migrate_by_time(source: DataFrame, target: Store, quarantine: Store | None)
     The day columns are copied as stored. Of rows that meet on a new key, the one from the latest hour
     wins. Rows whose raw text has no time are rejected. A target with an ``origin`` column gets ``table``.
     """
-    with setting_aside(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), time_defect("raw_tweet")), quarantine):
-        target.upsert(_rekeyed(source, BY_TIME, ["hour"]).withColumn("origin", F.lit("table")))
+    _migrate(source.withColumn("origin", F.lit("table")), time_defect("raw_tweet"), ["hour"], target, quarantine)
 
 
 def migrate_by_handle(source: DataFrame, target: Store, quarantine: Store | None) -> None:
@@ -33,18 +33,19 @@ def migrate_by_handle(source: DataFrame, target: Store, quarantine: Store | None
     time are rejected.
     """
     defect = F.coalesce(time_defect("raw_tweet"), F.when(F.isnull("tweet_handle"), "bad_handle"))
-    filed = source.where(F.isnotnull("tweet_handle")).withColumn("handle_key", F.lower("tweet_handle"))
-    with setting_aside(to_rejects(parse(source, "raw_tweet", TIME_FIELDS), defect), quarantine):
-        target.upsert(_rekeyed(filed, BY_HANDLE, HOUR_KEY))
+    _migrate(source.withColumn("handle_key", F.lower("tweet_handle")), defect, HOUR_KEY, target, quarantine)
 
 
-def _rekeyed(rows: DataFrame, layout: Layout, latest_by: Sequence[str]) -> DataFrame:
+def _migrate(rows: DataFrame, defect: Column, latest_by: Sequence[str], target: Store, quarantine: Store | None) -> None:
     """Move rows to a key that includes their raw text's ``timestamp``, one row per key.
 
-    One range shuffle on the rest of the key both brings rivals together and lays out the new files. The
-    id is part of it, so a busy day or handle is split over as many tasks as it needs.
+    The source is read and parsed once, for both outputs. One range shuffle then brings rivals together and lays out
+    the new files. The id is part of it, so a busy day or handle is split over as many tasks as it needs.
     """
-    clustered = rows.repartitionByRange(*(name for name in layout.key if name != "timestamp"))
-    timed = parse(clustered, "raw_tweet", TIME_FIELDS).withColumn("timestamp", field("timestamp_ms"))
-    usable = timed.where(is_non_reply() & F.isnotnull("timestamp"))
-    return last_per_key(usable, layout.key, latest_by).withColumns(zero_counts()).select(*layout.names)
+    layout = target.layout
+    parsed = parse(rows, "raw_tweet", TIME_FIELDS).where(~is_reply())
+    classified = parsed.select(*rows.columns, field("timestamp_ms").alias("timestamp"), defect.alias("reason"))
+    with cached(classified), setting_aside(classified.where(F.isnotnull("reason")), quarantine):
+        place = list(dict.fromkeys([*layout.partition_by, *layout.key]))
+        clustered = layout.with_partition_columns(classified.where(F.isnull("reason"))).repartitionByRange(*place)
+        target.upsert(last_per_key(clustered, place, latest_by).withColumns(zero_counts()).select(*layout.names))

@@ -28,13 +28,18 @@ class ArchiveMismatch(RuntimeError):
     """The archive doesn't hold exactly the rows that were to leave the table."""
 
 
+def deleted_ids(records: DataFrame) -> DataFrame:
+    """The ``id`` of each post that a delete notice in the log names."""
+    notices = parse(records.where(may_have_member(F.col("msg_value"), "delete")), "msg_value", ["deleted_id"])
+    return notices.select(field("deleted_id").alias("id")).dropna().distinct()
+
+
 def apply_delete_notices(records: DataFrame, stores: Mapping[str, Table]) -> dict[str, int]:
     """Remove the posts that the log's delete notices name, and return the number of rows removed per store.
 
     The last column of each store's key must be the post's id. Reposts of a deleted post stay.
     """
-    notices = parse(records.where(may_have_member(F.col("msg_value"), "delete")), "msg_value", ["deleted_id"])
-    ids, figures = materialize_with(notices.select(field("deleted_id")).dropna().distinct(), n=F.count("*"))
+    ids, figures = materialize_with(deleted_ids(records), n=F.count("*"))
     removed = {}
     for name, store in stores.items():
         id_column = store.layout.key[-1]
@@ -54,8 +59,8 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 def archive_days(table: Table, before: date, archive: str) -> None:
     """Move the days before ``before`` into gzip JSON lines, one folder per day.
 
-    Rows leave the table only after each has been read back from the archive, once and unchanged. Rows that
-    are archived already aren't written again, so a rerun finishes whatever a failure left undone.
+    The days leave the table, whole, only after each row has been read back from the archive, once and unchanged.
+    Rows that are archived already aren't written again, so a rerun finishes whatever a failure left undone.
     """
     old = table.read().where(_is_before(before))
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
@@ -73,15 +78,10 @@ def archive_days(table: Table, before: date, archive: str) -> None:
     if counts["n_wrong"]:
         raise ArchiveMismatch(f"{counts['n_wrong']} rows are missing, repeated or different in {archive}")
     if counts["n_rows"]:
-        table.delete(old)
+        table.drop_partitions(_is_before(before))
     report("archive", n_rows=counts["n_rows"])
 
 
-def restore_days(spark: SparkSession, archive: str, first: date, before: date, table: Store) -> DataFrame:
-    """Insert the archived days from ``first`` up to ``before`` into a wide table, and return the added rows."""
-    return table.insert(read_archive(spark, archive).where(~_is_before(first) & _is_before(before)))
-
-
 def deciding_records(records: DataFrame) -> DataFrame:
     """The records from which both stores can be rebuilt, flagged ``first_doc``, ``last_wide`` or both.
 

@@ -1,97 +1,84 @@
-"""Apply upserts, inserts and deletes to the rows of a keyed table, with anti joins and unions."""
+"""Decide which of the rows that were written under one key counts, whatever the order of the writes.
+
+Every delivery has a ``RANK`` that is stored with it, and the greatest rank wins::
+
+    last write wins     [ 1,  logged_at,  log_partition,  log_offset]
+    stored beforehand   [ 0]
+    first write wins    [-1, ~logged_at, ~log_partition, ~log_offset]
+
+So batches can be cut, reordered and repeated at will. A row without a place in any order, such as a repair, is a
+correction: it replaces whatever was written before it and takes over that row's rank.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from postflow.operators.keyed import first_per_key, without_keys
-from postflow.schemas import ARRIVAL_ORDER, Layout
+from postflow.schemas import ARRIVAL_ORDER, BOOLEAN, LONG, Layout, columns
 
-DELETED = "_deleted"
-MAX_LISTED_PARTITIONS = 1000
+RANK, CORRECTS, DELETED, WRITE = "arrival_rank", "_corrects", "_deleted", "write"
 
 
-@dataclass(frozen=True)
-class Changes:
-    """What one job or stream wrote to a table.
+def change_schema(layout: Layout) -> StructType:
+    """A table's columns, and those that say how a row competes. A ``DELETED`` row only names a key to remove."""
+    return columns(layout.schema, **{RANK: ArrayType(LONG), CORRECTS: BOOLEAN, DELETED: BOOLEAN})
 
-    ``rows`` have the table's columns and ``DELETED``, which is set where a row only names a key to remove.
-    A stream's rows may repeat a key, and have the arrival columns and ``batch`` to choose between them.
-    """
 
-    rows: DataFrame
-    overwrites: bool
-    from_stream: bool
+def rank_by(order: Sequence[Column], last_wins: bool = True) -> Column:
+    """The rank of a delivery that has these integers as its place in some order."""
+    places = [place.cast("bigint") if last_wins else F.bitwise_not(place.cast("bigint")) for place in order]
+    return F.array(F.lit(1 if last_wins else -1).cast("bigint"), *places)
 
-    def keys(self, layout: Layout) -> DataFrame:
-        """Each key that is written or removed, once."""
-        keys = self.rows.select(*layout.key)
-        return keys.distinct() if self.from_stream else keys
 
-    def winners(self, layout: Layout) -> DataFrame:
-        """The row that counts for each key that isn't removed: the last arrival if it overwrites, else the first."""
-        rows = self.rows
-        if self.from_stream:
-            order = [*ARRIVAL_ORDER, "batch"]
-            if self.overwrites:
-                order = [*map(F.desc, order), F.asc_nulls_first(DELETED)]
-            rows = first_per_key(rows, layout.key, order)
-        return rows.where(F.isnull(DELETED)).select(*layout.names)
+def stored_rank() -> Column:
+    """The ``RANK`` of a stored row, also if it has none."""
+    return F.coalesce(RANK, _neutral_rank())
+
+
+def as_changes(rows: DataFrame, last_wins: bool) -> DataFrame:
+    """Rank rows by their arrival columns, unless they bring a rank.
+
+    Rows with neither are corrections if the last write wins, and otherwise lose to any rival.
+    """
+    if RANK in rows.columns:
+        return rows
+    if set(ARRIVAL_ORDER) <= set(rows.columns):
+        logged_at, *position = map(F.col, ARRIVAL_ORDER)
+        return rows.withColumn(RANK, rank_by([F.unix_micros(logged_at), *position], last_wins))
+    if not last_wins:
+        return rows.withColumn(RANK, rank_by([], last_wins))
+    return rows.withColumns({RANK: _neutral_rank(), CORRECTS: F.lit(True)})
 
 
 def as_deletions(keys: DataFrame, layout: Layout) -> DataFrame:
-    """Rows that stand for the removal of the given keys."""
-    return keys.select(*layout.key, F.lit(True).alias(DELETED))
-
-
-def apply_changes(stored: DataFrame, history: Sequence[Changes], layout: Layout) -> DataFrame:
-    """The rows of a table after each of the changes in turn."""
-    rows = stored.select(*layout.names)
-    # The keys are tracked apart from the rows so that the plan doesn't double with every insert.
-    keys = stored.select(*layout.key)
-    for changes in history:
-        added = changes.winners(layout)
-        if changes.overwrites:
-            rows = without_keys(rows, changes.keys(layout), layout.key).union(added)
-        else:
-            rows = rows.union(without_keys(added, keys, layout.key))
-        if changes is not history[-1]:
-            kept = without_keys(keys, changes.keys(layout), layout.key) if changes.overwrites else keys
-            keys = kept.union(added.select(*layout.key))
-    return rows
-
-
-def outcomes(stored: DataFrame, history: Sequence[Changes], layout: Layout) -> DataFrame:
-    """For each key that the changes write, all in the same manner, the resulting row and an ``action``.
-
-    The action is ``inserted`` for a new key, else ``replaced`` or, where stored rows win, ``kept``.
+    """Corrections that remove the given keys."""
+    return as_changes(keys.select(*layout.key, F.lit(True).alias(DELETED)), last_wins=True)
+
+
+def deleted_unless(rows: DataFrame, condition: Column) -> DataFrame:
+    """Turn the rows that don't meet a condition into deletions of their keys."""
+    return rows.withColumn(DELETED, F.when(~condition, True))
+
+
+def winners(changes: DataFrame, layout: Layout) -> DataFrame:
+    """The row or deletion that counts for each key, from changes that are numbered by their ``WRITE``.
+
+    Of equal ranks the first written wins, so a repeated delivery never undoes a correction. Within one write a row
+    beats a deletion. It is a single aggregation, which every task starts on its own rows.
     """
-    whole = F.struct(*layout.names)
-    offered = apply_changes(stored.limit(0), history, layout).select(*layout.key, whole.alias("offered"))
-    before = stored.select(*layout.key, whole.alias("stored"), F.lit(True).alias("existed"))
-    overwrites = any(changes.overwrites for changes in history)
-    row = F.col("offered") if overwrites else F.coalesce("stored", "offered")
-    action = F.when(F.col("existed"), "replaced" if overwrites else "kept").otherwise("inserted")
-    matched = offered.join(before, list(layout.key), "left").select(row.alias("row"), action.alias("action"))
-    return matched.select("row.*", "action")
-
-
-def with_partition_columns(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Add those of the layout's partition columns that are computed from the key."""
-    missing = {name: F.expr(sql) for name, sql in layout.partition_by.items() if name not in rows.columns}
-    return rows.withColumns(missing) if missing else rows
-
-
-def in_touched_partition(history: Sequence[Changes], layout: Layout) -> Column:
-    """A test on the partition columns that holds for every partition with a change. It prunes folders."""
-    if not history or not layout.partition_by:
-        return F.lit(bool(history))
-    partition = F.concat_ws("/", *layout.partition_by)
-    keys = reduce(DataFrame.union, (changes.rows.select(*layout.key) for changes in history))
-    touched = with_partition_columns(keys, layout).select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
-    return F.lit(True) if len(touched) > MAX_LISTED_PARTITIONS else partition.isin([row[0] for row in touched])
+    whole = F.struct(*(name for name in layout.names if name not in layout.key), DELETED, WRITE)
+    contest = changes.groupBy(*layout.key).agg(
+        F.max(stored_rank()).alias(RANK),
+        F.max_by(whole, F.struct(stored_rank(), -F.col(WRITE))).alias("ranked"),
+        F.max_by(whole, F.when(F.col(CORRECTS), F.struct(WRITE, F.isnull(DELETED)))).alias("correction"),
+    )
+    winner = F.expr(f"IF(correction.{WRITE} >= ranked.{WRITE}, correction, ranked)")
+    return contest.select(*layout.key, RANK, winner.alias("winner")).select(*layout.key, RANK, "winner.*").drop(WRITE)
+
+
+def _neutral_rank() -> Column:
+    return F.array(F.lit(0).cast("bigint"))

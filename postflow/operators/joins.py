@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.keyed import with_keys
 from postflow.operators.lineage import cached
+from postflow.operators.spans import covering_ranges, in_ranges
 from postflow.schemas import LONG, STRING
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -35,6 +37,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, n_rows) else rows
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], along: str, block: int) -> DataFrame:
+    """The rows of a large table that have the keys of a batch, at a cost that follows the batch.
+
+    The ranges that the batch covers of the key column ``along``, by blocks of the given width, are pushed into
+    the scan, and its keys are broadcast if they fit. The batch is read several times, so it should be cached.
+    """
+    nearby = stored.where(in_ranges(along, covering_ranges(wanted.select(along), block)))
+    return with_keys(nearby, broadcast_if_small(wanted.select(*key)), key)
+
+
 def lookup(
     rows: DataFrame, entries: DataFrame, key: str, how: str = "inner", n_entries: int | None = None
 ) -> DataFrame:

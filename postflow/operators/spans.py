@@ -80,14 +80,15 @@ def covering_ranges(values: DataFrame, block: int) -> list[tuple[int, int]]:
     """A few closed ranges that together hold every value of a one-column DataFrame.
 
     There is one range per block of the given width that has values. If those are too many to push into
-    a scan, one range holds them all.
+    a scan, blocks are widened until they aren't, so the large gaps between the values are still skipped.
     """
     value = F.col(values.columns[0])
-    bounds = [F.min(value).alias("lo"), F.max(value).alias("hi")]
-    blocks = values.dropna().groupBy(slot_number(value, block)).agg(*bounds).take(MAX_PUSHED_RANGES + 1)
-    if len(blocks) > MAX_PUSHED_RANGES:
-        blocks = values.agg(*bounds).take(1)
-    return sorted((row.lo, row.hi) for row in blocks)
+    while True:
+        blocks = values.dropna().groupBy(F.call_function("div", value, F.lit(block)))
+        bounds = blocks.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).take(MAX_PUSHED_RANGES + 1)
+        if len(bounds) <= MAX_PUSHED_RANGES:
+            return sorted((row.lo, row.hi) for row in bounds)
+        block = min(2 * MAX_PUSHED_RANGES * block, 2**62)
 
 
 def in_ranges(name: str, ranges: Sequence[tuple[int, int]], margin: int = 0) -> Column:

@@ -1,4 +1,4 @@
-"""Decompress replay files that are held in a binary column.
+"""Decompress replay or archive files that are held in a binary column.
 
 Spark has no SQL function for gzip, so this one step runs in Python, on Arrow batches. A file is read as
 a stream and leaves in chunks of lines, so a task's memory doesn't depend on how far a file expands.
@@ -19,39 +19,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from postflow.schemas import LONG, STRING, TIMESTAMP, columns
+from postflow.schemas import LONG, STRING, columns
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
-_FILE = columns(file_id=LONG, run_id=LONG, fetched_at=TIMESTAMP)
 _CHUNK = columns(reason=STRING, n_bytes=LONG, first_line=LONG, lines=ArrayType(STRING))
 
 # Executors then need only PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_files(replay_files: DataFrame) -> DataFrame:
-    """At least one row per replay file, with ``file_id``, ``run_id`` and ``fetched_at``.
+def unpack_files(files: DataFrame) -> DataFrame:
+    """At least one row per file, with all its columns but the ``body``.
 
     A usable file, one whose body is complete and valid gzip, gives its decompressed size ``n_bytes`` and
     its ``lines`` in chunks, each starting at line number ``first_line``. Any other file gives one row
     with only a ``reason``: none of it is trusted, not even the lines before the damage.
     """
-    return replay_files.select(*_FILE.fieldNames(), "body").mapInArrow(_unpack_batches, columns(_FILE, _CHUNK))
+    return files.mapInArrow(_unpack_batches, columns(files.drop("body").schema, _CHUNK))
 
 
-def unpack_for_parsing(replay_files: DataFrame) -> DataFrame:
+def unpack_for_parsing(files: DataFrame) -> DataFrame:
     """Like ``unpack_files``, with the chunks dealt out evenly.
 
     A gzip file can't be split, but parsing costs several times as much as decompressing, and that can.
     """
-    return unpack_files(replay_files).hint("rebalance")
+    return unpack_files(files).hint("rebalance")
 
 
 def file_lines(chunks: DataFrame) -> DataFrame:
     """One row per ``line`` of the unpacked files, keep-alives included, with its ``line_number``."""
-    numbered = chunks.select(*_FILE.fieldNames(), "first_line", F.posexplode("lines").alias("index", "line"))
-    return numbered.select(*_FILE.fieldNames(), (F.col("first_line") + F.col("index")).alias("line_number"), "line")
+    about_file = chunks.drop(*_CHUNK.fieldNames()).columns
+    numbered = chunks.select(*about_file, "first_line", F.posexplode("lines").alias("index", "line"))
+    return numbered.select(*about_file, (F.col("first_line") + F.col("index")).alias("line_number"), "line")
 
 
 def unusable_files(chunks: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.functions.activity import WIDE_FIELDS
 from postflow.jobs.validate import validate_log
+from postflow.operators.nested import describe_documents
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_wide_rows
 from postflow.plans.defaults import OUTAGE_END, OUTAGE_HI_MS, OUTAGE_LO_MS
 from postflow.plans.sandbox import Sandbox
-from postflow.reports.coverage import both_stores, texts_per_id
+from postflow.reports.coverage import both_stores, texts_per_id, write_outcomes
 from postflow.reports.log import records_in_time_range
-from postflow.schemas import DOCUMENTS, LOG_RECORDS, POSITION, WIDE
+from postflow.schemas import DOCUMENTS, LOG_RECORDS, NESTED_DOCUMENTS, POSITION, REJECTED_FILES, WIDE
 from postflow.sources.dataset import Dataset
-from postflow.streaming.ingest import ingest_live
-from postflow.streaming.persist import Stores, persist, resume_after_stop
+from postflow.sources.interfaces import END
+from postflow.streaming.ingest import append_replay, ingest_live
+from postflow.streaming.persist import Stores, persist, resume_after_stop, resume_time
 from postflow.streaming.routing import ROUTED_RECORDS, route_records, tail_log
 
 
@@ -49,10 +51,29 @@ def persist_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog since the consumer last stopped, and return what that did to each key."""
     box = Sandbox(spark, data_dir)
     docs, wide = box.docs_copy(), box.wide_copy()
-    stores = Stores(docs, wide, box.quarantine())
-    query = resume_after_stop(box.data.read("job_runs"), box.data.log(), stores, box.settings("persist"))
-    query.awaitTermination()
-    return both_stores(docs.outcomes(query.id), wide.outcomes(query.id), "action", "body")
+    runs, settings, before = box.data.read("job_runs"), box.settings("persist"), (docs.read(), wide.read())
+    resume_after_stop(runs, box.data.log(), Stores(docs, wide, box.quarantine()), settings).awaitTermination()
+    since, records = resume_time(runs, settings), box.data.read("topic_log")
+    backlog = records.where(records["logged_at"] >= since) if since else records
+    return write_outcomes(backlog, before, (docs.read(), wide.read()))
+
+
+def persist_from_log_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach a consumer at the log's end, append the replays behind it, and return both stores once it has read them."""
+    box = Sandbox(spark, data_dir)
+    log, docs, wide, settings = box.log_copy(), box.docs_copy(), box.wide_copy(), box.settings("persist")
+    subscription = log.subscribe(settings.first_start(spark, END), settings.checkpoint)
+    append_replay(box.data.read("replay_files").orderBy("fetched_at", "file_id"), log, box.quarantine(REJECTED_FILES))
+    persist(subscription, Stores(docs, wide, box.quarantine()), settings).awaitTermination()
+    return both_stores(docs.read(), wide.read(), "tweet_handle", "body")
+
+
+def persist_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into an empty store of documents whose members can be queried, and return the store."""
+    box = Sandbox(spark, data_dir)
+    stores = Stores(docs=box.table("docs", NESTED_DOCUMENTS), quarantine=box.quarantine())
+    persist(box.data.log().stream(), stores, box.settings("persist")).awaitTermination()
+    return describe_documents(stores.docs.read())
 
 
 def feed_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ SPAN_HI_MS = 1478088900000
 LOG_START = datetime(2016, 11, 7, tzinfo=UTC)
 ARCHIVE_BEFORE = date(2016, 11, 7)
 
+# Archived days to bring back, both included.
+RESTORE_FIRST = date(2016, 9, 30)
+RESTORE_LAST = date(2016, 10, 24)
+
 FORECAST_FROM = datetime(2016, 11, 18, tzinfo=UTC)
 FORECAST_UNTIL = datetime(2016, 11, 21, tzinfo=UTC)
 

@@ -43,7 +43,7 @@ def stream_drop_backfill_repeats(spark: SparkSession, data_dir: str) -> DataFram
     """Ingest the live feed without the posts repeated after a reconnect, and return the lines that passed."""
     box = Sandbox(spark, data_dir)
     log = box.empty_log()
-    ingest_without_repeats(box.data.stream_feed(), log, box.settings("ingest")).awaitTermination()
+    ingest_without_repeats(box.data.feed(), log, box.settings("ingest")).awaitTermination()
     return log.read_with_headers().selectExpr("log_offset AS line_id", "post_id AS id", "msg_value AS line")
 
 

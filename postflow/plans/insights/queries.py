@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postflow.jobs.sketches import update_author_sketches
 from postflow.plans.defaults import SPAN_HI_MS, SPAN_LO_MS
 from postflow.plans.sandbox import Sandbox
-from postflow.reports import authors, content, networks
+from postflow.reports import authors, content, networks, tracked
 from postflow.reports.wide_table import rows_in_time_range
 from postflow.schemas import ROW_KEY
 from postflow.sources.dataset import Dataset
@@ -42,6 +42,12 @@ def index_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+def report_tracked_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per tracked handle and day its posts, the reposts and mentions that it drew, and its followers."""
+    data = Dataset(spark, data_dir)
+    return tracked.tracked_handle_days(data.read("stored_docs"), data.read("handle_meta"))
+
+
 def enrich_with_handle_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each stored document's id and handle with the current facts about that handle, and return them."""
     box = Sandbox(spark, data_dir)

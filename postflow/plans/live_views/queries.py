@@ -8,6 +8,7 @@ from postflow.plans.defaults import OUTAGE_HI_MS, OUTAGE_LO_MS
 from postflow.plans.sandbox import Sandbox
 from postflow.schemas import Layout
 from postflow.streaming import aggregates, views
+from postflow.streaming.deliveries import View, maintain_view
 
 
 def count_batch_stages(
@@ -56,7 +57,7 @@ def _run_aggregate(box: Sandbox, aggregate: DataFrame, layout: Layout) -> DataFr
     return target.read()
 
 
-def _run_view(box: Sandbox, view: views.View) -> DataFrame:
+def _run_view(box: Sandbox, view: View) -> DataFrame:
     target = box.table("result", view.layout)
-    views.maintain_view(box.data.log().stream(), view, target, box.settings("view")).awaitTermination()
+    maintain_view(box.data.log().stream(), view, target, box.settings("view")).awaitTermination()
     return target.read()

@@ -6,8 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.jobs import backfill, export, migrate, repair, retention
-from postflow.plans.defaults import ARCHIVE_BEFORE, CUT_OVER, OUTAGE_HI_MS, OUTAGE_LO_MS
+from postflow.jobs import backfill, export, migrate, repair, restore, retention
+from postflow.plans.defaults import ARCHIVE_BEFORE, CUT_OVER, OUTAGE_HI_MS, OUTAGE_LO_MS, RESTORE_FIRST, RESTORE_LAST
 from postflow.plans.sandbox import Sandbox
 from postflow.reports.coverage import both_stores
 from postflow.schemas import (
@@ -16,6 +16,8 @@ from postflow.schemas import (
     BY_TIME_WITH_ORIGIN,
     COUNT_COLUMNS,
     REJECTED_DOCUMENTS,
+    REJECTED_FILES,
+    REJECTED_LINES,
     REJECTED_ROWS,
     ROW_KEY,
     WIDE,
@@ -135,6 +137,16 @@ def archive_stored_days(spark: SparkSession, data_dir: str, before: date = ARCHI
     return retention.read_archive(spark, box.path("archive"))
 
 
+def restore_archived_days(
+    spark: SparkSession, data_dir: str, first: date = RESTORE_FIRST, last: date = RESTORE_LAST
+) -> DataFrame:
+    """Bring a range of archived days back into the wide table, and return all of it."""
+    box = Sandbox(spark, data_dir)
+    table, quarantines = box.wide_copy(), (box.quarantine(REJECTED_FILES), box.quarantine(REJECTED_LINES))
+    restore.restore_days(box.data.read("archive_files"), first, last, table, *quarantines)
+    return table.read()
+
+
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the document store as JSON lines with the key, handle and repost flag inside, and return them."""
     box = Sandbox(spark, data_dir)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.activity import POST_FIELDS, field, is_document, is_non_reply
+from postflow.functions.activity import POST_FIELDS, field, is_document, is_non_reply, is_post
 from postflow.functions.instants import HOUR_MS, slot_start
 from postflow.functions.text import digest
 from postflow.operators.keyed import id_first, last_per_key, without_keys
+from postflow.operators.lineage import materialize
 from postflow.operators.parsing import parse
 from postflow.operators.rows import named, row_key, storable_posts
 from postflow.operators.spans import merge_adjacent
@@ -46,9 +49,9 @@ def hourly_coverage(records: DataFrame, wide_rows: DataFrame) -> DataFrame:
     )
 
 
-def lossy_hours(records: DataFrame, wide_rows: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
-    """The hours, by their start ``hour_ms``, in which the table lacks over ``tolerated_percent`` of the log's keys."""
-    posts = storable_posts(parse(records, "msg_value", POST_FIELDS))
+def lossy_hours(parsed: DataFrame, wide_rows: DataFrame, tolerated_percent: int = TOLERATED_PERCENT) -> DataFrame:
+    """The hours, by their start ``hour_ms``, in which the table lacks over ``tolerated_percent`` of parsed posts."""
+    posts = storable_posts(parsed)
     deliveries = posts.select(*named(row_key()), slot_start(field("timestamp_ms"), HOUR_MS).alias("hour_ms"))
     keys = deliveries.groupBy(*ROW_KEY).agg(F.min("hour_ms").alias("hour_ms"))
     return (
@@ -64,7 +67,8 @@ def recovery_spans(records: DataFrame, wide_rows: DataFrame, tolerated_percent:
 
     ``lo_ms`` and ``hi_ms`` lie just outside a run, as the recovery job expects its bounds.
     """
-    hours = lossy_hours(records, wide_rows, tolerated_percent).selectExpr("*", "hour_ms AS lo", "1 AS n_hours")
+    parsed = parse(records, "msg_value", POST_FIELDS)
+    hours = lossy_hours(parsed, wide_rows, tolerated_percent).selectExpr("*", "hour_ms AS lo", "1 AS n_hours")
     sums = ["n_hours", "n_logged", "n_missing"]
     return merge_adjacent(hours, HOUR_MS, sums).selectExpr("lo - 1 AS lo_ms", "hi AS hi_ms", *sums)
 
@@ -88,12 +92,26 @@ def both_stores(documents: DataFrame, wide_rows: DataFrame, *names: str) -> Data
     Documents have 0 in the hour columns. ``body`` stands for a document's or a wide row's raw text.
     """
     no_hour = dict.fromkeys(HOUR_KEY, F.lit(0).cast("smallint"))
-    docs = documents.withColumns({"store": F.lit("docs"), "id": F.col("_id"), "body": F.col("doc"), **no_hour})
-    wide = wide_rows.withColumns({"store": F.lit("wide"), "body": F.col("raw_tweet")})
+    docs = documents.withColumnsRenamed({"_id": "id", "doc": "body"}).withColumns({"store": F.lit("docs"), **no_hour})
+    wide = wide_rows.withColumnRenamed("raw_tweet", "body").withColumn("store", F.lit("wide"))
     shape = ["store", "id", *HOUR_KEY, *names]
     return docs.select(*shape).union(wide.select(*shape))
 
 
+def write_outcomes(records: DataFrame, before: Sequence[DataFrame], after: Sequence[DataFrame]) -> DataFrame:
+    """What consuming log records did to each key that they address, given both stores before and after.
+
+    The ``action`` is ``inserted`` for a new key, and otherwise ``kept`` for a document and ``replaced`` for a row.
+    """
+    parsed = parse(records, "msg_value", POST_FIELDS).where(is_non_reply() & is_document())
+    addressed = materialize(parsed.select(*named(row_key()), is_post().alias("is_post")).distinct())
+    keys = both_stores(addressed.select(F.col("id").alias("_id")).distinct(), addressed.where("is_post"))
+    key = keys.columns
+    existing = both_stores(*before).withColumn("action", F.expr("IF(store = 'docs', 'kept', 'replaced')"))
+    outcomes = keys.join(existing, key, "left").fillna("inserted", ["action"])
+    return outcomes.join(both_stores(*after, "body"), key)
+
+
 def texts_per_id(documents: DataFrame, wide_rows: DataFrame) -> DataFrame:
     """Each document beside the number of wide rows with its id and the raw text of the latest of them."""
     latest = wide_rows.groupBy("id").agg(

@@ -6,7 +6,8 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
@@ -18,6 +19,7 @@ LONG = T.LongType()
 SHORT = T.ShortType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
+VARIANT = T.VariantType()
 
 
 def columns(*inherited: T.StructType, **types: T.DataType) -> T.StructType:
@@ -47,6 +49,16 @@ class Layout:
     def names(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def clustering(self) -> list[Column]:
+        """The order in which rows are laid out: by folder, then by key."""
+        return [*map(F.expr, self.partition_by.values()), *(F.col(n) for n in self.key if n not in self.partition_by)]
+
+    def with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        """Add those of the partition columns that are computed from the key."""
+        missing = {name: F.expr(sql) for name, sql in self.partition_by.items() if name not in rows.columns}
+        return rows.withColumns(missing) if missing else rows
+
     def to_json(self) -> str:
         """The layout as text, for a table to keep beside its rows."""
         return json.dumps({"schema": self.schema.jsonValue(), "key": self.key, "partition_by": dict(self.partition_by)})
@@ -79,6 +91,11 @@ def by_epoch_day(ms: str) -> dict[str, str]:
     return {"epoch_day": f"{ms} DIV 86400000"}
 
 
+def by_hash(column: str, n_buckets: int) -> dict[str, str]:
+    """The partitioning of a table whose key has no order in time."""
+    return {"bucket": f"pmod(xxhash64({column}), {n_buckets})"}
+
+
 # The feed and the log.
 
 FEED_LINES = columns(line_id=LONG, run_id=LONG, connection_id=LONG, received_at=TIMESTAMP, line=STRING)
@@ -119,10 +136,18 @@ _MOMENT = columns(timestamp=LONG, id=LONG)
 _BY_DAY = {name: name for name in DAY_KEY}
 
 DOCUMENTS = Layout(columns(_id=LONG, tweet_handle=STRING, retweet=BOOLEAN, doc=STRING), ("_id",), by_id_block("_id"))
+NESTED_DOCUMENTS = Layout(columns(_id=LONG, members=VARIANT, exact_json=STRING), ("_id",), by_id_block("_id"))
 WIDE = Layout(columns(_ROW, _POST), ROW_KEY, _BY_DAY)
 BY_TIME = Layout(columns(_DAY, _MOMENT, _POST), (*DAY_KEY, "timestamp", "id"), _BY_DAY)
 BY_TIME_WITH_ORIGIN = Layout(columns(BY_TIME.schema, origin=STRING), BY_TIME.key, _BY_DAY)
-BY_HANDLE = Layout(columns(columns(handle_key=STRING), _MOMENT, _POST), ("handle_key", "timestamp", "id"))
+BY_HANDLE = Layout(
+    columns(columns(handle_key=STRING), _MOMENT, _POST), ("handle_key", "timestamp", "id"), by_hash("handle_key", 32)
+)
+
+# What surrounds the wide table: the files of its archive, and a feed of changes to it.
+
+ARCHIVE_FILES = columns(columns(file_id=LONG), _DAY, archived_at=TIMESTAMP, body=BINARY)
+WIDE_CHANGES = columns(columns(change_id=LONG, batch_no=INT, changed_at=TIMESTAMP, deleted=BOOLEAN), WIDE.schema)
 
 # Quarantine tables. They are keyed by where a reject came from, so a rerun lists it only once.
 
@@ -133,3 +158,4 @@ REJECTED_RECORDS = Layout(
 REJECTED_ROWS = Layout(columns(_ROW, reason=STRING, raw_tweet=STRING), ROW_KEY)
 REJECTED_DOCUMENTS = Layout(columns(_id=LONG, reason=STRING, doc=STRING), ("_id",))
 REJECTED_FILES = Layout(columns(file_id=LONG, reason=STRING), ("file_id",))
+REJECTED_LINES = Layout(columns(file_id=LONG, line_number=LONG, reason=STRING, line=STRING), ("file_id", "line_number"))

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, MergeIntoWriter, SparkSession
+from pyspark.sql import Column, DataFrame, MergeIntoWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postflow.functions.instants import to_epoch_ms
-from postflow.operators.changes import DELETED, as_deletions
-from postflow.operators.keyed import first_per_key, last_per_key, without_keys
-from postflow.operators.lineage import materialize
-from postflow.schemas import ARRIVAL_ORDER, Layout
-from postflow.sources.interfaces import DEFAULT_TOPIC, Batch
+from postflow.operators.changes import CORRECTS, DELETED, RANK, as_changes, as_deletions, change_schema, stored_rank
+from postflow.operators.joins import rows_with_keys
+from postflow.operators.keyed import first_per_key
+from postflow.operators.lineage import cached, materialize
+from postflow.operators.parsing import allow_any_json
+from postflow.operators.spans import covering_ranges, in_ranges
+from postflow.schemas import ID_BLOCK, LONG, Layout
+from postflow.sources.interfaces import DEFAULT_TOPIC, END, Batch, Start, Subscription
 
 # A stream works off a topic's backlog in batches of at most this many records.
 DEFAULT_BATCH_RECORDS = 100_000_000
 
+# The types in a variant's schema that a column can't have, outside quoted names, and what takes their place.
+_VARIANT_TYPES = re.compile(r"`[^`]*`|\bOBJECT<>?|\b(?:VOID|VARIANT)\b(?!:)")
+_COLUMN_TYPES = {"OBJECT<": "STRUCT<", "OBJECT<>": "MAP<STRING, STRING>", "VOID": "STRING", "VARIANT": "STRING"}
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -34,11 +43,15 @@ class KafkaLog:
         """Every record that the topic retains."""
         return _as_records(self.spark.read.format(self.format).options(**self.read_options()).load())
 
-    def stream(self, since: datetime | None = None) -> DataFrame:
-        """A stream from the earliest offsets, or from each partition's first record at or after ``since``."""
-        options = {"maxOffsetsPerTrigger": str(DEFAULT_BATCH_RECORDS)} | self.read_options(since)
+    def stream(self, start: Start = None) -> DataFrame:
+        """A stream from the earliest offsets, or from those that the brokers find for another start."""
+        options = {"maxOffsetsPerTrigger": str(DEFAULT_BATCH_RECORDS)} | self.read_options(start)
         return _as_records(self.spark.readStream.format(self.format).options(**options).load())
 
+    def subscribe(self, start: Start, checkpoint: str) -> Subscription:
+        """Attach a consumer. The connector itself saves the start offsets in the checkpoint."""
+        return Subscription(self.stream(start))
+
     def backlog(self, since: datetime) -> DataFrame:
         """A stream of just the records that were logged at or after ``since``."""
         return self.stream(since).where(F.col("logged_at") >= F.lit(since))
@@ -52,16 +65,16 @@ class KafkaLog:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         messages.write.format(self.format).options(**options).mode("append").save()
 
-    def read_options(self, since: datetime | None = None) -> dict[str, str]:
+    def read_options(self, start: Start = None) -> dict[str, str]:
         """The connector's options for reading. ``minPartitions`` splits a busy partition over several tasks."""
-        start = {"startingOffsets": "earliest"}
-        if since is not None:
-            start = {"startingTimestamp": str(to_epoch_ms(since)), "startingOffsetsByTimestampStrategy": "latest"}
+        offsets = {"startingOffsets": "latest" if start == END else "earliest"}
+        if isinstance(start, datetime):
+            offsets = {"startingTimestamp": str(to_epoch_ms(start)), "startingOffsetsByTimestampStrategy": "latest"}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **start,
+            **offsets,
             **self.options,
         }
 
@@ -70,8 +83,8 @@ class KafkaLog:
 class ConnectorStore:
     """A ``Store`` in a database whose connector overwrites by primary key when it appends.
 
-    Wide-column and document databases do. They keep no arrival order, so it decides within a batch,
-    and between batches the order of the writes does.
+    Wide-column and document databases do. Beside the layout's columns the table needs ``arrival_rank``, a list of
+    64-bit integers. A batch reads the ranks of its own keys and writes only the rows that beat them.
     """
 
     spark: SparkSession
@@ -81,27 +94,54 @@ class ConnectorStore:
 
     def read(self) -> DataFrame:
         """A scan of the table, in the layout's column order and types."""
-        return self.spark.read.format(self.format).options(**self.options).load().to(self.layout.schema)
+        return self.scan().to(self.layout.schema)
+
+    def scan(self) -> DataFrame:
+        """The table as the connector presents it."""
+        return self.spark.read.format(self.format).options(**self.options).load()
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Write the last arrival of each key over whatever is stored."""
-        self._append(_last_arrivals(rows, self.layout))
+        """Write the last arrival of each key, unless a later one is stored."""
+        self._append(_saved_winners(as_changes(rows, last_wins=True), self.scan(), self.layout))
 
     def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Write the first arrival of each key that isn't stored, and return those rows."""
-        absent = _absent(rows, self.read(), self.layout)
-        self._append(absent)
-        return absent
+        """Write the first arrival of each key, unless an earlier one or an older row is stored. Returns those rows."""
+        added = _saved_winners(as_changes(rows, last_wins=False), self.scan(), self.layout)
+        self._append(added)
+        return added.select(*rows.columns)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.select(*self.layout.names).write.format(self.format).options(**self.options).mode("append").save()
+        self._as_stored(rows).write.format(self.format).options(**self.options).mode("append").save()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.layout.names, RANK)
+
+
+class DocumentDatabase(ConnectorStore):
+    """A ``ConnectorStore`` of documents that also stores each post's own members, nested, so they can be queried.
+
+    A connector takes typed columns, so the members' types are those that fit the whole batch; where they conflict,
+    a member is written as text. ``doc`` always keeps the line as it came.
+    """
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        allow_any_json(rows.sparkSession)
+        objects = rows.where(F.col("doc").rlike(r"\A\s*\{"))
+        merged = objects.agg(F.schema_of_variant_agg(F.try_parse_json("doc"))).first()[0]
+        declared = _VARIANT_TYPES.sub(lambda match: _COLUMN_TYPES.get(match[0], match[0]), merged)
+        found = StructType.fromDDL(declared) if declared.startswith("STRUCT") else []
+        taken = {name.lower() for name in (*self.layout.names, RANK)}
+        members = {member.name.lower(): member for member in found if member.name.lower() not in taken}
+        nested = F.from_json("doc", StructType(list(members.values()))).alias("members")
+        return rows.select(*self.layout.names, RANK, nested).select(*self.layout.names, RANK, "members.*")
 
 
 @dataclass(frozen=True)
 class CatalogTable:
     """A ``Table`` in a catalog whose format supports ``MERGE``, such as Iceberg or Delta Lake.
 
-    The table must exist, with the layout's columns. Arrival order counts as in a ``ConnectorStore``.
+    The table must exist, with the layout's columns and ``arrival_rank`` as in a ``ConnectorStore``. A deleted row
+    leaves no rank behind, so any later write of its key brings it back.
     """
 
     spark: SparkSession
@@ -114,28 +154,60 @@ class CatalogTable:
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
         """Insert or replace whole rows, and remove the other keys in ``deleted``, in one ``MERGE``."""
-        written = _last_arrivals(rows, self.layout).select(*self.layout.names)
-        removed = written.limit(0) if deleted is None else without_keys(deleted, written, self.layout.key)
-        changes = written.unionByName(as_deletions(removed, self.layout).distinct(), allowMissingColumns=True)
-        is_row = F.isnull(f"changes.{DELETED}")
-        merge = self._merge(changes).whenMatched(is_row).updateAll().whenMatched().delete()
-        merge.whenNotMatched(is_row).insertAll().merge()
+        changes = as_changes(rows, last_wins=True)
+        if deleted is not None:
+            changes = changes.unionByName(as_deletions(deleted, self.layout), allowMissingColumns=True)
+        self._apply(changes)
 
     def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Write the first arrival of each key that isn't stored, and return those rows."""
-        absent = _absent(rows, self.read(), self.layout)
-        self._merge(absent.select(*self.layout.names)).whenNotMatched().insertAll().merge()
-        return absent
+        """Write the first arrival of each key, unless an earlier one or an older row is stored. Returns those rows."""
+        return self._apply(as_changes(rows, last_wins=False)).select(*rows.columns)
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with the given keys, and return those keys."""
-        keys = materialize(keys.select(*self.layout.key))
-        self._merge(keys).whenMatched().delete().merge()
-        return keys
+        return self._apply(as_deletions(keys, self.layout)).select(*self.layout.key)
+
+    def drop_partitions(self, condition: Column) -> None:
+        """Overwrite the partitions with nothing, which these formats do without reading them."""
+        self.spark.table(self.name).limit(0).writeTo(self.name).overwrite(condition)
+
+    def _apply(self, changes: DataFrame) -> DataFrame:
+        winning = _saved_winners(changes, self.spark.table(self.name), self.layout)
+        is_row = F.isnull(f"changes.{DELETED}")
+        merge = self._merge(winning.to(change_schema(self.layout))).whenMatched(is_row).updateAll()
+        merge.whenMatched().delete().whenNotMatched(is_row).insertAll().merge()
+        return winning
 
     def _merge(self, changes: DataFrame) -> MergeIntoWriter:
+        """Literal bounds on the id let the format skip all files that the batch can't touch."""
         same_key = " AND ".join(f"{self.name}.`{name}` = changes.`{name}`" for name in self.layout.key)
-        return changes.alias("changes").mergeInto(self.name, F.expr(same_key))
+        condition = F.expr(same_key)
+        if along := _id_column(self.layout):
+            condition &= in_ranges(f"{self.name}.`{along}`", covering_ranges(changes.select(along), ID_BLOCK))
+        return changes.alias("changes").mergeInto(self.name, condition)
+
+
+def beating_stored(changes: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """Those of a batch's changes, one per key, that replace what is stored. Only the batch's own keys are looked up."""
+    ranks = stored.to(change_schema(layout)).select(*layout.key, stored_rank().alias("stored_rank"))
+    if along := _id_column(layout):
+        ranks = rows_with_keys(ranks, changes, layout.key, along, ID_BLOCK)
+    corrects = F.col(CORRECTS) if CORRECTS in changes.columns else F.lit(False)
+    winning = changes.join(ranks, list(layout.key), "left").where(
+        F.isnull("stored_rank") | (F.col(RANK) > F.col("stored_rank")) | corrects
+    )
+    return winning.withColumn(RANK, F.greatest(RANK, "stored_rank")).drop("stored_rank")
+
+
+def _saved_winners(changes: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """Checkpointed, because a task that is retried during the write would find part of its rows stored."""
+    order = [F.desc(RANK), *(name for name in changes.columns if name == DELETED)]
+    with cached(first_per_key(changes, layout.key, order)) as best:
+        return materialize(beating_stored(best, stored, layout))
+
+
+def _id_column(layout: Layout) -> str | None:
+    return next((name for name in reversed(layout.key) if layout.schema[name].dataType == LONG), None)
 
 
 def _as_records(messages: DataFrame) -> DataFrame:
@@ -147,17 +219,3 @@ def _as_records(messages: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
-
-
-def _has_arrival(rows: DataFrame) -> bool:
-    return set(ARRIVAL_ORDER) <= set(rows.columns)
-
-
-def _last_arrivals(rows: DataFrame, layout: Layout) -> DataFrame:
-    return last_per_key(rows, layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows
-
-
-def _absent(rows: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
-    """Checkpointed, because a task that is retried during the write would find part of its rows stored."""
-    firsts = first_per_key(rows, layout.key, ARRIVAL_ORDER) if _has_arrival(rows) else rows
-    return materialize(without_keys(firsts, stored, layout.key))

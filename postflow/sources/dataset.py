@@ -19,6 +19,8 @@ TABLES = {
     "job_runs": schemas.JOB_RUNS,
     "handle_meta": schemas.HANDLE_META,
     "account_labels": schemas.ACCOUNT_LABELS,
+    "archive_files": schemas.ARCHIVE_FILES,
+    "wide_changes": schemas.WIDE_CHANGES,
 }
 
 
@@ -42,9 +44,13 @@ class Dataset:
         """The exported message log, for reading and streaming."""
         return FileLog(self.spark, self.path("topic_log"))
 
+    def feed(self) -> LandedTable:
+        """The live feed as it was landed."""
+        return LandedTable(self.spark, self.path("feed_lines"))
+
     def stream_feed(self) -> DataFrame:
         """The live feed as a stream."""
-        return LandedTable(self.spark, self.path("feed_lines")).live_lines()
+        return self.feed().live_lines()
 
     def stream_replays(self) -> DataFrame:
         """The replay files as a stream."""

@@ -16,7 +16,7 @@ from postflow.sources import files
 BACKFILL_SECONDS = 300
 
 _TEXT_FILES = columns(value=STRING)
-_BINARY_FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+BINARY_FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class LandedTable(Landing):
     def live_lines(self) -> DataFrame:
         return self._stream("parquet", FEED_LINES)
 
+    def landed_lines(self) -> DataFrame:
+        """All live lines that have landed so far."""
+        return files.reader(self.spark, FEED_LINES).parquet(self.path)
+
     def replay_files(self) -> DataFrame:
         return self._stream("parquet", REPLAY_FILES)
 
@@ -60,7 +64,7 @@ class LandedFiles(Landing):
 
     def replay_files(self) -> DataFrame:
         """Whole gzip files, so that a damaged one can be set aside. A file's id is ``xxhash64`` of its path."""
-        return self._stream("binaryFile", _BINARY_FILES).select(
+        return self._stream("binaryFile", BINARY_FILES).select(
             F.xxhash64("path").alias("file_id"),
             F.lit(None).cast("bigint").alias("run_id"),
             F.col("modificationTime").alias("fetched_at"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -24,10 +25,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    file_system, location = _open(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def child_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
@@ -37,16 +38,16 @@ def child_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
     return sorted("/".join(parts[-depth:]) for parts in found)
 
 
-def publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Write Parquet so that ``folder`` appears whole or not at all. If it exists already, it stands."""
+def publish(spark: SparkSession, writer: DataFrameWriter, folder: str, file_format: str = "parquet") -> None:
+    """Write files so that ``folder`` appears whole or not at all. If it exists already, it stands."""
     if not exists(spark, folder):
-        commit(spark, write_draft(writer, beside=folder), folder)
+        commit(spark, write_draft(writer, folder, file_format), folder)
 
 
-def write_draft(writer: DataFrameWriter, beside: str) -> str:
-    """Write Parquet to a new folder that readers don't see, and return its path."""
+def write_draft(writer: DataFrameWriter, beside: str, file_format: str = "parquet") -> str:
+    """Write files to a new folder that readers don't see, and return its path."""
     draft = _draft_of(beside)
-    writer.parquet(draft)
+    writer.format(file_format).save(draft)
     return draft
 
 
@@ -80,21 +81,22 @@ def remember(spark: SparkSession, path: str, value: str | None) -> str | None:
     return value
 
 
-def last_number(spark: SparkSession, folder: str) -> int | None:
-    """The greatest number that ``claim_number`` has handed out for ``folder``."""
-    file_system, pattern = _open(spark, f"{folder}/*")
-    claims = file_system.globStatus(pattern)
-    return int(claims[len(claims) - 1].getPath().getName()) if claims else None
+def count_numbered(spark: SparkSession, prefix: str) -> int:
+    """How many paths ``prefix`` + 1, 2, 3 and so on exist. They are probed by bisection, not listed."""
+    limit = 1
+    while exists(spark, f"{prefix}{limit}"):
+        limit *= 2
+    return bisect_left(range(1, limit), True, limit // 2, key=lambda number: not exists(spark, f"{prefix}{number}"))
 
 
-def claim_number(spark: SparkSession, folder: str, at_least: int) -> int:
-    """Take a number that no other writer gets, by being the one to create the file named after it."""
-    number = at_least
+def claim_number(spark: SparkSession, prefix: str) -> int:
+    """Take the next number that no other writer gets, by being the one to create the file named after it."""
+    number = count_numbered(spark, prefix)
     while True:
-        file_system, location = _open(spark, f"{folder}/{number:010d}")
+        number += 1
+        file_system, location = _open(spark, f"{prefix}{number}")
         if file_system.createNewFile(location):
             return number
-        number += 1
 
 
 def reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
@@ -115,6 +117,12 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+def pattern_from(digits: str) -> str:
+    """A glob that matches the numbers of this many digits from this one upward."""
+    higher = [f"{digits[:i]}[{int(digit) + 1}-9]*" for i, digit in enumerate(digits) if digit != "9"]
+    return "{" + ",".join([digits, *higher]) + "}"
+
+
 def _open(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

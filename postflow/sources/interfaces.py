@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
-from typing import NamedTuple, Protocol, runtime_checkable
+from typing import Literal, NamedTuple, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from postflow.schemas import Layout
 
 DEFAULT_TOPIC = "posts"
 
+# Where a new consumer starts: at the first records from a time on, behind the log's present end, or at its earliest.
+END = "end"
+Start = datetime | Literal["end"] | None
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. Both parts stay the same when the batch is retried."""
@@ -18,6 +23,17 @@ class Batch(NamedTuple):
     stream_id: str
     number: int
 
+    @property
+    def label(self) -> str:
+        return f"{self.stream_id}-{self.number}"
+
+
+class Subscription(NamedTuple):
+    """A stream of log records, and the filter that cuts each of its batches to what the consumer is to see."""
+
+    records: DataFrame
+    admit: Callable[[DataFrame], DataFrame] = lambda records: records
+
 
 class Log(Protocol):
     """A message log. Its records have the columns of ``LOG_RECORDS``."""
@@ -25,8 +41,11 @@ class Log(Protocol):
     def read(self) -> DataFrame:
         """Every record that the log retains."""
 
-    def stream(self, since: datetime | None = None) -> DataFrame:
-        """A stream from the earliest records, or from each partition's first one at or after ``since``."""
+    def stream(self) -> DataFrame:
+        """A stream from the earliest records."""
+
+    def subscribe(self, start: Start, checkpoint: str) -> Subscription:
+        """Attach the consumer that has this checkpoint. A start only picks offsets: all higher ones follow."""
 
     def backlog(self, since: datetime) -> DataFrame:
         """A stream of just the records that were logged at or after ``since``."""
@@ -38,8 +57,8 @@ class Log(Protocol):
 class Store(Protocol):
     """A keyed store, as the consumer and the migrations use it.
 
-    Rows written as a ``batch`` of a stream may repeat a key; their arrival columns then decide which
-    row counts. Rows written without a batch must have distinct keys.
+    Rows that have the arrival columns may repeat a key. Those columns then decide which row counts, also
+    against rows that were written earlier. Other rows must have distinct keys, and count as of their write.
     """
 
     layout: Layout
@@ -63,3 +82,6 @@ class Table(Store, Protocol):
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with the given keys, and return those keys."""
+
+    def drop_partitions(self, condition: Column) -> None:
+        """Remove the whole partitions that meet a condition on the partition columns."""

@@ -11,9 +11,9 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.schemas import Layout
+from postflow.schemas import DOCUMENTS, Layout
 from postflow.sources import files
-from postflow.sources.connectors import CatalogTable, ConnectorStore, KafkaLog
+from postflow.sources.connectors import CatalogTable, ConnectorStore, DocumentDatabase, KafkaLog
 from postflow.sources.interfaces import DEFAULT_TOPIC, Log, Store, Table
 from postflow.sources.log import FileLog
 from postflow.sources.tables import ParquetTable
@@ -45,7 +45,8 @@ def open_store(spark: SparkSession, location: str, layout: Layout) -> Store:
     if address.startswith(_CATALOG):
         return CatalogTable(spark, address.removeprefix(_CATALOG), layout)
     if address.startswith(_CONNECTOR):
-        return ConnectorStore(spark, address.removeprefix(_CONNECTOR), layout, options)
+        database = DocumentDatabase if layout == DOCUMENTS else ConnectorStore
+        return database(spark, address.removeprefix(_CONNECTOR), layout, options)
     if _is_plain_parquet(spark, address):
         raise ValueError(f"{address} is no keyed table; to start one from it, name a new folder with ?seed={address}")
     return ParquetTable(spark, address, layout, _seed_of(options))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from copy import copy
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
-from postflow.operators.lineage import materialize_with
 from postflow.schemas import LOG_RECORDS, LONG, columns, empty_rows
 from postflow.sources import files
-from postflow.sources.interfaces import DEFAULT_TOPIC, Batch
+from postflow.sources.interfaces import DEFAULT_TOPIC, END, Batch, Start, Subscription
+from postflow.sources.start_offsets import after_the_end, from_first_due
 
 # The partition number of lines that bring their own offset. It is only a label: they are written, and
 # later read, by as many tasks as any other records.
@@ -20,12 +20,18 @@ FEED_PARTITION = -1
 
 # ``monotonically_increasing_id`` numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
+_DAY_PREFIX = "appended-"
 _HEADERS = columns(run_id=LONG, post_id=LONG)
 _STORED = columns(LOG_RECORDS, _HEADERS)
 
 
+def today() -> date:
+    """The day under which an append is filed now."""
+    return datetime.now(UTC).date()
+
+
 class FileLog:
-    """A ``Log`` in a folder, with one subfolder per append. Several jobs may append at once.
+    """A ``Log`` in a folder, with a subfolder for each day and in it one per append. Several jobs may append at once.
 
     Any Parquet data with the log's columns can be read as a log. ``seed`` is such data that a new log
     starts as, without being copied or changed. ``batch_bytes`` limits the size of a stream's batches.
@@ -44,6 +50,7 @@ class FileLog:
         self.topic = topic
         self._seed = None if files.is_file(spark, self.path) else files.remember(spark, f"{self.path}/_seed", seed)
         self._batch_bytes = batch_bytes
+        self._streamed = files.as_pattern(self.path)
 
     def read(self) -> DataFrame:
         """Every record that the log holds now."""
@@ -54,26 +61,31 @@ class FileLog:
         paths = [path for path in (self._seed, self.path) if path and files.exists(self.spark, path)]
         return files.reader(self.spark, _STORED).parquet(*paths) if paths else empty_rows(self.spark, _STORED)
 
-    def stream(self, since: datetime | None = None) -> DataFrame:
-        """A stream from the earliest records, or from each partition's first one at or after ``since``.
+    def consumed_before(self, day: date) -> FileLog:
+        """The same log for a stream that has read all that was appended before a day, and lists none of it again.
 
-        As with a broker, the time only picks a starting offset: higher offsets follow even if a clock
-        stamped them earlier.
+        Parquet data that others put there has no days, and is listed in full.
         """
+        names = [self.path] if files.is_file(self.spark, self.path) else files.child_names(self.spark, self.path)
+        narrowed = copy(self)
+        if all(name.startswith(_DAY_PREFIX) for name in names):
+            narrowed._streamed = f"{self.path}/{_DAY_PREFIX}{files.pattern_from(f'{day:%Y%m%d}')}"
+        return narrowed
+
+    def stream(self) -> DataFrame:
+        """A stream from the earliest records."""
         source = files.stream_reader(self.spark, LOG_RECORDS, self._batch_bytes)
-        records = source.parquet(files.as_pattern(self.path))
-        if self._seed:
-            records = records.union(source.parquet(files.as_pattern(self._seed)))
-        if since is None:
-            return records
-        is_due = F.col("logged_at") >= F.lit(since)
-        offsets = self.read().where(is_due).groupBy("log_partition").agg(F.min("log_offset").alias("start_offset"))
-        starts, figures = materialize_with(offsets, n=F.count("*"))
-        return (
-            records.join(broadcast_if_small(starts, figures["n"]), "log_partition", "left")
-            .where(is_due | (F.col("log_offset") >= F.col("start_offset")))
-            .drop("start_offset")
-        )
+        records = source.parquet(self._streamed)
+        return records.union(source.parquet(files.as_pattern(self._seed))) if self._seed else records
+
+    def subscribe(self, start: Start, checkpoint: str) -> Subscription:
+        """Attach a consumer. Files can't be entered at an offset, so each batch is cut to the saved start offsets."""
+        if start is None:
+            return Subscription(self.stream())
+        folder = f"{checkpoint}/start_offsets"
+        if start == END:
+            return Subscription(self.stream(), after_the_end(self.spark, self.read, folder))
+        return Subscription(self.stream(), from_first_due(self.spark, self.read, folder, start))
 
     def backlog(self, since: datetime) -> DataFrame:
         """A stream of just the records that were logged at or after ``since``. The filter reaches the scan."""
@@ -84,6 +96,9 @@ class FileLog:
 
         Records are stamped with the row's ``received_at`` if there is one, else with the current time.
         """
+        name = f"job-{uuid.uuid4().hex}" if batch is None else f"stream-{batch.label}"
+        if files.any_match(self.spark, f"{self.path}/{_DAY_PREFIX}*/{name}"):
+            return
         partition, offset = self._positions(lines)
         records = lines.select(
             partition.alias("log_partition"),
@@ -94,15 +109,16 @@ class FileLog:
             F.col("line").alias("msg_value"),
             *(name for name in _HEADERS.fieldNames() if name in lines.columns),
         )
-        name = f"job-{uuid.uuid4().hex}" if batch is None else f"stream-{batch.stream_id}/batch-{batch.number}"
-        files.publish(self.spark, records.write, f"{self.path}/{name}")
+        draft = files.write_draft(records.write, beside=f"{self.path}/{name}")
+        # The day is taken only now, so a slow append can't land in one that consumers have left behind.
+        files.commit(self.spark, draft, f"{self.path}/{_DAY_PREFIX}{today():%Y%m%d}/{name}")
 
     def _positions(self, lines: DataFrame) -> tuple[Column, Column]:
         """The partition and offset of each line.
 
         The live feed's ``line_id`` serves as the offset, so that the log's arrival order is the feed's own
         however batches are cut, and without a sort. Of other lines each task fills one partition, with
-        offsets that rise from append to append.
+        offsets that rise from append to append. Sorted lines thus keep their order.
         """
         if "line_id" in lines.columns:
             return F.lit(FEED_PARTITION), F.col("line_id")
@@ -110,10 +126,10 @@ class FileLog:
         return F.spark_partition_id(), row_in_task + (self._claim_append_number() << _ROW_BITS)
 
     def _claim_append_number(self) -> int:
-        claims = f"{self.path}/_appends"
-        last = files.last_number(self.spark, claims)
-        if last is None:
+        """Appends are numbered from above the offsets that the log began with."""
+        base = f"{self.path}/_appends/base"
+        if not files.exists(self.spark, base):
             records = self.read().where(F.col("log_partition") != FEED_PARTITION)
             highest = records.agg(F.max("log_offset")).first()[0] if records.inputFiles() else None
-            last = -1 if highest is None else max(highest >> _ROW_BITS, -1)
-        return files.claim_number(self.spark, claims, last + 1)
+            files.remember(self.spark, base, str(-1 if highest is None else max(highest >> _ROW_BITS, -1)))
+        return int(files.remember(self.spark, base, None)) + files.claim_number(self.spark, f"{self.path}/_appends/")

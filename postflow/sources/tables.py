@@ -1,13 +1,11 @@
-"""Keyed tables on plain Parquet, for clusters without a table format that can ``MERGE``.
+"""A keyed sink on plain Parquet for one writer, for clusters without a table format that can ``MERGE``.
 
-Rewriting a day's partition for every ten-second batch can't keep up with a large table, and a crash in
-the middle of an overwrite loses rows. So a write only appends a folder of changes, ``read`` applies the
-changes to the stored rows, and ``compact`` writes that result for the partitions which they touch::
+Rewriting a day for every ten-second batch can't keep up with a large table. So a write appends its rows, and every so
+often they are folded into the partitions that they touch::
 
     table/
-      snapshots/version=1-42/year=2016/month=11/date=7/     includes the batches of change set 1 before 42
-      changes/000001-upsert-stream-<id>/batch=42/
-      changes/000002-insert-job-<id>/batch=0/
+      rows/fold=3/year=2016/month=11/date=7/     the newest folder of each partition counts
+      changes/fold=3/write=1/                    the writes since the newest fold
 
 Files never change, so a DataFrame that was read earlier stays valid and can be recomputed. Nothing is
 removed from disk either: ``superseded_folders`` names what a retention policy may take.
@@ -15,150 +13,116 @@ removed from disk either: ``superseded_folders`` names what a retention policy m
 
 from __future__ import annotations
 
-import uuid
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.operators.changes import (
-    DELETED,
-    Changes,
-    apply_changes,
-    as_deletions,
-    in_touched_partition,
-    outcomes,
-    with_partition_columns,
-)
+from postflow.operators.changes import CORRECTS, DELETED, WRITE, as_changes, as_deletions, change_schema, winners
 from postflow.operators.keyed import without_keys
-from postflow.schemas import ARRIVAL, BOOLEAN, LONG, Layout, columns, empty_rows
+from postflow.schemas import ARRIVAL, LONG, Layout, columns, empty_rows
 from postflow.sources import files
 from postflow.sources.interfaces import Batch
 
-# Below this size, joining all stored rows is cheaper than finding out which partitions have changes.
-SMALL_TABLE_BYTES = 64 * 1024**2
+# An hour of ten-second batches.
+DEFAULT_FOLD_EVERY = 360
 
-_UPSERT, _INSERT = "upsert", "insert"
-_JOB, _STREAM = "job", "stream"
 
-
-class _ChangeSet(NamedTuple):
-    """The folder that one job or stream wrote to until another writer came or the table was compacted."""
-
-    number: int
-    action: str
-    writer_kind: str
-    writer: str
-
-
-class _Version(NamedTuple):
-    """A snapshot includes the change sets before ``number``, and of that one the batches before ``batch``."""
-
-    number: int = 0
-    batch: int = 0
-
-    def settles(self, change_set: _ChangeSet) -> bool:
-        """Whether the snapshot includes all that a change set will ever hold. A job writes a single batch."""
-        if change_set.number == self.number:
-            return change_set.writer_kind == _JOB and self.batch > 0
-        return change_set.number < self.number
+class SecondWriter(RuntimeError):
+    """Someone else wrote to a table while this writer was using it."""
 
 
 class ParquetTable:
-    """A ``Table`` in a folder. Jobs may write and compact it at the same time; writes count in commit order.
+    """A ``Table`` in a folder, which folds its changes by itself after every ``fold_every`` writes.
 
-    ``seed`` is existing Parquet data that a new table starts as. It is neither copied nor changed, and
-    the table remembers it. It also remembers the ``layout`` of its first write and refuses any other;
-    without a layout, the remembered one is used.
+    It refuses to commit once anyone else has done so since it was opened. ``seed`` is existing Parquet data that
+    a new table starts as. It is neither copied nor changed, and the table remembers it. It also remembers the
+    ``layout`` of its first write and refuses any other; without a layout, the remembered one is used.
     """
 
-    SUBFOLDERS = ("snapshots", "changes")
+    SUBFOLDERS = ("rows", "changes")
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, seed: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        seed: str | None = None,
+        fold_every: int = DEFAULT_FOLD_EVERY,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = self._checked_layout(layout)
         self._seed = files.remember(spark, f"{self.path}/_seed", seed)
-        self._snapshots, self._changes = (f"{self.path}/{name}" for name in self.SUBFOLDERS)
+        self._fold_every = fold_every
+        self._own_position = self._position()
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Partitions without changes are only scanned, never shuffled."""
-        versions = self._versions()
-        stored, history = self._stored(versions), list(self._pending(versions).values())
-        if not history or self._is_small(versions):
-            return apply_changes(stored, history, self.layout)
-        touched = in_touched_partition(history, self.layout)
-        merged = apply_changes(stored.where(touched), history, self.layout)
-        return stored.where(~touched).select(*self.layout.names).union(merged)
+        """The rows as they are now. Partitions without pending changes are only scanned, never shuffled."""
+        fold, n_writes = self._position()
+        rows = self._folded(fold)
+        if n_writes:
+            touched, merged = self._merged(rows, fold)
+            rows = merged.unionByName(rows.where(~self._is_in(touched)), allowMissingColumns=True)
+        return rows.where(F.isnull(DELETED)).select(*self.layout.names)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
-        """Insert or replace whole rows. The keys in ``deleted`` are removed first, in the same commit.
-
-        Among the batches of one change set the latest arrival wins, even if it came in an earlier batch.
-        """
-        if batch is None and deleted is None and not (self._seed or self._versions() or self._change_sets()):
-            self._write_snapshot(rows.select(*self.layout.names), _Version())
-            return
+        """Insert or replace whole rows, and remove the other keys in ``deleted``, in one commit."""
+        changes = as_changes(rows, last_wins=True)
         if deleted is not None:
-            rows = rows.unionByName(as_deletions(deleted, self.layout), allowMissingColumns=True)
-        self._write_changes(rows, _UPSERT, batch)
+            changes = changes.unionByName(as_deletions(deleted, self.layout), allowMissingColumns=True)
+        if batch is None and deleted is None and not (self._seed or self.is_written()):
+            self._write_fold(changes)
+        else:
+            self._write_changes(changes, batch)
 
     def insert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add the rows whose key is absent; stored rows stay as they are. Returns what was written.
+        """Add the rows whose key is absent; stored rows stay as they are.
 
-        A batch job writes only the absent rows. A stream writes its whole batch without looking at the
-        table, and ``read`` lets the stored row, or else the earliest arrival, win.
+        A batch job writes and returns only the absent rows. A stream writes its whole batch without looking at the
+        table, at ranks that lose to a stored row and to any earlier arrival.
         """
-        if batch is None:
-            rows = without_keys(rows, self.read(), self.layout.key)
-        return self._write_changes(rows, _INSERT, batch)
+        if batch is not None:
+            self._write_changes(as_changes(rows, last_wins=False), batch)
+            return rows
+        absent = as_changes(without_keys(rows, self.read(), self.layout.key), last_wins=True)
+        returned = StructType([field for field in columns(self.layout.schema, ARRIVAL) if field.name in rows.columns])
+        folder = self._write_changes(absent.withColumn(CORRECTS, F.lit(True)), None, also=returned)
+        return self.spark.read.schema(returned).parquet(folder)
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with the given keys. Returns the keys as they were written."""
-        return self._write_changes(as_deletions(keys, self.layout), _UPSERT, None).drop(DELETED)
-
-    def outcomes(self, stream_id: str) -> DataFrame:
-        """Each row that a stream addressed, and its ``action`` against the table that the stream first found."""
-        own = [change_set for change_set in self._change_sets() if change_set.writer == stream_id]
-        first = own[0].number if own else 0
-        versions = [version for version in self._versions() if version.number < first]
-        earlier = [changes for number, changes in self._pending(versions).items() if number < first]
-        written = [self._read_changes(change_set) for change_set in own]
-        stored = self._stored(versions)
-        if not self._is_small(versions):
-            stored = stored.where(in_touched_partition(written, self.layout))
-        return outcomes(apply_changes(stored, earlier, self.layout), written, self.layout)
+        folder = self._write_changes(as_deletions(keys, self.layout), None)
+        return self.spark.read.schema(self.layout.schema).parquet(folder).select(*self.layout.key)
+
+    def drop_partitions(self, condition: Column) -> None:
+        """Empty the partitions that meet a condition on the partition columns. No read scans them again."""
+        self.compact()
+        self._write_fold(empty_rows(self.spark, self.layout.schema), self._partitions_of(self.read(), condition))
 
     def compact(self) -> None:
-        """Write the partitions that have changes anew, in files that each hold one range of keys.
+        """Fold the pending changes into the partitions that they touch, in files that each hold one range of keys.
 
-        The first compaction also takes over the seed. What is compacted is settled: it counts as written
-        before every later batch, whatever the arrival times say.
+        Ranks and deletions are kept, so a fold never changes what a later write does.
         """
-        versions = self._versions()
-        stored, pending = self._stored(versions), self._pending(versions)
-        if not pending:
-            return
-        history = list(pending.values())
-        version = _Version(max(pending), history[-1].rows.agg(F.max("batch") + 1).first()[0] or 0)
-        if versions and version <= versions[-1]:
-            return
-        if versions:
-            stored = stored.where(in_touched_partition(history, self.layout))
-        rows = apply_changes(stored, history, self.layout)
-        # Deletions are kept as well, so that a partition which they have emptied still gets a new folder.
-        for changes in history:
-            deletions = as_deletions(changes.rows.where(DELETED), self.layout)
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
-        self._write_snapshot(rows.repartitionByRange(*self.layout.key), version)
+        fold, n_writes = self._own_position
+        if n_writes:
+            self._write_fold(self._merged(self._folded(fold), fold)[1].repartitionByRange(*self.layout.clustering))
+
+    def is_written(self) -> bool:
+        """Whether anything has ever been written to the table."""
+        return self._own_position != (0, 0)
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether the latest write was this batch, which a retry must then not apply again."""
+        return self._latest_batch() == batch.label
 
     def superseded_folders(self) -> list[str]:
         """The folders that ``read`` no longer needs. Rows that were deleted live on in them, and in the seed."""
-        versions = self._versions()
-        newest = max(versions, default=_Version())
-        change_sets = [self._folder(change_set) for change_set in self._change_sets() if newest.settles(change_set)]
-        return change_sets + [folder for folders in self._partition_folders(versions) for folder in folders[:-1]]
+        fold, _ = self._position()
+        changes = [f"{self.path}/changes/fold={number}" for number in self._numbers("changes") if number < fold]
+        return changes + [folder for folders in self._partition_folders(fold).values() for folder in folders[:-1]]
 
     def _checked_layout(self, wanted: Layout | None) -> Layout:
         text = files.remember(self.spark, f"{self.path}/_layout", None)
@@ -169,94 +133,86 @@ class ParquetTable:
             raise ValueError(f"{self.path} holds another kind of table, keyed by {', '.join(layout.key)}")
         return layout
 
-    def _remember_layout(self) -> None:
-        files.remember(self.spark, f"{self.path}/_layout", self.layout.to_json())
-
-    def _versions(self) -> list[_Version]:
-        names = files.child_names(self.spark, self._snapshots)
-        return sorted(_Version(*map(int, name.removeprefix("version=").split("-"))) for name in names)
+    def _numbers(self, folder: str) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in files.child_names(self.spark, f"{self.path}/{folder}"))
 
-    def _change_sets(self) -> list[_ChangeSet]:
-        names = (name.split("-", 3) for name in files.child_names(self.spark, self._changes))
-        return sorted(_ChangeSet(int(number), *rest) for number, *rest in names)
+    def _position(self) -> tuple[int, int]:
+        """The number of folds, and of writes since the last."""
+        fold = max(self._numbers("rows"), default=0)
+        return fold, files.count_numbered(self.spark, f"{self.path}/changes/fold={fold}/{WRITE}=")
 
-    def _folder(self, part: _ChangeSet | _Version) -> str:
-        if isinstance(part, _Version):
-            return f"{self._snapshots}/version={part.number}-{part.batch}"
-        return f"{self._changes}/{part.number:06d}-{part.action}-{part.writer_kind}-{part.writer}"
+    def _folder(self, fold: int, write: int) -> str:
+        return f"{self.path}/changes/fold={fold}/{WRITE}={write}" if write else f"{self.path}/rows/fold={fold}"
 
-    def _batch_folder(self, change_set: _ChangeSet, batch: Batch) -> str:
-        return f"{self._folder(change_set)}/batch={batch.number}"
+    def _latest_batch(self) -> str | None:
+        return files.remember(self.spark, f"{self._folder(*self._own_position)}/_batch", None)
 
-    def _partition_folders(self, versions: list[_Version]) -> list[list[str]]:
-        """For each partition, its folders in the given snapshots, oldest first."""
+    def _partition_folders(self, newest: int) -> dict[str, list[str]]:
+        """For each partition, its folders in the folds up to the newest, oldest first."""
         depth = len(self.layout.partition_by)
         folders: dict[str, list[str]] = {}
-        for snapshot in map(self._folder, versions):
-            for partition in files.child_names(self.spark, snapshot, depth) if depth else [""]:
-                folders.setdefault(partition, []).append(f"{snapshot}/{partition}")
-        return list(folders.values())
-
-    def _stored(self, versions: list[_Version]) -> DataFrame:
-        """The newest snapshot of each partition, or else the seed, with the partition columns."""
-        schema = self.layout.schema
-        if newest := [folders[-1] for folders in self._partition_folders(versions)]:
-            source = self.spark.read.schema(columns(schema, **{DELETED: BOOLEAN})).option("basePath", self._snapshots)
-            return source.parquet(*newest).where(F.isnull(DELETED))
-        if self._seed and not versions:
-            return with_partition_columns(self.spark.read.schema(schema).parquet(self._seed), self.layout)
-        return with_partition_columns(empty_rows(self.spark, schema), self.layout)
-
-    def _is_small(self, versions: list[_Version]) -> bool:
-        location = self._snapshots if versions else self._seed
-        return location is None or files.total_bytes(self.spark, location) < SMALL_TABLE_BYTES
-
-    def _pending(self, versions: list[_Version]) -> dict[int, Changes]:
-        """The changes that the snapshots don't include yet, in order, by the number of their change set."""
-        newest = max(versions, default=_Version())
-        pending = {}
-        for change_set in self._change_sets():
-            number = change_set.number
-            if not newest.settles(change_set):
-                pending[number] = self._read_changes(change_set, newest.batch if number == newest.number else 0)
-        return pending
-
-    def _read_changes(self, change_set: _ChangeSet, first_batch: int = 0) -> Changes:
-        schema = columns(self._change_schema, batch=LONG)
-        rows = self.spark.read.schema(schema).parquet(self._folder(change_set)).where(f"batch >= {first_batch}")
-        return Changes(rows, overwrites=change_set.action == _UPSERT, from_stream=change_set.writer_kind == _STREAM)
-
-    @property
-    def _change_schema(self) -> StructType:
-        arrival = StructType([field for field in ARRIVAL if field.name not in self.layout.names])
-        return columns(self.layout.schema, arrival, **{DELETED: BOOLEAN})
-
-    def _write_changes(self, rows: DataFrame, action: str, batch: Batch | None) -> DataFrame:
-        given = set(rows.columns)
-        schema = StructType([field for field in self._change_schema if field.name in given])
-        kind, batch = (_JOB, Batch(uuid.uuid4().hex, 0)) if batch is None else (_STREAM, batch)
-        own = [found for found in self._change_sets() if (found.action, found.writer) == (action, batch.stream_id)]
-        change_set = own[-1] if own else None
-        # A retried batch is found where it was first written, so it isn't applied a second time.
-        if not (change_set and files.exists(self.spark, self._batch_folder(change_set, batch))):
-            draft = files.write_draft(rows.to(schema).write, beside=self._changes)
-            # The place is chosen only now, or a slow write could land behind what a compaction has settled.
-            newest, compacted = self._newest_numbers()
-            if not (change_set and compacted < change_set.number == newest):
-                self._remember_layout()
-                number = files.claim_number(self.spark, f"{self.path}/_claims", max(newest, compacted) + 1)
-                change_set = _ChangeSet(number, action, kind, batch.stream_id)
-            files.commit(self.spark, draft, self._batch_folder(change_set, batch))
-        return self.spark.read.schema(schema).parquet(self._batch_folder(change_set, batch))
-
-    def _newest_numbers(self) -> tuple[int, int]:
-        """The number of the newest change set, and of the newest one that a snapshot has reached."""
-        newest = max((change_set.number for change_set in self._change_sets()), default=0)
-        return newest, max(self._versions(), default=_Version()).number
-
-    def _write_snapshot(self, rows: DataFrame, version: _Version) -> None:
-        partition_by = list(self.layout.partition_by)
-        order = dict.fromkeys([*partition_by, *self.layout.key])
-        laid_out = with_partition_columns(rows, self.layout).sortWithinPartitions(*order)
-        self._remember_layout()
-        files.publish(self.spark, laid_out.write.partitionBy(partition_by), self._folder(version))
+        for fold in (self._folder(number, 0) for number in self._numbers("rows") if number <= newest):
+            for partition in files.child_names(self.spark, fold, depth) if depth else [""]:
+                folders.setdefault(partition, []).append(f"{fold}/{partition}")
+        return folders
+
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.layout.partition_by))
+
+    def _is_in(self, partitions: Sequence[str]) -> Column:
+        return self._partition().isin(*partitions) if partitions else F.lit(False)
+
+    def _partitions_of(self, rows: DataFrame, condition: Column) -> list[str]:
+        names = self.layout.with_partition_columns(rows).where(condition).select(self._partition())
+        return [name for name, in names.distinct().collect()]
+
+    def _folded(self, fold: int) -> DataFrame:
+        """The newest folder of each partition, and the seed's rows for the partitions that have none."""
+        schema, folders = change_schema(self.layout), self._partition_folders(fold)
+        seed = self.spark.read.schema(schema).parquet(self._seed) if self._seed else empty_rows(self.spark, schema)
+        rows = self.layout.with_partition_columns(seed).where(~self._is_in(list(folders)))
+        if not folders:
+            return rows
+        source = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
+        own = self.layout.with_partition_columns(source.parquet(*(versions[-1] for versions in folders.values())))
+        return own.select(*rows.columns).union(rows)
+
+    def _merged(self, folded: DataFrame, fold: int) -> tuple[list[str], DataFrame]:
+        """The partitions that have pending changes, and the winners in them."""
+        schema = columns(change_schema(self.layout), **{WRITE: LONG})
+        pending = self.spark.read.schema(schema).parquet(f"{self.path}/changes/fold={fold}")
+        if not (fold or self._seed):
+            return [], winners(pending, self.layout)
+        touched = self._partitions_of(pending, F.lit(True))
+        rivals = folded.where(self._is_in(touched)).withColumn(WRITE, F.lit(0))
+        return touched, winners(pending.unionByName(rivals, allowMissingColumns=True), self.layout)
+
+    def _write_changes(self, changes: DataFrame, batch: Batch | None, also: StructType = StructType()) -> str:
+        if batch is None or not self.holds(batch):
+            fold, n_writes = self._own_position
+            draft = files.write_draft(self._stored_columns(changes, also).write, beside=f"{self.path}/changes")
+            self._commit(draft, (fold, n_writes + 1), batch and batch.label)
+        folder = self._folder(*self._own_position)
+        if self._own_position[1] >= self._fold_every:
+            self.compact()
+        return folder
+
+    def _write_fold(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        laid_out = self.layout.with_partition_columns(self._stored_columns(rows.drop(CORRECTS)))
+        writer = laid_out.sortWithinPartitions(*dict.fromkeys([*self.layout.partition_by, *self.layout.key])).write
+        draft = files.write_draft(writer.partitionBy(*self.layout.partition_by), beside=f"{self.path}/rows")
+        for partition in emptied:
+            files.remember(self.spark, f"{draft}/{partition}/_emptied", "")
+        self._commit(draft, (self._own_position[0] + 1, 0), self._latest_batch())
+
+    def _stored_columns(self, rows: DataFrame, also: StructType = StructType()) -> DataFrame:
+        fields = {field.name: field for field in columns(change_schema(self.layout), also)}
+        return rows.to(StructType([fields[name] for name in rows.columns if name in fields]))
+
+    def _commit(self, draft: str, position: tuple[int, int], batch_label: str | None) -> None:
+        files.remember(self.spark, f"{draft}/_batch", batch_label)
+        if self._position() != self._own_position:
+            raise SecondWriter(f"another job has written to {self.path}; run one writer at a time")
+        files.remember(self.spark, f"{self.path}/_layout", self.layout.to_json())
+        files.commit(self.spark, draft, self._folder(*position))
+        self._own_position = position

@@ -14,9 +14,9 @@ from postflow.functions.activity import TIME_FIELDS, in_range, is_non_reply, men
 from postflow.metrics import report
 from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse, post_deliveries
-from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, columns
+from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, by_hash, columns
 from postflow.sources.interfaces import Batch, Store
-from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_batches
+from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_updates
 
 STAGE_COUNTS = Layout(
     columns(batch_start=TIMESTAMP, n_records=LONG, n_in_range=LONG, n_non_replies=LONG),
@@ -26,6 +26,7 @@ STAGE_COUNTS = Layout(
 AUTHORS = Layout(
     columns(user_id=LONG, screen_name=STRING, location=STRING, followers_count=LONG, first_ms=LONG, last_ms=LONG),
     ("user_id",),
+    by_hash("user_id", 32),
 )
 
 
@@ -71,4 +72,4 @@ def maintain_aggregate(aggregate: DataFrame, target: Store, settings: StreamSett
             if n_changed:
                 target.upsert(rows, batch)
 
-    return start_batches(aggregate, write, settings, output_mode="update")
+    return start_updates(aggregate, write, settings)

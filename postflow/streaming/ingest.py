@@ -36,18 +36,20 @@ def ingest_replay(
     replay_files: DataFrame, log: Log, quarantine: Store | None, settings: StreamSettings
 ) -> StreamingQuery:
     """Append the lines of replay files to the log, set unusable files aside, and end when all are read."""
-
-    def write(files: DataFrame, batch: Batch) -> None:
-        with cached(unpack_files(files)) as chunks:
-            counts = count_where(chunks, n_usable=F.col("first_line") == 0, n_unusable=F.isnotnull("reason"))
-            report("ingest_replay", batch=batch.number, **counts)
-            if counts["n_unusable"]:
-                handle_rejects(unusable_files(chunks), quarantine, batch)
-            if counts["n_usable"]:
-                lines = file_lines(chunks).where(is_payload("line"))
-                log.append(lines.withColumnRenamed("fetched_at", "received_at"), batch)
-
-    return start_batches(replay_files, write, settings.bounded())
+    bounded = settings.bounded()
+    return start_batches(replay_files, lambda files, batch: append_replay(files, log, quarantine, batch), bounded)
+
+
+def append_replay(replay_files: DataFrame, log: Log, quarantine: Store | None, batch: Batch | None = None) -> None:
+    """Append the lines of some replay files at once, stamped with their fetch time. Sorted files keep their order."""
+    with cached(unpack_files(replay_files)) as chunks:
+        counts = count_where(chunks, n_usable=F.col("first_line") == 0, n_unusable=F.isnotnull("reason"))
+        report("ingest_replay", batch=batch and batch.number, **counts)
+        if counts["n_unusable"]:
+            handle_rejects(unusable_files(chunks), quarantine, batch)
+        if counts["n_usable"]:
+            lines = file_lines(chunks).where(is_payload("line"))
+            log.append(lines.withColumnRenamed("fetched_at", "received_at"), batch)
 
 
 def ingest_all_runs(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,13 @@ from postflow.functions.activity import DOCUMENT_FIELDS, WIDE_FIELDS, is_documen
 from postflow.jobs.validate import setting_aside
 from postflow.metrics import count_where, report
 from postflow.operators.lineage import cached
+from postflow.operators.nested import to_nested_documents
 from postflow.operators.parsing import parse
 from postflow.operators.rows import to_documents, to_rejected_records, to_wide_rows
 from postflow.operators.runs import last_consumer_stop
-from postflow.schemas import ARRIVAL_ORDER
+from postflow.schemas import ARRIVAL_ORDER, NESTED_DOCUMENTS
 from postflow.session import meanwhile
-from postflow.sources.interfaces import Batch, Log, Store
+from postflow.sources.interfaces import Batch, Log, Store, Subscription
 from postflow.streaming.runner import StreamSettings, start_batches
 
 
@@ -28,6 +29,7 @@ from postflow.streaming.runner import StreamSettings, start_batches
 class Stores:
     """The consumer's targets. Either store may be left out. Without a ``quarantine``, a reject fails the job.
 
+    The document store's layout decides whether it gets each line as text or as nested members.
     ``extra_wide_columns`` are expressions over the parsed line, for a wide table with further columns.
     """
 
@@ -45,25 +47,28 @@ class Stores:
         return [name for name, store in (("docs", self.docs), ("wide", self.wide)) if store is not None]
 
 
-def persist(records: DataFrame, stores: Stores, settings: StreamSettings) -> StreamingQuery:
+def persist(records: DataFrame | Subscription, stores: Stores, settings: StreamSettings) -> StreamingQuery:
     """Write each non-reply of a log stream to both stores, reading and validating it once.
 
     The first delivery of an id stays in the document store; the last one of a row key stays in the wide
     table. Both writes are idempotent, so a stop between them is repaired by the retry of the batch.
     """
-    needed = records.select(*ARRIVAL_ORDER, "msg_value")
-    return start_batches(needed, lambda rows, batch: persist_batch(rows, stores, batch), settings)
+    stream, admit = records if isinstance(records, Subscription) else Subscription(records)
+    needed = stream.select(*ARRIVAL_ORDER, "msg_value")
+    return start_batches(needed, lambda rows, batch: persist_batch(admit(rows), stores, batch), settings)
 
 
 def resume_after_stop(job_runs: DataFrame, log: Log, stores: Stores, settings: StreamSettings) -> StreamingQuery:
-    """Take over from a consumer that saved no position, going by when the run history says it stopped.
+    """Take over from a consumer that saved no position, going by when the run history says it stopped."""
+    since = resume_time(job_runs, settings)
+    return persist(log.stream() if since is None else log.backlog(since), stores, settings)
 
-    Reading starts one batch interval earlier, because that batch may not have been finished.
-    """
+
+def resume_time(job_runs: DataFrame, settings: StreamSettings) -> datetime | None:
+    """One batch interval before the last stop, because that batch may not have been finished. A restart keeps it."""
     stopped_at = last_consumer_stop(job_runs)
     since = stopped_at and stopped_at - timedelta(seconds=settings.interval_seconds)
-    since = settings.first_start(job_runs.sparkSession, since)
-    return persist(log.stream() if since is None else log.backlog(since), stores, settings)
+    return settings.first_start(job_runs.sparkSession, since)
 
 
 def persist_batch(records: DataFrame, stores: Stores, batch: Batch) -> None:
@@ -84,6 +89,8 @@ def persist_batch(records: DataFrame, stores: Stores, batch: Batch) -> None:
             writes.enter_context(setting_aside(to_rejected_records(parsed, stores.names), stores.quarantine, batch))
         if stores.docs is not None and counts["n_documents"]:
             documents = to_documents(parsed, "msg_value", keep=ARRIVAL_ORDER)
+            if stores.docs.layout == NESTED_DOCUMENTS:
+                documents = to_nested_documents(documents)
             writes.enter_context(meanwhile(records.sparkSession, lambda: stores.docs.insert(documents, batch)))
         if stores.wide is not None and counts["n_posts"]:
             keep = [*ARRIVAL_ORDER, *stores.extra_wide_columns]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,44 +16,56 @@ from postflow.operators.joins import broadcast_if_small
 from postflow.operators.keyed import without_keys
 from postflow.operators.lineage import cached, materialize_with
 from postflow.operators.parsing import parse
-from postflow.schemas import LONG, columns
-from postflow.sources import files
-from postflow.sources.feed import BACKFILL_SECONDS
+from postflow.operators.spans import any_of, covering_ranges
+from postflow.sources.feed import BACKFILL_SECONDS, LandedTable
 from postflow.sources.interfaces import Batch, Log
 from postflow.streaming.runner import StreamSettings, start_batches
 
-_SIGHTINGS = columns(post_id=LONG, received_us=LONG, line_id=LONG)
+DEFAULT_LANDING_SECONDS = 60
+_SECOND_US = 1_000_000
+_DAY_US = 86_400 * _SECOND_US
 
 
 def ingest_without_repeats(
-    feed: DataFrame, log: Log, settings: StreamSettings, window_seconds: int = BACKFILL_SECONDS
+    feed: LandedTable,
+    log: Log,
+    settings: StreamSettings,
+    window_seconds: int = BACKFILL_SECONDS,
+    landing_seconds: float = DEFAULT_LANDING_SECONDS,
 ) -> StreamingQuery:
     """Append the feed's lines to the log, except posts whose id was last seen at most ``window_seconds`` before.
 
-    Each batch leaves the ids of its last window in the checkpoint for the next one, so the state that is
-    read stays small and survives a restart. The feed must land in the order in which it was received; a
-    file that lands out of turn may let a repeat through, but never loses a line.
+    A batch is judged against all landed lines of its own times and of the window before them, whichever batch those
+    belong to, so neither the cuts nor a restart change the result. Connections overlap, and a log can't take a line
+    back. A batch is therefore held until it is ``landing_seconds`` old, the time that any line may take to land.
     """
-    window_us = window_seconds * 1_000_000
-
-    def recent_ids(number: int) -> str:
-        return f"{settings.checkpoint}/recent_ids/{number}"
+    window_us = window_seconds * _SECOND_US
 
     def write(lines: DataFrame, batch: Batch) -> None:
-        spark = lines.sparkSession
-        post_id = F.when(is_post(), field("id")).alias("post_id")
-        with cached(parse(lines, "line", POST_FIELDS).select(*lines.columns, post_id)) as tagged:
-            posts = tagged.where(F.isnotnull("post_id"))
-            sightings = posts.select("post_id", F.unix_micros("received_at").alias("received_us"), "line_id")
-            if batch.number:
-                sightings = sightings.union(spark.read.schema(_SIGHTINGS).parquet(recent_ids(batch.number - 1)))
-            repeats = without_keys(posts.select("line_id"), _after_a_pause(sightings, window_us), ["line_id"])
+        with cached(_with_post_id(lines)) as tagged:
+            own = _sightings(tagged)
+            spans = covering_ranges(own.select("received_us"), _DAY_US)
+            if spans:
+                age = time.time() - spans[-1][1] / _SECOND_US
+                time.sleep(max(0, landing_seconds - max(0, age)))
+            bounds = (map(F.timestamp_micros, (F.lit(lo - window_us), F.lit(hi))) for lo, hi in spans)
+            nearby = feed.landed_lines().where(any_of([F.col("received_at").between(*pair) for pair in bounds]))
+            passing = _after_a_pause(_sightings(_with_post_id(nearby)), window_us)
+            repeats = without_keys(own.select("line_id"), passing, ["line_id"])
             repeats, figures = materialize_with(repeats, n_repeats=F.count("*"))
             report("drop_repeats", batch=batch.number, **figures)
             log.append(without_keys(tagged, broadcast_if_small(repeats, figures["n_repeats"]), ["line_id"]), batch)
-            files.publish(spark, _last_window(sightings, window_us).write, recent_ids(batch.number))
 
-    return start_batches(feed.where(is_payload("line")), write, settings)
+    return start_batches(feed.live_lines().where(is_payload("line")), write, settings)
+
+
+def _with_post_id(lines: DataFrame) -> DataFrame:
+    return parse(lines, "line", POST_FIELDS).select(*lines.columns, F.when(is_post(), field("id")).alias("post_id"))
+
+
+def _sightings(tagged: DataFrame) -> DataFrame:
+    posts = tagged.where(F.isnotnull("post_id"))
+    return posts.select("post_id", F.unix_micros("received_at").alias("received_us"), "line_id")
 
 
 def _after_a_pause(sightings: DataFrame, window_us: int) -> DataFrame:
@@ -66,9 +80,3 @@ def _after_a_pause(sightings: DataFrame, window_us: int) -> DataFrame:
     pause = F.col("first.received_us") - F.lag("last_us").over(Window.partitionBy("post_id").orderBy("last_us"))
     passes = F.coalesce(pause > window_us, F.lit(True))
     return slots.withColumn("passes", passes).where("passes").select("first.line_id")
-
-
-def _last_window(sightings: DataFrame, window_us: int) -> DataFrame:
-    newest_us = sightings.agg(F.max("received_us")).first()[0] or 0
-    recent = sightings.where(F.col("received_us") >= newest_us - window_us)
-    return recent.groupBy("post_id").agg(F.max("received_us").alias("received_us"))

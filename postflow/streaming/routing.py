@@ -1,9 +1,7 @@
-"""Consumers that pass records on as they are. Spark's file sink makes both exactly-once."""
+"""Consumers that pass records on as they are. Both write each record exactly once."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.activity import field, is_non_reply, is_reply
 from postflow.operators.parsing import parse
 from postflow.schemas import ARRIVAL, LONG, STRING, columns
-from postflow.sources.interfaces import Log
-from postflow.streaming.runner import StreamSettings
+from postflow.sources import files
+from postflow.sources.interfaces import Batch, Log, Start
+from postflow.streaming.runner import StreamSettings, start_batches
 
 ROUTED_RECORDS = columns(ARRIVAL, msg_value=STRING, parent_id=LONG, route=STRING)
 
 
-def tail_log(spark: SparkSession, log: Log, since: datetime, target: str, settings: StreamSettings) -> StreamingQuery:
-    """Copy to ``target`` what a consumer sees that attaches at ``since``. A restart keeps the first start."""
-    return settings.writer(log.stream(settings.first_start(spark, since))).format("parquet").start(target)
+def tail_log(spark: SparkSession, log: Log, start: Start, target: str, settings: StreamSettings) -> StreamingQuery:
+    """Copy to ``target`` what a consumer sees that attaches at ``start``, in one subfolder per batch.
+
+    A restart keeps the first start.
+    """
+    records, admit = log.subscribe(settings.first_start(spark, start), settings.checkpoint)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        files.publish(spark, admit(rows).write, f"{target}/batch={batch.label}")
+
+    return start_batches(records, write, settings)
 
 
 def route_records(records: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.sources import files
-from postflow.sources.interfaces import Batch
+from postflow.sources import log as file_log
+from postflow.sources.interfaces import END, Batch, Log, Start
 
 DEFAULT_INTERVAL_SECONDS = 10
 _EARLIEST = "earliest"
+_DAY = timedelta(days=1)
+
+# State on the executors' disks instead of their heaps, of which a batch saves only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,10 +57,10 @@ class StreamSettings:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{self.interval_seconds} seconds")
 
-    def first_start(self, spark: SparkSession, since: datetime | None) -> datetime | None:
-        """The start time that this checkpoint was first used with, so that a restart can't move it."""
-        saved = files.remember(spark, f"{self.checkpoint}/start_time", since.isoformat() if since else _EARLIEST)
-        return None if saved == _EARLIEST else datetime.fromisoformat(saved)
+    def first_start(self, spark: SparkSession, start: Start) -> Start:
+        """The start that this checkpoint was first used with, so that a restart can't move it."""
+        saved = files.remember(spark, f"{self.checkpoint}/start_time", str(start or _EARLIEST))
+        return None if saved == _EARLIEST else END if saved == END else datetime.fromisoformat(saved)
 
 
 def start_batches(
@@ -72,6 +84,53 @@ def start_batches(
     return query
 
 
+def start_updates(
+    aggregate: DataFrame, write: Callable[[DataFrame, Batch], object], settings: StreamSettings
+) -> StreamingQuery:
+    """Call ``write`` with the rows of a streaming aggregation that each batch changes. It must compute all of them.
+
+    The state is kept in RocksDB unless the session says otherwise. A stream copies the session's settings as it
+    starts, so they are changed only for that moment.
+    """
+    conf = aggregate.sparkSession.conf
+    with _STARTING:
+        unset = [name for name in _LARGE_STATE if conf.get(name, None) is None]
+        try:
+            for name in unset:
+                conf.set(name, _LARGE_STATE[name])
+            return start_batches(aggregate, write, settings, output_mode="update")
+        finally:
+            for name in unset:
+                conf.unset(name)
+
+
+def consume(log: Log, start: Callable[[Log, StreamSettings], StreamingQuery], settings: StreamSettings) -> None:
+    """Run a consumer until it ends. On a log in a folder, its listings stay short however long the log grows.
+
+    Once it has caught up there, it notes the day and from then on lists only the appends since the day before, which
+    allows for unequal clocks. An endless consumer does so again every day.
+    """
+    if not isinstance(log, file_log.FileLog):
+        start(log, settings).awaitTermination()
+        return
+    notes = f"{settings.checkpoint}/caught_up"
+
+    def unread() -> Log:
+        days = files.child_names(log.spark, notes)
+        return log.consumed_before(date.fromisoformat(days[-1]) - _DAY) if days else log
+
+    while True:
+        day = file_log.today()
+        start(unread(), settings.bounded()).awaitTermination()
+        files.remember(log.spark, f"{notes}/{day}", "")
+        if settings.until_caught_up:
+            return
+        query = start(unread(), settings)
+        if query.awaitTermination(_DAY.total_seconds()):
+            return
+        query.stop()
+
+
 def await_all(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:

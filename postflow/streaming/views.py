@@ -1,76 +1,34 @@
 """Tables over first deliveries that a stream keeps exact, however late a post or its repeat comes.
 
-A view is an ordinary batch query plus a rule for which of its rows a batch can affect. Only those rows
-are computed again, from the part of the ledger around them.
+Each batch adds its differences to stored counts, so its cost follows its own size. Only a withdrawn post, which a
+minimum or a session can't subtract, makes a view read the earlier posts of that one key.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.instants import DAY_MS, HOUR_MS, MINUTE_MS, slot_start
-from postflow.operators.joins import broadcast_if_small, lookup
-from postflow.operators.keyed import with_keys
-from postflow.operators.lineage import materialize_with
+from postflow.operators.changes import deleted_unless
+from postflow.operators.joins import broadcast_if_small, lookup, rows_with_keys
+from postflow.operators.keyed import with_keys, without_keys
+from postflow.operators.lineage import materialize
 from postflow.operators.spans import any_of, covering_ranges, in_ranges, merge_spans
 from postflow.schemas import ID_BLOCK, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, by_id_block, columns
-from postflow.sources.interfaces import Batch
 from postflow.sources.tables import ParquetTable
-from postflow.streaming.ledger import Ledger
-from postflow.streaming.runner import StreamSettings, start_batches
+from postflow.streaming.deliveries import PostChanges
 
-
-class Revision(NamedTuple):
-    """The keys whose rows are out of date, and the rows that take their place."""
-
-    stale_keys: DataFrame
-    rows: DataFrame
-
-
-class View(ABC):
-    """A table computed from first deliveries. ``fields`` are the post fields that the ledger keeps for it."""
-
-    layout: ClassVar[Layout]
-    fields: ClassVar[tuple[str, ...]]
-
-    @abstractmethod
-    def compute(self, posts: DataFrame) -> DataFrame:
-        """The whole table for the given first deliveries."""
-
-    @abstractmethod
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
-        """What the ledger's latest changes do to the table."""
-
-
-def maintain_view(records: DataFrame, view: View, target: ParquetTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep ``target`` equal to the view over all that the log stream has delivered.
-
-    A revision may build on the target's rows, so the target must be a table that applies a retried batch once.
-    """
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        ledger = Ledger.after(f"{settings.checkpoint}/ledger", rows, batch.number, view.fields)
-        if batch.number == 0:
-            target.upsert(view.compute(ledger.changes()), batch)
-        else:
-            revision = view.revise(ledger, target)
-            target.upsert(revision.rows, batch, deleted=revision.stale_keys)
-
-    return start_batches(records, write, settings)
-
-
-def _changed_times(ledger: Ledger) -> list[tuple[int, int]]:
-    return covering_ranges(ledger.changes().select("timestamp_ms"), DAY_MS)
+_BY_HOUR_AND_AUTHOR = Layout(columns(ms=LONG, user_id=LONG, n=LONG), ("ms", "user_id"), by_epoch_day("ms"))
+_BY_STEP_AND_TAG = Layout(columns(ms=LONG, tag=STRING, n=LONG), ("ms", "tag"), by_epoch_day("ms"))
+_BY_PARENT_AND_AUTHOR = Layout(columns(_id=LONG, user_id=LONG, n=LONG), ("_id", "user_id"), by_id_block("_id"))
 
 
 @dataclass(frozen=True)
-class HourlyCounts(View):
+class HourlyCounts:
     """Posts, replies, reposts and authors per UTC hour of post time, and how many of the posts came late."""
 
     late_after_ms: int = 10 * MINUTE_MS
@@ -79,29 +37,32 @@ class HourlyCounts(View):
         columns(hour_start=TIMESTAMP, n_posts=LONG, n_replies=LONG, n_reposts=LONG, n_authors=LONG, n_late=LONG),
         ("hour_start",),
     )
-    fields = ("timestamp_ms", "is_reply", "reposted_id", "user_id")
-
-    def compute(self, posts: DataFrame) -> DataFrame:
-        return posts.groupBy(self._after_hour_start(0).alias("hour_start")).agg(
-            F.count("*").alias("n_posts"),
-            F.count_if("is_reply").alias("n_replies"),
-            F.count_if(F.isnotnull("reposted_id") & ~F.col("is_reply")).alias("n_reposts"),
-            F.count_distinct("user_id").alias("n_authors"),
-            F.count_if(F.col("logged_at") > self._after_hour_start(HOUR_MS + self.late_after_ms)).alias("n_late"),
+    fields = ("reposted_id", "user_id")
+
+    def facts(self) -> Sequence[Column | str]:
+        hour_ms = slot_start(F.col("timestamp_ms"), HOUR_MS)
+        is_repost = F.isnotnull("reposted_id") & ~F.col("is_reply")
+        is_late = F.col("logged_at") > F.timestamp_millis(hour_ms + HOUR_MS + self.late_after_ms)
+        return hour_ms.alias("ms"), "user_id", "is_reply", is_repost.alias("is_repost"), is_late.alias("is_late")
+
+    def update(self, changes: PostChanges, target: ParquetTable) -> None:
+        counted = changes.rows.selectExpr(
+            "ms",
+            "sign AS n_posts",
+            "sign * int(is_reply) AS n_replies",
+            "sign * int(is_repost) AS n_reposts",
+            "sign * int(is_late) AS n_late",
         )
-
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
-        hours = ledger.changes().select(self._after_hour_start(0).alias("hour_start")).distinct()
-        nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), HOUR_MS))
-        return Revision(hours, with_keys(self.compute(nearby), hours, self.layout.key))
-
-    @staticmethod
-    def _after_hour_start(ms: int) -> Column:
-        return F.timestamp_millis(slot_start(F.col("timestamp_ms"), HOUR_MS) + ms)
+        authors = _add_counts(changes, _BY_HOUR_AND_AUTHOR, changes.rows, DAY_MS).selectExpr("ms", "born AS n_authors")
+        added = _stacked(counted, authors).withColumn("hour_start", F.timestamp_millis("ms"))
+        hours = changes.rows.select(F.timestamp_millis("ms").alias("hour_start")).distinct()
+        stored = with_keys(target.read(), hours, self.layout.key)
+        totals = _stacked(added, stored).groupBy("hour_start").agg(*_sums(*self.layout.names[1:]))
+        target.upsert(deleted_unless(totals, F.col("n_posts") > 0), changes.batch)
 
 
 @dataclass(frozen=True)
-class TrendingHashtags(View):
+class TrendingHashtags:
     """Hashtags of non-replies whose use in a sliding window is a multiple of that in the window before."""
 
     step_ms: int = 15 * MINUTE_MS
@@ -114,35 +75,43 @@ class TrendingHashtags(View):
         ("window_start", "tag"),
         by_epoch_day("unix_millis(window_start)"),
     )
-    fields = ("timestamp_ms", "is_reply", "hashtags")
-
-    def compute(self, posts: DataFrame) -> DataFrame:
-        needed = F.greatest(F.col("n_before") * self.min_growth, F.lit(self.min_posts))
-        return self._window_counts(posts).where(F.col("n_posts") >= needed)
-
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
-        windows = self._window_counts(ledger.changes())
-        reach_ms = 2 * self.steps_per_window * self.step_ms
-        nearby = ledger.posts(in_ranges("timestamp_ms", _changed_times(ledger), reach_ms))
-        return Revision(windows, with_keys(self.compute(nearby), windows, self.layout.key))
-
-    def _window_counts(self, posts: DataFrame) -> DataFrame:
-        """Count per step, then credit each step to the windows that hold it and to their successors."""
-        step_ms = slot_start(F.col("timestamp_ms"), self.step_ms).alias("step_ms")
-        uses = posts.where("NOT is_reply").select(step_ms, F.explode("hashtags").alias("tag"))
+    fields = ("hashtags",)
+
+    def facts(self) -> Sequence[Column | str]:
+        tags = F.when(~F.col("is_reply"), F.col("hashtags"))
+        return slot_start(F.col("timestamp_ms"), self.step_ms).alias("ms"), tags.alias("tags")
+
+    def update(self, changes: PostChanges, target: ParquetTable) -> None:
+        """Each step counts for the windows that hold it, and as ``n_before`` for their successors."""
+        uses = changes.rows.select("ms", F.explode("tags").alias("tag"), "sign")
+        steps = _add_counts(changes, _BY_STEP_AND_TAG, uses, DAY_MS)
+        near = in_ranges("ms", covering_ranges(steps.select("ms"), DAY_MS), 2 * self.steps_per_window * self.step_ms)
+        tags = broadcast_if_small(steps.select("tag").distinct())
+        totals = with_keys(changes.counts(_BY_STEP_AND_TAG).read().where(near), tags, ["tag"])
         shifts = F.sequence(F.lit(1 - self.steps_per_window), F.lit(self.steps_per_window))
-        window_start = F.timestamp_millis(F.col("step_ms") + F.col("shift").cast("bigint") * self.step_ms)
-        return (
-            uses.groupBy("step_ms", "tag")
-            .count()
+        window_start = F.timestamp_millis(F.col("ms") + F.col("shift").cast("bigint") * self.step_ms)
+        windows = (
+            _stacked(totals, steps.select("ms", "tag", "change"))
             .withColumn("shift", F.explode(shifts))
             .groupBy(window_start.alias("window_start"), "tag")
-            .agg(F.expr("sum(IF(shift <= 0, count, 0)) AS n_posts"), F.expr("sum(IF(shift > 0, count, 0)) AS n_before"))
+            .agg(
+                F.expr("zeroifnull(sum(n) FILTER (WHERE shift <= 0)) AS n_posts"),
+                F.expr("zeroifnull(sum(n) FILTER (WHERE shift > 0)) AS n_before"),
+                F.expr("zeroifnull(sum(change) FILTER (WHERE shift <= 0)) AS new_posts"),
+                F.expr("zeroifnull(sum(change) FILTER (WHERE shift > 0)) AS new_before"),
+            )
+            .where("new_posts != 0 OR new_before != 0")
         )
+        trends = self._trends(F.col("n_posts"), F.col("n_before"))
+        trended = self._trends(F.expr("n_posts - new_posts"), F.expr("n_before - new_before"))
+        target.upsert(deleted_unless(windows.where(trends | trended), trends), changes.batch)
+
+    def _trends(self, n_posts: Column, n_before: Column) -> Column:
+        return n_posts >= F.greatest(n_before * self.min_growth, F.lit(self.min_posts))
 
 
 @dataclass(frozen=True)
-class AuthorSessions(View):
+class AuthorSessions:
     """Each author's bursts of posts that are at most ``max_gap_ms`` apart. A late post can join two."""
 
     max_gap_ms: int = 30 * MINUTE_MS
@@ -152,56 +121,42 @@ class AuthorSessions(View):
         ("user_id", "start_ms"),
         by_epoch_day("start_ms"),
     )
-    fields = ("timestamp_ms", "is_reply", "user_id")
+    fields = ("user_id",)
 
-    def compute(self, posts: DataFrame) -> DataFrame:
-        return self._joined_up(self._as_sessions(posts))
+    def facts(self) -> Sequence[Column | str]:
+        return "timestamp_ms", "is_reply", "user_id"
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
+    def update(self, changes: PostChanges, target: ParquetTable) -> None:
         """New posts are merged into the stored sessions near them, so an endless session is never reread.
 
-        A session can split when an earlier arrival gives one of its posts another time or author. That is
-        rare, and the session's author is then computed afresh.
+        A withdrawn post can split a session. Its author's sessions near the batch are then rebuilt from their posts.
         """
-        # A displaced delivery nearly always says the same as its replacement, and the two cancel out.
-        versions = ledger.changes().where(F.isnotnull("user_id")).groupBy("id", *self.fields)
-        changes = versions.agg(F.bool_or("withdrawn").alias("withdrawn"), F.count("*").alias("n")).where("n = 1")
-        authors = changes.groupBy("user_id").agg(F.bool_or("withdrawn").alias("afresh"))
-        authors, figures = materialize_with(authors, n=F.count("*"), n_afresh=F.count_if("afresh"))
-
-        def of_authors(rows: DataFrame) -> DataFrame:
-            return lookup(rows, authors, "user_id", n_entries=figures["n"])
-
-        pieces = self._as_sessions(of_authors(changes).where("NOT afresh"))
-        if figures["n_afresh"]:
-            stale = of_authors(target.read())
-            pieces = pieces.union(self._as_sessions(of_authors(ledger.posts(F.lit(True))).where("afresh")))
-        else:
-            stale = of_authors(target.read().where(self._within_reach(_changed_times(ledger))))
-        return Revision(stale, self._joined_up(pieces.union(stale.where("NOT afresh").select(*self.layout.names))))
-
-    def _within_reach(self, times: list[tuple[int, int]]) -> Column:
-        gap = self.max_gap_ms
-        return any_of([(F.col("end_ms") >= lo - gap) & (F.col("start_ms") <= hi + gap) for lo, hi in times])
+        rows, gap = changes.rows.where(F.isnotnull("user_id")), self.max_gap_ms
+        times = covering_ranges(rows.select("timestamp_ms"), DAY_MS)
+        near = any_of([(F.col("end_ms") >= lo - gap) & (F.col("start_ms") <= hi + gap) for lo, hi in times])
+        stale = with_keys(target.read().where(near), broadcast_if_small(rows.select("user_id").distinct()), ["user_id"])
+        kept = stale = materialize(stale)
+        if changes.n_withdrawn:
+            split_authors = rows.where("sign < 0").select("user_id").distinct()
+            posts = self._earlier_posts_in(with_keys(stale, split_authors, ["user_id"]), changes)
+            kept = without_keys(stale, split_authors, ["user_id"]).union(self._as_sessions(posts))
+        spans = kept.union(self._as_sessions(rows.where("sign > 0"))).withColumnsRenamed({"start_ms": "lo", "end_ms": "hi"})
+        merged = merge_spans(spans, ["user_id"], gap, sums=["n_posts", "n_replies"])
+        target.upsert(merged.withColumnsRenamed({"lo": "start_ms", "hi": "end_ms"}), changes.batch, deleted=stale)
 
     @staticmethod
-    def _as_sessions(posts: DataFrame) -> DataFrame:
-        return posts.where(F.isnotnull("user_id")).selectExpr(
-            "user_id",
-            "timestamp_ms AS start_ms",
-            "timestamp_ms AS end_ms",
-            "1L AS n_posts",
-            "bigint(is_reply) AS n_replies",
-        )
+    def _earlier_posts_in(sessions: DataFrame, changes: PostChanges) -> DataFrame:
+        first_ms, last_ms = sessions.agg(F.min("start_ms"), F.max("end_ms")).first()
+        posts = without_keys(changes.posts(F.col("timestamp_ms").between(first_ms, last_ms)), changes.rows, ["id"])
+        return lookup(posts, sessions, "user_id").where("timestamp_ms BETWEEN start_ms AND end_ms")
 
-    def _joined_up(self, sessions: DataFrame) -> DataFrame:
-        spans = sessions.withColumnsRenamed({"start_ms": "lo", "end_ms": "hi"})
-        merged = merge_spans(spans, ["user_id"], self.max_gap_ms, sums=["n_posts", "n_replies"])
-        return merged.withColumnsRenamed({"lo": "start_ms", "hi": "end_ms"})
+    @staticmethod
+    def _as_sessions(posts: DataFrame) -> DataFrame:
+        return posts.selectExpr("user_id", "timestamp_ms AS start_ms", "timestamp_ms AS end_ms", "1L", "bigint(is_reply)")
 
 
 @dataclass(frozen=True)
-class EarlyReposts(View):
+class EarlyReposts:
     """For each original post, its reposts within ``horizon_ms`` and the delay of the first. Either may come first."""
 
     horizon_ms: int = HOUR_MS
@@ -211,35 +166,40 @@ class EarlyReposts(View):
         ("id",),
         by_id_block("id"),
     )
-    fields = ("timestamp_ms", "is_reply", "reposted_id")
+    fields = ("reposted_id",)
 
-    def compute(self, posts: DataFrame) -> DataFrame:
-        return self._matched(self._originals(posts), posts)
+    def facts(self) -> Sequence[Column | str]:
+        return "timestamp_ms", "reposted_id", F.expr("NOT is_reply AND reposted_id IS NULL").alias("is_original")
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
-        changes, times = ledger.changes(), _changed_times(ledger)
-        subjects = changes.select(F.coalesce("reposted_id", "id").alias("id")).distinct()
-        originals = self._originals(ledger.posts(in_ranges("timestamp_ms", times, self.horizon_ms)))
-        reposts = ledger.posts(in_ranges("timestamp_ms", times, 2 * self.horizon_ms))
-        rows = self._matched(with_keys(originals, subjects, ["id"]), reposts)
-        return Revision(self._originals(changes.where("withdrawn")), rows)
+    def update(self, changes: PostChanges, target: ParquetTable) -> None:
+        """A new repost is added to its original's row. A new original looks for the reposts that came before it.
 
-    @staticmethod
-    def _originals(posts: DataFrame) -> DataFrame:
-        return posts.where("NOT is_reply AND reposted_id IS NULL").select("id", "timestamp_ms")
-
-    def _matched(self, originals: DataFrame, posts: DataFrame) -> DataFrame:
-        reposts = posts.where("reposted_id IS NOT NULL").selectExpr("reposted_id AS id", "timestamp_ms AS repost_ms")
-        delays = lookup(reposts, originals, "id").selectExpr("id", "timestamp_ms", "repost_ms - timestamp_ms AS delay")
-        return (
-            originals.unionByName(delays.where(F.col("delay").between(0, self.horizon_ms)), allowMissingColumns=True)
-            .groupBy("id", "timestamp_ms")
-            .agg(F.count("delay").alias("n_reposts"), F.min("delay").alias("first_delay_ms"))
+        Those have its id as ``reposted_id``, which is newer than nearly all stored ones, so the scan skips them.
+        """
+        rows = changes.rows
+        afresh = rows.where("is_original OR sign < 0").select(F.coalesce("reposted_id", "id").alias("id")).distinct()
+        earlier = changes.posts(in_ranges("reposted_id", covering_ranges(afresh, ID_BLOCK)))
+        afresh = broadcast_if_small(afresh)
+        new_reposts = self._reposts(rows.where("sign > 0"))
+        reposts = with_keys(self._reposts(earlier), afresh, ["id"]).union(without_keys(new_reposts, afresh, ["id"]))
+        stored = rows_with_keys(target.read(), self._reposts(rows).select("id").distinct(), ["id"], "id", ID_BLOCK)
+        stored = materialize(without_keys(stored, rows.where("is_original"), ["id"]))
+        originals = _stacked(stored, rows.where("is_original AND sign > 0")).select("id", "timestamp_ms")
+        matches = lookup(reposts, originals, "id").selectExpr(
+            "id", "timestamp_ms", "1L AS n_reposts", "repost_ms - timestamp_ms AS first_delay_ms"
         )
+        timely = matches.where(F.col("first_delay_ms").between(0, self.horizon_ms))
+        by_original = _stacked(originals, without_keys(stored, afresh, ["id"]), timely).groupBy("id", "timestamp_ms")
+        totals = by_original.agg(*_sums("n_reposts"), F.min("first_delay_ms").alias("first_delay_ms"))
+        target.upsert(totals, changes.batch, deleted=rows.where("is_original AND sign < 0"))
+
+    @staticmethod
+    def _reposts(posts: DataFrame) -> DataFrame:
+        return posts.where("reposted_id IS NOT NULL").selectExpr("reposted_id AS id", "timestamp_ms AS repost_ms")
 
 
 @dataclass(frozen=True)
-class RepliesToStored(View):
+class RepliesToStored:
     """The direct replies to each of the stored ``documents``: how many, from how many authors, and when."""
 
     documents: DataFrame
@@ -251,20 +211,55 @@ class RepliesToStored(View):
         ("_id",),
         by_id_block("_id"),
     )
-    fields = ("timestamp_ms", "parent_id", "user_id")
-
-    def compute(self, posts: DataFrame) -> DataFrame:
-        # Aggregating first leaves one row per parent, so a much-answered post doesn't skew the join.
-        answered = posts.groupBy(F.col("parent_id").alias("_id")).agg(
-            F.count("*").alias("n_replies"),
-            F.count_distinct("user_id").alias("n_repliers"),
-            F.min("timestamp_ms").alias("first_reply_ms"),
-            F.max("timestamp_ms").alias("last_reply_ms"),
+    fields = ("parent_id", "user_id")
+
+    def facts(self) -> Sequence[Column | str]:
+        return "timestamp_ms", F.col("parent_id").alias("_id"), "user_id"
+
+    def update(self, changes: PostChanges, target: ParquetTable) -> None:
+        """Aggregating first leaves one row per parent, so a much-answered post doesn't skew the join to the store."""
+        replies = changes.rows.where(F.isnotnull("_id"))
+        parents = materialize(replies.groupBy("_id").agg(F.sum("sign").alias("n_replies")))
+        repliers = _add_counts(changes, _BY_PARENT_AND_AUTHOR, replies, ID_BLOCK).selectExpr("_id", "born AS n_repliers")
+        stored = rows_with_keys(target.read(), parents, ["_id"], "_id", ID_BLOCK)
+        times = stored.select("_id", "first_reply_ms", "last_reply_ms").union(self._times(replies))
+        if changes.n_withdrawn:
+            afresh = replies.where("sign < 0").select("_id").distinct()
+            standing = changes.posts(in_ranges("_id", covering_ranges(afresh, ID_BLOCK)))
+            times = without_keys(times, afresh, ["_id"]).union(with_keys(self._times(standing), afresh, ["_id"]))
+        parts = _stacked(parents, repliers, stored.select("_id", "n_replies", "n_repliers"), times)
+        totals = parts.groupBy("_id").agg(
+            *_sums("n_replies", "n_repliers"),
+            F.min("first_reply_ms").alias("first_reply_ms"),
+            F.max("last_reply_ms").alias("last_reply_ms"),
         )
-        return self.documents.select("_id", "tweet_handle").join(answered, "_id")
+        answered = rows_with_keys(self.documents.select("_id", "tweet_handle"), parents, ["_id"], "_id", ID_BLOCK)
+        target.upsert(deleted_unless(totals.join(answered, "_id"), F.col("n_replies") > 0), changes.batch)
+
+    @staticmethod
+    def _times(replies: DataFrame) -> DataFrame:
+        return replies.groupBy("_id").agg(F.min("timestamp_ms").alias("first"), F.max("timestamp_ms").alias("last"))
+
+
+def _add_counts(changes: PostChanges, layout: Layout, signed: DataFrame, block: int) -> DataFrame:
+    """Add signed rows to the view's partial counts, whose first key column is looked up by blocks of this width.
+
+    Returns each changed key with its ``change``, and ``born``: 1 if its count rose from zero, -1 if it fell to zero.
+    """
+    table, key = changes.counts(layout), list(layout.key)
+    differences = signed.dropna(subset=key).groupBy(*key).agg(F.sum("sign").alias("change")).where("change != 0")
+    stored = rows_with_keys(table.read(), differences, key, key[0], block) if table.is_written() else table.read()
+    total = F.zeroifnull("n") + (F.lit(0) if table.holds(changes.batch) else F.col("change"))
+    counts = materialize(differences.join(stored, key, "left").withColumn("n", total))
+    table.upsert(counts, changes.batch)
+    return counts.withColumn("born", F.expr("bigint(n > 0) - bigint(n - change > 0)"))
+
+
+def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
 
-    def revise(self, ledger: Ledger, target: ParquetTable) -> Revision:
-        parents = ledger.changes().select("parent_id").dropna().distinct()
-        ranges = covering_ranges(parents, ID_BLOCK)
-        replies = with_keys(ledger.posts(in_ranges("parent_id", ranges)), broadcast_if_small(parents), ["parent_id"])
-        return Revision(parents.toDF("_id"), self.compute(replies).where(in_ranges("_id", ranges)))
+def _sums(*names: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]

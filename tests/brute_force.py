@@ -139,9 +139,9 @@ class Expected:
         self.log = lines("topic_log", "msg_value", "logged_at", "log_partition", "log_offset")
         self.posts = lines("stored_posts", "raw_tweet", "year", "month", "date", "hour", "id")
         self.docs = lines("stored_docs", "doc", "_id")
-        self.files, self.runs, self.meta, self.labels = (
+        self.files, self.runs, self.meta, self.labels, self.archive, self.changes = (
             [SimpleNamespace(**row) for row in table(name)]
-            for name in ("replay_files", "job_runs", "handle_meta", "account_labels")
+            for name in ("replay_files", "job_runs", "handle_meta", "account_labels", "archive_files", "wide_changes")
         )
         self.wide = {post.row[:5]: post.row for post in self.posts}
         self.store = {doc.row[0]: doc.row for doc in self.docs}
@@ -230,6 +230,19 @@ class Expected:
         for key, line in last_posts(backlog).items():
             yield "wide", key[4], *key[:4], "replaced" if key in self.wide else "inserted", line.body
 
+    def persist_from_log_end(self):
+        files = sorted(self.files, key=lambda file: (file.fetched_at, file.file_id))
+        lines = [Line(line) for file in files for line in file_lines(file.body)]
+        docs = {key: line.document for key, line in first_documents(lines).items()} | self.store
+        wide = self.wide | {key: line.wide for key, line in last_posts(lines).items()}
+        yield from (("docs", row[0], 0, 0, 0, 0, row[1], row[3]) for row in docs.values())
+        yield from (("wide", row[4], *row[:4], row[7], row[13]) for row in wide.values())
+
+    def persist_nested_documents(self):
+        for line in first_documents(self.log).values():
+            members = line.json | dict(zip(("_id", "tweet_handle", "retweet"), line.document))
+            yield *line.document[:3], line.author, at(line.json, "text", str), len(members), json.dumps(members)
+
     def feed_to_stores(self):
         rows = grouped(sorted(last_posts(self.feed).items()), lambda item: item[0][4])
         for key, line in first_documents(self.feed).items():
@@ -274,8 +287,11 @@ class Expected:
         return [(*key, line.handle, line.body, line.logged_at) for key, line in missed.items() if key not in self.wide]
 
     def recover_lossy_hours(self):
-        lossy = {row[:4] for row in self.count_missing_by_hour() if row[5] * 10 > row[4]}
-        lost = [line for key, line in last_posts(self.log).items() if key[:4] in lossy and key not in self.wide]
+        deleted = {integer(line.json, "delete.status.id") for line in self.log}
+        wanted = [line for line in last_posts(self.log).values() if line.post_id not in deleted]
+        missing = [line for line in wanted if line.key not in self.wide]
+        n_wanted, n_missing = (Counter(line.key[:4] for line in lines) for lines in (wanted, missing))
+        lost = [line for line in missing if n_missing[line.key[:4]] * 10 > n_wanted[line.key[:4]]]
         return [(*line.key, line.handle, line.body) for line in lost]
 
     def rebuild_documents(self):
@@ -323,6 +339,44 @@ class Expected:
     def archive_stored_days(self):
         return [row for row in self.wide.values() if row[:3] < (2016, 11, 7)]
 
+    def restore_archived_days(self):
+        def fitting(value, bits):
+            fits = type(value) is int and -(2**bits) <= value < 2**bits if bits else isinstance(value, str)
+            return value if fits else None
+
+        numbers = dict.fromkeys(("year", "month", "date", "hour", "favourite_count", "retweet_count"), 15) | {"id": 63}
+        names = "year month date hour id id_str created_at tweet_handle text favourite_count retweet_count entities user"
+        restored = {}
+        for file in sorted(self.archive, key=lambda file: (file.archived_at, file.file_id)):
+            for value in map(load, file_lines(file.body)):
+                row = tuple(fitting(at(value, name), numbers.get(name)) for name in (*names.split(), "raw_tweet"))
+                if None not in row[:5] and (2016, 9, 30) <= row[:3] == (file.year, file.month, file.date) <= (2016, 10, 24):
+                    restored[row[:5]] = row
+        return (restored | self.wide).values()
+
+    def compact_wide_table(self):
+        in_order = sorted(self.changes, key=lambda change: (change.changed_at, change.change_id))
+        rows = [(tuple(vars(change).values())[4:], change.deleted) for change in in_order]
+        return filter(None, (self.wide | {row[:5]: None if deleted else row for row, deleted in rows}).values())
+
+    def report_tracked_handles(self):
+        own, reposted, mentioned = defaultdict(list), defaultdict(list), defaultdict(list)
+        for post in sorted((doc for doc in self.docs if doc.is_post), key=lambda doc: doc.ms):
+            author, day = post.handle.lower(), instant(post.ms).date()
+            own[author, day].append(integer(post.json, "user.followers_count"))
+            counted, users = mentioned, at(post.json, "entities.user_mentions", list) or []
+            if post.reposted is not None:
+                counted, users = reposted, [at(post.json, "retweeted_status.user")]
+            for handle in {lower(at(user, "screen_name", str)) for user in users} - {author, None}:
+                counted[handle, day].append(author)
+        tracked, latest = {lower(entry.tweet_handle) for entry in self.meta}, {}
+        for key in sorted(key for key in {*own, *reposted, *mentioned} if key[0] in tracked):
+            followers, change = next((n for n in own[key][::-1] if n is not None), None), None
+            if followers is not None:
+                change, latest[key[0]] = followers - latest[key[0]] if key[0] in latest else None, followers
+            engaged = {*reposted[key], *mentioned[key]}
+            yield *key, len(own[key]), len(reposted[key]), len(mentioned[key]), len(engaged), followers, change
+
     def export_documents(self):
         for doc in self.docs:
             if doc.is_object:

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dirs():
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -104,6 +106,18 @@ def configured(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def explained(capsys, configured):
+    """A function that gives a DataFrame's physical plan as text."""
+    configured("spark.sql.maxMetadataStringLength", "100000")
+
+    def explain(frame):
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def no_broadcast(configured, monkeypatch):
     """Send every join down the path that it takes when nothing is small enough to broadcast."""

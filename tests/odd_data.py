@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from postflow.schemas import WIDE
 from postflow.sources.dataset import TABLES
 from tests.brute_force import HI, HOUR, LO, Line, instant
 
@@ -108,6 +109,7 @@ class OddRows:
         }
         counts = {name: pick([0, 3, "9", 40_000, None, -2]) for name in ("favorite_count", "retweet_count")}
         original = {"id": self.post_id(), "in_reply_to_status_id": 5, "user": {"id": self.random.randrange(16)}}
+        original["user"]["screen_name"] = HANDLES[original["user"]["id"] % len(HANDLES)]
         original |= counts
         if sometimes(0.3):
             value["retweeted_status"] = original
@@ -188,6 +190,28 @@ class OddRows:
     def account_labels(self):
         return [(self.random.randrange(16), self.pick([True, False, None])) for _ in range(20)]
 
+    def archive_files(self):
+        def line(day):
+            row = dict(zip(WIDE.names, (*day, self.pick([0, 23]), self.random.randrange(6), *self.pick(rests))))
+            if self.sometimes(0.4):
+                row[self.pick(WIDE.names)] = self.pick([*WRONG_VALUES[1:], "7", 40_000, -(2**63)])
+            text = json.dumps(row | {"other": [1]}, ensure_ascii=self.sometimes(0.5))
+            return self.pick([text] * 9 + [text[:-1], f"[{text}]", ""])
+
+        rests = [row[5:] for row in self.stored_posts()]
+        days = [(2016, 9, 29), (2016, 9, 30), (2016, 10, 24), (2016, 10, 25), (1970, 10, 1)] * 4
+        bodies = [gzip.compress("\n".join(line(self.pick([day] * 30 + days)) for _ in range(20)).encode()) for day in days]
+        bodies[1:3] = None, bodies[2][:-5]
+        return [(n, *day, instant(self.pick([LO, HI])), body) for n, (day, body) in enumerate(zip(days, bodies))]
+
+    def wide_changes(self):
+        rows = self.stored_posts()
+        changes = [(self.pick(rows[:40])[:5], self.pick(rows)[5:], self.random.randint(1, 4)) for _ in range(120)]
+        return [
+            (n, batch, instant(self.pick([LO, LO + 1, HI])), self.sometimes(0.3), *key, *rest)
+            for n, (key, rest, batch) in enumerate(changes)
+        ]
+
 
 def write_odd_dataset(folder, seed=1):
     rows = OddRows(seed)

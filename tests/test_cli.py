@@ -138,13 +138,13 @@ def test_upkeep_commands_run_one_after_another(spark, run, tmp_path, capsys):
         f"export-docs {DOCS_COPY} --target {{out}}/export {LENIENT}/documents",
     ):
         run(line)
-    assert f"{tmp_path}/wide/changes/000001" in capsys.readouterr().out
+    assert f"{tmp_path}/wide/changes/fold=0" in capsys.readouterr().out
     assert not spark.read.text(f"{tmp_path}/export").isEmpty()
 
     whole = read_rows(spark, f"{tmp_path}/wide", WIDE).collect()
     run(f"archive {WIDE_COPY} --archive-folder {{out}}/archive --before-day 2016-11-07")
     assert not read_archive(spark, f"{tmp_path}/archive").isEmpty()
-    run(f"restore {WIDE_COPY} --archive-folder {{out}}/archive --first-day 1900-01-01 --before-day 2016-11-07")
+    run(f"restore {WIDE_COPY} --archive-folder {{out}}/archive --first-day 1900-01-01 --last-day 2016-11-06")
     assert_rows(read_rows(spark, f"{tmp_path}/wide", WIDE), whole)
 
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from postflow.operators.changes import as_changes
+from postflow.operators.keyed import last_per_key
 from postflow.schemas import ARRIVAL, DOCUMENTS, WIDE, columns, empty_rows
-from postflow.sources.connectors import CatalogTable, ConnectorStore, KafkaLog
+from postflow.sources.connectors import CatalogTable, ConnectorStore, KafkaLog, beating_stored
+from postflow.sources.interfaces import END
 from postflow.sources.locations import open_log, open_store, open_table, read_records, read_rows
 from postflow.streaming.persist import Stores, persist
 from tests.brute_force import LO, instant
@@ -18,7 +24,13 @@ MESSAGES = "key binary, value binary, topic string, partition int, offset long,
 
 def stand_in(spark, folder, layout):
     empty_rows(spark, layout.schema).write.parquet(str(folder))
-    return open_store(spark, f"connector://parquet?path={folder}", layout)
+    return open_store(spark, f"connector://parquet?path={folder}&mergeSchema=true", layout)
+
+
+def arriving(spark, deliveries):
+    """A document for each id and log time, with that time in its handle."""
+    rows = [(key, f"at {ms}", None, "{}", 0, 0, instant(ms)) for key, ms in deliveries]
+    return spark.createDataFrame(rows, columns(DOCUMENTS.schema, ARRIVAL))
 
 
 def test_the_consumer_runs_from_a_topic_into_two_databases(spark, tmp_path, settings, configured):
@@ -36,6 +48,38 @@ def test_the_consumer_runs_from_a_topic_into_two_databases(spark, tmp_path, sett
     assert_rows(stores.wide.read().select("id", "raw_tweet"), [(1, texts[1]), (2, texts[2])])
 
 
+def test_arrival_decides_between_the_batches_written_to_a_database(spark, tmp_path, monkeypatch):
+    docs, wide = stand_in(spark, tmp_path / "docs", DOCUMENTS), stand_in(spark, tmp_path / "wide", DOCUMENTS)
+    appended = ConnectorStore.scan
+
+    def overwritten_by_key(store):
+        rows = appended(store).withColumn("written", F.col("_metadata.file_modification_time"))
+        return last_per_key(rows, store.layout.key, ["written"])
+
+    monkeypatch.setattr(ConnectorStore, "scan", overwritten_by_key)
+    for deliveries in ([(1, 9), (2, 1)], [(1, 1), (2, 9)], [(1, 5), (2, 5)]):
+        docs.insert(arriving(spark, deliveries))
+        wide.upsert(arriving(spark, deliveries))
+    assert_rows(docs.read().select("_id", "tweet_handle"), [(1, "at 1"), (2, "at 1")])
+    assert_rows(wide.read().select("_id", "tweet_handle"), [(1, "at 9"), (2, "at 9")])
+
+
+def test_a_batch_looks_up_only_its_own_ids(spark, tmp_path, explained, configured):
+    configured("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = stand_in(spark, tmp_path / "docs", DOCUMENTS).scan()
+    plan = explained(beating_stored(as_changes(arriving(spark, [(70, 1), (90, 1)]), False), stored, DOCUMENTS))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_id,70\), LessThanOrEqual\(_id,90\)", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Filter.*\n.*FileScan", plan)
+
+
+def test_a_document_database_gets_the_members_of_each_post(spark, tmp_path):
+    texts = [post(1, LO, retweet="own", entities={}, geo=None, **{"a.b": [1]}), post("2", LO, handle="bob", geo=[0.5])]
+    docs = stand_in(spark, tmp_path / "docs", DOCUMENTS)
+    docs.insert(spark.createDataFrame([(1, "ann", True, texts[0]), (2, "bob", None, texts[1])], DOCUMENTS.schema))
+    fields = docs.scan().selectExpr("_id", "tweet_handle", "retweet", "user.screen_name", "user.id", "text", "`a.b`[0]")
+    assert_rows(fields, [(1, "ann", True, "ann", 1, "hello", 1), (2, "bob", None, "bob", 1, "hello", None)])
+
+
 def test_lines_are_sent_without_a_key(spark, tmp_path):
     topic = KafkaLog(spark, "unused", options={"path": str(tmp_path / "topic")}, format="parquet")
     topic.append(spark.createDataFrame([(1, "é")], "line_id long, line string"))
@@ -50,6 +94,7 @@ def test_a_topic_is_read_from_its_start_or_from_a_time(spark):
     common = {"kafka.bootstrap.servers": servers, "subscribe": "news", "minPartitions": "99"}
     assert topic.read_options() == common | {"startingOffsets": "earliest"}
     by_time = {"startingTimestamp": str(LO), "startingOffsetsByTimestampStrategy": "latest"}
+    assert topic.read_options(END) == common | {"startingOffsets": "latest"}
     assert topic.read_options(instant(LO)) == common | by_time
 
 

@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from postflow.operators.nested import describe_documents
 from postflow.plans.defaults import CUT_OVER
-from postflow.reports.coverage import both_stores
-from postflow.schemas import BY_TIME, BY_TIME_WITH_ORIGIN, DOCUMENTS, POSITION, REJECTED_RECORDS, REJECTED_ROWS, WIDE
+from postflow.reports.coverage import write_outcomes
+from postflow.schemas import (
+    BY_TIME,
+    BY_TIME_WITH_ORIGIN,
+    DOCUMENTS,
+    NESTED_DOCUMENTS,
+    POSITION,
+    REJECTED_RECORDS,
+    REJECTED_ROWS,
+    WIDE,
+)
+from postflow.sources import log as file_log
+from postflow.sources import tables
 from postflow.sources.dataset import Dataset
+from postflow.sources.interfaces import END
 from postflow.sources.log import FileLog
+from postflow.sources.tables import ParquetTable
+from postflow.streaming.change_feed import apply_change_feed, landed_changes
 from postflow.streaming.cutover import migrate_and_catch_up
-from postflow.streaming.persist import Stores, persist, resume_after_stop
+from postflow.streaming.persist import Stores, persist, resume_after_stop, resume_time
 from postflow.streaming.recover import recover
 from postflow.streaming.routing import route_records, tail_log
+from postflow.streaming.runner import StreamSettings, consume
 from tests.brute_force import HI, LO, instant
 from tests.compare import assert_rows
 from tests.odd_data import post, write_table
@@ -71,12 +90,14 @@ def test_a_consumer_needs_a_store():
 
 
 def test_a_resumed_consumer_keeps_its_first_starting_point(spark, odd_dir, odd, odd_log, stores, settings):
-    history = Dataset(spark, odd_dir).read("job_runs")
+    history, before = Dataset(spark, odd_dir).read("job_runs"), (stores.docs.read(), stores.wide.read())
     flaky = Stores(Failing(stores.docs, "insert", call=2, after=True), stores.wide, stores.quarantine)
     await_outage(resume_after_stop(history, odd_log, flaky, settings))
-    query = resume_after_stop(history.limit(0), odd_log, stores, settings)
-    query.awaitTermination()
-    changes = both_stores(stores.docs.outcomes(query.id), stores.wide.outcomes(query.id), "action", "body")
+    resume_after_stop(history.limit(0), odd_log, stores, settings).awaitTermination()
+    backlog = odd_log.read().where(F.col("logged_at") >= resume_time(history.limit(0), settings))
+    changes = write_outcomes(backlog, before, (stores.docs.read(), stores.wide.read()))
+    n_inserted = sum(row[6] == "inserted" for row in odd.persist_resume_after_stop())
+    assert stores.docs.read().count() + stores.wide.read().count() == len(odd.store) + len(odd.wide) + n_inserted
     assert_rows(changes, odd.persist_resume_after_stop())
 
 
@@ -127,3 +148,81 @@ def test_a_tail_continues_from_its_position_and_not_from_the_restart(spark, tmp_
         log = FileLog(spark, pieces.land(count).path)
         tail_log(spark, log, instant(since_ms), target, settings).awaitTermination()
     assert_rows(spark.read.parquet(target).select(*POSITION, "msg_key", "msg_value"), odd.tail_log_from_start())
+
+
+def test_both_stores_are_the_same_with_a_fold_after_every_batch(spark, odd, odd_log, stores, settings):
+    docs, wide = (ParquetTable(spark, table.path, table.layout, fold_every=1) for table in (stores.docs, stores.wide))
+    persist(odd_log.stream(), Stores(docs, wide, stores.quarantine), settings).awaitTermination()
+    assert_rows(docs.read(), odd.persist_documents())
+    assert_rows(wide.read(), odd.persist_wide_rows())
+
+
+def test_a_running_tail_delivers_a_higher_offset_with_an_earlier_stamp(spark, tmp_path):
+    def land(*records):
+        write_table(tmp_path / "draft", "topic_log", [(0, n, instant(ms), "posts", None, "") for n, ms in records])
+        (tmp_path / "draft").rename(tmp_path / "log" / f"{records[0][0]}.parquet")
+
+    (tmp_path / "log").mkdir()
+    land((0, LO))
+    running = StreamSettings(str(tmp_path / "checkpoint"), interval_seconds=0.2)
+    query = tail_log(spark, FileLog(spark, str(tmp_path / "log")), instant(HI), str(tmp_path / "seen"), running)
+    try:
+        for records in ([(1, LO), (2, HI), (3, LO), (4, HI)], [(5, LO)]):
+            query.processAllAvailable()
+            land(*records)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(spark.read.parquet(str(tmp_path / "seen")).select("log_offset"), [(2,), (3,), (4,), (5,)])
+
+
+def test_a_consumer_from_the_end_stores_what_was_fetched_before_it_started(spark, tmp_path, odd_dir, new_table, settings):
+    log, docs = FileLog(spark, str(tmp_path / "log"), seed=f"{odd_dir}/topic_log.parquet"), new_table(DOCUMENTS)
+    persist(log.subscribe(END, settings.checkpoint), Stores(docs), settings).awaitTermination()
+    log.append(spark.createDataFrame([(instant(0), post(1, LO))], "received_at timestamp, line string"))
+    persist(log.subscribe(END, settings.checkpoint), Stores(docs), settings).awaitTermination()
+    assert_rows(docs.read().select("_id"), [(1,)])
+
+
+def test_a_consumer_stops_listing_old_days_and_skips_no_later_append(spark, tmp_path, new_table, settings, monkeypatch):
+    log, docs = FileLog(spark, str(tmp_path / "log")), new_table(DOCUMENTS)
+
+    def append(day, post_id):
+        monkeypatch.setattr(file_log, "today", lambda: day)
+        log.append(spark.createDataFrame([(instant(0), post(post_id, LO))], "received_at timestamp, line string"))
+
+    def stored_on(day):
+        monkeypatch.setattr(file_log, "today", lambda: day)
+        consume(log, lambda unread, run: persist(unread.stream(), Stores(docs), run), settings)
+        return sorted(row["_id"] for row in docs.read().collect())
+
+    append(date(2019, 12, 1), 1)
+    assert stored_on(date(2019, 12, 30)) == [1]
+    # A file in a day that is long consumed shows whether that day is still listed.
+    append(date(2019, 12, 28), 99)
+    for post_id, day in enumerate([date(2019, 12, 29), date(2019, 12, 30), date(2020, 1, 1)], 2):
+        append(day, post_id)
+    assert stored_on(date(2020, 3, 1)) == [1, 2, 3, 4]
+
+
+def test_nested_documents_can_be_queried_and_keep_every_digit(spark, tmp_path, new_table, settings):
+    texts = [post(1, LO, retweet="own", unknown={"a": [None, 2**70]}), post(2, LO, huge=10**50, tiny=1.5e-300)]
+    docs = new_table(NESTED_DOCUMENTS)
+    persist(log_of(spark, tmp_path, texts).stream(), Stores(docs), settings).awaitTermination()
+    docs.compact()
+    fields = docs.read().selectExpr("members:_id::int", "members:user.screen_name::string", "exact_json IS NULL")
+    assert_rows(fields, [(1, "ann", True), (2, "ann", False)])
+    added = [{"_id": key, "tweet_handle": "ann", "retweet": None} for key in (1, 2)]
+    expected = [(json.dumps(json.loads(text) | members),) for text, members in zip(texts, added)]
+    assert_rows(describe_documents(docs.read()).select("document"), expected)
+
+
+def test_a_change_feed_survives_a_stop_during_a_fold(spark, tmp_path, odd_dir, odd, odd_wide, settings, monkeypatch):
+    changes = landed_changes(spark, Pieces(odd_dir, "wide_changes", tmp_path / "changes", 4).land().path, ONE_FILE)
+    monkeypatch.setattr(tables, "files", Failing(tables.files, "write_draft", call=3, after=True))
+    await_outage(apply_change_feed(changes, ParquetTable(spark, odd_wide.path, WIDE, fold_every=2), settings))
+    table = ParquetTable(spark, odd_wide.path, WIDE, fold_every=2)
+    apply_change_feed(changes, table, settings).awaitTermination()
+    assert not [file for file in table.read().inputFiles() if f"{table.path}/changes/" in file]
+    assert_rows(table.read(), odd.compact_wide_table())

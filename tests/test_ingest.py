@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 from postflow.schemas import ARRIVAL_ORDER, POSITION, REJECTED_FILES
 from postflow.sources.feed import LandedFiles, LandedTable
 from postflow.sources.log import FileLog
+from postflow.streaming import repeats
 from postflow.streaming.ingest import ingest
 from postflow.streaming.repeats import ingest_without_repeats
 from postflow.streaming.runner import StreamSettings
 from tests.brute_force import file_content
 from tests.compare import assert_rows
+from tests.odd_data import post, write_table
 from tests.staging import ONE_FILE, Failing, Pieces, await_outage
 
 RECORD = ("topic", "msg_key", "msg_value")
@@ -81,13 +85,39 @@ def test_a_damaged_replay_file_is_set_aside_or_fails_the_job(spark, tmp_path, lo
 
 def test_recent_ids_are_known_across_batches_and_restarts(spark, tmp_path, odd_dir, odd, log, settings):
     pieces = Pieces(odd_dir, "feed_lines", tmp_path / "feed", 7, sort_by=("received_at", "line_id")).land()
-    feed = LandedTable(spark, pieces.path, ONE_FILE).live_lines()
+    feed = LandedTable(spark, pieces.path, ONE_FILE)
     await_outage(ingest_without_repeats(feed, Failing(log, "append", call=4, after=True), settings))
     ingest_without_repeats(feed, log, settings).awaitTermination()
     passed = log.read_with_headers().select("log_offset", "post_id", "msg_value")
     assert_rows(passed, odd.stream_drop_backfill_repeats())
 
 
+@pytest.mark.parametrize("batch_bytes", [ONE_FILE, 2**30])
+def test_overlapping_connections_give_the_same_lines_for_any_batch_size(spark, tmp_path, odd, log, settings, batch_bytes):
+    for connection in range(3):
+        rows = [line.row for line in reversed(odd.feed) if line.connection_id == connection]
+        write_table(tmp_path / "feed" / f"{connection}.parquet", "feed_lines", rows)
+    ingest_without_repeats(LandedTable(spark, str(tmp_path / "feed"), batch_bytes), log, settings).awaitTermination()
+    passed = log.read_with_headers().select("log_offset", "post_id", "msg_value")
+    assert_rows(passed, odd.stream_drop_backfill_repeats())
+
+
+def test_fresh_lines_are_held_until_other_connections_have_landed(spark, tmp_path, log, settings, monkeypatch):
+    now = datetime.now(UTC)
+
+    def land(line_id, received_at):
+        write_table(tmp_path / "feed" / f"{line_id}.parquet", "feed_lines", [(line_id, 1, 1, received_at, post(7, 0))])
+
+    def wait(seconds):
+        assert seconds == pytest.approx(repeats.DEFAULT_LANDING_SECONDS)
+        land(1, now - timedelta(seconds=5))
+
+    land(2, now)
+    monkeypatch.setattr(repeats, "time", SimpleNamespace(time=now.timestamp, sleep=wait))
+    ingest_without_repeats(LandedTable(spark, str(tmp_path / "feed")), log, settings).awaitTermination()
+    assert log.read().isEmpty()
+
+
 def test_appends_come_after_the_offsets_of_the_seed(spark, tmp_path, odd_dir, odd):
     log = FileLog(spark, str(tmp_path / "log"), "new", seed=f"{odd_dir}/topic_log.parquet")
     for text in ("first", "second"):

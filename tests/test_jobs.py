@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.jobs import backfill, migrate, repair, retention
+from postflow.jobs import backfill, export, migrate, repair, restore, retention
 from postflow.jobs.validate import RejectedRecord, validate_log
-from postflow.plans.defaults import ARCHIVE_BEFORE
+from postflow.plans.defaults import ARCHIVE_BEFORE, RESTORE_FIRST, RESTORE_LAST
 from postflow.reports.coverage import both_stores
 from postflow.schemas import (
     BY_HANDLE,
@@ -20,11 +21,13 @@ from postflow.schemas import (
     DOCUMENTS,
     REJECTED_DOCUMENTS,
     REJECTED_FILES,
+    REJECTED_LINES,
     REJECTED_RECORDS,
     REJECTED_ROWS,
     ROW_KEY,
     WIDE,
 )
+from postflow.sources import files
 from postflow.sources.dataset import Dataset
 from postflow.sources.log import FileLog
 from postflow.streaming.persist import Stores, persist
@@ -52,6 +55,43 @@ def test_a_migration_can_be_run_again(odd, odd_wide, new_table, job, layout, exp
     assert_rows(quarantine.read().drop("reason"), [(*post.row[:5], post.body) for post in unfit if not post.is_reply])
 
 
+def test_a_migration_reads_each_row_once(spark, odd, odd_wide, new_table):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    migrate.migrate_by_time(odd_wide.read().mapInArrow(counting, WIDE.schema), new_table(BY_TIME), new_table(REJECTED_ROWS))
+    assert n_read.value == len(odd.posts)
+
+
+def test_recovering_lossy_hours_restores_no_deleted_post(data, odd_wide):
+    records = data.read("topic_log")
+    assert retention.apply_delete_notices(records, {"wide": odd_wide})["wide"]
+    backfill.recover_lossy_hours(records, odd_wide, tolerated_percent=0)
+    assert odd_wide.read().join(retention.deleted_ids(records), "id").isEmpty()
+
+
+def test_a_stopped_export_is_completed(spark, tmp_path, odd, odd_docs, new_table, monkeypatch):
+    target, quarantine = str(tmp_path / "export"), new_table(REJECTED_DOCUMENTS)
+    monkeypatch.setattr(files, "commit", Failing(SimpleNamespace(commit=files.commit), "commit", call=1).commit)
+    with pytest.raises(Outage):
+        export.export_documents(odd_docs.read().withColumn("doc", F.lit("{}")), target, None)
+    export.export_documents(odd_docs.read(), target, quarantine)
+    assert_rows(spark.read.text(target).toDF("document"), odd.export_documents())
+
+
+def test_a_restore_sets_damage_aside_and_finds_nothing_to_do_again(data, odd_wide, new_table):
+    quarantines = new_table(REJECTED_FILES), new_table(REJECTED_LINES)
+    for is_rerun in (False, True):
+        added = restore.restore_days(data.read("archive_files"), RESTORE_FIRST, RESTORE_LAST, odd_wide, *quarantines)
+        assert added.isEmpty() == is_rerun
+    assert_rows(quarantines[0].read(), [(1, "no_body"), (2, "cut_short")])
+    assert {row.reason for row in quarantines[1].read().collect() if row.line} == {"not_object", "bad_key", "other_day"}
+
+
 def test_strict_jobs_fail_with_their_targets_untouched(data, new_table):
     target = new_table(BY_TIME)
     with pytest.raises(RejectedRecord):
@@ -132,7 +172,7 @@ def test_a_stopped_deletion_is_completed(odd, data, odd_docs, odd_wide):
 def test_archived_days_leave_the_table_and_come_back_exactly(spark, tmp_path, odd, odd_wide):
     archive, old = str(tmp_path / "archive"), set(odd.archive_stored_days())
     with pytest.raises(Outage):
-        retention.archive_days(Failing(odd_wide, "delete", call=1), ARCHIVE_BEFORE, archive)
+        retention.archive_days(Failing(odd_wide, "drop_partitions", call=1), ARCHIVE_BEFORE, archive)
     for _ in range(2):
         retention.archive_days(odd_wide, ARCHIVE_BEFORE, archive)
     assert_rows(retention.read_archive(spark, archive), old)
@@ -140,7 +180,7 @@ def test_archived_days_leave_the_table_and_come_back_exactly(spark, tmp_path, od
     folders = {file.parent for file in tmp_path.glob("archive/year=*/month=*/date=*/*.json.gz")}
     assert len(folders) == len({row[:3] for row in old})
 
-    retention.restore_days(spark, archive, date.min, ARCHIVE_BEFORE, odd_wide)
+    restore.restore_days(restore.archived_files(spark, archive), date.min, ARCHIVE_BEFORE, odd_wide)
     assert set(map(tuple, odd_wide.read().collect())) == set(odd.wide.values())
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from postflow.sources.log import FileLog
-from postflow.streaming import aggregates, ledger, views
+from postflow.streaming import aggregates, views
+from postflow.streaming.deliveries import maintain_view
 from tests.brute_force import HI, LO, instant
 from tests.compare import assert_rows
 from tests.odd_data import post, write_table
@@ -27,15 +30,14 @@ HALF_HOUR = 1_800_000
 
 @pytest.mark.parametrize("name", VIEWS)
 def test_a_view_is_exact_when_later_batches_bring_earlier_arrivals(
-    spark, tmp_path, odd_dir, odd, odd_docs, new_table, settings, monkeypatch, name
+    spark, tmp_path, odd_dir, odd, odd_docs, new_table, settings, name
 ):
-    monkeypatch.setattr(ledger, "MERGE_EVERY", 2)
     pieces = Pieces(odd_dir, "topic_log", tmp_path / "log", 5).land()
     records, view = FileLog(spark, pieces.path, batch_bytes=ONE_FILE).stream(), VIEWS[name](odd_docs)
     target = new_table(view.layout)
-    await_outage(views.maintain_view(records, view, Failing(target, "upsert", call=3), settings))
+    await_outage(maintain_view(records, view, Failing(target, "upsert", call=3), settings))
     target.compact()
-    views.maintain_view(records, view, target, settings).awaitTermination()
+    maintain_view(records, view, target, settings).awaitTermination()
     assert_rows(target.read(), getattr(odd, name)())
 
 
@@ -48,18 +50,49 @@ def test_an_aggregate_counts_a_retried_batch_once(odd, odd_log, new_table, setti
     assert_rows(target.read(), getattr(odd, name)())
 
 
-def test_a_late_post_joins_two_sessions_and_its_withdrawal_parts_them(spark, tmp_path, new_table, settings):
+@pytest.fixture
+def deliver(spark, tmp_path, settings):
+    """A function that logs posts at one time, lets a view catch up and gives its rows."""
+
+    def log_and_catch_up(view, target, logged_ms, *posts):
+        records = [(0, logged_ms + n, instant(logged_ms), "posts", None, text) for n, text in enumerate(posts)]
+        write_table(tmp_path / "log" / f"{logged_ms}.parquet", "topic_log", records)
+        query = maintain_view(FileLog(spark, str(tmp_path / "log")).stream(), view, target, settings)
+        query.awaitTermination()
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+        return target.read().collect()
+
+    return log_and_catch_up
+
+
+def test_a_late_post_joins_two_sessions_and_its_withdrawal_parts_them(new_table, deliver):
     view = views.AuthorSessions()
     target = new_table(view.layout)
 
     def sessions_after(logged_ms, *posts):
-        records = [(0, logged_ms + n, instant(logged_ms), "posts", None, text) for n, text in enumerate(posts)]
-        write_table(tmp_path / "log" / f"{logged_ms}.parquet", "topic_log", records)
-        views.maintain_view(FileLog(spark, str(tmp_path / "log")).stream(), view, target, settings).awaitTermination()
-        return sorted((row.start_ms // HALF_HOUR, row.n_posts) for row in target.read().collect())
+        return sorted((row.start_ms // HALF_HOUR, row.n_posts) for row in deliver(view, target, logged_ms, *posts))
 
     assert sessions_after(100, post(1, 0), post(2, 2 * HALF_HOUR)) == [(0, 1), (2, 1)]
     assert sessions_after(300, post(3, HALF_HOUR)) == [(0, 3)]
     assert sessions_after(400, "no post at all") == [(0, 3)]
     assert sessions_after(250, post(3, HALF_HOUR)) == [(0, 3)]
     assert sessions_after(200, post(3, 9 * HALF_HOUR)) == [(0, 1), (2, 1), (9, 1)]
+
+
+@pytest.mark.parametrize(("name", "count"), list(zip(VIEWS, ["n_posts"] * 3 + ["n_reposts", "n_replies"])))
+def test_a_small_batch_reads_none_of_the_earlier_posts(odd, odd_docs, new_table, deliver, settings, name, count):
+    view, members = VIEWS[name](odd_docs), {"entities": {"hashtags": [{"text": "rain"}]}}
+    target = new_table(view.layout)
+    if count == "n_replies":
+        members["in_reply_to_status_id"] = max(odd.store)
+    posts = [post(n, n, retweeted_status={"id": 1} if n > 1 else None, **members) for n in range(1, 6)]
+    before = max(row[count] for row in deliver(view, target, 100, *posts[:4]))
+    for file in Path(settings.checkpoint, "posts").rglob("*.parquet"):
+        file.write_text("damage that is made up for the test, so that reading the file fails")
+    assert max(row[count] for row in deliver(view, target, 200, posts[1], posts[4])) == before + 1
+
+
+def test_a_filled_view_refuses_a_new_checkpoint(odd_log, odd_wide, settings):
+    odd_wide.delete(odd_wide.read().limit(1))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        maintain_view(odd_log.stream(), views.HourlyCounts(), odd_wide, settings)

@@ -11,24 +11,11 @@ from postflow.plans.defaults import SPAN_HI_MS, SPAN_LO_MS
 from postflow.plans.health import queries as health
 from postflow.reports.wide_table import rows_in_time_range
 from postflow.schemas import WIDE
-from postflow.sources import tables
 
 REPORTS = [name for name, plan in PLANS.items() if plan.__module__ == health.__name__]
 REPORTS += ["latest_posts_by_handle", "top_hashtags_daily", "count_rule_matches", "track_handle_changes"]
 
 
-@pytest.fixture
-def explained(capsys, configured):
-    """A function that gives a DataFrame's physical plan as text."""
-    configured("spark.sql.maxMetadataStringLength", "100000")
-
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_needs_no_single_task_and_no_cross_join(spark, odd_dir, explained, no_broadcast, name):
     plan = explained(PLANS[name](spark, odd_dir))
@@ -55,11 +42,10 @@ def test_a_time_range_prunes_the_folders_of_the_wide_table(odd_wide, new_table,
     assert re.search(r"PartitionFilters: \[[^\]]*year[^\]]*month[^\]]*date", plan)
 
 
-def test_days_without_changes_are_read_past_the_join(odd_wide, new_table, explained, no_broadcast, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def test_days_without_changes_are_read_past_the_shuffle(odd_wide, new_table, explained):
     table = new_table(WIDE)
     table.upsert(odd_wide.read())
     table.delete(odd_wide.read().where("month = 11 AND date = 9"))
-    before_the_join = explained(table.read()).split("SortMergeJoin")[0]
-    assert re.search(r"FileScan.*PartitionFilters: \[NOT .*2016/11/9", before_the_join)
-    assert "Exchange" not in before_the_join
+    *_, last_branch = re.split(r"\n   \+- ", explained(table.read()))
+    assert re.search(r"FileScan.*PartitionFilters: \[NOT .*year=2016/month=11/date=9", last_branch)
+    assert "Exchange" not in last_branch

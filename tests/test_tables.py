@@ -10,9 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postflow.schemas import ARRIVAL, INT, LONG, STRING, Layout, columns
-from postflow.sources import tables
 from postflow.sources.interfaces import Batch
-from postflow.sources.tables import ParquetTable
+from postflow.sources.tables import ParquetTable, SecondWriter
 from tests.brute_force import instant
 from tests.compare import assert_rows
 
@@ -33,24 +32,6 @@ def arriving(spark, *rows):
     return spark.createDataFrame([(*row[:3], 0, 0, instant(row[3])) for row in rows], columns(NOTES, ARRIVAL))
 
 
-def overtake_next_write(monkeypatch, *others):
-    """Let other jobs run to their end while the next write is still filling its draft."""
-    write_draft = tables.files.write_draft
-
-    def write_slowly(*args, **kwargs):
-        monkeypatch.setattr(tables.files, "write_draft", write_draft)
-        for other in others:
-            other()
-        return write_draft(*args, **kwargs)
-
-    monkeypatch.setattr(tables.files, "write_draft", write_slowly)
-
-
-@pytest.fixture(autouse=True)
-def treated_as_large(monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return ParquetTable(spark, str(tmp_path / "table"), LAYOUTS["by_column"])
@@ -91,8 +72,21 @@ def test_arrival_decides_between_the_batches_of_a_stream(spark, table):
     table.insert(arriving(spark, (1, 1, "refused", 0), (2, 1, "late", 9)), Batch("inserting", 0))
     table.insert(arriving(spark, (2, 1, "early", 1)), Batch("inserting", 1))
     assert_rows(table.read(), [(1, 1, "late"), (1, 2, "late"), (2, 1, "early")])
-    assert_rows(table.outcomes("inserting"), [(1, 1, "late", "kept"), (2, 1, "early", "inserted")])
-    assert table.outcomes("unknown").isEmpty()
+
+
+@pytest.mark.parametrize("between", ["a_fold", "another_job", "a_correction"])
+def test_arrival_still_decides_after_other_writes(spark, table, between):
+    table.upsert(arriving(spark, (1, 1, "late", 9)), Batch("overwriting", 0))
+    table.insert(arriving(spark, (2, 1, "late", 9)), Batch("inserting", 0))
+    others = {"a_fold": [], "another_job": [(1, 2, "other")], "a_correction": [(1, 1, "corrected")]}[between]
+    if others:
+        ParquetTable(spark, table.path).upsert(notes(spark, *others))
+    table = ParquetTable(spark, table.path)
+    if between != "another_job":
+        table.compact()
+    table.upsert(arriving(spark, (1, 1, "early", 1)), Batch("overwriting", 1))
+    table.insert(arriving(spark, (2, 1, "early", 1)), Batch("inserting", 1))
+    assert_rows(table.read(), {row[:2]: row for row in [(1, 1, "late"), (2, 1, "early"), *others]}.values())
 
 
 def test_a_retried_batch_doesnt_undo_later_writes(spark, table):
@@ -125,26 +119,46 @@ def test_compaction_rewrites_only_the_partitions_with_changes(spark, table):
     table.upsert(notes(spark, (2, 2, "new")), deleted=notes(spark, (3, 1, None)))
     table.compact()
     assert_rows(table.read(), [(1, 1, "old"), (2, 1, "old"), (2, 2, "new")])
-    newest = max(Path(table.path, "snapshots").iterdir())
+    newest = max(Path(table.path, "rows").iterdir())
     assert sorted(folder.name for folder in newest.glob("day=*")) == ["day=2", "day=3"]
     superseded = table.superseded_folders()
     assert len(superseded) == 3
     assert not [file for file in table.read().inputFiles() if any(folder in file for folder in superseded)]
 
 
-def test_a_batch_written_during_a_compaction_isnt_lost(spark, table, monkeypatch):
-    table.upsert(arriving(spark, (1, 1, "before", 1)), Batch("stream", 0))
-    overtake_next_write(monkeypatch, lambda: table.upsert(arriving(spark, (1, 2, "during", 2)), Batch("stream", 1)))
-    table.compact()
-    table.upsert(arriving(spark, (2, 3, "after", 3)), Batch("stream", 2))
-    for _ in range(2):
-        assert_rows(table.read(), [(1, 1, "before"), (1, 2, "during"), (2, 3, "after")])
-        table.compact()
+def test_a_table_folds_by_itself_and_leaves_the_other_days_in_its_seed(spark, tmp_path):
+    notes(spark, (1, 1, "seed"), (2, 1, "seed")).write.parquet(str(tmp_path / "seed"))
+    table = ParquetTable(spark, str(tmp_path / "table"), LAYOUTS["by_column"], str(tmp_path / "seed"), fold_every=2)
+    for number in range(2):
+        table.upsert(arriving(spark, (2, 2, f"batch {number}", number)), Batch("stream", number))
+    assert [folder.name for folder in tmp_path.glob("table/rows/*/day=*")] == ["day=2"]
+    assert not [file for file in table.read().inputFiles() if "/changes/" in file]
+    assert table.holds(Batch("stream", 1))
+    assert_rows(table.read(), [(1, 1, "seed"), (2, 1, "seed"), (2, 2, "batch 1")])
+
+
+def test_a_read_has_as_many_scans_after_forty_writes_as_after_five(spark, table, explained):
+    row, n_scans = spark.sql("SELECT 1 AS day, 1L AS id, 'note' AS note"), set()
+    for number in range(1, 41):
+        table.upsert(row) if number % 2 else table.insert(row, Batch("stream", number))
+        if number in (5, 40):
+            n_scans.add(explained(table.read()).count("FileScan"))
+    assert n_scans == {3}
+
+
+def test_dropped_partitions_arent_scanned_again(spark, table):
+    table.upsert(notes(spark, (1, 1, "old"), (2, 1, "old"), (3, 1, "new")))
+    table.upsert(notes(spark, (2, 2, "pending")))
+    table.drop_partitions(F.col("day") < 3)
+    assert_rows(table.read(), [(3, 1, "new")])
+    assert all("/day=3/" in file for file in table.read().inputFiles())
 
 
-@pytest.mark.parametrize("batch", [None, Batch("stream", 1)], ids=["job", "stream"])
-def test_a_slow_write_survives_another_writer_and_a_compaction(spark, table, monkeypatch, batch):
+@pytest.mark.parametrize("action", ["upsert", "insert", "delete", "compact"])
+def test_a_writer_that_was_overtaken_is_refused(spark, table, action):
     table.upsert(arriving(spark, (1, 1, "stored", 1)), Batch("stream", 0))
-    overtake_next_write(monkeypatch, lambda: table.upsert(notes(spark, (1, 2, "quick"))), table.compact)
-    table.upsert(arriving(spark, (1, 3, "slow", 2)), batch)
-    assert_rows(table.read(), [(1, 1, "stored"), (1, 2, "quick"), (1, 3, "slow")])
+    overtaken = ParquetTable(spark, table.path)
+    table.upsert(arriving(spark, (1, 1, "newer", 2)), Batch("stream", 1))
+    with pytest.raises(SecondWriter):
+        overtaken.compact() if action == "compact" else getattr(overtaken, action)(notes(spark, (1, 1, "stale")))
+    assert_rows(table.read(), [(1, 1, "newer")])
