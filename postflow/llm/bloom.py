@@ -18,6 +18,7 @@ from postflow.operators.lineage import write_step
 MAX_WORDS = 2**22
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 2
+_WORDS_PER_FOLD = 6
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, n_rows: int, max_words: i
 def _folded(words: DataFrame, n_words: int, max_words: int) -> BloomFilter:
     """Lay a sparse filter over itself until it is dense or has ``max_words``. That adds only false positives."""
     words, figures = write_step(words, n=F.count("*"))
-    n_words = min(n_words, _power_of_two(figures["n"] // _HASHES_PER_WORD), _power_of_two(max_words + 1) // 2)
+    n_words = min(n_words, _power_of_two(figures["n"] // _WORDS_PER_FOLD), _power_of_two(max_words + 1) // 2)
     folded = words.groupBy(_word(F.col("word"), n_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
     return BloomFilter(folded, n_words)
 

@@ -1,7 +1,7 @@
 """Find and cut passages that nearly repeat a passage of an earlier document.
 
-1. Each text is reduced to compact windows. A Bloom filter of the min-hashes that two texts share drops most of them
-   before any is shuffled.
+1. Each distinct text is reduced to compact windows; a later copy of it is one repeated passage. A Bloom filter of the
+   min-hashes that two texts share drops most windows before any is shuffled.
 2. Each window is paired with the earliest one in its bucket, so a passage with a million copies gives a million pairs
    and not their square. The buckets of whole signatures pair a passage with its true source even where all of its
    single min-hashes were seen earlier in other company.
@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.functions.text import digest
 from postflow.llm.batches import map_texts
 from postflow.llm.bloom import filter_of_all
 from postflow.llm.compact_windows import WINDOW_COLUMNS, Similarity, root_shingles, windows
 from postflow.llm.documents import IDENTITY, identified, join_documents, spare_name
-from postflow.llm.skew import spread_join
+from postflow.llm.skew import share_of, spread_join
 from postflow.llm.spans import replaced
 from postflow.operators.lineage import write_step
 
@@ -53,17 +54,18 @@ def repeated_passages(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
 def cut_repeated_passages(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """All rows and columns, with the repeated passages removed from each ``text``. A null text stays null."""
     cuts = spare_name(docs, "cuts")
-    edges = F.struct(F.col("start").cast("int"), F.col("end").cast("int"))
-    by_document = _passages(docs, rule).groupBy(*IDENTITY).agg(F.to_json(F.collect_list(edges)).alias(cuts))
-    by_document, _ = write_step(by_document, n=F.count("*"))
+    edges = F.to_json(F.collect_list(F.struct("start", "end"))).alias(cuts)
+    by_document, _ = write_step(_passages(docs, rule).groupBy(*IDENTITY).agg(edges), n=F.count("*"))
     text = replaced(F.col("text"), F.from_json(cuts, "array<struct<start: int, end: int>>"))
     return join_documents(docs, by_document, "left").withColumn("text", text).drop(cuts)
 
 
 def _passages(docs: DataFrame, rule: Similarity) -> DataFrame:
     docs = identified(docs).where("doc_id IS NOT NULL")
-    candidates = _overlapping(_collisions(docs, rule), rule.min_votes)
-    verified = _with_excerpts(candidates, docs).mapInArrow(partial(_verify, rule=rule), _VERIFIED)
+    copies, figures = write_step(_whole_copies(docs, rule.run_words), n=F.count("*"))
+    originals = join_documents(docs, copies.select(*IDENTITY), "left_anti", figures["n"])
+    candidates = _overlapping(_collisions(originals, rule), rule.min_votes)
+    verified = _with_excerpts(candidates, docs).mapInArrow(partial(_verify, rule=rule), _VERIFIED).union(copies)
     along = Window.partitionBy(*IDENTITY).orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -80,19 +82,45 @@ def _passages(docs: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _whole_copies(docs: DataFrame, run_words: int) -> DataFrame:
+    """The span from first to last word of each text that is long enough and identical to an earlier document's."""
+    texts = docs.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{run_words}}}")).select(
+        *IDENTITY,
+        digest("text").alias("digest"),
+        (F.regexp_instr("text", F.lit(r"\S")) - 1).alias("start"),
+        F.length(F.rtrim("text", F.lit(" \t\n\v\f\r"))).alias("end"),
+    )
+    texts, figures = write_step(texts, n=F.count("*"))
+    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("size"))
+    grouped = spread_join(texts, figures["n"], groups.where("size > 1"), ["digest"], F.xxhash64("doc_id"))
+    return grouped.where("source_id < doc_id").select(*IDENTITY, "source_id", "start", "end", F.lit(1.0).alias("same"))
+
+
 def _collisions(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each window that isn't in its bucket's earliest document, with that document's window as ``source``.
 
-    Computing the windows twice is cheaper than saving or shuffling them all once.
+    One shuffle brings an ordinary bucket together. A hot one is aggregated in parts and joined back under salts.
+    """
+    suspects, figures = write_step(_shared_windows(docs, rule), n_hot=F.count_if("is_hot"))
+    ordinary, hot = (suspects.where(F.col("is_hot") == value).drop("is_hot") for value in (False, True))
+    window = F.struct(*IDENTITY, "root", "first", "start", "end")
+    in_order = Window.partitionBy("bucket").orderBy(*IDENTITY, "root", "first").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = hot.groupBy("bucket").agg(F.min(window).alias("source"), F.count("*").alias("size"))
+    hot = spread_join(hot, figures["n_hot"], buckets, ["bucket"], F.xxhash64("doc_id", "root")).drop("size")
+    return ordinary.withColumn("source", F.first(window).over(in_order)).unionByName(hot).where("source.doc_id < doc_id")
+
+
+def _shared_windows(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """The windows whose shingle may be a min-hash of another text too. Computing all twice is cheaper than saving them.
+
+    A window ``is_hot`` if its shingle has more than one share of the uses, as only a bounded number can.
     """
     roots = map_texts(docs.select("text"), partial(root_shingles, rule=rule), "shingle bigint")
-    shared = filter_of_all(roots.groupBy("shingle").count().where("count > 1"), F.col("shingle"))
-    suspects, _ = shared.split(map_texts(docs, partial(windows, rule=rule), WINDOW_COLUMNS), F.col("shingle"))
-    suspects, figures = write_step(suspects.drop("shingle"), n=F.count("*"))
-    earliest = F.min(F.struct(*IDENTITY, "root", "first", "start", "end")).alias("source")
-    buckets = suspects.groupBy("bucket").agg(earliest, F.count("*").alias("size")).where("size > 1")
-    paired = spread_join(suspects, figures["n"], buckets, ["bucket"], F.xxhash64("doc_id", "root"))
-    return paired.where("source.doc_id < doc_id")
+    shared, figures = write_step(roots.groupBy("shingle").count().where("count > 1"), n=F.zeroifnull(F.sum("count")))
+    every = map_texts(docs, partial(windows, rule=rule), WINDOW_COLUMNS)
+    suspects, _ = filter_of_all(shared, F.col("shingle")).split(every, F.col("shingle"))
+    hot = F.broadcast(shared.where(F.col("count") > share_of(docs.sparkSession, figures["n"])))
+    return suspects.join(hot, "shingle", "left").withColumn("is_hot", F.isnotnull("count")).drop("shingle", "count")
 
 
 def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
@@ -101,15 +129,17 @@ def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
     A stretch of windows in which the votes reach ``min_votes`` gives one candidate for each ``shift`` in words between
     its windows and their sources.
     """
-    events = collisions.selectExpr(
+    pairs = collisions.selectExpr(
         *_EXCERPT,
         "first",
+        "last",
+        "votes",
         "source.doc_id AS source_id",
         "source.text_hash AS source_hash",
         *(f"source.{name} AS source_{name}" for name in ("first", "start", "end")),
         "source.root - root AS shift",
-        "stack(2, first, votes, last + 1, -votes) AS (place, change)",
     )
+    events = pairs.repartition(*_PAIR).selectExpr("*", "stack(2, first, votes, last + 1, -votes) AS (place, change)")
     sweep = Window.partitionBy(*_PAIR).orderBy("place")
     stretches = (
         events.withColumn("votes", F.sum("change").over(sweep))
@@ -128,16 +158,13 @@ def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
 def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``excerpt`` and the ``source_excerpt``. Word i of the first faces word i + ``offset`` of the second."""
     candidates, figures = write_step(candidates, n=F.count("*"))
-    uses = candidates.select(*_EXCERPT, F.lit(0).alias("size")).union(candidates.select(*_SOURCE_EXCERPT, F.lit(1)))
-    wanted, n_wanted = write_step(uses.groupBy(*_EXCERPT).agg(F.sum("size").alias("size")), n=F.count("*"))
-    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("excerpt")
-    excerpts = join_documents(docs, wanted, "inner", n_wanted["n"]).select(*_EXCERPT, excerpt, "size")
-    excerpts, _ = write_step(excerpts.distinct(), n=F.count("*"))
-    sources = excerpts.where("size > 0").toDF(*_SOURCE_EXCERPT, "source_excerpt", "size")
-    sourced = spread_join(candidates, figures["n"], sources, _SOURCE_EXCERPT, F.xxhash64(*_EXCERPT))
-    return sourced.join(excerpts.drop("size"), list(_EXCERPT)).select(
-        *IDENTITY, "source_id", "start", "offset", "excerpt", "source_excerpt"
-    )
+    uses = candidates.groupBy(*_SOURCE_EXCERPT).count().toDF(*_EXCERPT, "size")
+    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    own = join_documents(docs, candidates, "inner", figures["n"]).withColumn("excerpt", excerpt)
+    sources = join_documents(docs, uses, "inner", figures["n"]).select(*_EXCERPT, excerpt, "size")
+    sources = sources.toDF(*_SOURCE_EXCERPT, "source_excerpt", "size").distinct()
+    paired = spread_join(own, figures["n"], sources, _SOURCE_EXCERPT, F.xxhash64(*_EXCERPT))
+    return paired.select(*IDENTITY, "source_id", "start", "offset", "excerpt", "source_excerpt")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
