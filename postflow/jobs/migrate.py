@@ -36,7 +36,9 @@ def migrate_by_handle(source: DataFrame, target: Store, quarantine: Store | None
     _migrate(source.withColumn("handle_key", F.lower("tweet_handle")), defect, HOUR_KEY, target, quarantine)
 
 
-def _migrate(rows: DataFrame, defect: Column, latest_by: Sequence[str], target: Store, quarantine: Store | None) -> None:
+def _migrate(
+    rows: DataFrame, defect: Column, latest_by: Sequence[str], target: Store, quarantine: Store | None
+) -> None:
     """Move rows to a key that includes their raw text's ``timestamp``, one row per key.
 
     The source is read and parsed once, for both outputs. One range shuffle then brings rivals together and lays out

@@ -48,9 +48,9 @@ def restore_days(
     order = ["archived_at", "file_id", "line_number"]
     with cached(unpack_for_parsing(archive.where(in_range))) as chunks:
         handle_rejects(unusable_files(chunks), file_quarantine)
-        parsed = parse_row(file_lines(chunks).where(is_payload("line")), "line", WIDE.schema).withColumn("reason", reason)
-        rejected_text = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
-        with cached(parsed.select(*order, "row", "reason", rejected_text)) as lines:
+        parsed = parse_row(file_lines(chunks).where(is_payload("line")), "line", WIDE.schema)
+        rejected_text = F.when(F.isnotnull(reason), F.col("line")).alias("line")
+        with cached(parsed.select(*order, "row", reason.alias("reason"), rejected_text)) as lines:
             handle_rejects(lines.where(F.isnotnull("reason")), line_quarantine)
             rows = lines.where(F.isnull("reason")).select("row.*", *order)
             return table.insert(last_per_key(rows, ROW_KEY, order))

@@ -65,9 +65,11 @@ def archive_days(table: Table, before: date, archive: str) -> None:
     old = table.read().where(_is_before(before))
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
     pending = without_keys(old, read_archive(old.sparkSession, archive), ROW_KEY).hint("rebalance", *DAY_KEY)
+    # Each line names its day too, so that a file is complete wherever it is moved.
+    lines = pending.select(*DAY_KEY, F.to_json(F.struct(*WIDE.names)).alias("line"))
     # Under the usual attempt number, this write would also commit what a killed one left in ``_temporary``.
-    writer = pending.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.mode("append").partitionBy(*DAY_KEY).json(archive, compression="gzip")
+    writer = lines.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*DAY_KEY).text(archive, compression="gzip")
 
     # A hash skips nulls, so their places are hashed too.
     checksum = F.xxhash64(*WIDE.names, *(F.isnull(name) for name in WIDE.names))

@@ -50,12 +50,13 @@ class TopicModel:
         return self.table.select("word", *((F.log(self.share(t)) * sharpness).alias(str(t)) for t in self.topics))
 
     def typical_words(self) -> DataFrame:
-        """For each ``topic``, the ``typical`` words that do most to set it apart: frequent in it, and more than overall."""
+        """For each ``topic``, the ``typical`` words that set it apart: frequent in it, and more so than overall."""
         overall = (sum(map(_count, self.topics)) + _SMOOTHING) / (sum(self.totals) + _SMOOTHING * max(self.n_words, 1))
         weights = F.array(*(self.share(topic) * F.log(self.share(topic) / overall) for topic in self.topics))
         weighted = self.table.select("word", F.posexplode(weights).alias("topic", "weight"))
         best = top_per_key(weighted, ["topic"], [F.desc("weight"), "word"], WORDS_PER_TOPIC)
-        return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("typical"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+        return best.groupBy("topic").agg(in_order["word"].alias("typical"))
 
 
 def discover_topics(wide_rows: DataFrame, model_path: str, max_topics: int = DEFAULT_MAX_TOPICS) -> DataFrame:
@@ -87,7 +88,8 @@ def fit_topics(uses: DataFrame, n_texts: int, max_topics: int, passes: int = 12,
     Early passes blur the posts' probabilities, which keeps a bad start from locking in (Ueda and Nakano,
     "Deterministic annealing EM algorithm", 1998). Topics that end up alike are merged.
     """
-    telling = uses.groupBy("word").count().where(F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_OF_TEXTS * n_texts))
+    is_telling = F.col("count").between(MIN_TEXTS_PER_WORD, MAX_SHARE_OF_TEXTS * n_texts)
+    telling = uses.groupBy("word").count().where(is_telling)
     draws = [F.pmod(F.xxhash64("word", F.lit(seed), F.lit(topic)), F.lit(4000)) / 1000 for topic in range(max_topics)]
     model = TopicModel(telling.select("word", F.array(*draws).alias("counts")), max_topics)
     if not model.n_words:

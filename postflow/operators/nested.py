@@ -11,7 +11,8 @@ from postflow.operators.parsing import allow_any_json
 
 # A variant's exact numbers have 38 digits, no exponent and no bare ".0". Its strings can't hold half a surrogate pair.
 _HIGH, _LOW = r"\\ud[89ab]..", r"\\ud[c-f].."
-_MAYBE_INEXACT = rf"(?i)[:,\[]\s*+-?(?:[0-9.]{{38}}|[0-9.]++e|[0-9]++\.0++\b)|{_HIGH}(?!{_LOW})|{_LOW}(?<!{_HIGH}{_LOW})"
+_ODD_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{38}|[0-9.]++e|[0-9]++\.0++\b)"
+_MAYBE_INEXACT = f"(?i){_ODD_NUMBER}|{_HIGH}(?!{_LOW})|{_LOW}(?<!{_HIGH}{_LOW})"
 
 
 def to_nested_documents(documents: DataFrame) -> DataFrame:

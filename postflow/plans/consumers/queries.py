@@ -59,7 +59,7 @@ def persist_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_from_log_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach a consumer at the log's end, append the replays behind it, and return both stores once it has read them."""
+    """Attach a consumer at the log's end, append the replays behind it, consume them, and return both stores."""
     box = Sandbox(spark, data_dir)
     log, docs, wide, settings = box.log_copy(), box.docs_copy(), box.wide_copy(), box.settings("persist")
     subscription = log.subscribe(settings.first_start(spark, END), settings.checkpoint)

@@ -74,7 +74,7 @@ def maintain_view(records: DataFrame, view: View, target: ParquetTable, settings
     layout = Layout(deliveries.select("id", *view.facts()).schema.toNullable(), ("id",), by_id_block("id"))
     posts = ParquetTable(records.sparkSession, f"{settings.checkpoint}/posts", layout)
     if target.is_written() and not files.exists(records.sparkSession, settings.checkpoint):
-        raise ValueError(f"{target.path} was filled under another checkpoint; a new stream would count everything twice")
+        raise ValueError(f"{target.path} was filled under another checkpoint; its posts would count twice")
 
     def write(firsts: DataFrame, batch: Batch) -> None:
         with cached(firsts):

@@ -140,7 +140,8 @@ class AuthorSessions:
             split_authors = rows.where("sign < 0").select("user_id").distinct()
             posts = self._earlier_posts_in(with_keys(stale, split_authors, ["user_id"]), changes)
             kept = without_keys(stale, split_authors, ["user_id"]).union(self._as_sessions(posts))
-        spans = kept.union(self._as_sessions(rows.where("sign > 0"))).withColumnsRenamed({"start_ms": "lo", "end_ms": "hi"})
+        pieces = kept.union(self._as_sessions(rows.where("sign > 0")))
+        spans = pieces.withColumnsRenamed({"start_ms": "lo", "end_ms": "hi"})
         merged = merge_spans(spans, ["user_id"], gap, sums=["n_posts", "n_replies"])
         target.upsert(merged.withColumnsRenamed({"lo": "start_ms", "hi": "end_ms"}), changes.batch, deleted=stale)
 
@@ -152,7 +153,8 @@ class AuthorSessions:
 
     @staticmethod
     def _as_sessions(posts: DataFrame) -> DataFrame:
-        return posts.selectExpr("user_id", "timestamp_ms AS start_ms", "timestamp_ms AS end_ms", "1L", "bigint(is_reply)")
+        lone = posts.selectExpr("user_id", "timestamp_ms", "timestamp_ms", "1L", "bigint(is_reply)")
+        return lone.toDF(*AuthorSessions.layout.names)
 
 
 @dataclass(frozen=True)
@@ -220,7 +222,8 @@ class RepliesToStored:
         """Aggregating first leaves one row per parent, so a much-answered post doesn't skew the join to the store."""
         replies = changes.rows.where(F.isnotnull("_id"))
         parents = materialize(replies.groupBy("_id").agg(F.sum("sign").alias("n_replies")))
-        repliers = _add_counts(changes, _BY_PARENT_AND_AUTHOR, replies, ID_BLOCK).selectExpr("_id", "born AS n_repliers")
+        by_author = _add_counts(changes, _BY_PARENT_AND_AUTHOR, replies, ID_BLOCK)
+        repliers = by_author.selectExpr("_id", "born AS n_repliers")
         stored = rows_with_keys(target.read(), parents, ["_id"], "_id", ID_BLOCK)
         times = stored.select("_id", "first_reply_ms", "last_reply_ms").union(self._times(replies))
         if changes.n_withdrawn:

@@ -345,12 +345,14 @@ class Expected:
             return value if fits else None
 
         numbers = dict.fromkeys(("year", "month", "date", "hour", "favourite_count", "retweet_count"), 15) | {"id": 63}
-        names = "year month date hour id id_str created_at tweet_handle text favourite_count retweet_count entities user"
+        names = "year month date hour id id_str created_at tweet_handle text favourite_count retweet_count".split()
+        names += ["entities", "user", "raw_tweet"]
         restored = {}
         for file in sorted(self.archive, key=lambda file: (file.archived_at, file.file_id)):
+            day = file.year, file.month, file.date
             for value in map(load, file_lines(file.body)):
-                row = tuple(fitting(at(value, name), numbers.get(name)) for name in (*names.split(), "raw_tweet"))
-                if None not in row[:5] and (2016, 9, 30) <= row[:3] == (file.year, file.month, file.date) <= (2016, 10, 24):
+                row = tuple(fitting(at(value, name), numbers.get(name)) for name in names)
+                if None not in row[:5] and (2016, 9, 30) <= row[:3] == day <= (2016, 10, 24):
                     restored[row[:5]] = row
         return (restored | self.wide).values()
 

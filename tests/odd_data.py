@@ -200,7 +200,8 @@ class OddRows:
 
         rests = [row[5:] for row in self.stored_posts()]
         days = [(2016, 9, 29), (2016, 9, 30), (2016, 10, 24), (2016, 10, 25), (1970, 10, 1)] * 4
-        bodies = [gzip.compress("\n".join(line(self.pick([day] * 30 + days)) for _ in range(20)).encode()) for day in days]
+        texts = ["\n".join(line(self.pick([day] * 30 + days)) for _ in range(20)) for day in days]
+        bodies = [gzip.compress(text.encode()) for text in texts]
         bodies[1:3] = None, bodies[2][:-5]
         return [(n, *day, instant(self.pick([LO, HI])), body) for n, (day, body) in enumerate(zip(days, bodies))]
 

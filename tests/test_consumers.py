@@ -177,7 +177,7 @@ def test_a_running_tail_delivers_a_higher_offset_with_an_earlier_stamp(spark, tm
     assert_rows(spark.read.parquet(str(tmp_path / "seen")).select("log_offset"), [(2,), (3,), (4,), (5,)])
 
 
-def test_a_consumer_from_the_end_stores_what_was_fetched_before_it_started(spark, tmp_path, odd_dir, new_table, settings):
+def test_a_consumer_from_the_end_stores_what_was_fetched_earlier(spark, tmp_path, odd_dir, new_table, settings):
     log, docs = FileLog(spark, str(tmp_path / "log"), seed=f"{odd_dir}/topic_log.parquet"), new_table(DOCUMENTS)
     persist(log.subscribe(END, settings.checkpoint), Stores(docs), settings).awaitTermination()
     log.append(spark.createDataFrame([(instant(0), post(1, LO))], "received_at timestamp, line string"))

@@ -93,7 +93,7 @@ def test_recent_ids_are_known_across_batches_and_restarts(spark, tmp_path, odd_d
 
 
 @pytest.mark.parametrize("batch_bytes", [ONE_FILE, 2**30])
-def test_overlapping_connections_give_the_same_lines_for_any_batch_size(spark, tmp_path, odd, log, settings, batch_bytes):
+def test_overlapping_connections_pass_alike_in_any_batches(spark, tmp_path, odd, log, settings, batch_bytes):
     for connection in range(3):
         rows = [line.row for line in reversed(odd.feed) if line.connection_id == connection]
         write_table(tmp_path / "feed" / f"{connection}.parquet", "feed_lines", rows)

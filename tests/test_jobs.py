@@ -63,7 +63,8 @@ def test_a_migration_reads_each_row_once(spark, odd, odd_wide, new_table):
             n_read.add(len(batch))
             yield batch
 
-    migrate.migrate_by_time(odd_wide.read().mapInArrow(counting, WIDE.schema), new_table(BY_TIME), new_table(REJECTED_ROWS))
+    source = odd_wide.read().mapInArrow(counting, WIDE.schema)
+    migrate.migrate_by_time(source, new_table(BY_TIME), new_table(REJECTED_ROWS))
     assert n_read.value == len(odd.posts)
 
 
@@ -177,7 +178,7 @@ def test_archived_days_leave_the_table_and_come_back_exactly(spark, tmp_path, od
         retention.archive_days(odd_wide, ARCHIVE_BEFORE, archive)
     assert_rows(retention.read_archive(spark, archive), old)
     assert_rows(odd_wide.read(), set(odd.wide.values()) - old)
-    folders = {file.parent for file in tmp_path.glob("archive/year=*/month=*/date=*/*.json.gz")}
+    folders = {file.parent for file in tmp_path.glob("archive/year=*/month=*/date=*/*.gz")}
     assert len(folders) == len({row[:3] for row in old})
 
     restore.restore_days(restore.archived_files(spark, archive), date.min, ARCHIVE_BEFORE, odd_wide)

@@ -135,7 +135,8 @@ def test_a_very_deep_or_long_member_doesnt_break_a_post(spark):
         return '{"a]":[' * depth + inner + "]}" * depth
 
     sound = [nested("1", 499), nested("1", 500), nested('"[\\"{"'), "1" * 1100, f"-0.{'3' * 2000}e5", f'"{"[1" * 999}"']
-    broken = [nested("1,"), nested("tru"), nested("1")[:-1], nested("[}"), "0" + "1" * 1100, "[" * 2000, "]" * 400 + "[" * 999]
+    broken = [nested("1,"), nested("tru"), nested("1")[:-1], nested("[}"), "0" + "1" * 1100]
+    broken += ["[" * 2000, "]" * 400 + "[" * 999]
     texts = [post(n, 5, text="7" * 400, extra="?").replace('"?"', value) for n, value in enumerate(sound + broken)]
     rows = to_wide_rows(parse(lines_of(spark, texts), "line", WIDE_FIELDS), "line").collect()
     expected = [(n, "7" * 400, '{"id":1,"screen_name":"ann"}', texts[n]) for n in range(len(sound))]

@@ -130,3 +130,10 @@ def test_topics_recover_the_filter_rules_that_they_never_saw(spark, tmp_path, la
 
 def test_topics_account_for_posts_without_words(spark, odd_dir, odd):
     assert sum(row.n_posts for row in learning.discover_post_topics(spark, odd_dir).collect()) == len(odd.posts)
+
+
+def test_every_post_gets_a_topic_however_large_the_vocabulary(spark, tmp_path):
+    posts = spark.range(90_000).selectExpr("concat('word', id DIV 3, ' once', id) AS text")
+    summary = topics.discover_topics(posts, str(tmp_path / "model"), max_topics=3).collect()
+    assert spark.read.parquet(str(tmp_path / "model")).count() == 30_000
+    assert sum(row.n_posts for row in summary if row.topic is not None) == 90_000
