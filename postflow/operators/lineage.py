@@ -31,9 +31,14 @@ def write_step(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str,
     the number has millions of digits and planning stalls. A table's estimate is the size of its files.
     """
     observed, observation = _observing(rows, figures)
+    return saved(observed), observation.get
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows as a new Parquet table in the shared folder."""
     folder = new_work_folder(rows.sparkSession)
-    observed.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
