@@ -5,7 +5,7 @@ longer the document is. As in LSH Ensemble (Zhu et al., 2016), documents are the
 shingles, here at powers of two, and each partition gets the signature length that its upper size bound calls for.
 Signatures use one-permutation hashing (Li et al., 2012): the hash range is cut into bins and each keeps its minimum,
 so a signature of any length costs one sort. A document and an item are candidates if one of those minima is the
-hash of one of the item's shingles. Candidates are then verified on the shingles themselves.
+hash of one of the item's rarer shingles. Candidates are then verified on all the shingles themselves.
 
 Words are runs of letters and digits, in lower case. A text of fewer than ``shingle_words`` words is one shingle, so
 an item that short matches only a document of just its words. A text without words, or null, matches nothing.
@@ -17,12 +17,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.documents import IDENTITY, identified, join_documents, text_or_empty
-from postflow.operators.joins import broadcast_if_small
-from postflow.operators.lineage import write_step
+from postflow.operators.joins import broadcast_if_small, lookup
+from postflow.operators.lineage import saved, write_step
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: Containment = Co
 
     ``items`` has ``item_id`` and ``text``. Null ids are reported as they are, and repeated rows once.
     """
-    return _matches(docs, items, rule).distinct().drop("text_hash")
+    return _matches(docs, items, rule).drop("text_hash")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -67,7 +67,7 @@ def signature(hashes: Column, extra_bits: int) -> Column:
     def minima(values: Column) -> Column:
         partition = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1))))
         shift = 64 - F.least(F.greatest(partition + extra_bits, F.lit(1)), F.lit(64)).cast("int")
-        return _let(shift, lambda bits: F.filter(values, lambda value, i: _opens_bin(value, F.get(values, i - 1), bits)))
+        return _let(shift, lambda bits: F.filter(values, lambda own, i: _opens_bin(own, F.get(values, i - 1), bits)))
 
     return _let(hashes, minima)
 
@@ -75,43 +75,59 @@ def signature(hashes: Column, extra_bits: int) -> Column:
 def _matches(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     """Texts are read twice and never shuffled, as long as the items and the candidates fit a broadcast."""
     docs = identified(docs)
-    hashes = F.sort_array(_shingles(rule.shingle_words, F.xxhash64))
     items = items.select("item_id", text_or_empty().alias("text")).distinct()
-    items, sizes = write_step(
-        items.select("*", F.xxhash64("item_id", "text").alias("item"), hashes.alias("hashes")),
-        least=F.expr("min(nullif(size(hashes), 0))"),
-        total=F.expr("zeroifnull(sum(size(hashes)))"),
+    numbered = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), _spelled(rule).alias("shingles"))
+    wanted, sizes = write_step(
+        numbered.selectExpr("item_id", "item", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle"),
+        least=F.min("n_shingles"),
+        total=F.count("*"),
     )
-    extra_bits = extra_bin_bits(max(1, math.floor(rule.threshold * (sizes["least"] or 1))), rule.miss_rate)
-    probes = broadcast_if_small(items.select("item", F.explode("hashes").alias("hash")), sizes["total"])
+    extra_bits = extra_bin_bits(math.ceil(rule.threshold * (sizes["least"] or 1) / 2), rule.miss_rate)
+    hashes = F.sort_array(_shingles(rule.shingle_words, F.xxhash64))
     minima = docs.select(*IDENTITY, F.explode(signature(hashes, extra_bits)).alias("hash"))
-    candidates, figures = write_step(minima.join(probes, "hash").drop("hash").distinct(), n=F.count("*"))
-    pairs = join_documents(docs, candidates, "inner", figures["n"])
-    return _verified(pairs.join(broadcast_if_small(items.selectExpr("item", "item_id", "text AS wanted")), "item"), rule)
-
+    hits = minima.join(broadcast_if_small(_probes(wanted, rule), sizes["total"]), "hash")
+    return _verified(docs, saved(hits.drop("hash").distinct()), wanted, rule)
 
-def _verified(pairs: DataFrame, rule: Containment) -> DataFrame:
-    def spelled(name: str) -> Column:
-        return _shingles(rule.shingle_words, lambda *words: F.concat_ws(" ", *words), name)
 
-    def counted(wanted: Column) -> Column:
-        n_shared = F.size(F.array_intersect(spelled("text"), wanted))
-        return F.struct(n_shared.cast("bigint").alias("n_shared"), F.size(wanted).cast("bigint").alias("n_shingles"))
+def _probes(wanted: DataFrame, rule: Containment) -> DataFrame:
+    """The ``hash`` values that each ``item`` is looked for by.
 
-    # A generator keeps the optimizer from repeating the shingling inside the filter.
-    counts = pairs.select(*IDENTITY, "item_id", F.inline(F.transform(F.array(spelled("wanted")), counted)))
-    measured = counts.withColumn("containment", F.try_divide("n_shared", "n_shingles"))
+    A prompt that many items share would make them all candidates for every document that has it. So an item leaves
+    out its commonest shingles, up to half of those that it needs. The other half is still there to be found.
+    """
+    shared = wanted.groupBy("shingle").count().where("count > 1")
+    commonest_first = Window.partitionBy("item").orderBy(F.desc_nulls_last("count"), "shingle")
+    ranked = lookup(wanted, shared, "shingle", "left").withColumn("place", F.row_number().over(commonest_first))
+    rarer = ranked.where(F.isnull("count") | (F.col("place") > F.col("n_shingles") * rule.threshold / 2))
+    words = [F.get(F.split("shingle", " "), i) for i in range(rule.shingle_words)]
+    return rarer.select("item", F.xxhash64(*words).alias("hash"))
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, wanted: DataFrame, rule: Containment) -> DataFrame:
+    """A document is spelled out once, however many items it may contain."""
+    suspects = join_documents(docs, candidates.select(*IDENTITY), "left_semi")
+    held = suspects.select(*IDENTITY, F.explode(_spelled(rule)).alias("shingle"))
+    held = held.join(broadcast_if_small(wanted.select("shingle")), "shingle", "left_semi")
+    sought = candidates.join(broadcast_if_small(wanted), "item")
+    sought, held = (rows.withColumn("document", F.struct(*IDENTITY)) for rows in (sought, held))
+    counts = sought.join(held, ["document", "shingle"], "left_semi").groupBy(*IDENTITY, "item", "item_id", "n_shingles")
+    containment = (F.col("count") / F.col("n_shingles")).alias("containment")
+    measured = counts.count().select(*IDENTITY, "item_id", F.col("count").alias("n_shared"), "n_shingles", containment)
     return measured.where(F.col("containment") >= rule.threshold)
 
 
-def _shingles(width: int, combine: Callable[..., Column], name: str = "text") -> Column:
-    """The distinct values of ``combine`` over each run of words. It gets nulls for the words that a short text lacks."""
+def _spelled(rule: Containment) -> Column:
+    return _shingles(rule.shingle_words, lambda *words: F.concat_ws(" ", *words))
+
+
+def _shingles(width: int, combine: Callable[..., Column]) -> Column:
+    """The distinct values of ``combine`` over each run of words in ``text``. A short text's missing words are null."""
 
     def over_runs(words: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1)))
         return F.transform(starts, lambda word, i: combine(word, *(F.get(words, i + k) for k in range(1, width))))
 
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_distinct(_let(words, over_runs))
 
 

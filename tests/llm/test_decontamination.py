@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.llm import queries
+from postflow.llm import decontamination, queries
 from postflow.llm.decontamination import drop_contaminated, extra_bin_bits, find_contamination, signature
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, widened, with_clashing_columns
@@ -57,11 +57,26 @@ def test_without_items_nothing_is_contaminated(spark):
 def test_long_items_are_found_by_short_signatures(spark):
     long_items = [(i, prose(f"item {i}", 200)) for i in range(30)]
     rows = [(i, f"{prose(i, 2 ** (i % 14))} {edited(text, *range(10, 150, 20))}") for i, text in long_items]
-    assert extra_bin_bits(156, 1e-6) <= -3
+    assert extra_bin_bits(79, 1e-6) <= -2
     assert_rows(find_contamination(documents(spark, rows), items(spark, long_items)), leaks(rows, long_items))
     assert len(leaks(rows, long_items)) == 30
 
 
+def test_a_shared_prompt_makes_no_candidates_and_one_document_can_hold_every_item(spark, monkeypatch):
+    prompt = "which of the following statements is true"
+    prompted = [(i, f"{prompt} {prose(f'item {i}', 20)}") for i in range(500)]
+    rows = [(0, " ".join(text for _, text in prompted)), *((i, f"{prompt} here {prose(i, 20)}") for i in range(1, 500))]
+    verify, candidate_ids = decontamination._verified, set()
+
+    def noting_candidates(docs, candidates, *others):
+        candidate_ids.update(row.doc_id for row in candidates.collect())
+        return verify(docs, candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", noting_candidates)
+    assert_rows(find_contamination(documents(spark, rows), items(spark, prompted)), leaks(rows, prompted))
+    assert candidate_ids == {0}
+
+
 def test_a_signature_holds_the_minimum_of_each_bin_of_its_partition(spark):
     chance = random.Random(1)
     sets = [sorted(chance.getrandbits(64) - 2**63 for _ in range(size)) for size in (0, 1, 64, 65, 1000)]
