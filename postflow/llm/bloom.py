@@ -17,8 +17,7 @@ from postflow.operators.lineage import write_step
 
 MAX_WORDS = 2**22
 _BITS_PER_HASH = 4
-_HASHES_PER_WORD = 2
-_WORDS_PER_FOLD = 6
+_SET_BITS_PER_WORD = 12
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, n_rows: int, max_words: i
     of times. If those don't account for all marks, some bit was set three times or more, and all of the word's
     bits are kept. The three aggregates merge in any order, so a hash shared by most rows costs one row per task.
     """
-    n_words = _power_of_two(n_rows // _HASHES_PER_WORD)
+    n_words = _power_of_two(n_rows)
     seen, even = F.bit_or("bits"), F.bit_or("bits").bitwiseXOR(F.bit_xor("bits"))
     at_most_twice = F.count("*") * _BITS_PER_HASH == F.bit_count(seen) + F.bit_count(even)
     twice = _marks(rows, hashed, n_words).groupBy("word").agg(F.when(at_most_twice, even).otherwise(seen).alias("bits"))
@@ -57,8 +56,8 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, n_rows: int, max_words: i
 
 def _folded(words: DataFrame, n_words: int, max_words: int) -> BloomFilter:
     """Lay a sparse filter over itself until it is dense or has ``max_words``. That adds only false positives."""
-    words, figures = write_step(words, n=F.count("*"))
-    n_words = min(n_words, _power_of_two(figures["n"] // _WORDS_PER_FOLD), _power_of_two(max_words + 1) // 2)
+    words, figures = write_step(words, n_bits=F.zeroifnull(F.sum(F.bit_count("bits"))))
+    n_words = min(n_words, _power_of_two(figures["n_bits"] // _SET_BITS_PER_WORD), _power_of_two(max_words + 1) // 2)
     folded = words.groupBy(_word(F.col("word"), n_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
     return BloomFilter(folded, n_words)
 

@@ -123,6 +123,7 @@ class _Shingles:
         following = np.append(firsts, len(words.owners))[1:]
         lasts = np.minimum(following - 1, words.bounds[owners + 1] - self.rule.run_words)
         places = [position - words.bounds[owners] for position in (roots, firsts, lasts)]
-        small = [np.full(len(firsts), votes), *places, words.starts[firsts], words.ends[lasts + self.rule.run_words - 1]]
+        characters = [words.starts[firsts], words.ends[lasts + self.rule.run_words - 1]]
+        small = [np.full(len(firsts), votes), *places, *characters]
         hashes = [self.hashes[roots].view(np.int64), buckets.view(np.int64)]
         return [owners, *hashes, *(values.astype(np.int32) for values in small)]

@@ -65,9 +65,10 @@ class FactorizationMachine:
         """The gradient of the mean log loss by bias, weights and factors."""
         chances, scaled, sums = self._forward(data)
         errors = (chances - labels) / data.n_rows
-        pulls, n = errors[data.rows] * data.values, len(self.weights)
-        by_factor = [np.bincount(data.features, pulls * (total[data.rows] - own), n) for own, total in zip(scaled, sums)]
-        return [errors.sum(keepdims=True), np.bincount(data.features, pulls, n), np.reshape(by_factor, self.factors.shape)]
+        pulls = errors[data.rows] * data.values
+        by_entry = [pulls, *(pulls * (total[data.rows] - own) for own, total in zip(scaled, sums))]
+        by_feature = np.array([np.bincount(data.features, values, len(self.weights)) for values in by_entry])
+        return [errors.sum(keepdims=True), by_feature[0], by_feature[1:]]
 
     def _forward(self, data: SparseRows) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         scaled = [factor[data.features] * data.values for factor in self.factors]

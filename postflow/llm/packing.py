@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postflow.llm.bin_patterns import Pattern, plan_bins
 from postflow.llm.skew import share_of
-from postflow.operators.lineage import write_step
+from postflow.operators.lineage import saved
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -27,7 +27,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select("length", F.xxhash64("doc_id", "piece").alias("hash"), F.struct("*").alias("whole"))
-    rows, _ = write_step(rows, n=F.count("*"))
+    rows = saved(rows)
     counts = dict(rows.groupBy("length").count().collect())
     places = _places(rows.sparkSession, plan_bins(counts, capacity))
     placed = _ranked(rows, counts).join(places, "length").where("rank >= first_rank AND rank < end_rank")

@@ -31,7 +31,7 @@ from postflow.llm.compact_windows import WINDOW_COLUMNS, Similarity, root_shingl
 from postflow.llm.documents import IDENTITY, identified, join_documents, spare_name
 from postflow.llm.skew import share_of, spread_join
 from postflow.llm.spans import replaced
-from postflow.operators.lineage import write_step
+from postflow.operators.lineage import saved, write_step
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EXCERPT = (*IDENTITY, "start", "end")
@@ -55,7 +55,7 @@ def cut_repeated_passages(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """All rows and columns, with the repeated passages removed from each ``text``. A null text stays null."""
     cuts = spare_name(docs, "cuts")
     edges = F.to_json(F.collect_list(F.struct("start", "end"))).alias(cuts)
-    by_document, _ = write_step(_passages(docs, rule).groupBy(*IDENTITY).agg(edges), n=F.count("*"))
+    by_document = saved(_passages(docs, rule).groupBy(*IDENTITY).agg(edges))
     text = replaced(F.col("text"), F.from_json(cuts, "array<struct<start: int, end: int>>"))
     return join_documents(docs, by_document, "left").withColumn("text", text).drop(cuts)
 
@@ -93,7 +93,7 @@ def _whole_copies(docs: DataFrame, run_words: int) -> DataFrame:
     texts, figures = write_step(texts, n=F.count("*"))
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("size"))
     grouped = spread_join(texts, figures["n"], groups.where("size > 1"), ["digest"], F.xxhash64("doc_id"))
-    return grouped.where("source_id < doc_id").select(*IDENTITY, "source_id", "start", "end", F.lit(1.0).alias("same"))
+    return grouped.where("source_id < doc_id").select(*IDENTITY, "source_id", "start", "end", F.lit(1.0))
 
 
 def _collisions(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -104,10 +104,11 @@ def _collisions(docs: DataFrame, rule: Similarity) -> DataFrame:
     suspects, figures = write_step(_shared_windows(docs, rule), n_hot=F.count_if("is_hot"))
     ordinary, hot = (suspects.where(F.col("is_hot") == value).drop("is_hot") for value in (False, True))
     window = F.struct(*IDENTITY, "root", "first", "start", "end")
-    in_order = Window.partitionBy("bucket").orderBy(*IDENTITY, "root", "first").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("bucket").orderBy(*IDENTITY, "root", "first")
+    ordinary = ordinary.withColumn("source", F.first(window).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     buckets = hot.groupBy("bucket").agg(F.min(window).alias("source"), F.count("*").alias("size"))
     hot = spread_join(hot, figures["n_hot"], buckets, ["bucket"], F.xxhash64("doc_id", "root")).drop("size")
-    return ordinary.withColumn("source", F.first(window).over(in_order)).unionByName(hot).where("source.doc_id < doc_id")
+    return ordinary.unionByName(hot).where("source.doc_id < doc_id")
 
 
 def _shared_windows(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -176,7 +177,7 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
             for first, end, similarity in _verified_spans(excerpt.as_py(), source.as_py(), offset, rule)
         ]
         if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), [*IDENTITY, "source_id", "start", "end", "similarity"])
+            yield pa.record_batch(dict(zip([*IDENTITY, "source_id", "start", "end", "similarity"], zip(*rows))))
 
 
 def _verified_spans(excerpt: str, source: str, offset: int, rule: Similarity) -> Iterator[tuple[int, int, float]]:

@@ -29,12 +29,14 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
-def _is_address(match: re.Match[str]) -> bool:
-    return all(len(part) < 3 or len(part) == 3 and part <= "255" for part in map(_unpadded, match[0].split(".")))
+def _has_domain(match: re.Match[str]) -> bool:
+    return match[1] is not None
 
 
-def _unpadded(number: str) -> str:
-    return number.lstrip("0")
+def _is_address(match: re.Match[str]) -> bool:
+    """The parts are compared as text, since they may have more digits than Python converts."""
+    parts = (part.lstrip("0") for part in match[0].split("."))
+    return all((len(part), part) <= (3, "255") for part in parts)
 
 
 def _is_card(match: re.Match[str]) -> bool:
@@ -43,7 +45,7 @@ def _is_card(match: re.Match[str]) -> bool:
 
 # The standard forms. The first two skip a whole run that leads to no match, which keeps them linear on long runs.
 RULES = (
-    Rule("email", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda match: bool(match[1])),
+    Rule("email", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), _has_domain),
     Rule("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     Rule("card", re.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card),
     Rule("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda match: 8 <= len(_digits(match[0])) <= 15),

@@ -100,7 +100,7 @@ def fit(examples: Sequence[Example], n_labels: int, n_steps: int = 300) -> SemiM
 
 
 def marginals(model: SemiMarkovCrf, batch: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
-    """By forward and backward sums: each segment's probability per entity label, and each transition's expected count."""
+    """Each segment's probability per entity label, and each transition's expected count, by forward-backward."""
     segments = Segments(*map(np.concatenate, zip(*(example.segments for example in batch))))
     owners = np.repeat(np.arange(len(batch)), [len(example.labels) for example in batch])
     sizes = np.array([example.n_tokens for example in batch])

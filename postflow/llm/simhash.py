@@ -21,7 +21,7 @@ from postflow.llm.documents import IDENTITY, identified, join_documents, seniori
 from postflow.llm.popcount_grid import spanning_links
 from postflow.llm.skew import spread_join
 from postflow.operators.graph import connected_components
-from postflow.operators.lineage import write_step
+from postflow.operators.lineage import saved, write_step
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -61,7 +61,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = map_texts(identified(docs), partial(_fingerprints, shingle_words=shingle_words), "fingerprint bigint")
     prints, figures = write_step(prints, n=F.count("*"))
     first = F.min(seniority("text_hash")).alias("first")
-    classes, _ = write_step(prints.groupBy("fingerprint").agg(first, F.count("*").alias("size")), n=F.count("*"))
+    classes = saved(prints.groupBy("fingerprint").agg(first, F.count("*").alias("size")))
     led = classes.join(_component_leaders(classes, max_distance), "fingerprint", "left")
     groups = led.select("fingerprint", "size", F.coalesce("leader", "first").alias("first"))
     return spread_join(prints, figures["n"], groups, ["fingerprint"], F.xxhash64(*IDENTITY))

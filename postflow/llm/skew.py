@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.lineage import write_step
+from postflow.operators.lineage import saved
 
 _SHARES_PER_TASK = 4
 _SMALLEST_SHARE = 64
@@ -28,7 +28,7 @@ def spread_join(rows: DataFrame, n_rows: int, groups: DataFrame, key: list[str],
     ``n_shares`` groups can be that large, which bounds both the broadcast list of them and the copies made.
     """
     share = share_of(rows.sparkSession, n_rows)
-    groups, _ = write_step(groups, n=F.count("*"))
+    groups = saved(groups)
     n_salts = F.ceil(F.col("size") / share)
     hot = groups.where(F.col("size") > share).select(*key, n_salts.alias("n_salts"))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("salt", F.pmod(spread, F.nvl("n_salts", F.lit(1))))

@@ -14,14 +14,3 @@ def sample(sample_dir):
     """The ids and texts of the sample's documents."""
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-
-
-@pytest.fixture
-def plan_of(capsys):
-    """A function that gives a DataFrame's physical plan as text."""
-
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain

@@ -32,9 +32,9 @@ def test_groups_match_brute_force(spark, max_words):
     assert_rows(exact_groups(with_clashing_columns(documents(spark, ROWS)), max_words), expected)
 
 
-def test_one_whole_row_of_each_text_stays(spark, plan_of):
+def test_one_whole_row_of_each_text_stays(spark, explained):
     kept = drop_exact_copies(with_clashing_columns(documents(spark, ROWS)))
-    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert "row_number(), 1, Partial" in explained(kept)
     assert_rows(kept, widened(first_of_each(ROWS, DIGESTS).values()))
 
 

@@ -17,6 +17,7 @@ from tests.llm.corpus import LONG_TEXT, documents, prose, widened, with_clashing
 
 ONE, TWO, THREE, NOISE = (f"{prose(seed, 15)}, {prose(-seed, 15)}." for seed in range(1, 5))
 LINKS = "".join(f'<li><a href="/{i}">{prose(i, 12)}, and, more</a>' for i in range(12))
+FRAGMENTS = "<p> </p> <a> </a> <li> <td> <div </div> <nav> <![ <!-- > & &#0; &#999999999; x".split()
 
 PAGES = {
     "semantic_tags": (
@@ -38,7 +39,8 @@ PAGES = {
         ["Title", ONE, TWO, THREE],
     ),
     "sections_of_an_article": (
-        f"<article><h1>Title</h1><section><div><p>{ONE * 9}<p>{TWO * 9}</div></section><section>End</section></article>",
+        f"<article><h1>Title</h1><section><div><p>{ONE * 9}<p>{TWO * 9}</div></section>"
+        "<section>End</section></article>",
         ["Title", ONE * 9, TWO * 9, "End"],
     ),
     "wrapper_named_like_furniture": (
@@ -76,18 +78,18 @@ def test_the_article_is_extracted(name):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> <div </div> <nav> <![ <!-- > & &#0; &#999999999; x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(fragments):
     assert all(block == " ".join(block.split()) != "" for block in article_of(" ".join(fragments)).splitlines())
 
 
-def test_odd_pages_each_give_one_row(spark, plan_of):
+def test_odd_pages_each_give_one_row(spark, explained):
     pages = [(1, None), (2, ""), (None, "<p>😀"), (3, f"<p>{LONG_TEXT}"), (4, "<p>twice"), (4, "<p>twice")]
     pages += [(5, f"<p>&#{'0' * 5000}65; &#{'9' * 5000};")]
     texts = ["", "", "😀", LONG_TEXT, "twice", "twice", "A �"]
     frame = with_clashing_columns(documents(spark, pages).selectExpr("doc_id", "text AS html", "'old' AS text"))
     result = extract_main_text(frame)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in explained(result)
     assert_rows(result, [(*row, text, len(text)) for row, text in zip(widened(page[:1] for page in pages), texts)])
 
 

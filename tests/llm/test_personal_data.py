@@ -16,7 +16,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.plain import span_report
 
-FRAGMENTS = ["a", "_", "@", ".", "b@c.d", "1.2", ".0255", ".256", " ", "-", "+1", "(555)", "4111 1111 ", "11111111", "\n"]
+FRAGMENTS = ["a", "_", "@", ".", "b@c.d", "1.2", ".0255", ".256", " ", "-", "+1", "(555)", "\n"]
+FRAGMENTS += ["4111 1111 ", "11111111", " 4111 1111 1111 1111"]
 
 
 def digits(text):
@@ -108,12 +109,12 @@ def test_the_rules_match_their_plain_patterns(spark, tmp_path, sample):
     assert_rows(queries.report_personal_data(spark, str(tmp_path)).drop("spans", "n_model", "n_added"), expected)
 
 
-def test_the_model_alone_finds_the_entities_of_unseen_documents(spark, tagger, sample, plan_of):
+def test_the_model_alone_finds_the_entities_of_unseen_documents(spark, tagger, sample, explained):
     """The sample's own forms are the truth here, because the rules misread two numbers that stand side by side."""
     forms = r"(?P<email>[\w.]+@[\w.]+\w)|(?P<ip>(?:\d+\.){3}\d+)|(?P<card>\b\d{16}\b)|(?P<phone>\+1 \(\d+\) \d+-\d+)"
     true = {(doc_id, match.lastgroup, *match.span()) for doc_id, text in sample for match in re.finditer(forms, text)}
     result = find_personal_data(documents(spark, sample), tagger)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in explained(result)
     found = {(row.doc_id, *span) for row in result.collect() for span in row.model_spans}
     assert len(true & found) >= 0.97 * max(len(true), len(found))
 

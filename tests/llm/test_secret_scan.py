@@ -58,11 +58,11 @@ def test_the_rules_match_their_plain_patterns(spark, tmp_path, sample):
     assert_rows(queries.report_secrets(spark, str(tmp_path)).drop("spans", "n_random"), expected)
 
 
-def test_random_strings_are_exposed_and_known_forms_are_not(spark, plan_of):
+def test_random_strings_are_exposed_and_known_forms_are_not(spark, explained):
     chance = random.Random(2)
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(24, 60))) for _ in range(300)]
     result = scanned(spark, [f"é use {word} here" for word in [*HARMLESS, *keys]])
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in explained(result)
     spans = [[tuple(span) for span in row.random_spans] for row in sorted(result.collect())]
     assert [word for word, found in zip(HARMLESS, spans) if found] == []
     assert sum(found == [("random", 6, 6 + len(key))] for key, found in zip(keys, spans[len(HARMLESS) :])) >= 290

@@ -28,7 +28,7 @@ def machine():
 def test_the_linear_time_sum_equals_the_sum_over_pairs(machine):
     for row, chance in enumerate(machine.probabilities(DATA)):
         entries = list(zip(DATA.features[DATA.rows == row], DATA.values[DATA.rows == row]))
-        pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        pairs = sum(a @ b for a, b in combinations([machine.factors[:, i] * x for i, x in entries], 2))
         logit = machine.bias[0] + sum(machine.weights[i] * x for i, x in entries) + pairs
         assert chance == pytest.approx(1 / (1 + np.exp(-logit)))
 
@@ -89,8 +89,8 @@ def test_only_toxic_rows_are_dropped(spark):
     assert_rows(drop_toxic(docs, model), widened([row for row in taught if row[0] % 4] + ODD_ROWS))
 
 
-def test_without_labels_every_text_scores_one_half(spark, plan_of):
+def test_without_labels_every_text_scores_one_half(spark, explained):
     docs = documents(spark, ODD_ROWS)
     scores = score_toxicity(docs, train_toxicity(docs, spark.createDataFrame([], LABELS)))
-    assert "Exchange" not in plan_of(scores)
+    assert "Exchange" not in explained(scores)
     assert_rows(scores, [(doc_id, 0.5) for doc_id, _ in ODD_ROWS])
