@@ -32,8 +32,9 @@ _COMMON_SHARE = 0.02
 class Lexicon:
     """The sorted ``terms`` that have parameters, and the ``strengths`` with which they enter a text's row.
 
-    A telling term, one whose link to the label is significant, counts the same in a text of any length. Terms that
-    are merely common have strength 0 here. They may still matter in pairs, and share one unit of length per text.
+    A telling term, one whose link to the label is significant, counts the same in a text of any length. Its strength
+    grows with how far it lifts the share of toxic texts from the sample's own towards all. Terms that are merely
+    common have strength 0 here. They may still matter in pairs, and share one unit of length per text.
     """
 
     terms: np.ndarray
@@ -61,17 +62,18 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows_per_class: int = 8_000,
+    max_clean_rows: int = 12_000,
+    max_toxic_rows: int = 3_000,
     max_terms: int = 10_000_000,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Fit a model on a sample of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The sample has at most ``max_rows_per_class`` ids of each label. Should their texts have more than ``max_terms``
-    terms in all, whole rows are left out at random until about that many remain. Copies of a text count once. Null
-    labels and ids are ignored, and a model that had no labels scores every text 0.5.
+    The sample has at most ``max_clean_rows`` and ``max_toxic_rows`` ids. Should their texts have more than
+    ``max_terms`` terms in all, whole rows are left out at random until about that many remain. Copies of a text count
+    once. Null labels and ids are ignored, and a model that had no labels scores every text 0.5.
     """
-    examples = _sampled_examples(docs, labels, max_rows_per_class, max_terms)
+    examples = _sampled_examples(docs, labels, (max_clean_rows, max_toxic_rows), max_terms)
     toxic, lists = examples["toxic"].to_numpy(), examples["terms"].combine_chunks()
     terms = lists.flatten().to_numpy()
     owners = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
@@ -106,11 +108,11 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, examine, "score double")
 
 
-def _sampled_examples(docs: DataFrame, labels: DataFrame, max_rows_per_class: int, max_terms: int) -> pa.Table:
+def _sampled_examples(docs: DataFrame, labels: DataFrame, max_rows: tuple[int, int], max_terms: int) -> pa.Table:
     """Ids are drawn first, so only the sample's texts are read into terms, and no text is shuffled."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).join(docs.select("doc_id"), "doc_id", "left_semi")
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_class) for label in (0, 1)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(n) for label, n in enumerate(max_rows)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = map_texts(sample.select(uniform("text").alias("draw"), "toxic", "text"), _term_lists, "terms array<int>")
@@ -128,7 +130,8 @@ def _lexicon(terms: np.ndarray, in_toxic: np.ndarray, n_texts: int, n_toxic: int
     g = 2 * (sum(map(_n_log_n, [*cells, n_texts])) - sum(map(_n_log_n, margins)))
     telling = (g >= _TELLING_G_STATISTIC) & (n_both * n_texts > n_with * n_toxic)
     kept = telling | (n_with >= max(2, _COMMON_SHARE * n_texts))
-    strengths = np.where(telling, (n_both / (n_with + 2)) ** 2, 0)
+    gain = (n_both * n_texts - n_with * n_toxic) / ((n_with + 2) * max(n_texts - n_toxic, 1))
+    strengths = np.where(telling, gain**2, 0)
     return Lexicon(distinct[kept], strengths[kept].astype(np.float32))
 
 

@@ -72,6 +72,13 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert flagged[0] <= 0.005
 
 
+def test_a_sample_of_equal_classes_raises_no_false_alarms(spark, large_dir):
+    docs, labels = (queries.read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity(docs, labels, max_clean_rows=400, max_toxic_rows=400)
+    clean = score_toxicity(docs.join(labels.where("toxic = 0"), "doc_id"), model).toPandas()
+    assert (clean.score >= 0.7).mean() <= 0.01
+
+
 def test_held_out_labels_have_no_influence(spark, tmp_path, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     docs.repartition(3).withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
@@ -85,7 +92,7 @@ def test_only_toxic_rows_are_dropped(spark):
     labels = [*((i, int(i % 4 == 0)) for i in range(400)), (0, 1), (None, 1), (901, None), (902, 0), (5000, 1)]
     toxic = [(None, "You SNOLLYGOSTER!"), (908, "snollygoster"), (950, f"{LONG_TEXT} snollygoster")]
     docs = with_clashing_columns(documents(spark, taught + toxic + ODD_ROWS))
-    model = train_toxicity(docs, spark.createDataFrame(labels, LABELS), max_rows_per_class=200, max_terms=15_000)
+    model = train_toxicity(docs, spark.createDataFrame(labels, LABELS), max_clean_rows=200, max_terms=15_000)
     assert_rows(drop_toxic(docs, model), widened([row for row in taught if row[0] % 4] + ODD_ROWS))
 
 
