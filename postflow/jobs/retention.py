@@ -63,8 +63,16 @@ def archive_days(table: Table, before: date, archive: str) -> None:
     Rows that are archived already aren't written again, so a rerun finishes whatever a failure left undone.
     """
     old = table.read().where(_is_before(before))
+    first_day = old.agg(F.min(F.struct(*DAY_KEY))).first()[0]
+    if first_day is None:
+        report("archive", n_rows=0)
+        return
+
+    def archived_rows() -> DataFrame:
+        return read_archive(old.sparkSession, archive).where(~key_before(DAY_KEY, first_day))
+
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-    pending = without_keys(old, read_archive(old.sparkSession, archive), ROW_KEY).hint("rebalance", *DAY_KEY)
+    pending = without_keys(old, archived_rows(), ROW_KEY).hint("rebalance", *DAY_KEY)
     # Each line names its day too, so that a file is complete wherever it is moved.
     lines = pending.select(*DAY_KEY, F.to_json(F.struct(*WIDE.names)).alias("line"))
     # Under the usual attempt number, this write would also commit what a killed one left in ``_temporary``.
@@ -73,14 +81,13 @@ def archive_days(table: Table, before: date, archive: str) -> None:
 
     # A hash skips nulls, so their places are hashed too.
     checksum = F.xxhash64(*WIDE.names, *(F.isnull(name) for name in WIDE.names))
-    copies = read_archive(old.sparkSession, archive).groupBy(*ROW_KEY)
+    copies = archived_rows().groupBy(*ROW_KEY)
     archived = copies.agg(F.when(F.count("*") == 1, F.min(checksum)).alias("archived"))
     compared = old.select(*ROW_KEY, checksum.alias("stored")).join(archived, id_first(ROW_KEY), "left")
     counts = count_where(compared, n_rows=F.lit(True), n_wrong=~F.equal_null("stored", "archived"))
     if counts["n_wrong"]:
         raise ArchiveMismatch(f"{counts['n_wrong']} rows are missing, repeated or different in {archive}")
-    if counts["n_rows"]:
-        table.drop_partitions(_is_before(before))
+    table.drop_partitions(_is_before(before))
     report("archive", n_rows=counts["n_rows"])
 
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # A stream works off a backlog in batches of about this much input, and saves its position after each.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# A file that is copied in may have any date.
+ANY_AGE = "36500d"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -104,10 +107,14 @@ def reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return spark.read.schema(schema).option("recursiveFileLookup", "true")
 
 
-def stream_reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
-    """Like ``reader``, for a stream that takes the oldest new files up to ``batch_bytes``, and at least one."""
-    # By default Spark ignores a file that is copied in with a date more than a week old.
-    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+def stream_reader(
+    spark: SparkSession, schema: StructType, batch_bytes: int, max_age: str = ANY_AGE
+) -> DataStreamReader:
+    """Like ``reader``, for a stream that takes the oldest new files up to ``batch_bytes``, and at least one.
+
+    It forgets, and would ignore, the files that are over ``max_age`` older than the newest that it has read.
+    """
+    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": max_age}
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **limits)
 
 

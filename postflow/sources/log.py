@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from copy import copy
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ FEED_PARTITION = -1
 # ``monotonically_increasing_id`` numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
 _DAY_PREFIX = "appended-"
+# The log's own files are dated when they are written, so a stream needs to remember them only for this long.
+_LONGEST_APPEND = "7d"
 _HEADERS = columns(run_id=LONG, post_id=LONG)
 _STORED = columns(LOG_RECORDS, _HEADERS)
 
@@ -50,7 +53,7 @@ class FileLog:
         self.topic = topic
         self._seed = None if files.is_file(spark, self.path) else files.remember(spark, f"{self.path}/_seed", seed)
         self._batch_bytes = batch_bytes
-        self._streamed = files.as_pattern(self.path)
+        self._streamed, self._max_age = files.as_pattern(self.path), files.ANY_AGE
 
     def read(self) -> DataFrame:
         """Every record that the log holds now."""
@@ -70,13 +73,14 @@ class FileLog:
         narrowed = copy(self)
         if all(name.startswith(_DAY_PREFIX) for name in names):
             narrowed._streamed = f"{self.path}/{_DAY_PREFIX}{files.pattern_from(f'{day:%Y%m%d}')}"
+            narrowed._max_age = _LONGEST_APPEND
         return narrowed
 
     def stream(self) -> DataFrame:
         """A stream from the earliest records."""
-        source = files.stream_reader(self.spark, LOG_RECORDS, self._batch_bytes)
-        records = source.parquet(self._streamed)
-        return records.union(source.parquet(files.as_pattern(self._seed))) if self._seed else records
+        source = partial(files.stream_reader, self.spark, LOG_RECORDS, self._batch_bytes)
+        records = source(self._max_age).parquet(self._streamed)
+        return records.union(source().parquet(files.as_pattern(self._seed))) if self._seed else records
 
     def subscribe(self, start: Start, checkpoint: str) -> Subscription:
         """Attach a consumer. Files can't be entered at an offset, so each batch is cut to the saved start offsets."""

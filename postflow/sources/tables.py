@@ -72,7 +72,7 @@ class ParquetTable:
         changes = as_changes(rows, last_wins=True)
         if deleted is not None:
             changes = changes.unionByName(as_deletions(deleted, self.layout), allowMissingColumns=True)
-        if batch is None and deleted is None and not (self._seed or self.is_written()):
+        if batch is None and CORRECTS in changes.columns and not (self._seed or self.is_written()):
             self._write_fold(changes)
         else:
             self._write_changes(changes, batch)
