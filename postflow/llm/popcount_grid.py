@@ -31,8 +31,8 @@ def spanning_links(prints: DataFrame, max_distance: int, segment_bits: int = 2,
     """Links ``high``, ``low`` between distinct ``fingerprint`` values that connect exactly what all close pairs would.
 
     A cell yields a forest rather than its pairs, so links grow with the number of points and not with its square.
-    ``segment_bits`` is 2, 4, 8, 16 or 32. Bit counts crowd around their mean, so wider segments give fuller cells.
-    No task holds more than about two blocks of ``block_size`` points of any cell.
+    ``segment_bits`` is a power of two up to 32. Bit counts crowd around their mean, so wider segments give fuller
+    cells. No task holds more than about two blocks of ``block_size`` points of any cell.
     """
     meetings = _in_blocks(_cells(prints, max_distance, segment_bits), block_size)
     forests = partial(_forests, max_distance=max_distance, segment_bits=segment_bits)
@@ -50,16 +50,16 @@ def _cells(prints: DataFrame, max_distance: int, segment_bits: int) -> DataFrame
     """One row per fingerprint and ``cell`` that it enters.
 
     Points farther apart than its radius on every grid differ by the sum of the radii plus the number of grids at
-    least, which is one more than ``max_distance``.
+    least, which is more than ``max_distance``.
     """
-    n_grids = max_distance // len(_MOVES) + 1
+    n_grids = max(2, max_distance // len(_MOVES) + 1)
     point = F.array(*segment_counts(F.col("fingerprint"), segment_bits))
     homes, entered = [], []
     for grid in range(n_grids):
         axes = [F.col("point")[axis] for axis in range(grid, 64 // segment_bits, n_grids)]
         strides = [F.lit(n_grids * (segment_bits + 1) ** i).cast("bigint") for i in range(len(axes))]
         homes.append(sum((axis * stride for axis, stride in zip(axes, strides)), F.lit(grid).cast("bigint")))
-        home, radius = F.col("homes")[grid], (max_distance - grid) // n_grids
+        home, radius = F.col("homes")[grid], max(0, max_distance - grid) // n_grids
         entered.append(home)
         for move in _MOVES[radius]:
             entered += [

@@ -26,6 +26,10 @@ from postflow.operators.lineage import saved, write_step
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 
+# With two-bit segments about one unrelated pair in ten thousand shares a cell. In a larger corpus than this, testing
+# those costs more than the finest grid does. Both find the same links.
+_ROWS_FOR_WIDE_SEGMENTS = 50_000_000
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """For every row: ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``.
@@ -62,14 +66,16 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints, figures = write_step(prints, n=F.count("*"))
     first = F.min(seniority("text_hash")).alias("first")
     classes = saved(prints.groupBy("fingerprint").agg(first, F.count("*").alias("size")))
-    led = classes.join(_component_leaders(classes, max_distance), "fingerprint", "left")
+    segment_bits = 2 if figures["n"] <= _ROWS_FOR_WIDE_SEGMENTS else 1
+    links = spanning_links(classes.select("fingerprint"), max_distance, segment_bits)
+    led = classes.join(_component_leaders(classes, links), "fingerprint", "left")
     groups = led.select("fingerprint", "size", F.coalesce("leader", "first").alias("first"))
     return spread_join(prints, figures["n"], groups, ["fingerprint"], F.xxhash64(*IDENTITY))
 
 
-def _component_leaders(classes: DataFrame, max_distance: int) -> DataFrame:
+def _component_leaders(classes: DataFrame, links: DataFrame) -> DataFrame:
     """For each fingerprint that has a link: the first row of its whole component, as ``leader``."""
-    components = connected_components(spanning_links(classes.select("fingerprint"), max_distance))
+    components = connected_components(links)
     linked = components.selectExpr("node AS fingerprint", "component").join(classes.drop("size"), "fingerprint")
     linked, figures = write_step(linked, n=F.count("*"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size"))

@@ -49,7 +49,7 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "segment_bits", "block_size"), [(4, 2, 1024), (4, 2, 4), (2, 2, 16), (3, 8, 16), (6, 4, 16)]
+    ("max_distance", "segment_bits", "block_size"), [(4, 1, 1024), (4, 2, 4), (2, 2, 16), (3, 8, 16), (6, 4, 16)]
 )
 def test_the_grid_connects_what_all_pairs_would(spark, configured, max_distance, segment_bits, block_size):
     configured("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
