@@ -13,14 +13,15 @@ removed from disk either: ``superseded_folders`` names what a retention policy m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.operators.changes import CORRECTS, DELETED, WRITE, as_changes, as_deletions, change_schema, winners
-from postflow.operators.keyed import without_keys
+from postflow.operators.joins import fits_broadcast
+from postflow.operators.keyed import with_keys, without_keys
 from postflow.schemas import ARRIVAL, LONG, Layout, columns, empty_rows
 from postflow.sources import files
 from postflow.sources.interfaces import Batch
@@ -99,7 +100,7 @@ class ParquetTable:
     def drop_partitions(self, condition: Column) -> None:
         """Empty the partitions that meet a condition on the partition columns. No read scans them again."""
         self.compact()
-        self._write_fold(empty_rows(self.spark, self.layout.schema), self._partitions_of(self.read(), condition))
+        self._write_fold(empty_rows(self.spark, self.layout.schema), self._rows_per_partition(self.read(), condition))
 
     def compact(self) -> None:
         """Fold the pending changes into the partitions that they touch, in files that each hold one range of keys.
@@ -159,18 +160,18 @@ class ParquetTable:
     def _partition(self) -> Column:
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.layout.partition_by))
 
-    def _is_in(self, partitions: Sequence[str]) -> Column:
+    def _is_in(self, partitions: Collection[str]) -> Column:
         return self._partition().isin(*partitions) if partitions else F.lit(False)
 
-    def _partitions_of(self, rows: DataFrame, condition: Column) -> list[str]:
-        names = self.layout.with_partition_columns(rows).where(condition).select(self._partition())
-        return [name for name, in names.distinct().collect()]
+    def _rows_per_partition(self, rows: DataFrame, condition: Column) -> dict[str, int]:
+        chosen = self.layout.with_partition_columns(rows).where(condition)
+        return dict(chosen.groupBy(self._partition()).count().collect())
 
     def _folded(self, fold: int) -> DataFrame:
         """The newest folder of each partition, and the seed's rows for the partitions that have none."""
         schema, folders = change_schema(self.layout), self._partition_folders(fold)
         seed = self.spark.read.schema(schema).parquet(self._seed) if self._seed else empty_rows(self.spark, schema)
-        rows = self.layout.with_partition_columns(seed).where(~self._is_in(list(folders)))
+        rows = self.layout.with_partition_columns(seed).where(~self._is_in(folders))
         if not folders:
             return rows
         source = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows")
@@ -178,14 +179,21 @@ class ParquetTable:
         return own.select(*rows.columns).union(rows)
 
     def _merged(self, folded: DataFrame, fold: int) -> tuple[list[str], DataFrame]:
-        """The partitions that have pending changes, and the winners in them."""
+        """The partitions that have pending changes, and the winners in them.
+
+        If the changed keys fit a broadcast, the other stored rows of those partitions bypass the shuffle.
+        """
         schema = columns(change_schema(self.layout), **{WRITE: LONG})
         pending = self.spark.read.schema(schema).parquet(f"{self.path}/changes/fold={fold}")
         if not (fold or self._seed):
             return [], winners(pending, self.layout)
-        touched = self._partitions_of(pending, F.lit(True))
-        rivals = folded.where(self._is_in(touched)).withColumn(WRITE, F.lit(0))
-        return touched, winners(pending.unionByName(rivals, allowMissingColumns=True), self.layout)
+        touched, key = self._rows_per_partition(pending, F.lit(True)), self.layout.key
+        rivals, bystanders = folded.where(self._is_in(touched)), folded.limit(0)
+        if fits_broadcast(pending.select(*key), sum(touched.values())):
+            changed = F.broadcast(pending.select(*key))
+            rivals, bystanders = with_keys(rivals, changed, key), without_keys(rivals, changed, key)
+        contest = pending.unionByName(rivals.withColumn(WRITE, F.lit(0)), allowMissingColumns=True)
+        return list(touched), winners(contest, self.layout).unionByName(bystanders, allowMissingColumns=True)
 
     def _write_changes(self, changes: DataFrame, batch: Batch | None, also: StructType = StructType()) -> str:
         if batch is None or not self.holds(batch):
@@ -197,7 +205,7 @@ class ParquetTable:
             self.compact()
         return folder
 
-    def _write_fold(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+    def _write_fold(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         laid_out = self.layout.with_partition_columns(self._stored_columns(rows.drop(CORRECTS)))
         writer = laid_out.sortWithinPartitions(*dict.fromkeys([*self.layout.partition_by, *self.layout.key])).write
         draft = files.write_draft(writer.partitionBy(*self.layout.partition_by), beside=f"{self.path}/rows")

@@ -16,7 +16,7 @@ from postflow.operators.lineage import cached
 from postflow.operators.parsing import parse, post_deliveries
 from postflow.schemas import ARRIVAL_ORDER, LONG, STRING, TIMESTAMP, Layout, by_epoch_day, by_hash, columns
 from postflow.sources.interfaces import Batch, Store
-from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_updates
+from postflow.streaming.runner import DEFAULT_INTERVAL_SECONDS, StreamSettings, start_batches, start_updates
 
 STAGE_COUNTS = Layout(
     columns(batch_start=TIMESTAMP, n_records=LONG, n_in_range=LONG, n_non_replies=LONG),
@@ -62,7 +62,10 @@ def author_profiles(records: DataFrame) -> DataFrame:
 
 
 def maintain_aggregate(aggregate: DataFrame, target: Store, settings: StreamSettings) -> StreamingQuery:
-    """Upsert into ``target`` the rows of a streaming aggregation that each batch changes."""
+    """Upsert into ``target`` the rows of a streaming aggregation that each batch changes.
+
+    The stage counts gain a few thousand rows a day and stay on the heap. Any other state is kept on disk.
+    """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
@@ -72,4 +75,6 @@ def maintain_aggregate(aggregate: DataFrame, target: Store, settings: StreamSett
             if n_changed:
                 target.upsert(rows, batch)
 
+    if target.layout == STAGE_COUNTS:
+        return start_batches(aggregate, write, settings, output_mode="update")
     return start_updates(aggregate, write, settings)

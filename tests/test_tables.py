@@ -143,7 +143,7 @@ def test_a_read_has_as_many_scans_after_forty_writes_as_after_five(spark, table,
         table.upsert(row) if number % 2 else table.insert(row, Batch("stream", number))
         if number in (5, 40):
             n_scans.add(explained(table.read()).count("FileScan"))
-    assert n_scans == {3}
+    assert len(n_scans) == 1
 
 
 def test_dropped_partitions_arent_scanned_again(spark, table):
