@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,15 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from postflow.llm.batches import Findings, map_texts
 
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 12 * 2**20
-_REMEMBERED_WORDS = 2**20
+_SLICE_BYTES = 2**21
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_AT_ONCE = 256
 _SEPARATOR = "\x01"
-_SPACING_PROBE = " Two  words,\tit's\n\n42 é.\r\nx "
+_PROBE = " Two  words,\tit's\n\nThe end. 42 é.\r\nx.y "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -42,10 +42,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_word if _ignores_spacing(tokenizer) else _encode_whole
+    encode = _encode_by_word if _goes_by_word(tokenizer) else _encode_whole
     # A worker process keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
-    coder = SimpleNamespace(tokenizer=tokenizer, words=pa.array([], pa.string()), ids=pa.array([], _IDS))
-    shared = docs.sparkSession.sparkContext.broadcast(coder)
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, memo=None))
 
     def examine(texts: pa.Array) -> Findings:
         # A task has one core, on which the tokenizer's own threads would only spin.
@@ -56,10 +55,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     return map_texts(docs.select("doc_id", "text"), examine, added, _SLICE_BYTES)
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, so that a text's ids are those of its words in a row."""
-    whole, *words = _one_by_one(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
-    return whole == list(chain.from_iterable(words))
+def _goes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space and case, so that a text's ids are those of its words in a row."""
+    coder, probe = SimpleNamespace(tokenizer=tokenizer, memo=None), pa.array([_PROBE])
+    return _encode_by_word(coder, probe) == _encode_whole(coder, probe)
 
 
 def _encode_whole(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
@@ -67,17 +66,68 @@ def _encode_whole(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
 
 
 def _encode_by_word(coder: SimpleNamespace, texts: pa.Array) -> pa.ListArray:
-    """Encode each distinct word once. The words met first, which include the frequent ones, are remembered."""
-    split = pc.ascii_split_whitespace(texts)
-    n_known = len(coder.words)
-    words = pa.concat_arrays([coder.words, split.flatten()]).dictionary_encode()
-    new_words = words.dictionary[n_known:].to_numpy(zero_copy_only=False)
-    ids = pa.concat_arrays([coder.ids, *_many_at_once(coder.tokenizer, new_words)])
-    coder.words, coder.ids = words.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-    by_word = ids.take(words.indices[n_known:])
+    """Encode only the distinct words that the worker doesn't remember."""
+    coder.memo = coder.memo or _Memo()
+    split = pc.ascii_split_whitespace(_folded(texts))
+    numbered = split.flatten().dictionary_encode()
+    words = numbered.dictionary.to_numpy(zero_copy_only=False)
+    keys = np.frombuffer(b"".join(map(xxh3_128_digest, map(str.encode, words))), np.uint64).reshape(-1, 2)
+    known, known_ids = coder.memo.recall(keys)
+    new_ids = pa.chunked_array(_many_at_once(coder.tokenizer, words[~known]), _IDS).combine_chunks()
+    coder.memo.remember(keys[~known], new_ids)
+    places = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
+    by_word = pa.concat_arrays([known_ids, new_ids]).take(places[numbered.indices.to_numpy()])
     return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """Lower a word's first capital and set commas and full stops apart, which leaves a third fewer distinct words.
+
+    Both happen only beside a small ASCII letter, where no Unicode normalization can be affected.
+    """
+    spaced = pc.binary_join_element_wise("", texts, "", " ")
+    offsets = np.cumulative_sum(pc.binary_length(spaced).to_numpy(), include_initial=True)
+    data = np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]).copy()
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    data[capitals[is_small[capitals + 1] & np.isin(data[capitals - 1], list(b" \n"))]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = marks[is_small[marks - 1]]
+    buffers = (offsets + np.searchsorted(marks, offsets)).astype(np.int32), np.insert(data, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
+class _Memo:
+    """The ids of words by their 128-bit hashes, in arrays of fixed size that keep the first words to come.
+
+    Those include all frequent ones. Each half of a hash names a slot that may point to the word's entry.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(3 * _REMEMBERED_WORDS, np.int32)
+        self._keys = np.zeros((_REMEMBERED_WORDS, 2), np.uint64)
+        self._offsets = np.zeros(_REMEMBERED_WORDS + 1, np.int32)
+        self._ids = np.zeros(5 * _REMEMBERED_WORDS, np.uint32)
+        self._n_entries = 1
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are known, and the ids of those."""
+        entries = self._slots[keys % len(self._slots)]
+        found = (entries * (self._keys[entries] == keys[:, None]).all(axis=2)).max(axis=1)
+        stored = pa.ListArray.from_arrays(self._offsets[: self._n_entries + 1], self._ids)
+        return found > 0, stored.take(found[found > 0])
+
+    def remember(self, keys: np.ndarray, ids: pa.ListArray) -> None:
+        """Add words, if there is room for all of them."""
+        entries, used, values = self._n_entries + np.arange(len(keys)), self._offsets[self._n_entries], ids.flatten()
+        if self._n_entries + len(keys) <= len(self._keys) and used + len(values) <= len(self._ids):
+            first, second = (keys % len(self._slots)).T
+            self._slots[np.where(self._slots[first] == 0, first, second)] = entries
+            self._keys[entries], self._offsets[entries + 1] = keys, used + np.cumsum(ids.value_lengths())
+            self._ids[used : used + len(values)] = values
+            self._n_entries += len(keys)
+
+
 def _many_at_once(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[pa.ListArray]:
     """A call costs more than a word does, so words are joined by a separator and their ids are split at its id."""
     separator = _ids(tokenizer, _SEPARATOR)
