@@ -62,10 +62,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Partitions without pending changes are only scanned, never shuffled."""
         fold, n_writes = self._position()
-        rows = self._folded(fold)
-        if n_writes:
-            touched, merged = self._merged(rows, fold)
-            rows = merged.unionByName(rows.where(~self._is_in(touched)), allowMissingColumns=True)
+        rows = self._merged(fold) if n_writes else self._folded(fold)
         return rows.where(F.isnull(DELETED)).select(*self.layout.names)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, deleted: DataFrame | None = None) -> None:
@@ -109,7 +106,7 @@ class ParquetTable:
         """
         fold, n_writes = self._own_position
         if n_writes:
-            self._write_fold(self._merged(self._folded(fold), fold)[1].repartitionByRange(*self.layout.clustering))
+            self._write_fold(self._merged(fold, only_touched=True).repartitionByRange(*self.layout.clustering))
 
     def is_written(self) -> bool:
         """Whether anything has ever been written to the table."""
@@ -178,22 +175,24 @@ class ParquetTable:
         own = self.layout.with_partition_columns(source.parquet(*(versions[-1] for versions in folders.values())))
         return own.select(*rows.columns).union(rows)
 
-    def _merged(self, folded: DataFrame, fold: int) -> tuple[list[str], DataFrame]:
-        """The partitions that have pending changes, and the winners in them.
+    def _merged(self, fold: int, only_touched: bool = False) -> DataFrame:
+        """The winners among the folded rows and the pending changes, in all partitions or only in those with changes.
 
-        If the changed keys fit a broadcast, the other stored rows of those partitions bypass the shuffle.
+        Only the folded rows of changed keys are shuffled, or if those keys don't fit a broadcast, of their partitions.
         """
         schema = columns(change_schema(self.layout), **{WRITE: LONG})
         pending = self.spark.read.schema(schema).parquet(f"{self.path}/changes/fold={fold}")
         if not (fold or self._seed):
-            return [], winners(pending, self.layout)
+            return winners(pending, self.layout)
         touched, key = self._rows_per_partition(pending, F.lit(True)), self.layout.key
-        rivals, bystanders = folded.where(self._is_in(touched)), folded.limit(0)
+        is_touched = self._is_in(touched)
+        folded = self._folded(fold).where(is_touched if only_touched else F.lit(True))
+        rivals, others = folded.where(is_touched), folded.where(~is_touched)
         if fits_broadcast(pending.select(*key), sum(touched.values())):
             changed = F.broadcast(pending.select(*key))
-            rivals, bystanders = with_keys(rivals, changed, key), without_keys(rivals, changed, key)
+            rivals, others = with_keys(rivals, changed, key), without_keys(folded, changed, key)
         contest = pending.unionByName(rivals.withColumn(WRITE, F.lit(0)), allowMissingColumns=True)
-        return list(touched), winners(contest, self.layout).unionByName(bystanders, allowMissingColumns=True)
+        return winners(contest, self.layout).unionByName(others, allowMissingColumns=True)
 
     def _write_changes(self, changes: DataFrame, batch: Batch | None, also: StructType = StructType()) -> str:
         if batch is None or not self.holds(batch):

@@ -42,7 +42,7 @@ def test_a_time_range_prunes_the_folders_of_the_wide_table(odd_wide, new_table,
     assert re.search(r"PartitionFilters: \[[^\]]*year[^\]]*month[^\]]*date", plan)
 
 
-def test_days_without_changes_are_read_past_the_shuffle(odd_wide, new_table, explained):
+def test_days_without_changes_are_read_past_the_shuffle(odd_wide, new_table, explained, no_broadcast):
     table = new_table(WIDE)
     table.upsert(odd_wide.read())
     table.delete(odd_wide.read().where("month = 11 AND date = 9"))

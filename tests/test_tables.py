@@ -114,7 +114,10 @@ def test_an_earlier_read_isnt_affected_by_writes(spark, table):
     assert_rows(earlier, [(1, 1, "first")])
 
 
-def test_compaction_rewrites_only_the_partitions_with_changes(spark, table):
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_compaction_rewrites_only_the_partitions_with_changes(spark, table, request, keys_fit):
+    if not keys_fit:
+        request.getfixturevalue("no_broadcast")
     table.upsert(notes(spark, (1, 1, "old"), (2, 1, "old"), (3, 1, "old")))
     table.upsert(notes(spark, (2, 2, "new")), deleted=notes(spark, (3, 1, None)))
     table.compact()
