@@ -112,7 +112,8 @@ def test_the_rules_match_their_plain_patterns(spark, tmp_path, sample):
 def test_the_model_alone_finds_the_entities_of_unseen_documents(spark, tagger, sample, explained):
     """The sample's own forms are the truth here, because the rules misread two numbers that stand side by side."""
     forms = r"(?P<email>[\w.]+@[\w.]+\w)|(?P<ip>(?:\d+\.){3}\d+)|(?P<card>\b\d{16}\b)|(?P<phone>\+1 \(\d+\) \d+-\d+)"
-    true = {(doc_id, match.lastgroup, *match.span()) for doc_id, text in sample for match in re.finditer(forms, text)}
+    matches = [(doc_id, match) for doc_id, text in sample for match in re.finditer(forms, text)]
+    true = {(key, match.lastgroup, *match.span()) for key, match in matches if not match["card"] or is_card(match[0])}
     result = find_personal_data(documents(spark, sample), tagger)
     assert "Exchange" not in explained(result)
     found = {(row.doc_id, *span) for row in result.collect() for span in row.model_spans}
