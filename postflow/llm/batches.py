@@ -16,6 +16,9 @@ from postflow.llm.documents import text_or_empty
 
 SLICE_BYTES = 2**20
 
+# A task holds several copies of each Arrow batch outside the heap, and by default a batch of texts has up to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
 Findings = tuple[np.ndarray | None, Sequence[Sequence]]
 
 
@@ -26,7 +29,10 @@ def map_texts(
 
     ``examine`` gets about ``slice_bytes`` of whole texts, none of them null. It returns the index of the text that
     each result row belongs to, or None for one row per text, and the added columns. No rows are shuffled.
+    A session that sets no limit on the bytes of an Arrow batch gets a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     carried = rows.drop("text").schema
     schema = StructType([*carried, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
@@ -38,6 +44,7 @@ def map_texts(
                 owners, columns = examine(part["text"])
                 kept = [column if owners is None else column.take(owners) for column in part.drop_columns("text")]
                 yield pa.record_batch([*kept, *map(pa.array, columns, added_types)], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     plain_names = [name if name == "text" else f"column_{i}" for i, name in enumerate(rows.columns)]
     return rows.toDF(*plain_names).withColumn("text", text_or_empty()).mapInArrow(examine_batches, schema)
