@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,10 +30,8 @@ def map_texts(
 
     ``examine`` gets about ``slice_bytes`` of whole texts, none of them null. It returns the index of the text that
     each result row belongs to, or None for one row per text, and the added columns. No rows are shuffled.
-    A session that sets no limit on the bytes of an Arrow batch gets a small one.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _limit_batches(rows.sparkSession)
     carried = rows.drop("text").schema
     schema = StructType([*carried, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
@@ -50,6 +49,24 @@ def map_texts(
     return rows.toDF(*plain_names).withColumn("text", text_or_empty()).mapInArrow(examine_batches, schema)
 
 
+def measure_texts(spark: SparkSession, measure: Callable[[pa.Array], np.ndarray]) -> Column:
+    """One number for each ``text``, from slices as in ``map_texts``. The row, with its text, stays in the JVM."""
+    _limit_batches(spark)
+
+    @F.arrow_udf("double")
+    def measured(texts: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch({"text": texts}), SLICE_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *(measure(part["text"]) for part in parts)]))
+
+    return measured(text_or_empty())
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A session that sets no limit on the bytes of an Arrow batch gets a small one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     slice_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // slice_bytes
     for start, end in pairwise([*np.flatnonzero(is_new(slice_numbers)), len(batch)]):

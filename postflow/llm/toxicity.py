@@ -12,12 +12,12 @@ from dataclasses import astuple, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import factorization
-from postflow.llm.batches import Findings, Words, is_alphanumeric, is_new, map_texts
-from postflow.llm.documents import IDENTITY, identified, join_documents, uniform
+from postflow.llm.batches import Findings, Words, is_alphanumeric, is_new, map_texts, measure_texts
+from postflow.llm.documents import uniform
 from postflow.llm.factorization import FactorizationMachine, SparseRows, Training
 from postflow.operators.lineage import write_step
 
@@ -88,24 +88,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without terms, repeated rows are each scored, and null ids stay null.
     Nothing is shuffled.
     """
-    return _scored(docs.select("doc_id", "text"), model)
+    return docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns. Each is judged by its own text."""
-    rejected = _scored(identified(docs), model).where(F.col("score") >= threshold).select(*IDENTITY)
-    rejected, figures = write_step(rejected, n=F.count("*"))
-    return join_documents(docs, rejected, "left_anti", figures["n"])
+    """The rows that score below the threshold, with all their columns.
+
+    Each is judged by its own text as it is read, so nothing is joined or shuffled, however many rows go.
+    """
+    return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
-def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(astuple(model))
+def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared = spark.sparkContext.broadcast(astuple(model))
 
-    def examine(texts: pa.Array) -> Findings:
+    def chances(texts: pa.Array) -> np.ndarray:
         lexicon, machine = Lexicon(*shared.value[0]), FactorizationMachine(*shared.value[1])
-        return None, [machine.probabilities(lexicon.rows(len(texts), *_hashed_terms(texts)))]
+        return machine.probabilities(lexicon.rows(len(texts), *_hashed_terms(texts)))
 
-    return map_texts(rows, examine, "score double")
+    return measure_texts(spark, chances)
 
 
 def _sampled_examples(docs: DataFrame, labels: DataFrame, max_rows: tuple[int, int], max_terms: int) -> pa.Table:

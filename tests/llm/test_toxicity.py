@@ -96,6 +96,13 @@ def test_only_toxic_rows_are_dropped(spark):
     assert_rows(drop_toxic(docs, model), widened([row for row in taught if row[0] % 4] + ODD_ROWS))
 
 
+def test_dropping_scores_each_text_once_and_joins_nothing(spark, explained):
+    docs = documents(spark, ODD_ROWS)
+    plan = explained(drop_toxic(docs, train_toxicity(docs, spark.createDataFrame([], LABELS))))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+
+
 def test_without_labels_every_text_scores_one_half(spark, explained):
     docs = documents(spark, ODD_ROWS)
     scores = score_toxicity(docs, train_toxicity(docs, spark.createDataFrame([], LABELS)))
