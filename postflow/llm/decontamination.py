@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.documents import IDENTITY, identified, join_documents, text_or_empty
+from postflow.llm.documents import IDENTITY, identified, text_or_empty
+from postflow.llm.facts import join_documents
 from postflow.operators.joins import broadcast_if_small, lookup
 from postflow.operators.lineage import saved, write_step
 

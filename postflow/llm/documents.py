@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
-
 IDENTITY = ("doc_id", "text_hash")
 
 
@@ -35,17 +33,6 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def join_documents(docs: DataFrame, facts: DataFrame, how: str, n_facts: int | None = None) -> DataFrame:
-    """Join documents to saved ``facts`` by ``IDENTITY``, adding the facts' other columns unless ``how`` only filters.
-
-    Texts stay where they are as long as the facts are measured to fit a broadcast.
-    """
-    doc_id, text_hash = spare_name(docs, "fact_doc_id"), spare_name(docs, "fact_text_hash")
-    renamed = facts.withColumnsRenamed({"doc_id": doc_id, "text_hash": text_hash})
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64(text_or_empty()) == F.col(text_hash))
-    return docs.join(broadcast_if_small(renamed, n_facts), same, how).drop(doc_id, text_hash)
-
-
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

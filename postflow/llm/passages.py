@@ -28,7 +28,8 @@ from postflow.functions.text import digest
 from postflow.llm.batches import map_texts
 from postflow.llm.bloom import filter_of_all
 from postflow.llm.compact_windows import WINDOW_COLUMNS, Similarity, root_shingles, windows
-from postflow.llm.documents import IDENTITY, identified, join_documents, spare_name
+from postflow.llm.documents import IDENTITY, identified, spare_name
+from postflow.llm.facts import join_documents
 from postflow.llm.skew import share_of, spread_join
 from postflow.llm.spans import replaced
 from postflow.operators.lineage import saved, write_step

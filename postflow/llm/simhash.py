@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postflow.llm.batches import Findings, map_texts
-from postflow.llm.documents import IDENTITY, identified, join_documents, seniority, spare_name, text_or_empty
+from postflow.llm.documents import IDENTITY, identified, seniority, spare_name, text_or_empty
+from postflow.llm.facts import join_documents
 from postflow.llm.popcount_grid import spanning_links
 from postflow.llm.skew import spread_join
 from postflow.operators.graph import connected_components
