@@ -22,13 +22,17 @@ from postflow.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_p
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "contentinfo cookie cookies dialog discussion disqus footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond share sidebar social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
+# Stems that mark furniture even within a compound, as in "commentlist" or "rightsidebar".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ar[yi]|ator)|footer|navbar|newsletter|sidebar")
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article body content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "tag-social" or "has-sidebar", which say what an element is about or stands beside, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|topic|with|without)[-_][\w-]+")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_WEIGHT = 1.5
@@ -58,7 +62,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def article_of(html: str) -> str:
     """The main text of one page."""
     elements, blocks = parse_page(html)
-    paragraphs = _paragraphs(elements, blocks, _furniture(elements, blocks))
+    paragraphs = _paragraphs(blocks, _furniture(elements, blocks))
     n_chars = _subtree_sums(elements, [(paragraph.owner, len(paragraph.text)) for paragraph in paragraphs])
     n_linked = _subtree_sums(elements, [(paragraph.owner, paragraph.n_linked) for paragraph in paragraphs])
     density = {element: n_linked[element] / n_chars[element] for element in elements if n_chars[element]}
@@ -79,34 +83,49 @@ def _articles(pages: pa.Array) -> Findings:
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that are marked as furniture or lie inside one.
 
-    The mark is ignored on an article's own header, and on a wrapper such as ``<div class="with-sidebar">`` that holds
-    most of the page along with its main element or headline.
+    The mark is ignored on an article's own header or discussion, and on a wrapper such as a page-wide form that holds
+    most of the page along with its main element, its headline or its only article.
     """
     sizes = _subtree_sums(elements, [(holder, len(text.strip())) for _, strings in blocks for text, holder in strings])
-    landmarks = _subtree_sums(elements, [(element, 1) for element in elements if element.tag in ("body", "main", "h1")])
     prose = _subtree_sums(elements, [(block.owner, 1) for block in blocks if block.owner.tag not in HEADINGS])
+    mains, headlines, articles = (
+        _subtree_sums(elements, [(element, 1) for element in elements if element.tag in tags])
+        for tags in (("body", "main"), ("h1",), ("article",))
+    )
+    page = elements[0]
+
+    def wraps_page(element: Element) -> bool:
+        holds_the_article = articles[element] == articles[page] == 1
+        if element.tag == "form":
+            central = headlines[element] or holds_the_article or sizes[element] == sizes[page] and prose[element] > 1
+        elif element.tag in _FURNITURE_TAGS:
+            central = headlines[element] and holds_the_article
+        else:
+            central = headlines[element] or holds_the_article and _words(element) & _CONTENT_WORDS
+        return bool((central or mains[element]) and prose[element] and 2 * sizes[element] > sizes[page])
+
     furniture, in_article = set(), set()
     for element in elements:
-        marks = _words(element) & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+        marks = _marks(element)
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-            marks -= {"header"} if landmarks[element] else set()
-        wraps_page = landmarks[element] and prose[element] and 2 * sizes[element] > sizes[elements[0]]
-        if element.parent in furniture or marks and not wraps_page:
+            marks -= {"discussion", "header"} if headlines[element] else {"discussion"}
+        if element.parent in furniture or marks and not wraps_page(element):
             furniture.add(element)
     return furniture
 
 
-def _paragraphs(elements: list[Element], blocks: list[Block], furniture: set[Element]) -> list[_Paragraph]:
-    linked = set()
-    for element in elements:
-        if element.tag == "a" or element.parent in linked:
-            linked.add(element)
+def _marks(element: Element) -> set[str]:
+    named = {word for word in _words(element) if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
+    return named | {element.tag} & _FURNITURE_TAGS
+
+
+def _paragraphs(blocks: list[Block], furniture: set[Element]) -> list[_Paragraph]:
     paragraphs = []
     for owner, strings in blocks:
         strings = [(string, holder) for string, holder in strings if holder not in furniture]
         if text := _single_spaced("".join(string for string, _ in strings)):
-            link_text = _single_spaced(" ".join(string for string, holder in strings if holder in linked))
+            link_text = _single_spaced(" ".join(string for string, holder in strings if holder.linked))
             paragraphs.append(_Paragraph(owner, text, min(len(link_text), len(text))))
     return paragraphs
 
@@ -160,7 +179,9 @@ def _subtree_sums(elements: list[Element], amounts: list[tuple[Element, int]]) -
 
 
 def _words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.names)} if element.names else set()
+    if not element.names:
+        return set()
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", element.names))}
 
 
 def _single_spaced(text: str) -> str:

@@ -48,13 +48,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """One element. ``names`` joins its class, id and role, and ``block`` is the nearest block at or above it."""
+    """One element. ``names`` joins its class, id and role, and ``block`` is the nearest block at or above it.
+
+    It is ``linked`` within an anchor that leads somewhere, but not within one that only names a place.
+    """
 
     tag: str
     parent: Element | None = None
     names: str = ""
     depth: int = 0
     shown: bool = True
+    linked: bool = False
     block: Element | None = None
 
 
@@ -98,10 +102,11 @@ class _TreeBuilder:
             return
         parent = self._current
         element = Element(tag, parent, depth=parent.depth + 1, shown=parent.shown and tag not in _UNSHOWN)
-        element.block = element if tag in _BLOCKS else parent.block
+        element.block, element.linked = element if tag in _BLOCKS else parent.block, parent.linked
         if values := {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}:
             element.names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
             element.shown &= "hidden" not in values and not _HIDING_STYLE.search(values.get("style", ""))
+            element.linked |= tag == "a" and "href" in values
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element

@@ -47,6 +47,33 @@ PAGES = {
         f"<body class='has-sidebar'><form><div><h1>Title</h1><p>{ONE}</div><div class=sidebar>{NOISE}</div></form>",
         ["Title", ONE],
     ),
+    "form_around_the_whole_page": (
+        f"<form><div id=menu>{LINKS}</div><div><h2>Title</h2><p>{ONE}<p>{TWO}</div></form>",
+        ["Title", ONE, TWO],
+    ),
+    "wrapper_of_article_and_sidebar": (
+        f"<div class=content-sidebar-wrap><article><p>{ONE}<p>{TWO}</article><aside>{NOISE}</aside></div>",
+        [ONE, TWO],
+    ),
+    "wrapper_shorter_than_the_comments": (
+        f"<div class='layout has-sidebar'><main><p>{ONE}</main></div><div id=comments>{f'<p>{NOISE}' * 9}</div>",
+        [ONE],
+    ),
+    "article_about_furniture": (f"<article class='post tag-social category-ads'><p>{ONE}</article>", [ONE]),
+    "site_header_longer_than_the_article": (
+        f"<header><h1>Site</h1><p>{NOISE}<p>{NOISE}</header><article><p>{ONE}</article>",
+        [ONE],
+    ),
+    "header_left_open": (f"<header><nav>{LINKS}</nav><article><h1>Title</h1><p>{ONE}</article>", ["Title", ONE]),
+    "compound_names": (
+        f"<div class=commentary><p>{ONE}</div><ol class=commentlist><li>{NOISE}</ol><div id=rightsidebar>{NOISE}</div>",
+        [ONE],
+    ),
+    "discussion_by_author_and_by_readers": (
+        f"<article><p>{ONE}<section id=discussion><p>{TWO}</section></article><div class=discussion><p>{NOISE}</div>",
+        [ONE, TWO],
+    ),
+    "named_anchor_left_open": (f"<div><a name=top><p>{ONE}<p>{TWO}</div>", [ONE, TWO]),
     "links_within_the_article": (
         f"<article><p>{ONE} <a href=x>see this</a><ul>{LINKS}</ul><p><a href=y>Source</a></article>",
         [f"{ONE} see this", "Source"],
