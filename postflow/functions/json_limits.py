@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _LEVELS = 400
 _DIGITS = 300
+_PROBE_BYTES = 20
 _STRING = r'"(?:[^"\\]++|\\(?s:.)?)*+"?'
 
 
@@ -21,11 +22,23 @@ def within_parser_limits(name: str) -> Column:
     """The named text column. Only a line with very many brackets or digits in a row is rewritten."""
     text = F.col(name)
     n_openings = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
-    may_exceed = (F.octet_length(text) > 1000) & ((n_openings > 2 * _LEVELS) | text.rlike(f"[0-9]{{{_DIGITS}}}"))
+    may_be_deep = (F.octet_length(text) > 4 * _LEVELS) & (n_openings > 2 * _LEVELS)
+    may_exceed = (F.octet_length(text) > 1000) & (may_be_deep | _may_have_long_number(text))
     shortened = F.regexp_replace(text, f"({_STRING})|([0-9]{{1,{_DIGITS}}}+)[0-9]*+", "$1$2")
     return F.when(may_exceed, _flattened(shortened)).otherwise(text)
 
 
+def _may_have_long_number(text: Column) -> Column:
+    """Probe at a stride that no run of ``_DIGITS`` digits can slip through. A search costs as much as parsing."""
+
+    def probed(line: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(line) + 1, F.lit(_DIGITS - _PROBE_BYTES))
+        all_digits = rf"\A[0-9]{{{_PROBE_BYTES}}}"
+        return F.exists(starts, lambda start: F.substring(line, start, _PROBE_BYTES).cast("string").rlike(all_digits))
+
+    return F.exists(F.array(text.cast("binary")), probed)
+
+
 def _flattened(text: Column) -> Column:
     """Validate each container at a depth that is a multiple of ``_LEVELS`` on its own, and leave an empty one.
 

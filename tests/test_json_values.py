@@ -143,3 +143,10 @@ def test_a_very_deep_or_long_member_doesnt_break_a_post(spark):
     assert sorted((row.id, row.text, row.user, row.raw_tweet) for row in rows) == expected
     census = json_paths(lines_of(spark, texts[2:3]).selectExpr("line AS msg_value", "now() AS logged_at"))
     assert census.where(F.col("path") == "extra" + ".a][]" * 1500).first().json_type == "string"
+
+
+def test_a_long_number_is_noticed_wherever_it_starts(spark):
+    number = f"{'1' * 340}.{'2' * 340}e{'0' * 340}"
+    texts = [post(n, 5, text="é" * 9 + "x" * n, extra="?").replace('"?"', number) for n in range(300)]
+    rows = to_wide_rows(parse(lines_of(spark, texts), "line", WIDE_FIELDS), "line").select("id").collect()
+    assert sorted(row.id for row in rows) == list(range(300))
