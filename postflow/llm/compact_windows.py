@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from postflow.llm.batches import Findings, Words, is_new, is_not_space, mixed
 
 WINDOW_COLUMNS = "shingle bigint, bucket bigint, votes int, root int, first int, last int, start int, end int"
+USE_COLUMNS = "shingle bigint, place int, fewest int"
+SURROUNDING_COLUMNS = "shingle bigint, place int, context bigint, n_before int, n_after int, low int, high int"
 _SCRAMBLE = 0x9E3779B1
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -72,6 +76,40 @@ def windows(texts: pa.Array, rule: Similarity) -> Findings:
     return owners, columns
 
 
+def shingle_uses(texts: pa.Array, rule: Similarity) -> Findings:
+    """The ``USE_COLUMNS``: every ``shingle``, its ``place`` in words, and the ``fewest`` distinct ones of its runs."""
+    index, width = _Shingles(texts, rule), rule.run_shingles
+    lags = np.zeros(len(index.hashes), np.int64)
+    for lag in range(width - 1, 0, -1):
+        lags[lag:][index.hashes[lag:] == index.hashes[:-lag]] = lag
+    repeats = np.flatnonzero(lags)
+    enter, leave = (np.bincount(at, minlength=len(lags) + width) for at in (repeats, repeats - lags[repeats] + width))
+    run_ends = index.followed_by(rule.run_words)[0] + width - 1
+    n_distinct = np.full(len(enter), width, np.int32)
+    n_distinct[run_ends] -= np.cumsum(enter - leave)[run_ends]
+    fewest = reduce(np.minimum, sliding_window_view(n_distinct, width).T)
+    roots, owners, places = index.followed_by(rule.shingle_words)
+    return owners, [index.hashes[roots].view(np.int64), places.astype(np.int32), fewest[roots]]
+
+
+def surroundings(texts: pa.Array, rule: Similarity) -> Findings:
+    """The ``SURROUNDING_COLUMNS``: around every shingle, the runs that hold it and those that adjoin them.
+
+    They start up to ``n_before`` words before and ``n_after`` words after the shingle, and span the characters ``low``
+    to ``high``. Uses of a shingle have the same ``context`` if all those words are equal.
+    """
+    index = _Shingles(texts, rule)
+    words, (roots, owners, places) = index.words, index.followed_by(rule.shingle_words)
+    firsts = np.maximum(roots - rule.run_shingles - rule.run_words, words.bounds[owners])
+    lasts = np.minimum(roots + rule.run_words, words.bounds[owners + 1] - rule.run_words)
+    powers, inverses = (np.cumprod(np.full(len(index.hashes), pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+    sums = np.cumulative_sum(index.hashes * powers, include_initial=True)
+    contexts = (sums[lasts + rule.run_shingles] - sums[firsts]) * inverses[roots]
+    reach = [roots - firsts, lasts - roots, words.starts[firsts], words.ends[lasts + rule.run_words - 1]]
+    uses = [index.hashes[roots].view(np.int64), places.astype(np.int32), contexts.view(np.int64)]
+    return owners, [*uses, *(values.astype(np.int32) for values in reach)]
+
+
 def window_starts(priorities: np.ndarray, lows: np.ndarray, highs: np.ndarray, width: int) -> np.ndarray:
     """Descend the Cartesian trees of ranges level by level, and give the first run start of each node, sorted.
 
@@ -99,9 +137,15 @@ class _Shingles:
         padded = np.pad(self.words.hashes(), (0, rule.run_words))
         self.hashes = np.zeros(len(padded) - rule.shingle_words + 1, np.uint64)
         for column in sliding_window_view(padded, rule.shingle_words).T:
-            self.hashes = self.hashes * np.uint64(0x9E3779B97F4A7C15) + column
+            self.hashes = self.hashes * np.uint64(_BASE) + column
         self.hashes = mixed(self.hashes)
 
+    def followed_by(self, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words at which ``n_words`` of one text start, with the index of that text and their place in it."""
+        owners, bounds = self.words.owners, self.words.bounds
+        found = np.flatnonzero(np.arange(len(owners)) + n_words <= bounds[owners + 1])
+        return found, owners[found], found - bounds[owners[found]]
+
     def trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each hash function, the first run start and the root of each window.
 

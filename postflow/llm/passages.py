@@ -8,6 +8,9 @@
 3. For each pair of documents, the windows' intervals are joined across the hash functions. Where enough overlap, the
    runs are candidates.
 4. Only the candidates' excerpts are fetched, and each run is verified by its exact Jaccard similarity.
+5. The earliest window may be the wrong partner. So the stretches whose min-hashes occur in any other texts are indexed
+   by shingle, and each run that is still uncovered meets more and more of its possible sources, until one covers it or
+   none is left.
 
 Words are parted by ASCII white space and compared in lower case.
 """
@@ -21,15 +24,25 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import digest
 from postflow.llm.batches import map_texts
 from postflow.llm.bloom import filter_of_all
-from postflow.llm.compact_windows import WINDOW_COLUMNS, Similarity, root_shingles, windows
-from postflow.llm.documents import IDENTITY, identified, spare_name
+from postflow.llm.compact_windows import (
+    SURROUNDING_COLUMNS,
+    USE_COLUMNS,
+    WINDOW_COLUMNS,
+    Similarity,
+    root_shingles,
+    shingle_uses,
+    surroundings,
+    windows,
+)
+from postflow.llm.documents import IDENTITY, identified, spare_name, uniform
 from postflow.llm.facts import join_documents
+from postflow.llm.probes import PROBE_COLUMNS, choose_probes
 from postflow.llm.skew import share_of, spread_join
 from postflow.llm.spans import replaced
 from postflow.operators.lineage import saved, write_step
@@ -39,6 +52,7 @@ _EXCERPT = (*IDENTITY, "start", "end")
 _SOURCE_EXCERPT = ["source_id", "source_hash", "source_start", "source_end"]
 _PAIR = (*IDENTITY, "source_id", "source_hash")
 _VERIFIED = "doc_id bigint, text_hash bigint, source_id bigint, start bigint, end bigint, similarity double"
+_WIDENING = 16
 
 
 def repeated_passages(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -65,8 +79,14 @@ def _passages(docs: DataFrame, rule: Similarity) -> DataFrame:
     docs = identified(docs).where("doc_id IS NOT NULL")
     copies, figures = write_step(_whole_copies(docs, rule.run_words), n=F.count("*"))
     originals = join_documents(docs, copies.select(*IDENTITY), "left_anti", figures["n"])
-    candidates = _overlapping(_collisions(originals, rule), rule.min_votes)
-    verified = _with_excerpts(candidates, docs).mapInArrow(partial(_verify, rule=rule), _VERIFIED).union(copies)
+    suspects, figures = write_step(_shared_windows(originals, rule), n_hot=F.count_if("is_hot"))
+    verified = _verified(_collisions(suspects, figures["n_hot"]), docs, rule)
+    stretches = _shared_stretches(suspects, docs, rule)
+    return _joined(_completed(verified, stretches, docs, rule).union(copies))
+
+
+def _joined(verified: DataFrame) -> DataFrame:
+    """The passages that overlapping verified spans make."""
     along = Window.partitionBy(*IDENTITY).orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -97,18 +117,17 @@ def _whole_copies(docs: DataFrame, run_words: int) -> DataFrame:
     return grouped.where("source_id < doc_id").select(*IDENTITY, "source_id", "start", "end", F.lit(1.0))
 
 
-def _collisions(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _collisions(suspects: DataFrame, n_hot: int) -> DataFrame:
     """Each window that isn't in its bucket's earliest document, with that document's window as ``source``.
 
     One shuffle brings an ordinary bucket together. A hot one is aggregated in parts and joined back under salts.
     """
-    suspects, figures = write_step(_shared_windows(docs, rule), n_hot=F.count_if("is_hot"))
     ordinary, hot = (suspects.where(F.col("is_hot") == value).drop("is_hot") for value in (False, True))
     window = F.struct(*IDENTITY, "root", "first", "start", "end")
     in_order = Window.partitionBy("bucket").orderBy(*IDENTITY, "root", "first")
     ordinary = ordinary.withColumn("source", F.first(window).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     buckets = hot.groupBy("bucket").agg(F.min(window).alias("source"), F.count("*").alias("size"))
-    hot = spread_join(hot, figures["n_hot"], buckets, ["bucket"], F.xxhash64("doc_id", "root")).drop("size")
+    hot = spread_join(hot, n_hot, buckets, ["bucket"], F.xxhash64("doc_id", "root")).drop("size")
     return ordinary.unionByName(hot).where("source.doc_id < doc_id")
 
 
@@ -125,6 +144,117 @@ def _shared_windows(docs: DataFrame, rule: Similarity) -> DataFrame:
     return suspects.join(hot, "shingle", "left").withColumn("is_hot", F.isnotnull("count")).drop("shingle", "count")
 
 
+def _shared_stretches(suspects: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``text`` of each ``stretch`` of runs with enough shared min-hashes, whichever texts they are shared with.
+
+    It begins at word ``first`` and character ``start``. The stretches of a document don't overlap.
+    """
+    edges = "stack(2, first, 1, start, last + 1, -1, end) AS (place, change, character)"
+    events = suspects.where("votes = 1").select(*_EXCERPT, "first", "last").repartition(*IDENTITY)
+    sweep = Window.partitionBy(*IDENTITY).orderBy("place", "change")
+    so_far, rises = sweep.rowsBetween(Window.unboundedPreceding, 0), F.col("change") > 0
+    spans, figures = write_step(
+        events.selectExpr(*IDENTITY, edges)
+        .withColumn("votes", F.sum("change").over(so_far))
+        .where(F.col("votes") + (~rises).cast("int") == rule.n_hashes)
+        .withColumn("opens", rises & (F.col("place") - F.lag("place").over(sweep) > rule.run_words))
+        .withColumn("stretch", F.xxhash64(*IDENTITY, F.count_if("opens").over(so_far)))
+        .groupBy(*IDENTITY, "stretch")
+        .agg(F.min("place").alias("first"), F.min("character").alias("start"), F.max("character").alias("end")),
+        n=F.count("*"),
+    )
+    return saved(join_documents(docs, spans, "inner", figures["n"]).withColumn("text", _excerpt()))
+
+
+def _completed(verified: DataFrame, stretches: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Add the spans by which any earlier stretch covers more than the ``verified`` ones do.
+
+    Each pass tries ``_WIDENING`` times as many uses of a probed shingle, and the last tries all. A run with a million
+    sources thus leaves after a few of them.
+    """
+    pending = _with_seen_shingles(_uncovered(stretches, verified).drop("covered"), stretches, rule)
+    chosen, n_probes = _probes(pending, verified, rule)
+    uses = _uses_of(chosen, stretches, rule) if n_probes else None
+    sources = _distinct_sources(uses) if n_probes else None
+    n_tried = 1
+    while n_probes:
+        n_tried *= _WIDENING
+        probes = uses.join(chosen.where("is_probe"), ["stretch", "place"], "left_semi")
+        tried = sources.where(F.col("turn") < n_tried).select("shingle", "source")
+        collisions = probes.join(tried, "shingle").where("source.doc_id < doc_id")
+        verified = verified.union(_verified(collisions.withColumn("votes", F.lit(rule.min_votes)), docs, rule))
+        unfinished = probes.join(sources.where(F.col("turn") >= n_tried).select("shingle").distinct(), "shingle")
+        chosen, n_probes = _probes(pending.join(unfinished, "stretch", "left_semi"), verified, rule)
+    return verified
+
+
+def _uncovered(stretches: DataFrame, verified: DataFrame) -> DataFrame:
+    """The stretches that don't lie within one passage, with the spans that are ``covered`` in their documents."""
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covered")
+    whole = F.exists("covered", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+    covered = _joined(verified).groupBy(*IDENTITY).agg(spans)
+    return stretches.join(covered, list(IDENTITY), "left").where(~whole.eqNullSafe(True))
+
+
+def _with_seen_shingles(pending: DataFrame, stretches: DataFrame, rule: Similarity) -> DataFrame:
+    """The pending stretches that have enough shingles ``seen`` in earlier documents for a passage, with those.
+
+    Of each it gives the place, the number of uses, and how many shingles two near runs share if they share this one.
+    """
+    own, every = (
+        map_texts(rows.select("doc_id", "stretch", "text"), partial(shingle_uses, rule=rule), USE_COLUMNS)
+        for rows in (pending, stretches)
+    )
+    need = F.ceil(F.min("fewest") * (2 * rule.threshold / (1 + rule.threshold)) - 1e-9).cast("int").alias("need")
+    holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("size")
+    shared = every.groupBy("shingle").agg(*holders, need).where("earliest < latest").drop("latest")
+    shared, figures = write_step(shared, n=F.zeroifnull(F.sum("size")))
+    seen = spread_join(own.drop("fewest"), figures["n"], shared, ["shingle"], F.xxhash64("stretch", "place"))
+    enough = (F.count("*") >= F.min("need")) & (F.max("place") - F.min("place") >= rule.run_shingles - 1)
+    lists = (
+        seen.where("earliest < doc_id")
+        .repartition("stretch")
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_set(F.struct("place", "size", "need"))).alias("seen"), enough.alias("enough"))
+    )
+    return saved(pending.join(lists.where("enough").drop("enough"), "stretch"))
+
+
+def _probes(pending: DataFrame, verified: DataFrame, rule: Similarity) -> tuple[DataFrame, int]:
+    """The shingles that may still add to the verified spans, and how many of them are to be looked up."""
+    chosen = _uncovered(pending, verified).mapInArrow(partial(choose_probes, rule=rule), PROBE_COLUMNS)
+    chosen, figures = write_step(chosen, n=F.count_if("is_probe"))
+    return chosen, figures["n"]
+
+
+def _uses_of(chosen: DataFrame, stretches: DataFrame, rule: Similarity) -> DataFrame:
+    """A window around every use of the chosen shingles, and of a few others that pass their Bloom filter."""
+    own, every = (
+        map_texts(rows, partial(surroundings, rule=rule), SURROUNDING_COLUMNS)
+        for rows in (stretches.join(chosen.select("stretch").distinct(), "stretch"), stretches)
+    )
+    wanted = filter_of_all(own.join(chosen, ["stretch", "place"], "left_semi"), F.col("shingle"))
+    words = "first + place AS root", "first + place - n_before AS first", "first + place + n_after AS last"
+    characters = "start + low AS start", "start + high AS end"
+    uses, _ = wanted.split(every, F.col("shingle"))
+    return saved(uses.selectExpr(*IDENTITY, "stretch", "place", "shingle", "context", *words, *characters))
+
+
+def _distinct_sources(uses: DataFrame) -> DataFrame:
+    """Of the windows with equal words the earliest, as ``source``, with a random ``turn`` among its shingle's."""
+    window = F.struct(*IDENTITY, "root", "first", "start", "end")
+    sources, figures = write_step(uses.groupBy("shingle", "context").agg(F.min(window).alias("source")), n=F.count("*"))
+    sizes = sources.groupBy("shingle").agg(F.count("*").alias("size"))
+    sized = spread_join(sources, figures["n"], sizes, ["shingle"], F.xxhash64("context"))
+    return saved(sized.select("shingle", "source", (uniform("source.doc_id") * F.col("size")).alias("turn")))
+
+
+def _verified(collisions: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """The spans in which colliding windows have enough votes and are near their sources."""
+    candidates = _with_excerpts(_overlapping(collisions, rule.min_votes), docs)
+    return saved(candidates.mapInArrow(partial(_verify, rule=rule), _VERIFIED))
+
+
 def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
     """The interval join: sweep over the windows of each pair of documents, adding up the votes of the open ones.
 
@@ -161,7 +291,7 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``excerpt`` and the ``source_excerpt``. Word i of the first faces word i + ``offset`` of the second."""
     candidates, figures = write_step(candidates, n=F.count("*"))
     uses = candidates.groupBy(*_SOURCE_EXCERPT).count().toDF(*_EXCERPT, "size")
-    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    excerpt = _excerpt()
     own = join_documents(docs, candidates, "inner", figures["n"]).withColumn("excerpt", excerpt)
     sources = join_documents(docs, uses, "inner", figures["n"]).select(*_EXCERPT, excerpt, "size")
     sources = sources.toDF(*_SOURCE_EXCERPT, "source_excerpt", "size").distinct()
@@ -169,6 +299,10 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return paired.select(*IDENTITY, "source_id", "start", "offset", "excerpt", "source_excerpt")
 
 
+def _excerpt() -> Column:
+    return F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+
+
 def _verify(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbers = zip(*(column.to_pylist() for column in batch.columns[:-2]))

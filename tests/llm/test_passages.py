@@ -87,6 +87,26 @@ def test_a_passage_is_found_although_all_its_shingles_occur_earlier_elsewhere(sp
     assert found == {101: [(" ".join(words), [100])]}
 
 
+def test_an_earlier_fragment_hides_no_verbatim_repeat(spark):
+    rows, expected = [], {}
+    for seed in range(100):
+        passage, first = prose(f"whole {seed}", 55), 10 * seed
+        fragment = " ".join(passage.split()[: 45 + seed % 5])
+        rows += [(first + i, around(first + i, text)) for i, text in enumerate([fragment, passage, passage, passage])]
+        expected |= {first + 2: [passage], first + 3: [passage]}
+    assert {doc_id: [text for text, _ in own] for doc_id, own in found_texts(spark, rows).items()} == expected
+
+
+def test_the_one_source_is_found_among_many_fragments_of_either_end(spark):
+    rows, expected = [], {}
+    for seed in range(5):
+        words, first = prose(f"whole {seed}", 50).split(), 1000 * seed
+        parts = [*[words[:49], words[1:]] * 60, words, words]
+        rows += [(first + i, around(first + i, " ".join(part))) for i, part in enumerate(parts)]
+        expected[first + 121] = [(" ".join(words), [first + 120])]
+    assert found_texts(spark, rows) == expected
+
+
 def test_cutting_keeps_first_occurrences_and_odd_rows(spark):
     tail = " ".join(LONG_TEXT.split()[-80:])
     unchanged = [*ODD_ROWS, (1, PASSAGE), (None, PASSAGE), (1002, "another text of that id")]
