@@ -21,6 +21,7 @@ from postflow.llm.batches import Findings, Words, is_new, is_not_space, mixed
 
 WINDOW_COLUMNS = "shingle bigint, bucket bigint, votes int, root int, first int, last int, start int, end int"
 USE_COLUMNS = "shingle bigint, place int, fewest int"
+RUN_COLUMNS = "wording bigint, low bigint, high bigint"
 SURROUNDING_COLUMNS = "shingle bigint, place int, context bigint, n_before int, n_after int, low int, high int"
 _SCRAMBLE = 0x9E3779B1
 _BASE = 0x9E3779B97F4A7C15
@@ -48,7 +49,7 @@ class Similarity:
 
 def root_shingles(texts: pa.Array, rule: Similarity) -> Findings:
     """For each text, the distinct shingles that are the root of any of its windows."""
-    index = _Shingles(texts, rule)
+    index = Shingles(texts, rule)
     roots = np.concatenate([roots for _, roots in index.trees()])
     owners, shingles = index.words.owners[roots], index.hashes[roots]
     _, distinct = np.unique(shingles + mixed(owners.astype(np.uint64)), return_index=True)
@@ -62,7 +63,7 @@ def windows(texts: pa.Array, rule: Similarity) -> Findings:
     the characters ``start`` to ``end``. Each hash function has its own windows, worth one of the ``votes``. Their
     intersections group the runs that share the whole signature. Those are windows too, and worth enough votes alone.
     """
-    index = _Shingles(texts, rule)
+    index = Shingles(texts, rule)
     trees = list(index.trees())
     layers = [(firsts, roots, index.hashes[roots] + np.uint64(i), 1) for i, (firsts, roots) in enumerate(trees)]
     cuts = np.sort(np.concatenate([firsts for firsts, _ in trees]))
@@ -78,33 +79,34 @@ def windows(texts: pa.Array, rule: Similarity) -> Findings:
 
 def shingle_uses(texts: pa.Array, rule: Similarity) -> Findings:
     """The ``USE_COLUMNS``: every ``shingle``, its ``place`` in words, and the ``fewest`` distinct ones of its runs."""
-    index, width = _Shingles(texts, rule), rule.run_shingles
-    lags = np.zeros(len(index.hashes), np.int64)
-    for lag in range(width - 1, 0, -1):
-        lags[lag:][index.hashes[lag:] == index.hashes[:-lag]] = lag
-    repeats = np.flatnonzero(lags)
-    enter, leave = (np.bincount(at, minlength=len(lags) + width) for at in (repeats, repeats - lags[repeats] + width))
-    run_ends = index.followed_by(rule.run_words)[0] + width - 1
-    n_distinct = np.full(len(enter), width, np.int32)
-    n_distinct[run_ends] -= np.cumsum(enter - leave)[run_ends]
+    index, width = Shingles(texts, rule), rule.run_shingles
+    n_distinct = np.pad(index.n_distinct(), (width - 1, 0), constant_values=width)
     fewest = reduce(np.minimum, sliding_window_view(n_distinct, width).T)
     roots, owners, places = index.followed_by(rule.shingle_words)
     return owners, [index.hashes[roots].view(np.int64), places.astype(np.int32), fewest[roots]]
 
 
+def repetitive_runs(texts: pa.Array, rule: Similarity) -> Findings:
+    """The ``RUN_COLUMNS`` of the runs in which at most half the shingles are distinct. Equal neighbours are merged."""
+    index = Shingles(texts, rule)
+    words, firsts = index.words, np.flatnonzero(2 * index.n_distinct() <= rule.run_shingles)
+    wordings = index.wording(firsts, firsts, firsts)
+    opens = is_new(wordings) | is_new(firsts - np.arange(len(firsts)))
+    ends = words.ends[firsts[np.roll(opens, -1)] + rule.run_words - 1]
+    return words.owners[firsts[opens]], [wordings[opens].view(np.int64), words.starts[firsts[opens]], ends]
+
+
 def surroundings(texts: pa.Array, rule: Similarity) -> Findings:
     """The ``SURROUNDING_COLUMNS``: around every shingle, the runs that hold it and those that adjoin them.
 
     They start up to ``n_before`` words before and ``n_after`` words after the shingle, and span the characters ``low``
     to ``high``. Uses of a shingle have the same ``context`` if all those words are equal.
     """
-    index = _Shingles(texts, rule)
+    index = Shingles(texts, rule)
     words, (roots, owners, places) = index.words, index.followed_by(rule.shingle_words)
     firsts = np.maximum(roots - rule.run_shingles - rule.run_words, words.bounds[owners])
     lasts = np.minimum(roots + rule.run_words, words.bounds[owners + 1] - rule.run_words)
-    powers, inverses = (np.cumprod(np.full(len(index.hashes), pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
-    sums = np.cumulative_sum(index.hashes * powers, include_initial=True)
-    contexts = (sums[lasts + rule.run_shingles] - sums[firsts]) * inverses[roots]
+    contexts = index.wording(firsts, lasts, roots)
     reach = [roots - firsts, lasts - roots, words.starts[firsts], words.ends[lasts + rule.run_words - 1]]
     uses = [index.hashes[roots].view(np.int64), places.astype(np.int32), contexts.view(np.int64)]
     return owners, [*uses, *(values.astype(np.int32) for values in reach)]
@@ -128,7 +130,7 @@ def window_starts(priorities: np.ndarray, lows: np.ndarray, highs: np.ndarray, w
     return np.sort(np.concatenate(firsts))
 
 
-class _Shingles:
+class Shingles:
     """The hash of the shingle at each word of several texts. No run uses one that crosses the end of a text."""
 
     def __init__(self, texts: pa.Array, rule: Similarity) -> None:
@@ -146,6 +148,25 @@ class _Shingles:
         found = np.flatnonzero(np.arange(len(owners)) + n_words <= bounds[owners + 1])
         return found, owners[found], found - bounds[owners[found]]
 
+    def n_distinct(self, counted: np.ndarray | None = None) -> np.ndarray:
+        """How many distinct shingles, of all or of the ``counted``, the run at each word has. Without a run, all."""
+        width, size = self.rule.run_shingles, len(self.hashes)
+        lags = np.full(size, width)
+        for lag in range(width - 1, 0, -1):
+            lags[lag:][self.hashes[lag:] == self.hashes[:-lag]] = lag
+        at = np.arange(size) if counted is None else counted
+        enter, leave = (np.bincount(ends, minlength=size + width) for ends in (at - lags[at] + width, at + width))
+        firsts, counts = self.followed_by(self.rule.run_words)[0], np.full(size, width, np.int32)
+        counts[firsts] = np.cumsum(enter - leave)[firsts + width - 1]
+        return counts
+
+    def wording(self, firsts: np.ndarray, lasts: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """A hash of the words of the runs that start at ``firsts`` to ``lasts``, and of where the root is in them."""
+        bases = (np.full(len(self.hashes), pow(_BASE, sign, 2**64), np.uint64) for sign in (1, -1))
+        powers, inverses = map(np.cumprod, bases)
+        sums = np.cumulative_sum(self.hashes * powers, include_initial=True)
+        return (sums[lasts + self.rule.run_shingles] - sums[firsts]) * inverses[roots]
+
     def trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each hash function, the first run start and the root of each window.
 

@@ -31,10 +31,12 @@ from postflow.functions.text import digest
 from postflow.llm.batches import map_texts
 from postflow.llm.bloom import filter_of_all
 from postflow.llm.compact_windows import (
+    RUN_COLUMNS,
     SURROUNDING_COLUMNS,
     USE_COLUMNS,
     WINDOW_COLUMNS,
     Similarity,
+    repetitive_runs,
     root_shingles,
     shingle_uses,
     surroundings,
@@ -82,6 +84,7 @@ def _passages(docs: DataFrame, rule: Similarity) -> DataFrame:
     suspects, figures = write_step(_shared_windows(originals, rule), n_hot=F.count_if("is_hot"))
     verified = _verified(_collisions(suspects, figures["n_hot"]), docs, rule)
     stretches = _shared_stretches(suspects, docs, rule)
+    verified = verified.union(_repetitive_copies(stretches, rule))
     return _joined(_completed(verified, stretches, docs, rule).union(copies))
 
 
@@ -156,7 +159,7 @@ def _shared_stretches(suspects: DataFrame, docs: DataFrame, rule: Similarity) ->
     spans, figures = write_step(
         events.selectExpr(*IDENTITY, edges)
         .withColumn("votes", F.sum("change").over(so_far))
-        .where(F.col("votes") + (~rises).cast("int") == rule.n_hashes)
+        .where(F.col("votes") + (~rises).cast("int") == rule.min_votes)
         .withColumn("opens", rises & (F.col("place") - F.lag("place").over(sweep) > rule.run_words))
         .withColumn("stretch", F.xxhash64(*IDENTITY, F.count_if("opens").over(so_far)))
         .groupBy(*IDENTITY, "stretch")
@@ -166,6 +169,16 @@ def _shared_stretches(suspects: DataFrame, docs: DataFrame, rule: Similarity) ->
     return saved(join_documents(docs, spans, "inner", figures["n"]).withColumn("text", _excerpt()))
 
 
+def _repetitive_copies(stretches: DataFrame, rule: Similarity) -> DataFrame:
+    """The repetitive runs that an earlier document has word for word. By shingle they would meet at every shift."""
+    runs = map_texts(stretches.select(*IDENTITY, "start", "text"), partial(repetitive_runs, rule=rule), RUN_COLUMNS)
+    runs, figures = write_step(runs, n=F.count("*"))
+    groups = runs.groupBy("wording").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("size"))
+    grouped = spread_join(runs, figures["n"], groups.where("size > 1"), ["wording"], F.xxhash64("doc_id", "low"))
+    span = "start + low AS start", "start + high AS end", "1D AS similarity"
+    return saved(grouped.where("source_id < doc_id").selectExpr(*IDENTITY, "source_id", *span))
+
+
 def _completed(verified: DataFrame, stretches: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Add the spans by which any earlier stretch covers more than the ``verified`` ones do.
 
@@ -199,23 +212,24 @@ def _uncovered(stretches: DataFrame, verified: DataFrame) -> DataFrame:
 def _with_seen_shingles(pending: DataFrame, stretches: DataFrame, rule: Similarity) -> DataFrame:
     """The pending stretches that have enough shingles ``seen`` in earlier documents for a passage, with those.
 
-    Of each it gives the place, the number of uses, and how many shingles two near runs share if they share this one.
+    Of each it gives the place, the number of uses, and the fewest distinct shingles of any run that holds it.
     """
     own, every = (
         map_texts(rows.select("doc_id", "stretch", "text"), partial(shingle_uses, rule=rule), USE_COLUMNS)
         for rows in (pending, stretches)
     )
-    need = F.ceil(F.min("fewest") * (2 * rule.threshold / (1 + rule.threshold)) - 1e-9).cast("int").alias("need")
+    fewest = F.min("fewest")
+    need = fewest * (2 * rule.threshold / (1 + rule.threshold))
     holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("size")
-    shared = every.groupBy("shingle").agg(*holders, need).where("earliest < latest").drop("latest")
+    shared = every.groupBy("shingle").agg(*holders, fewest.alias("fewest")).where("earliest < latest").drop("latest")
     shared, figures = write_step(shared, n=F.zeroifnull(F.sum("size")))
     seen = spread_join(own.drop("fewest"), figures["n"], shared, ["shingle"], F.xxhash64("stretch", "place"))
-    enough = (F.count("*") >= F.min("need")) & (F.max("place") - F.min("place") >= rule.run_shingles - 1)
+    enough = (F.count("*") >= F.floor(need)) & (F.max("place") - F.min("place") >= rule.run_shingles - 1)
     lists = (
         seen.where("earliest < doc_id")
         .repartition("stretch")
         .groupBy("stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "size", "need"))).alias("seen"), enough.alias("enough"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "size", "fewest"))).alias("seen"), enough.alias("enough"))
     )
     return saved(pending.join(lists.where("enough").drop("enough"), "stretch"))
 
@@ -322,6 +336,9 @@ def _verified_spans(excerpt: str, source: str, offset: int, rule: Similarity) ->
         return
     skipped = max(0, -offset)
     own, facing = _shingles(excerpt, rule)[skipped:], _shingles(source, rule)[max(0, offset) :]
+    distinct = set(own)
+    if len(distinct.intersection(facing)) < int(rule.threshold * (rule.run_shingles - len(own) + len(distinct))):
+        return
     chains: list[list] = []
     for first, similarity in enumerate(_run_similarities(own, facing, rule.run_shingles)):
         if similarity >= rule.threshold:

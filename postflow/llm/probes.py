@@ -7,14 +7,26 @@ Knowing which shingles occur earlier, and how often, rules such runs out and lea
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from postflow.llm.batches import Words, is_not_space
-from postflow.llm.compact_windows import Similarity
+from postflow.llm.batches import is_new
+from postflow.llm.compact_windows import Shingles, Similarity
 
 PROBE_COLUMNS = "stretch bigint, place int, is_probe boolean"
+_ROUNDING = 1e-9
+
+
+class _Seen(NamedTuple):
+    """Per shingle: its number of uses, the fewest distinct shingles of any run with it, and its passage or -1."""
+
+    places: np.ndarray
+    hashes: np.ndarray
+    sizes: np.ndarray
+    fewest: np.ndarray
+    passages: np.ndarray
 
 
 def choose_probes(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
@@ -24,14 +36,18 @@ def choose_probes(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterat
     the shingles ``seen`` in earlier documents, both sorted. As more is covered, no further shingles are given.
     """
     for batch in batches:
-        words, found = Words(batch["text"], is_not_space), []
-        rows = zip(batch["stretch"].to_numpy(), batch["start"].to_numpy(), words.bounds)
-        for (stretch, origin, bound), seen, covered in zip(rows, _fields(batch["seen"]), _fields(batch["covered"])):
-            places, sizes, needs = seen
-            starts, ends = words.starts[bound + places], words.ends[bound + places + rule.shingle_words - 1]
-            passages = np.searchsorted(covered[0], origin + starts, "right") - 1
-            passages[origin + ends > np.append(covered[1], 0)[passages]] = -1
-            for chain, is_probe in _open_chains(places, sizes, needs, passages, rule.run_shingles):
+        index, seen, found = Shingles(batch["text"], rule), list(_fields(batch["seen"])), []
+        words = index.words
+        n_distinct = index.n_distinct()
+        n_seen = index.n_distinct(np.concatenate([bound + places for bound, (places, *_) in zip(words.bounds, seen)]))
+        rows = zip(batch["stretch"].to_numpy(), batch["start"].to_numpy(), words.bounds, words.bounds[1:])
+        spans = _fields(batch["covered"])
+        for (stretch, origin, low, high), (places, sizes, fewest), covered in zip(rows, seen, spans):
+            roots, runs = low + places, slice(low, high - rule.run_words + 1)
+            passages = np.searchsorted(covered[0], origin + words.starts[roots], "right") - 1
+            passages[origin + words.ends[roots + rule.shingle_words - 1] > np.append(covered[1], 0)[passages]] = -1
+            shingles = _Seen(places, index.hashes[roots], sizes, fewest, passages)
+            for chain, is_probe in _open_chains(shingles, n_distinct[runs], n_seen[runs], rule):
                 found.append((np.full(len(is_probe), stretch), places[chain], is_probe))
         if found:
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["stretch", "place", "is_probe"])
@@ -44,18 +60,17 @@ def _fields(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _open_chains(
-    places: np.ndarray, sizes: np.ndarray, needs: np.ndarray, passages: np.ndarray, width: int
+    seen: _Seen, n_distinct: np.ndarray, n_seen: np.ndarray, rule: Similarity
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """The seen shingles of each chain of runs that may repeat uncovered text, and which of them to look up.
 
-    A shingle has ``sizes`` uses, lies in the numbered passage or else -1, and near runs that share it share ``needs``
-    shingles. A passage's first and last shingles are a run apart, so one is outside any shorter core. Looking up all
-    but the commonest core is therefore enough too, and cheaper around a common line of just under a run.
+    Each run has ``n_distinct`` shingles, of which ``n_seen`` occur earlier. A passage's first and last shingles are a
+    run apart, so one is outside any shorter core. Looking up all but the commonest core is therefore enough too, and
+    cheaper around a common line of just under a run.
     """
-    firsts = np.arange(max(0, places[0] - width + 1), places[-1] + 1)
+    places, sizes, passages, width = seen.places, seen.sizes, seen.passages, rule.run_shingles
+    firsts = np.flatnonzero(n_seen >= _least_overlap(n_distinct, seen.fewest.min(), rule))
     lows, highs = np.searchsorted(places, firsts), np.searchsorted(places, firsts + width)
-    least = np.minimum.reduceat(np.append(needs, width), np.column_stack([lows, highs]).ravel())[::2]
-    firsts, lows, highs = (values[highs - lows >= least] for values in (firsts, lows, highs))
     is_open = (passages[lows] < 0) | (passages[lows] != passages[highs - 1])
     if not is_open.any():
         return
@@ -64,23 +79,32 @@ def _open_chains(
         if not len(runs) or np.ptp(places[chain]) < width - 1:
             continue
         by_run = np.zeros(len(places[chain]), bool)
-        for low, high in set(zip(lows[runs], highs[runs])):
-            by_run[low - chain.start + _run_probes(sizes[low:high], needs[low:high], passages[low:high])] = True
+        for low, high, n_own in set(zip(lows[runs], highs[runs], n_distinct[firsts[runs]])):
+            run = _Seen(*(values[low:high] for values in seen))
+            by_run[low - chain.start : high - chain.start] |= _run_probes(run, n_own, rule)
         totals = np.cumulative_sum(sizes[chain], include_initial=True)
         core_ends = np.searchsorted(places[chain], places[chain] + width - 1)
         core = np.argmax(totals[core_ends] - totals[:-1])
         outside = np.ones_like(by_run)
         outside[core : core_ends[core]] = False
-        yield chain, min(by_run, outside, key=sizes[chain].dot)
+        if by_run.any():
+            yield chain, min(by_run, outside, key=sizes[chain].dot)
 
 
-def _run_probes(sizes: np.ndarray, needs: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """Shingles of a run of which every useful source holds one, with as few uses as these two rules allow.
+def _run_probes(run: _Seen, n_distinct: int, rule: Similarity) -> np.ndarray:
+    """Mark shingles of a run of which every useful source holds one, with as few uses as these two rules allow.
 
     The rarest shingle that near runs share leaves enough commoner ones to share. And a source that adds to a passage
     shares a shingle outside it.
     """
-    rarest = np.argsort(sizes, kind="stable")
-    choices = [rarest[np.arange(len(sizes), 0, -1) >= needs[rarest]]]
-    choices += [np.flatnonzero(passages != passage) for passage in (passages[0], passages[-1]) if passage >= 0]
-    return min(choices, key=lambda chosen: sizes[chosen].sum())
+    rarest = np.lexsort((run.hashes, run.sizes))
+    ranks = np.cumsum(is_new(run.hashes[rarest]))
+    leading = np.empty(len(rarest), bool)
+    leading[rarest] = ranks[-1] - ranks + 1 >= _least_overlap(n_distinct, run.fewest[rarest], rule)
+    outside = [run.passages != passage for passage in run.passages[[0, -1]] if passage >= 0]
+    return min([leading, *outside], key=run.sizes.dot)
+
+
+def _least_overlap(n_own: np.ndarray | int, fewest: np.ndarray | int, rule: Similarity) -> np.ndarray:
+    """How many of its ``n_own`` distinct shingles a run shares with a near one that has at least ``fewest``."""
+    return rule.threshold * np.maximum(n_own, (n_own + fewest) / (1 + rule.threshold)) - _ROUNDING

@@ -39,6 +39,23 @@ def runs(text, width):
     ]
 
 
+def near_repeaters(rows):
+    """By brute force, the ids with a run of 50 words that is near any run of an earlier document."""
+    holders, found = defaultdict(list), set()
+    for doc_id, text in sorted(rows):
+        shingles = [" ".join(shingle) for shingle, *_ in runs(text, 5)]
+        own = [frozenset(shingles[i : i + 46]) for i in range(len(shingles) - 45)]
+        for run in own:
+            if doc_id in found or sum(shingle in holders for shingle in run) / len(run) < 0.8:
+                continue
+            others = {other for shingle in run for other in holders.get(shingle, ())}
+            if any(len(run & other) / len(run | other) >= 0.8 for other in others):
+                found.add(doc_id)
+        for i, shingle in enumerate(shingles):
+            holders[shingle] += own[max(0, i - 45) : i + 1]
+    return found
+
+
 @pytest.mark.parametrize("n_values", [3, 2**32])
 def test_all_runs_of_a_window_share_their_minimum(n_values):
     priorities = np.random.default_rng(1).integers(n_values, size=3000).astype(np.uint32)
@@ -107,6 +124,25 @@ def test_the_one_source_is_found_among_many_fragments_of_either_end(spark):
     assert found_texts(spark, rows) == expected
 
 
+def test_earlier_scraps_dont_split_the_votes_of_an_edited_repeat(spark):
+    scraps, wholes, expected = [], [], {}
+    for seed in range(200):
+        passage, first = prose(f"lines {seed}", 60), 10 * seed
+        lines = [" ".join(passage.split()[i : i + 20]) for i in (0, 20, 40)]
+        scraps += [(first + i, around(first + i, line)) for i, line in enumerate(lines)]
+        wholes += [(first + i, around(first + i, text)) for i, text in enumerate([passage, edited(passage, 30)], 3)]
+        expected[first + 4] = [(edited(passage, 30), [first + 3])]
+    found = found_texts(spark, scraps + wholes)
+    assert set(found) == near_repeaters(scraps + wholes)
+    assert found == expected
+
+
+def test_a_repeated_word_is_covered_beyond_the_length_of_its_source(spark):
+    echoes = {doc_id: " ".join(["echo"] * n_words) for doc_id, n_words in enumerate([49, 50, 400])}
+    found = found_texts(spark, [(doc_id, around(doc_id, text)) for doc_id, text in echoes.items()])
+    assert found == {2: [(echoes[2], [1])]}
+
+
 def test_cutting_keeps_first_occurrences_and_odd_rows(spark):
     tail = " ".join(LONG_TEXT.split()[-80:])
     unchanged = [*ODD_ROWS, (1, PASSAGE), (None, PASSAGE), (1002, "another text of that id")]
