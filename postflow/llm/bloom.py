@@ -1,4 +1,4 @@
-"""Blocked Bloom filters over 64-bit hashes, built and probed with built-in functions alone.
+"""Blocked Bloom filters over 64-bit hashes, built with built-in functions and probed with those or with NumPy.
 
 A hash owns four bits of one 64-bit word. A filter is the table of its non-empty words, so building it is an
 aggregation that every task starts on its own rows, and probing it is a broadcast join that moves no row.
@@ -6,9 +6,11 @@ aggregation that every task starts on its own rows, and probing it is a broadcas
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,20 @@ class BloomFilter:
         present = F.col(bits).bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
         return probed.where(present).drop(word, bits), probed.where(~present).drop(word, bits)
 
+    def for_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The test of ``split`` as a function of hashes, for tasks that would make many rows only to lose them."""
+        filled, dense = self.words.toArrow(), np.zeros(self.n_words, np.int64)
+        dense[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        words = self.words.sparkSession.sparkContext.broadcast(dense)
+
+        def may_hold(hashes: np.ndarray) -> np.ndarray:
+            hashes = hashes.view(np.int64)
+            bits = words.value[hashes & (len(words.value) - 1)]
+            places = ((hashes >> (48 + 4 * i) & 15) + 16 * i for i in range(_BITS_PER_HASH))
+            return reduce(np.bitwise_and, (bits >> place for place in places), 1).astype(bool)
+
+        return may_hold
+
 
 def filter_of_all(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
     """A filter that holds the hash of every row."""

@@ -2,30 +2,34 @@
 
 The tokens are word shingles. In the Cartesian tree of their hashes, the root of a range is its minimum, so every run
 within the range that covers the root has that min-hash (Peng, Wang and Deng, "Near-Duplicate Sequence Search at
-Scale", 2023). Ranges shorter than a run are not visited, which leaves about two windows per run length and hash
+Scale", 2023). Ranges shorter than a run hold none, which leaves about two windows per run length and hash
 function. A window is given by the interval of word positions at which its runs start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from postflow.llm.batches import Findings, Words, is_new, is_not_space, mixed
+from postflow.llm.batches import Findings, is_new, is_not_space, mixed
 
 WINDOW_COLUMNS = "shingle bigint, bucket bigint, votes int, root int, first int, last int, start int, end int"
-USE_COLUMNS = "shingle bigint, place int, fewest int"
-RUN_COLUMNS = "wording bigint, low bigint, high bigint"
 SURROUNDING_COLUMNS = "shingle bigint, place int, context bigint, n_before int, n_after int, low int, high int"
-_SCRAMBLE = 0x9E3779B1
+
+# The arrays of this much text stay in a processor's cache.
+SHINGLED_BYTES = 2**18
+
+_TABLED_PLACES, _TABLED_CODES = 64, 2048
 _BASE = 0x9E3779B97F4A7C15
 
+Wanted = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,8 +60,8 @@ def root_shingles(texts: pa.Array, rule: Similarity) -> Findings:
     return owners[distinct], [shingles[distinct].view(np.int64)]
 
 
-def windows(texts: pa.Array, rule: Similarity) -> Findings:
-    """The ``WINDOW_COLUMNS`` of all windows of the texts.
+def windows(texts: pa.Array, rule: Similarity, wanted: Wanted | None = None) -> Findings:
+    """The ``WINDOW_COLUMNS`` of all windows of the texts, or of those whose shingle is ``wanted``.
 
     Runs that start at words ``first`` to ``last`` share the ``bucket``, have its ``shingle`` at word ``root`` and span
     the characters ``start`` to ``end``. Each hash function has its own windows, worth one of the ``votes``. Their
@@ -70,24 +74,24 @@ def windows(texts: pa.Array, rule: Similarity) -> Findings:
     cuts = cuts[is_new(cuts)]
     signatures = np.zeros(len(cuts), np.uint64)
     for firsts, roots in trees:
-        roots = roots[np.searchsorted(firsts, cuts, "right") - 1]
+        roots = np.repeat(roots, np.diff(np.searchsorted(cuts, firsts), append=len(cuts)))
         signatures = mixed(signatures + index.hashes[roots])
     layers.append((cuts, roots, signatures, rule.min_votes))
-    owners, *columns = map(np.concatenate, zip(*(index.describe(*layer) for layer in layers)))
+    owners, *columns = map(np.concatenate, zip(*(index.describe(*layer, wanted) for layer in layers)))
     return owners, columns
 
 
 def shingle_uses(texts: pa.Array, rule: Similarity) -> Findings:
-    """The ``USE_COLUMNS``: every ``shingle``, its ``place`` in words, and the ``fewest`` distinct ones of its runs."""
+    """Every shingle, and the fewest distinct ones of the runs that hold it."""
     index, width = Shingles(texts, rule), rule.run_shingles
     n_distinct = np.pad(index.n_distinct(), (width - 1, 0), constant_values=width)
-    fewest = reduce(np.minimum, sliding_window_view(n_distinct, width).T)
-    roots, owners, places = index.followed_by(rule.shingle_words)
-    return owners, [index.hashes[roots].view(np.int64), places.astype(np.int32), fewest[roots]]
+    fewest = _sliding_minimum(n_distinct, width)
+    roots, owners, _ = index.followed_by(rule.shingle_words)
+    return owners, [index.hashes[roots].view(np.int64), fewest[roots]]
 
 
 def repetitive_runs(texts: pa.Array, rule: Similarity) -> Findings:
-    """The ``RUN_COLUMNS`` of the runs in which at most half the shingles are distinct. Equal neighbours are merged."""
+    """The wording, start and end of the runs with at most half their shingles distinct. Equal neighbours are merged."""
     index = Shingles(texts, rule)
     words, firsts = index.words, np.flatnonzero(2 * index.n_distinct() <= rule.run_shingles)
     wordings = index.wording(firsts, firsts, firsts)
@@ -96,14 +100,16 @@ def repetitive_runs(texts: pa.Array, rule: Similarity) -> Findings:
     return words.owners[firsts[opens]], [wordings[opens].view(np.int64), words.starts[firsts[opens]], ends]
 
 
-def surroundings(texts: pa.Array, rule: Similarity) -> Findings:
-    """The ``SURROUNDING_COLUMNS``: around every shingle, the runs that hold it and those that adjoin them.
+def surroundings(texts: pa.Array, rule: Similarity, wanted: Wanted) -> Findings:
+    """The ``SURROUNDING_COLUMNS``: around every ``wanted`` shingle, the runs that hold it and those that adjoin them.
 
     They start up to ``n_before`` words before and ``n_after`` words after the shingle, and span the characters ``low``
     to ``high``. Uses of a shingle have the same ``context`` if all those words are equal.
     """
     index = Shingles(texts, rule)
-    words, (roots, owners, places) = index.words, index.followed_by(rule.shingle_words)
+    words, every = index.words, index.followed_by(rule.shingle_words)
+    kept = wanted(index.hashes[every[0]])
+    roots, owners, places = (values[kept] for values in every)
     firsts = np.maximum(roots - rule.run_shingles - rule.run_words, words.bounds[owners])
     lasts = np.minimum(roots + rule.run_words, words.bounds[owners + 1] - rule.run_words)
     contexts = index.wording(firsts, lasts, roots)
@@ -113,21 +119,69 @@ def surroundings(texts: pa.Array, rule: Similarity) -> Findings:
 
 
 def window_starts(priorities: np.ndarray, lows: np.ndarray, highs: np.ndarray, width: int) -> np.ndarray:
-    """Descend the Cartesian trees of ranges level by level, and give the first run start of each node, sorted.
+    """The first run start of each node in the Cartesian trees of sorted ranges that are at least ``width`` long.
 
-    The ranges are at least ``width`` long. Ties between the 32-bit priorities are broken by a scrambled position,
-    which keeps the tree of a repetitive text shallow and can be read back from a range's minimum.
+    A node's runs are those whose minimum is its root. So one begins with each range and wherever the minimum changes,
+    which a few passes find without descending the trees. Neighbouring nodes of equal priority count as one.
     """
-    ties = np.arange(len(priorities) + 1, dtype=np.uint32) * np.uint32(_SCRAMBLE)
-    packed = np.append(priorities, np.uint32(0)).astype(np.uint64) << 32 | ties
-    ranges, firsts = np.column_stack([lows, highs]), [np.empty(0, np.int64)]
-    while len(ranges):
-        least = np.minimum.reduceat(packed[: ranges[-1, 1] + 1], ranges.ravel())[::2]
-        roots = (least.astype(np.uint32) * np.uint32(pow(_SCRAMBLE, -1, 2**32))).astype(np.int64)
-        firsts.append(np.maximum(ranges[:, 0], roots - width + 1))
-        ranges = np.column_stack([ranges[:, 0], roots, roots + 1, ranges[:, 1]]).reshape(-1, 2)
-        ranges = ranges[ranges[:, 1] - ranges[:, 0] >= width]
-    return np.sort(np.concatenate(firsts))
+    if not len(lows):
+        return lows
+    begins = is_new(_sliding_minimum(priorities, width))
+    begins[lows] = True
+    firsts = np.flatnonzero(begins[lows[0] :]) + lows[0]
+    return firsts[firsts + width <= highs[np.searchsorted(lows, firsts, "right") - 1]]
+
+
+def equal_together(hashes: np.ndarray) -> np.ndarray:
+    """The indices by hash, then ascending. They stand in for the hashes' top bits, as plain numbers sort fastest."""
+    n_bits = len(hashes).bit_length()
+    return np.sort(hashes << n_bits | np.arange(len(hashes), dtype=np.uint64)).view(np.int64) & (2**n_bits - 1)
+
+
+def numbered(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of sequences of these lengths, its sequence and its place there."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbours, by doubling the number that each value stands for."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _letter_hashes(places: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """What each code point adds to the hash of a word at its place there. White space adds nothing."""
+    return mixed((places.astype(np.uint64) << 32 | codes) + 1) * is_not_space(codes)
+
+
+@cache
+def _letter_table() -> np.ndarray:
+    return _letter_hashes(*np.divmod(np.arange(_TABLED_PLACES * _TABLED_CODES, dtype=np.uint32), _TABLED_CODES))
+
+
+class _WholeWords:
+    """Like ``batches.Words``, parted by white space. Without hashes of prefixes, it takes half the time."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        strings = texts.to_pylist()
+        codes = np.frombuffer(" ".join(strings).encode("utf-32-le"), np.uint32)
+        edges = np.flatnonzero(np.diff(is_not_space(codes), prepend=False, append=False))
+        starts, origins = edges[::2], np.cumsum([0, *(len(string) + 1 for string in strings)])
+        self.bounds = np.searchsorted(starts, origins)
+        self.owners = np.repeat(np.arange(len(strings)), np.diff(self.bounds))
+        origins = origins[self.owners]
+        self.starts, self.ends = starts - origins, edges[1::2] - origins
+        places = np.ones(len(codes), np.uint32)
+        places[starts] = 1 - np.diff(starts, prepend=-1)
+        np.cumsum(places, out=places)
+        letters = _letter_table().take(places * _TABLED_CODES + codes, mode="clip")
+        beyond = np.flatnonzero((places >= _TABLED_PLACES) | (codes >= _TABLED_CODES))
+        letters[beyond] = _letter_hashes(places[beyond], codes[beyond])
+        self.hashes = np.add.reduceat(letters, starts)
 
 
 class Shingles:
@@ -135,8 +189,8 @@ class Shingles:
 
     def __init__(self, texts: pa.Array, rule: Similarity) -> None:
         self.rule = rule
-        self.words = Words(pc.utf8_lower(texts), is_not_space)
-        padded = np.pad(self.words.hashes(), (0, rule.run_words))
+        self.words = _WholeWords(pc.utf8_lower(texts))
+        padded = np.pad(self.words.hashes, (0, rule.run_words))
         self.hashes = np.zeros(len(padded) - rule.shingle_words + 1, np.uint64)
         for column in sliding_window_view(padded, rule.shingle_words).T:
             self.hashes = self.hashes * np.uint64(_BASE) + column
@@ -144,16 +198,23 @@ class Shingles:
 
     def followed_by(self, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words at which ``n_words`` of one text start, with the index of that text and their place in it."""
-        owners, bounds = self.words.owners, self.words.bounds
-        found = np.flatnonzero(np.arange(len(owners)) + n_words <= bounds[owners + 1])
-        return found, owners[found], found - bounds[owners[found]]
+        bounds = self.words.bounds
+        owners, places = numbered(np.maximum(np.diff(bounds) - n_words + 1, 0))
+        return bounds[owners] + places, owners, places
+
+    @cached_property
+    def lags(self) -> np.ndarray:
+        """How far back each shingle last occurred, or a run's length if that is less."""
+        width, order = self.rule.run_shingles, equal_together(self.hashes)
+        lags, gaps = np.full(len(order), width), np.diff(order)
+        close = np.flatnonzero((0 < gaps) & (gaps < width))
+        close = close[self.hashes[order[close]] == self.hashes[order[close + 1]]]
+        lags[order[close + 1]] = gaps[close]
+        return lags
 
     def n_distinct(self, counted: np.ndarray | None = None) -> np.ndarray:
         """How many distinct shingles, of all or of the ``counted``, the run at each word has. Without a run, all."""
-        width, size = self.rule.run_shingles, len(self.hashes)
-        lags = np.full(size, width)
-        for lag in range(width - 1, 0, -1):
-            lags[lag:][self.hashes[lag:] == self.hashes[:-lag]] = lag
+        width, size, lags = self.rule.run_shingles, len(self.hashes), self.lags
         at = np.arange(size) if counted is None else counted
         enter, leave = (np.bincount(ends, minlength=size + width) for ends in (at - lags[at] + width, at + width))
         firsts, counts = self.followed_by(self.rule.run_words)[0], np.full(size, width, np.int32)
@@ -182,10 +243,14 @@ class Shingles:
             differs = is_new(self.hashes[roots]) | is_new(self.words.owners[firsts])
             yield firsts[differs], roots[differs]
 
-    def describe(self, firsts: np.ndarray, roots: np.ndarray, buckets: np.ndarray, votes: int) -> list[np.ndarray]:
-        """The owner and the columns of windows that together cover all runs."""
+    def describe(
+        self, firsts: np.ndarray, roots: np.ndarray, buckets: np.ndarray, votes: int, wanted: Wanted | None
+    ) -> list[np.ndarray]:
+        """The owner and the columns of windows that together cover all runs, or of the ``wanted`` among them."""
+        following = np.append(firsts, len(self.words.owners))[1:]
+        kept = np.flatnonzero(wanted(self.hashes[roots])) if wanted else slice(None)
+        firsts, roots, buckets, following = firsts[kept], roots[kept], buckets[kept], following[kept]
         words, owners = self.words, self.words.owners[firsts]
-        following = np.append(firsts, len(words.owners))[1:]
         lasts = np.minimum(following - 1, words.bounds[owners + 1] - self.rule.run_words)
         places = [position - words.bounds[owners] for position in (roots, firsts, lasts)]
         characters = [words.starts[firsts], words.ends[lasts + self.rule.run_words - 1]]

@@ -17,23 +17,22 @@ Words are parted by ASCII white space and compared in lower case.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import digest
-from postflow.llm.batches import map_texts
+from postflow.llm.batches import Findings, is_new, map_texts
 from postflow.llm.bloom import filter_of_all
 from postflow.llm.compact_windows import (
-    RUN_COLUMNS,
+    SHINGLED_BYTES,
     SURROUNDING_COLUMNS,
-    USE_COLUMNS,
     WINDOW_COLUMNS,
     Similarity,
     repetitive_runs,
@@ -43,17 +42,24 @@ from postflow.llm.compact_windows import (
     windows,
 )
 from postflow.llm.documents import IDENTITY, identified, spare_name, uniform
+from postflow.llm.facing_runs import near_spans
 from postflow.llm.facts import join_documents
-from postflow.llm.probes import PROBE_COLUMNS, choose_probes
+from postflow.llm.probes import PROBED_COLUMNS, first_probes, next_probes
 from postflow.llm.skew import share_of, spread_join
 from postflow.llm.spans import replaced
+from postflow.llm.tallies import Tally, map_with_tallies, repeated_hashes, seen_earlier
+from postflow.operators.joins import broadcast_if_small, lookup
 from postflow.operators.lineage import saved, write_step
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EXCERPT = (*IDENTITY, "start", "end")
 _SOURCE_EXCERPT = ["source_id", "source_hash", "source_start", "source_end"]
 _PAIR = (*IDENTITY, "source_id", "source_hash")
 _VERIFIED = "doc_id bigint, text_hash bigint, source_id bigint, start bigint, end bigint, similarity double"
+_CANDIDATE = (
+    "doc_id bigint, text_hash bigint, source_id bigint, source_hash bigint, shift int, "
+    "first int, start int, source_first int, source_start int, end int, source_end int"
+)
+_SPACES = " \t\n\v\f\r"
 _WIDENING = 16
 
 
@@ -79,13 +85,20 @@ def cut_repeated_passages(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
 def _passages(docs: DataFrame, rule: Similarity) -> DataFrame:
     docs = identified(docs).where("doc_id IS NOT NULL")
-    copies, figures = write_step(_whole_copies(docs, rule.run_words), n=F.count("*"))
+    texts, text_figures = write_step(_long_texts(docs, rule.run_words), n=F.count("*"), n_chars=_n_chars())
+    copies, figures = write_step(_whole_copies(texts, text_figures["n"]), n=F.count("*"))
     originals = join_documents(docs, copies.select(*IDENTITY), "left_anti", figures["n"])
-    suspects, figures = write_step(_shared_windows(originals, rule), n_hot=F.count_if("is_hot"))
-    verified = _verified(_collisions(suspects, figures["n_hot"]), docs, rule)
-    stretches = _shared_stretches(suspects, docs, rule)
+    suspects = _shared_windows(originals, text_figures["n_chars"], rule)
+    suspects, figures = write_step(suspects, n_hot=F.count_if("is_hot"))
+    candidates = _overlapping(_collisions(suspects, figures["n_hot"]), rule.min_votes)
+    verified = _verified(candidates, docs, docs, rule)
+    stretches, figures = write_step(_shared_stretches(suspects, docs, rule), n_chars=_n_chars())
     verified = verified.union(_repetitive_copies(stretches, rule))
-    return _joined(_completed(verified, stretches, docs, rule).union(copies))
+    return _joined(_completed(verified, stretches, figures["n_chars"], docs, rule).union(copies))
+
+
+def _n_chars() -> Column:
+    return F.zeroifnull(F.sum(F.col("end") - F.col("start")))
 
 
 def _joined(verified: DataFrame) -> DataFrame:
@@ -106,17 +119,21 @@ def _joined(verified: DataFrame) -> DataFrame:
     )
 
 
-def _whole_copies(docs: DataFrame, run_words: int) -> DataFrame:
-    """The span from first to last word of each text that is long enough and identical to an earlier document's."""
-    texts = docs.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{run_words}}}")).select(
+def _long_texts(docs: DataFrame, run_words: int) -> DataFrame:
+    """The ``digest``, and the span from first to last word, of each text that is long enough for a run."""
+    ends_in_space = F.greatest(*map(F.col("text").endswith, _SPACES))
+    return docs.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{run_words}}}")).select(
         *IDENTITY,
         digest("text").alias("digest"),
         (F.regexp_instr("text", F.lit(r"\S")) - 1).alias("start"),
-        F.length(F.rtrim("text", F.lit(" \t\n\v\f\r"))).alias("end"),
+        F.length(F.when(ends_in_space, F.rtrim("text", F.lit(_SPACES))).otherwise(F.col("text"))).alias("end"),
     )
-    texts, figures = write_step(texts, n=F.count("*"))
+
+
+def _whole_copies(texts: DataFrame, n_texts: int) -> DataFrame:
+    """The span of each long text that is identical to an earlier document's."""
     groups = texts.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("size"))
-    grouped = spread_join(texts, figures["n"], groups.where("size > 1"), ["digest"], F.xxhash64("doc_id"))
+    grouped = spread_join(texts, n_texts, groups.where("size > 1"), ["digest"], F.xxhash64("doc_id"))
     return grouped.where("source_id < doc_id").select(*IDENTITY, "source_id", "start", "end", F.lit(1.0))
 
 
@@ -127,22 +144,21 @@ def _collisions(suspects: DataFrame, n_hot: int) -> DataFrame:
     """
     ordinary, hot = (suspects.where(F.col("is_hot") == value).drop("is_hot") for value in (False, True))
     window = F.struct(*IDENTITY, "root", "first", "start", "end")
-    in_order = Window.partitionBy("bucket").orderBy(*IDENTITY, "root", "first")
-    ordinary = ordinary.withColumn("source", F.first(window).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    ordinary = ordinary.withColumn("source", F.min(window).over(Window.partitionBy("bucket")))
     buckets = hot.groupBy("bucket").agg(F.min(window).alias("source"), F.count("*").alias("size"))
     hot = spread_join(hot, n_hot, buckets, ["bucket"], F.xxhash64("doc_id", "root")).drop("size")
     return ordinary.unionByName(hot).where("source.doc_id < doc_id")
 
 
-def _shared_windows(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _shared_windows(docs: DataFrame, n_chars: int, rule: Similarity) -> DataFrame:
     """The windows whose shingle may be a min-hash of another text too. Computing all twice is cheaper than saving them.
 
     A window ``is_hot`` if its shingle has more than one share of the uses, as only a bounded number can.
     """
-    roots = map_texts(docs.select("text"), partial(root_shingles, rule=rule), "shingle bigint")
-    shared, figures = write_step(roots.groupBy("shingle").count().where("count > 1"), n=F.zeroifnull(F.sum("count")))
-    every = map_texts(docs, partial(windows, rule=rule), WINDOW_COLUMNS)
-    suspects, _ = filter_of_all(shared, F.col("shingle")).split(every, F.col("shingle"))
+    shared = repeated_hashes(docs, n_chars, partial(root_shingles, rule=rule)).toDF("shingle", "count")
+    shared, figures = write_step(shared, n=F.zeroifnull(F.sum("count")))
+    wanted = filter_of_all(shared, F.col("shingle")).for_arrays()
+    suspects = map_texts(docs, partial(windows, rule=rule, wanted=wanted), WINDOW_COLUMNS, SHINGLED_BYTES)
     hot = F.broadcast(shared.where(F.col("count") > share_of(docs.sparkSession, figures["n"])))
     return suspects.join(hot, "shingle", "left").withColumn("is_hot", F.isnotnull("count")).drop("shingle", "count")
 
@@ -166,39 +182,64 @@ def _shared_stretches(suspects: DataFrame, docs: DataFrame, rule: Similarity) ->
         .agg(F.min("place").alias("first"), F.min("character").alias("start"), F.max("character").alias("end")),
         n=F.count("*"),
     )
-    return saved(join_documents(docs, spans, "inner", figures["n"]).withColumn("text", _excerpt()))
+    return join_documents(docs, spans, "inner", figures["n"]).withColumn("text", _excerpt())
 
 
 def _repetitive_copies(stretches: DataFrame, rule: Similarity) -> DataFrame:
     """The repetitive runs that an earlier document has word for word. By shingle they would meet at every shift."""
-    runs = map_texts(stretches.select(*IDENTITY, "start", "text"), partial(repetitive_runs, rule=rule), RUN_COLUMNS)
-    runs, figures = write_step(runs, n=F.count("*"))
-    groups = runs.groupBy("wording").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("size"))
-    grouped = spread_join(runs, figures["n"], groups.where("size > 1"), ["wording"], F.xxhash64("doc_id", "low"))
-    span = "start + low AS start", "start + high AS end", "1D AS similarity"
-    return saved(grouped.where("source_id < doc_id").selectExpr(*IDENTITY, "source_id", *span))
+    examine, conclude = partial(repetitive_runs, rule=rule), partial(_copied_runs, rule=rule)
+
+    def with_any(texts: pa.Array) -> Findings:
+        owners = np.unique(examine(texts)[0])
+        return owners, [texts.take(owners)]
+
+    repetitive, figures = write_step(map_texts(stretches, with_any, "text string", SHINGLED_BYTES), n_chars=_n_chars())
+    return saved(map_with_tallies(repetitive, repetitive, figures["n_chars"], examine, conclude, _VERIFIED))
 
 
-def _completed(verified: DataFrame, stretches: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+def _copied_runs(stretches: pa.RecordBatch, tally: Tally, rule: Similarity) -> pa.RecordBatch:
+    """One span for each chain of overlapping repetitive runs whose wordings first occur in the same document."""
+    owners, (wordings, starts, ends) = repetitive_runs(stretches["text"], rule)
+    found, totals = seen_earlier(tally, wordings, stretches["doc_id"].to_numpy()[owners])
+    order = np.argsort(totals["earliest"], kind="stable")
+    sources, (owners, starts, ends) = totals["earliest"][order], (run[found[order]] for run in (owners, starts, ends))
+    opens = is_new(sources) | is_new(owners) | (starts > np.roll(ends, 1))
+    spans = starts[opens], ends[np.roll(opens, -1)], np.ones(opens.sum())
+    return _in_documents(stretches, owners[opens], sources[opens], *spans)
+
+
+def _completed(verified: DataFrame, stretches: DataFrame, n_chars: int, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Add the spans by which any earlier stretch covers more than the ``verified`` ones do.
 
     Each pass tries ``_WIDENING`` times as many uses of a probed shingle, and the last tries all. A run with a million
     sources thus leaves after a few of them.
     """
-    pending = _with_seen_shingles(_uncovered(stretches, verified).drop("covered"), stretches, rule)
-    chosen, n_probes = _probes(pending, verified, rule)
-    uses = _uses_of(chosen, stretches, rule) if n_probes else None
-    sources = _distinct_sources(uses) if n_probes else None
-    n_tried = 1
-    while n_probes:
+    examine, conclude = partial(shingle_uses, rule=rule), partial(first_probes, rule=rule)
+    pending = map_with_tallies(_uncovered(stretches, verified), stretches, n_chars, examine, conclude, PROBED_COLUMNS)
+    holders, n_tried = docs, 1
+    while True:
+        pending, figures = write_step(pending, n=F.zeroifnull(F.sum(F.size("probes"))))
+        if not (n_probes := figures["n"]):
+            return verified
         n_tried *= _WIDENING
-        probes = uses.join(chosen.where("is_probe"), ["stretch", "place"], "left_semi")
+        chosen = pending.select("stretch", F.inline("probes"))
+        uses = _uses_of(chosen, stretches, rule)
+        sources = _distinct_sources(uses)
+        probes = _among(uses, chosen.select("stretch", "place"), n_probes)
         tried = sources.where(F.col("turn") < n_tried).select("shingle", "source")
         collisions = probes.join(tried, "shingle").where("source.doc_id < doc_id")
-        verified = verified.union(_verified(collisions.withColumn("votes", F.lit(rule.min_votes)), docs, rule))
-        unfinished = probes.join(sources.where(F.col("turn") >= n_tried).select("shingle").distinct(), "shingle")
-        chosen, n_probes = _probes(pending.join(unfinished, "stretch", "left_semi"), verified, rule)
-    return verified
+        candidates = _overlapping(collisions.withColumn("votes", F.lit(rule.min_votes)), rule.min_votes)
+        holders = saved(join_documents(holders, pending.select(*IDENTITY), "left_semi", n_probes))
+        verified = verified.union(_verified(candidates, holders, docs, rule))
+        untried = sources.where(F.col("turn") >= n_tried).select("shingle").distinct()
+        unfinished = _among(pending, _among(chosen, untried, n_probes).select("stretch"), n_probes).drop("probes")
+        unfinished = _uncovered(unfinished, _among(verified, pending.select(*IDENTITY), n_probes))
+        pending = unfinished.mapInArrow(partial(next_probes, rule=rule), PROBED_COLUMNS)
+
+
+def _among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that have any of at most ``n_keys`` keys."""
+    return rows.join(broadcast_if_small(keys, n_keys), keys.columns, "left_semi")
 
 
 def _uncovered(stretches: DataFrame, verified: DataFrame) -> DataFrame:
@@ -209,64 +250,27 @@ def _uncovered(stretches: DataFrame, verified: DataFrame) -> DataFrame:
     return stretches.join(covered, list(IDENTITY), "left").where(~whole.eqNullSafe(True))
 
 
-def _with_seen_shingles(pending: DataFrame, stretches: DataFrame, rule: Similarity) -> DataFrame:
-    """The pending stretches that have enough shingles ``seen`` in earlier documents for a passage, with those.
-
-    Of each it gives the place, the number of uses, and the fewest distinct shingles of any run that holds it.
-    """
-    own, every = (
-        map_texts(rows.select("doc_id", "stretch", "text"), partial(shingle_uses, rule=rule), USE_COLUMNS)
-        for rows in (pending, stretches)
-    )
-    fewest = F.min("fewest")
-    need = fewest * (2 * rule.threshold / (1 + rule.threshold))
-    holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("size")
-    shared = every.groupBy("shingle").agg(*holders, fewest.alias("fewest")).where("earliest < latest").drop("latest")
-    shared, figures = write_step(shared, n=F.zeroifnull(F.sum("size")))
-    seen = spread_join(own.drop("fewest"), figures["n"], shared, ["shingle"], F.xxhash64("stretch", "place"))
-    enough = (F.count("*") >= F.floor(need)) & (F.max("place") - F.min("place") >= rule.run_shingles - 1)
-    lists = (
-        seen.where("earliest < doc_id")
-        .repartition("stretch")
-        .groupBy("stretch")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "size", "fewest"))).alias("seen"), enough.alias("enough"))
-    )
-    return saved(pending.join(lists.where("enough").drop("enough"), "stretch"))
-
-
-def _probes(pending: DataFrame, verified: DataFrame, rule: Similarity) -> tuple[DataFrame, int]:
-    """The shingles that may still add to the verified spans, and how many of them are to be looked up."""
-    chosen = _uncovered(pending, verified).mapInArrow(partial(choose_probes, rule=rule), PROBE_COLUMNS)
-    chosen, figures = write_step(chosen, n=F.count_if("is_probe"))
-    return chosen, figures["n"]
-
-
 def _uses_of(chosen: DataFrame, stretches: DataFrame, rule: Similarity) -> DataFrame:
     """A window around every use of the chosen shingles, and of a few others that pass their Bloom filter."""
-    own, every = (
-        map_texts(rows, partial(surroundings, rule=rule), SURROUNDING_COLUMNS)
-        for rows in (stretches.join(chosen.select("stretch").distinct(), "stretch"), stretches)
-    )
-    wanted = filter_of_all(own.join(chosen, ["stretch", "place"], "left_semi"), F.col("shingle"))
+    wanted = filter_of_all(chosen, F.col("shingle")).for_arrays()
+    uses = map_texts(stretches, partial(surroundings, rule=rule, wanted=wanted), SURROUNDING_COLUMNS, SHINGLED_BYTES)
     words = "first + place AS root", "first + place - n_before AS first", "first + place + n_after AS last"
     characters = "start + low AS start", "start + high AS end"
-    uses, _ = wanted.split(every, F.col("shingle"))
     return saved(uses.selectExpr(*IDENTITY, "stretch", "place", "shingle", "context", *words, *characters))
 
 
 def _distinct_sources(uses: DataFrame) -> DataFrame:
     """Of the windows with equal words the earliest, as ``source``, with a random ``turn`` among its shingle's."""
     window = F.struct(*IDENTITY, "root", "first", "start", "end")
-    sources, figures = write_step(uses.groupBy("shingle", "context").agg(F.min(window).alias("source")), n=F.count("*"))
-    sizes = sources.groupBy("shingle").agg(F.count("*").alias("size"))
-    sized = spread_join(sources, figures["n"], sizes, ["shingle"], F.xxhash64("context"))
-    return saved(sized.select("shingle", "source", (uniform("source.doc_id") * F.col("size")).alias("turn")))
+    sources = saved(uses.groupBy("context", "shingle").agg(F.min(window).alias("source")).drop("context"))
+    sizes, figures = write_step(sources.groupBy("shingle").agg(F.count("*").alias("size")), n=F.count("*"))
+    sized = lookup(sources, sizes, "shingle", n_entries=figures["n"])
+    return sized.select("shingle", "source", (uniform("source.doc_id") * F.col("size")).alias("turn"))
 
 
-def _verified(collisions: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
-    """The spans in which colliding windows have enough votes and are near their sources."""
-    candidates = _with_excerpts(_overlapping(collisions, rule.min_votes), docs)
-    return saved(candidates.mapInArrow(partial(_verify, rule=rule), _VERIFIED))
+def _verified(candidates: DataFrame, holders: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """The spans in which candidates, whose documents are among the ``holders``, are near their sources."""
+    return saved(_with_excerpts(candidates, holders, docs).mapInArrow(partial(_verify, rule=rule), _VERIFIED))
 
 
 def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
@@ -285,28 +289,51 @@ def _overlapping(collisions: DataFrame, min_votes: int) -> DataFrame:
         *(f"source.{name} AS source_{name}" for name in ("first", "start", "end")),
         "source.root - root AS shift",
     )
-    events = pairs.repartition(*_PAIR).selectExpr("*", "stack(2, first, votes, last + 1, -votes) AS (place, change)")
-    sweep = Window.partitionBy(*_PAIR).orderBy("place")
-    stretches = (
-        events.withColumn("votes", F.sum("change").over(sweep))
-        .withColumn("stretch", F.count_if(F.col("votes") == 0).over(sweep.rangeBetween(Window.unboundedPreceding, -1)))
-        .groupBy(*_PAIR, "stretch", "shift")
-        .agg(
-            *(F.min(name).alias(name) for name in ("first", "start", "source_first", "source_start")),
-            *(F.max(name).alias(name) for name in ("end", "source_end", "votes")),
-        )
-        .withColumn("votes", F.max("votes").over(Window.partitionBy(*_PAIR, "stretch")))
-    )
+    by_pair = pairs.repartition(*_PAIR).withColumn("pair", F.xxhash64(*_PAIR)).sortWithinPartitions("pair")
+    candidates = by_pair.mapInArrow(lambda rows: (_swept(some, min_votes) for some in _whole_pairs(rows)), _CANDIDATE)
     offset = (F.col("first") + F.col("shift") - F.col("source_first")).alias("offset")
-    return stretches.where(F.col("votes") >= min_votes).select(*_EXCERPT, *_SOURCE_EXCERPT, offset)
+    return candidates.select(*_EXCERPT, *_SOURCE_EXCERPT, offset)
+
+
+def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted windows in tables that end where a ``pair`` ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last := np.flatnonzero(is_new(batch["pair"].to_numpy()))[-1]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _swept(pairs: pa.Table, min_votes: int) -> pa.RecordBatch:
+    """The ``_CANDIDATE`` columns from all windows of some pairs."""
+    window = {name: pairs[name].to_numpy() for name in pairs.column_names}
+    origins = np.cumsum(is_new(window["pair"])) << 32
+    _, places = np.unique(np.append(origins + window["first"], origins + window["last"] + 1), return_inverse=True)
+    votes = np.cumsum(np.bincount(places, np.append(window["votes"], -window["votes"])))
+    opens = np.roll(votes == 0, 1)
+    stretches = np.cumsum(opens)[places[: len(pairs)]] - 1
+    kept = np.flatnonzero(np.maximum.reduceat(votes, np.flatnonzero(opens))[stretches] >= min_votes)
+    kept = kept[np.lexsort((window["shift"][kept], stretches[kept]))]
+    firsts = np.flatnonzero(is_new(stretches[kept]) | is_new(window["shift"][kept]))
+    lows, highs = ("first", "start", "source_first", "source_start"), ("end", "source_end")
+    return pa.record_batch(
+        {name: window[name][kept[firsts]] for name in (*_PAIR, "shift")}
+        | {name: np.minimum.reduceat(window[name][kept], firsts) for name in lows}
+        | {name: np.maximum.reduceat(window[name][kept], firsts) for name in highs}
+    )
 
 
-def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_excerpts(candidates: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``excerpt`` and the ``source_excerpt``. Word i of the first faces word i + ``offset`` of the second."""
     candidates, figures = write_step(candidates, n=F.count("*"))
     uses = candidates.groupBy(*_SOURCE_EXCERPT).count().toDF(*_EXCERPT, "size")
     excerpt = _excerpt()
-    own = join_documents(docs, candidates, "inner", figures["n"]).withColumn("excerpt", excerpt)
+    own = join_documents(holders, candidates.select(*_EXCERPT).distinct(), "inner", figures["n"])
+    own = own.select(*_EXCERPT, excerpt.alias("excerpt")).repartition(*_EXCERPT)
+    own = own.join(candidates.hint("shuffle_hash"), list(_EXCERPT))
     sources = join_documents(docs, uses, "inner", figures["n"]).select(*_EXCERPT, excerpt, "size")
     sources = sources.toDF(*_SOURCE_EXCERPT, "source_excerpt", "size").distinct()
     paired = spread_join(own, figures["n"], sources, _SOURCE_EXCERPT, F.xxhash64(*_EXCERPT))
@@ -319,59 +346,22 @@ def _excerpt() -> Column:
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        numbers = zip(*(column.to_pylist() for column in batch.columns[:-2]))
-        rows = [
-            (*ids, start + first, start + end, similarity)
-            for (*ids, start, offset), excerpt, source in zip(numbers, *map(pc.utf8_lower, batch.columns[-2:]))
-            for first, end, similarity in _verified_spans(excerpt.as_py(), source.as_py(), offset, rule)
-        ]
-        if rows:
-            yield pa.record_batch(dict(zip([*IDENTITY, "source_id", "start", "end", "similarity"], zip(*rows))))
-
-
-def _verified_spans(excerpt: str, source: str, offset: int, rule: Similarity) -> Iterator[tuple[int, int, float]]:
-    """The start, end and least similarity of each chain of overlapping runs that are near their facing runs."""
-    if excerpt == source:
-        yield 0, len(excerpt), 1.0
-        return
-    skipped = max(0, -offset)
-    own, facing = _shingles(excerpt, rule)[skipped:], _shingles(source, rule)[max(0, offset) :]
-    distinct = set(own)
-    if len(distinct.intersection(facing)) < int(rule.threshold * (rule.run_shingles - len(own) + len(distinct))):
-        return
-    chains: list[list] = []
-    for first, similarity in enumerate(_run_similarities(own, facing, rule.run_shingles)):
-        if similarity >= rule.threshold:
-            if not chains or first > chains[-1][1]:
-                chains.append([first, first, similarity])
-            chains[-1][1:] = first + rule.run_shingles, min(similarity, chains[-1][2])
-    words = [word.span() for word in _WORD.finditer(excerpt)][skipped:] if chains else []
-    for first, end, similarity in chains:
-        opposite = set(facing[first:end])
-        shared = [i for i in range(first, end) if own[i] in opposite]
-        first_word, last_word = shared[0], shared[-1] + rule.shingle_words - 1
-        if last_word - first_word + 1 >= rule.run_words:
-            yield words[first_word][0], words[last_word][1], similarity
-
-
-def _shingles(text: str, rule: Similarity) -> list[bytes]:
-    words = text.encode().split()
-    return list(map(b" ".join, zip(*(words[i:] for i in range(rule.shingle_words)))))
-
-
-def _run_similarities(own: list[bytes], facing: list[bytes], width: int) -> Iterator[float]:
-    """The Jaccard similarity of each run of ``width`` shingles and the run that faces it, updated as both slide."""
-    left, right = Counter(), Counter()
-    n_both = 0
-    for i in range(min(len(own), len(facing))):
-        for shingles, counts, other in ((own, left, right), (facing, right, left)):
-            n_both += shingles[i] not in counts and shingles[i] in other
-            counts[shingles[i]] = counts.get(shingles[i], 0) + 1
-            if i >= width:
-                gone = shingles[i - width]
-                counts[gone] -= 1
-                if not counts[gone]:
-                    counts.pop(gone)
-                    n_both -= gone in other
-        if i >= width - 1:
-            yield n_both / (len(left) + len(right) - n_both)
+        sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("excerpt", "source_excerpt"))
+        for low, high in pairwise([*np.flatnonzero(is_new(np.cumsum(sizes) // SHINGLED_BYTES)), len(batch)]):
+            part = batch.slice(low, high - low)
+            pairs, *spans = near_spans(part["excerpt"], part["source_excerpt"], part["offset"].to_numpy(), rule)
+            yield _in_documents(part, pairs, part["source_id"].to_numpy()[pairs], *spans)
+
+
+def _in_documents(
+    excerpts: pa.RecordBatch,
+    owners: np.ndarray,
+    source_ids: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    similarities: np.ndarray,
+) -> pa.RecordBatch:
+    """The ``_VERIFIED`` columns of spans that are counted from the start of the excerpts that own them."""
+    *identity, origins = (excerpts[name].to_numpy()[owners] for name in (*IDENTITY, "start"))
+    columns = [*identity, source_ids, origins + starts, origins + ends, similarities]
+    return pa.record_batch(columns, [*IDENTITY, "source_id", "start", "end", "similarity"])

@@ -14,9 +14,16 @@ import pyarrow as pa
 
 from postflow.llm.batches import is_new
 from postflow.llm.compact_windows import Shingles, Similarity
-
-PROBE_COLUMNS = "stretch bigint, place int, is_probe boolean"
+from postflow.llm.tallies import Tally, seen_earlier
+
+PROBED_COLUMNS = (
+    "doc_id bigint, text_hash bigint, stretch bigint, start int, end int, text string, "
+    "places array<int>, sizes array<bigint>, fewest array<int>, probes array<struct<place: int, shingle: bigint>>"
+)
+_STRETCH = ("doc_id", "text_hash", "stretch", "start", "end", "text")
+_SEEN = ("places", "sizes", "fewest")
 _ROUNDING = 1e-9
+_RUNS_AT_ONCE = 1024
 
 
 class _Seen(NamedTuple):
@@ -29,28 +36,53 @@ class _Seen(NamedTuple):
     passages: np.ndarray
 
 
-def choose_probes(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
-    """The ``PROBE_COLUMNS`` of the shingles that may yet be part of a new or longer passage.
+def first_probes(stretches: pa.RecordBatch, tally: Tally, rule: Similarity) -> pa.RecordBatch:
+    """The ``PROBED_COLUMNS`` of the stretches that may hold a new or longer passage, with the ``probes`` to look up.
 
-    A ``stretch`` comes with its ``text``, the ``start`` of that in its document, the document's ``covered`` spans and
-    the shingles ``seen`` in earlier documents, both sorted. As more is covered, no further shingles are given.
+    A ``stretch`` comes with its ``text``, the ``start`` of that in its document and the document's ``covered`` spans,
+    sorted. Of its shingles that earlier documents hold it gets the ``places``, the numbers of uses as ``sizes``, and
+    the ``fewest`` distinct shingles of any run with them.
     """
+    index = Shingles(stretches["text"], rule)
+    roots, owners, places = index.followed_by(rule.shingle_words)
+    found, totals = seen_earlier(tally, index.hashes[roots].view(np.int64), stretches["doc_id"].to_numpy()[owners])
+    seen = places[found].astype(np.int32), totals["size"], totals["least"].astype(np.int32)
+    for name, values in zip(_SEEN, seen):
+        stretches = stretches.append_column(name, _lists(pa.array(values), owners[found], len(stretches)))
+    return _probed(stretches, index, rule)
+
+
+def next_probes(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    """Choose again for stretches that ``first_probes`` gave, now that more is ``covered``."""
     for batch in batches:
-        index, seen, found = Shingles(batch["text"], rule), list(_fields(batch["seen"])), []
-        words = index.words
-        n_distinct = index.n_distinct()
-        n_seen = index.n_distinct(np.concatenate([bound + places for bound, (places, *_) in zip(words.bounds, seen)]))
-        rows = zip(batch["stretch"].to_numpy(), batch["start"].to_numpy(), words.bounds, words.bounds[1:])
-        spans = _fields(batch["covered"])
-        for (stretch, origin, low, high), (places, sizes, fewest), covered in zip(rows, seen, spans):
-            roots, runs = low + places, slice(low, high - rule.run_words + 1)
-            passages = np.searchsorted(covered[0], origin + words.starts[roots], "right") - 1
-            passages[origin + words.ends[roots + rule.shingle_words - 1] > np.append(covered[1], 0)[passages]] = -1
-            shingles = _Seen(places, index.hashes[roots], sizes, fewest, passages)
-            for chain, is_probe in _open_chains(shingles, n_distinct[runs], n_seen[runs], rule):
-                found.append((np.full(len(is_probe), stretch), places[chain], is_probe))
-        if found:
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["stretch", "place", "is_probe"])
+        yield _probed(batch, Shingles(batch["text"], rule), rule)
+
+
+def _probed(batch: pa.RecordBatch, index: Shingles, rule: Similarity) -> pa.RecordBatch:
+    words = index.words
+    places, sizes, fewest = (batch[name].flatten().to_numpy() for name in _SEEN)
+    edges = np.cumulative_sum(batch["places"].value_lengths().to_numpy(), include_initial=True)
+    every = np.repeat(words.bounds[:-1], np.diff(edges)) + places
+    n_distinct, n_seen, chosen = index.n_distinct(), index.n_distinct(every), np.zeros(len(every), bool)
+    rows = zip(batch["start"].to_numpy(), words.bounds, words.bounds[1:], map(slice, edges, edges[1:]))
+    for (origin, low, high, own), covered in zip(rows, _fields(batch["covered"])):
+        roots, runs = every[own], slice(low, high - rule.run_words + 1)
+        if not len(roots) or roots[-1] - roots[0] < rule.run_shingles - 1:
+            continue
+        passages = np.searchsorted(covered[0], origin + words.starts[roots], "right") - 1
+        passages[origin + words.ends[roots + rule.shingle_words - 1] > np.append(covered[1], 0)[passages]] = -1
+        shingles = _Seen(places[own], index.hashes[roots], sizes[own], fewest[own], passages)
+        for chain, is_probe in _open_chains(shingles, n_distinct[runs], n_seen[runs], rule):
+            chosen[own][chain] |= is_probe
+    roots = every[chosen]
+    probes = pa.StructArray.from_arrays([places[chosen], index.hashes[roots].view(np.int64)], ["place", "shingle"])
+    probed = batch.select([*_STRETCH, *_SEEN]).append_column("probes", _lists(probes, words.owners[roots], len(batch)))
+    return probed.take(np.unique(words.owners[roots]))
+
+
+def _lists(values: pa.Array, owners: np.ndarray, n_rows: int) -> pa.ListArray:
+    """One list per row, of values that are sorted by the row that owns them."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_rows + 1)).astype(np.int32), values)
 
 
 def _fields(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -79,9 +111,8 @@ def _open_chains(
         if not len(runs) or np.ptp(places[chain]) < width - 1:
             continue
         by_run = np.zeros(len(places[chain]), bool)
-        for low, high, n_own in set(zip(lows[runs], highs[runs], n_distinct[firsts[runs]])):
-            run = _Seen(*(values[low:high] for values in seen))
-            by_run[low - chain.start : high - chain.start] |= _run_probes(run, n_own, rule)
+        for some in np.split(runs, range(_RUNS_AT_ONCE, len(runs), _RUNS_AT_ONCE)):
+            by_run[_run_probes(seen, lows[some], highs[some], n_distinct[firsts[some]], rule) - chain.start] = True
         totals = np.cumulative_sum(sizes[chain], include_initial=True)
         core_ends = np.searchsorted(places[chain], places[chain] + width - 1)
         core = np.argmax(totals[core_ends] - totals[:-1])
@@ -91,18 +122,24 @@ def _open_chains(
             yield chain, min(by_run, outside, key=sizes[chain].dot)
 
 
-def _run_probes(run: _Seen, n_distinct: int, rule: Similarity) -> np.ndarray:
-    """Mark shingles of a run of which every useful source holds one, with as few uses as these two rules allow.
+def _run_probes(
+    seen: _Seen, lows: np.ndarray, highs: np.ndarray, n_distinct: np.ndarray, rule: Similarity
+) -> np.ndarray:
+    """Pick shingles of each run of which every useful source holds one, with as few uses as these two rules allow.
 
     The rarest shingle that near runs share leaves enough commoner ones to share. And a source that adds to a passage
     shares a shingle outside it.
     """
-    rarest = np.lexsort((run.hashes, run.sizes))
-    ranks = np.cumsum(is_new(run.hashes[rarest]))
-    leading = np.empty(len(rarest), bool)
-    leading[rarest] = ranks[-1] - ranks + 1 >= _least_overlap(n_distinct, run.fewest[rarest], rule)
-    outside = [run.passages != passage for passage in run.passages[[0, -1]] if passage >= 0]
-    return min([leading, *outside], key=run.sizes.dot)
+    reached, at = slice(lows[0], highs[-1]), lows[:, None] + np.arange(rule.run_shingles)
+    inside, at = at < highs[:, None], np.minimum(at, highs[:, None] - 1)
+    rarest = np.lexsort((seen.hashes[reached], seen.sizes[reached]))
+    order = np.argsort(np.argsort(rarest)[at - reached.start])
+    inside, at = np.take_along_axis(inside, order, 1), np.take_along_axis(at, order, 1)
+    ranks = np.cumsum(is_new(seen.hashes[at].ravel())).reshape(at.shape)
+    leading = ranks[:, -1:] - ranks + 1 >= _least_overlap(n_distinct[:, None], seen.fewest[at], rule)
+    at_ends = seen.passages[lows, None], seen.passages[highs - 1, None]
+    choices = inside & [leading, *(np.where(end >= 0, seen.passages[at] != end, leading) for end in at_ends)]
+    return at[choices[(choices * seen.sizes[at]).sum(axis=2).argmin(axis=0), np.arange(len(at))]]
 
 
 def _least_overlap(n_own: np.ndarray | int, fewest: np.ndarray | int, rule: Similarity) -> np.ndarray:

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.llm import queries
-from postflow.llm.compact_windows import Similarity, window_starts, windows
-from postflow.llm.passages import cut_repeated_passages, repeated_passages
+from postflow.llm.batches import Words, is_not_space
+from postflow.llm.bloom import filter_of_all
+from postflow.llm.compact_windows import Shingles, Similarity, window_starts, windows
+from postflow.llm.documents import identified
+from postflow.llm.facing_runs import near_spans
+from postflow.llm.passages import _repetitive_copies, cut_repeated_passages, repeated_passages
+from postflow.session import shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, widened, with_clashing_columns
 
@@ -143,6 +152,71 @@ def test_a_repeated_word_is_covered_beyond_the_length_of_its_source(spark):
     assert found == {2: [(echoes[2], [1])]}
 
 
+def test_a_repeated_phrase_is_one_span_and_not_one_per_word(spark):
+    chant = " ".join(["to and fro"] * 200)
+    stretches = identified(documents(spark, [(i, chant) for i in range(30)]))
+    spans = _repetitive_copies(stretches.withColumns({"start": F.lit(0), "end": F.lit(len(chant))}), Similarity())
+    assert_rows(spans.select("doc_id", "source_id", "start", "end"), [(i, 0, 0, len(chant)) for i in range(1, 30)])
+
+
+def test_the_search_for_hidden_sources_saves_fewer_rows_than_there_are_words(spark):
+    rows = []
+    for seed in range(40):
+        words = prose(f"whole {seed}", 50).split()
+        parts = [words[:49], words[1:], words, words]
+        rows += [(4 * seed + i, f"first{i} {' '.join(part)} last{i}") for i, part in enumerate(parts)]
+    steps = Path(shared_folder(spark))
+    before = set(steps.glob("*/*.parquet"))
+    assert sorted(found_texts(spark, rows)) == list(range(3, 160, 4))
+    n_saved = sum(pq.read_metadata(file).num_rows for file in set(steps.glob("*/*.parquet")) - before)
+    assert 0 < n_saved < sum(len(text.split()) for _, text in rows)
+
+
+def plain_near_spans(words, source, offset, rule):
+    """The spans of ``near_spans`` by sets, for unequal lists of one-letter words."""
+    width, skipped = rule.run_shingles, max(0, -offset)
+    own, facing = (list(zip(side, side[1:])) for side in (words[skipped:], source[max(0, offset) :]))
+    chains = []
+    for i in range(min(len(own), len(facing)) - width + 1):
+        left, right = set(own[i : i + width]), set(facing[i : i + width])
+        if (similarity := len(left & right) / len(left | right)) >= rule.threshold:
+            if not chains or i > chains[-1][1]:
+                chains.append([i, i, similarity])
+            chains[-1][1:] = i + width, min(similarity, chains[-1][2])
+    for first, end, similarity in chains:
+        shared = [skipped + i for i in range(first, end) if own[i] in facing[first:end]]
+        if shared[-1] - shared[0] + 1 >= width:
+            yield 2 * shared[0], 2 * shared[-1] + 3, similarity
+
+
+def test_near_spans_equal_a_comparison_of_sets():
+    rule, chance, pairs = Similarity(run_words=9, shingle_words=2, threshold=0.6), random.Random(1), []
+    for _ in range(500):
+        words = chance.choices("abcdéfgh😀"[: chance.randint(1, 9)], k=chance.randint(0, 80))
+        source = [word if chance.random() < 0.9 else "x" for word in words]
+        offset = chance.randint(-3, 3)
+        pairs.append((words, ["z"] * offset + source[max(0, -offset) :] + ["y"], offset))
+    *sides, offsets = zip(*pairs)
+    found = near_spans(*(pa.array(map(" ".join, side)) for side in sides), np.array(offsets), rule)
+    expected = [(i, *span) for i, pair in enumerate(pairs) for span in plain_near_spans(*pair, rule)]
+    assert list(zip(*found)) == expected != []
+
+
+def test_words_of_any_script_and_length_are_hashed_whole():
+    texts = pa.array(["", f"  wö 漢字 😀\x00{' ' * 200}{'a' * 300}b {'a' * 300}c\n", " ", "wö"])
+    found, expected = Shingles(texts, Similarity()).words, Words(texts, is_not_space)
+    assert found.hashes.tolist() == expected.hashes().tolist()
+    assert (found.starts.tolist(), found.ends.tolist()) == (expected.starts.tolist(), expected.ends.tolist())
+
+
+def test_a_filter_passes_the_same_hashes_in_arrays_as_in_rows(spark):
+    rows = spark.range(20_000).withColumn("hash", F.xxhash64("id"))
+    bloom = filter_of_all(rows.where("id < 500"), F.col("hash"), max_words=64)
+    hashes = rows.toArrow()["hash"].to_numpy()
+    passed, _ = bloom.split(rows, F.col("hash"))
+    assert set(hashes[bloom.for_arrays()(hashes)]) == {row.hash for row in passed.collect()}
+
+
 def test_cutting_keeps_first_occurrences_and_odd_rows(spark):
     tail = " ".join(LONG_TEXT.split()[-80:])
     unchanged = [*ODD_ROWS, (1, PASSAGE), (None, PASSAGE), (1002, "another text of that id")]
